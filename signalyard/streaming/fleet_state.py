@@ -1,0 +1,77 @@
+"""Tables with one row per vehicle and channel, kept by streaming aggregations.
+
+Their state grows with the fleet, not with the stream, and a batch upserts only the rows it changed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from signalyard.archive import Archive
+from signalyard.operators.bounded import lookup
+from signalyard.operators.conversion import with_types
+from signalyard.operators.metadata import with_vehicle, with_wall_clock
+from signalyard.sinks.datasets import BucketedTable
+from signalyard.streaming.runner import Schedule
+from signalyard.workspace import materialize
+
+KEY = ["vehicle", "channel"]
+BUCKETS = 16
+
+
+def _keyed_table(spark: SparkSession, path: str, columns: str) -> BucketedTable:
+    bucket = F.pmod(F.xxhash64("vehicle"), F.lit(BUCKETS))
+    return BucketedTable(spark, path, f"vehicle string, channel string, {columns}", bucket)
+
+
+def registry_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The table that :func:`maintain_registry` keeps."""
+    columns = "n_recordings bigint, first_seen timestamp, last_seen timestamp, last_file string, last_type string"
+    return _keyed_table(spark, path, columns)
+
+
+def latest_values_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The table that :func:`maintain_latest_values` keeps."""
+    return _keyed_table(spark, path, "abs_time timestamp, reading double, file string")
+
+
+def _upsert_changes(changes: DataFrame, schedule: Schedule, table: BucketedTable) -> StreamingQuery:
+    return schedule.start(changes, lambda batch, _: table.upsert(materialize(batch), KEY))
+
+
+def maintain_registry(
+    channels: DataFrame, schedule: Schedule, recordings: DataFrame, table: BucketedTable
+) -> StreamingQuery:
+    """Track in how many recordings, since and until when, and last in what type a vehicle had a channel."""
+    last = F.max(F.struct("start_time", "file", "dtype"))
+    registry = (
+        with_types(channels)
+        .join(lookup(with_vehicle(recordings.select("file", "start_time"))), "file")
+        .groupBy(*KEY)
+        .agg(
+            F.count("*").alias("n_recordings"),
+            F.min("start_time").alias("first_seen"),
+            last["start_time"].alias("last_seen"),
+            last["file"].alias("last_file"),
+            last["dtype"].alias("last_type"),
+        )
+    )
+    return _upsert_changes(registry, schedule, table)
+
+
+def maintain_latest_values(
+    samples: DataFrame, schedule: Schedule, archive: Archive, channels: Sequence[str], table: BucketedTable
+) -> StreamingQuery:
+    """Track each vehicle's latest reading of ``channels`` by absolute time, whatever the order of arrival."""
+    usable = with_wall_clock(archive.with_samples(samples).usable(channels), archive.recordings)
+    latest = F.max(F.struct("micros", "file", "t", F.bitwise_not("seq").alias("precedence"), "value_number"))
+    values = usable.groupBy(*KEY).agg(
+        F.timestamp_micros(latest["micros"]).alias("abs_time"),
+        latest["value_number"].alias("reading"),
+        latest["file"].alias("file"),
+    )
+    return _upsert_changes(values, schedule, table)
