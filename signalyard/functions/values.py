@@ -31,20 +31,29 @@ def to_physical(raw: Column, a: Column, b: Column) -> Column:
     return F.nanvl(number, F.lit(None).cast("double"))
 
 
+def _whole_as_long(whole: Column) -> Column:
+    """A whole double as a long, or null; a cast would saturate at 2^63."""
+    return F.when(F.abs(whole) < 2.0**63, whole.cast("long"))
+
+
+def _whole_as_decimal(whole: Column) -> Column:
+    """A whole double as a decimal with all its digits; a cast would keep only seventeen."""
+    low = whole % 2.0**32
+    return _whole_as_long((whole - low) / 2.0**32).cast("decimal(20, 0)") * 2**32 + low.cast("long")
+
+
 def to_physical_integer(raw: Column, a: Column, b: Column, origin: Column) -> Column:
     """``raw * a + b`` for whole ``a`` and ``b``, exact over all 64 bits.
 
     A result beyond 64 bits fails the job with a message that names ``origin``; it never wraps.
     """
     offset = F.coalesce(b, F.lit(0.0))
-
-    def scaled(integer_type: str) -> Column:
-        return F.try_add(F.try_multiply(raw, a.try_cast(integer_type)), offset.try_cast(integer_type))
-
+    quick = F.try_add(F.try_multiply(raw, _whole_as_long(a)), _whole_as_long(offset))
     # The product alone may overflow although the sum fits; only then is decimal arithmetic paid for.
+    product = F.when(raw == 0, 0).otherwise(F.try_multiply(raw, _whole_as_decimal(a)))
+    wide = F.try_add(product, _whole_as_decimal(offset)).try_cast("long")
     overflow = F.raise_error(F.concat(F.lit("integer beyond 64 bits in "), origin))
-    exact = F.coalesce(scaled("long"), scaled("decimal(38, 0)").try_cast("long"), overflow)
-    return F.when(a.isNull() | raw.isNull(), raw).otherwise(exact)
+    return F.when(a.isNull() | raw.isNull(), raw).otherwise(F.coalesce(quick, wide, overflow))
 
 
 def decode_text(raw_bytes: Column) -> Column:

@@ -19,7 +19,7 @@ from signalyard.functions.times import absolute_time
 from signalyard.jobs.triage import STAGED, accepted, fail_on_bad_file, report, triage, typed_channels
 from signalyard.operators.align import align
 from signalyard.operators.bounded import lookup, shuffled
-from signalyard.operators.columns import apply_schema, layout_literal, plan_layouts, shared_layout, text_apart
+from signalyard.operators.columns import apply_schema, for_dataset, layout_literal, plan_layouts, shared_layout
 from signalyard.operators.conversion import as_rules, convert
 from signalyard.schemas import TAGS
 from signalyard.sinks.datasets import append_batch, calendar_columns, read_if_written, write_recordings
@@ -171,7 +171,7 @@ def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -
     numeric type that it has in the batch; its labels, or its text, are in ``NAME__text``.
     """
     recordings = accepted(triage(files, channels))
-    layout = shared_layout(text_apart(typed_channels(recordings)), RESERVED_NAMES)
+    layout = shared_layout(for_dataset(typed_channels(recordings)), RESERVED_NAMES)
     values = _values(files, recordings, channels, OUTPUT_KEY, *TAGS)
     wide = align(values, apply_schema(layout), keys=[*PART, OUTPUT_KEY, *TAGS]).drop(*PART)
     write_recordings(wide, destination)

@@ -110,9 +110,7 @@ def accepted(triaged: DataFrame) -> DataFrame:
 
 def typed_channels(recordings: DataFrame, *keys: str) -> DataFrame:
     """The channels that accepted recordings get a column for, with their types and some ``keys``."""
-    return with_types(recordings.select(*keys, F.inline("channels"))).select(
-        *keys, "channel", "ordinal", "dtype", "has_labels"
-    )
+    return with_types(recordings.select(*keys, F.inline("channels")))
 
 
 def report(triaged: DataFrame) -> DataFrame:

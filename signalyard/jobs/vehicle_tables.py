@@ -44,7 +44,9 @@ def merge_delivery(files: DataFrame, destination: str, channels: Sequence[str] |
         {"vehicle": vehicle, "folder": output_folder(F.col(OUTPUT_KEY), vehicle=vehicle)}
     )
 
-    known = typed_channels(recordings, "path").unionByName(as_definitions(stored_columns(stored)))
+    # Stored columns come first, so that a new namesake never takes a name from one of them.
+    known = as_definitions(stored_columns(stored)).withColumn("ordinal", F.col("ordinal") - 2**30)
+    known = known.union(typed_channels(recordings, "path").select(*known.columns))
     widened = widen_channels(known.withColumn("vehicle", vehicle), "vehicle")
     layouts = materialize(plan_layouts(widened, "vehicle", ["vehicle", *RESERVED_NAMES]))
 

@@ -23,6 +23,9 @@ MAX_PASSES = 50
 # Lloyd's algorithm stops once fewer than this share of points would change cluster.
 SETTLED_SHARE = 0.005
 
+# A squared distance that the error of computing a mean can explain.
+NOISE = 1e-24
+
 
 def _histogram(points: DataFrame, axes: Sequence[Column]) -> tuple[np.ndarray, np.ndarray]:
     """Mean point and number of points of each grid cell. Cells widen away from the mean."""
@@ -96,7 +99,7 @@ def with_clusters(points: DataFrame, columns: Sequence[str], k: int, name: str,
             )
         )
         clusters = sorted(collect_bounded(summary, k, "the cluster summary"))
-        widest = sorted((cluster for cluster in clusters if cluster.radius > 0), key=lambda c: -c.radius)
+        widest = sorted((cluster for cluster in clusters if cluster.radius > NOISE), key=lambda c: -c.radius)
         seeds = [cluster.farthest for cluster in widest[: k - len(clusters)]]
         moved_share = sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
         if moved_share <= SETTLED_SHARE and not seeds:

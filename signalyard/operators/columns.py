@@ -80,23 +80,22 @@ def plan_layouts(channels: DataFrame, table: str, reserved: Sequence[str]) -> Da
     return placed.groupBy(table).agg(F.sort_array(F.collect_list(F.struct(*LAYOUT_FIELDS))).alias("layout"))
 
 
-def text_apart(channels: DataFrame) -> DataFrame:
-    """Give text channels a text half, so that widening never turns a column of numbers into strings."""
-    is_text = F.col("dtype") == "string"
+def for_dataset(channels: DataFrame) -> DataFrame:
+    """Adapt typed channels to a schema that is fixed before any value has been seen.
+
+    Scaled integers get 64 bits. Text goes into the text half, so that widening never turns a column
+    of numbers into strings.
+    """
+    dtype = F.col("dtype")
+    is_text, may_overflow = dtype == "string", (dtype == "int") & F.col("has_conversion")
     return channels.withColumns(
-        {"dtype": F.when(is_text, "int").otherwise(F.col("dtype")), "has_labels": is_text | F.col("has_labels")}
+        {
+            "dtype": F.when(is_text, "int").when(may_overflow, "bigint").otherwise(dtype),
+            "has_labels": is_text | F.col("has_labels"),
+        }
     )
 
 
-def _typed_value(dtype: str) -> Column:
-    """A converted sample as the cell of a column that may be wider than the sample's own type."""
-    if dtype in ("string", "double"):
-        return F.col("value_text" if dtype == "string" else "value_number")
-    value = F.col("value_int")
-    too_wide = F.raise_error(F.format_string(f"%d does not fit the {dtype} column of %s", value, "channel"))
-    return F.when(value.isNotNull(), F.coalesce(value.try_cast(dtype), too_wide))
-
-
 def shared_layout(channels: DataFrame, reserved: Sequence[str]) -> list[dict]:
     """The layout of one wide table that can hold all the given typed channels, as plain values."""
     merged = expand_columns(widen_channels(channels)).withColumn("table", F.col("ordinal").isNull())
@@ -110,8 +109,17 @@ def layout_literal(layout: list[dict]) -> Column:
 
 
 def apply_schema(layout: list[dict]) -> list[WideColumn]:
-    """The ordered, typed columns that align converted samples into a layout with its text apart."""
-    return [WideColumn(column["stored_name"], column["channel"], _typed_value(column["dtype"])) for column in layout]
+    """The ordered, typed columns that align converted samples into the layout of a dataset."""
+    values = {
+        "int": F.col("value_int").cast("int"),
+        "bigint": F.col("value_int"),
+        "double": F.col("value_number"),
+        "string": F.col("value_text"),
+    }
+    return [
+        WideColumn(c["stored_name"], c["channel"], F.when(F.col("channel") == c["channel"], values[c["dtype"]]))
+        for c in layout
+    ]
 
 
 def recording_columns(samples: DataFrame, channels: DataFrame, value_labels: DataFrame) -> DataFrame:

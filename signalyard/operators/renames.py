@@ -40,24 +40,33 @@ def _lifetimes(recordings: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def _successions(lifetimes: DataFrame, watched: Sequence[str]) -> DataFrame:
-    """The names that, in most loggers that know both, begin only after a watched channel has ended."""
-    endings = select_channels(lifetimes, watched).select("logger", "channel", F.col("last").alias("old"))
-    beginnings = lifetimes.select("logger", F.col("channel").alias("new_channel"), F.col("first").alias("new"))
-    old, new = F.col("old"), F.col("new")
-    follows = F.struct("old.start_time", "old.file") < F.struct("new.start_time", "new.file")
-    agreement = sum(old[field].eqNullSafe(new[field]).cast("int") for field in DEFINITION) / len(DEFINITION)
+    """The names that begin after a watched channel has ended in more loggers than they coexist with it.
+
+    A logger that went the other way, as in a rollback, counts neither for nor against.
+    """
+    lives = lifetimes.select("logger", "channel", F.struct("first", "last"))
+    watched_lives = select_channels(lives, watched).toDF("logger", "channel", "old")
+    ending, beginning = F.col("old.last"), F.col("new.first")
+    follows, precedes = (
+        F.struct(f"{earlier}.last.start_time", f"{earlier}.last.file")
+        < F.struct(f"{later}.first.start_time", f"{later}.first.file")
+        for earlier, later in [("old", "new"), ("new", "old")]
+    )
+    is_direct = beginning["previous_file"].eqNullSafe(ending["file"])
+    agreement = sum(ending[field].eqNullSafe(beginning[field]).cast("int") for field in DEFINITION) / len(DEFINITION)
     # A name meets at most one row per watched channel, and the meetings are aggregated on the spot.
     return (
-        beginnings.join(shuffled(endings), "logger")
+        lives.toDF("logger", "new_channel", "new")
+        .join(shuffled(watched_lives), "logger")
         .groupBy("channel", "new_channel")
         .agg(
-            F.count("*").alias("n_both"),
             F.count_if(follows).alias("n_loggers"),
-            F.min(F.when(follows, new["start_time"])).alias("first_seen"),
-            F.avg(F.when(follows, new["previous_file"].eqNullSafe(old["file"]).cast("int"))).alias("handover_share"),
+            F.count_if(~follows & ~precedes).alias("n_coexisting"),
+            F.min(F.when(follows, beginning["start_time"])).alias("first_seen"),
+            F.avg(F.when(follows, is_direct.cast("int"))).alias("handover_share"),
             F.avg(F.when(follows, agreement)).alias("definition_similarity"),
         )
-        .filter(2 * F.col("n_loggers") > F.col("n_both"))
+        .filter(F.col("n_loggers") > F.col("n_coexisting"))
     )
 
 

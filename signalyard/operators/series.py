@@ -111,7 +111,8 @@ def with_close_neighbours(
 ) -> DataFrame:
     """Like :func:`with_neighbours`, but a neighbour further away than ``reach`` may come back null.
 
-    Rows near the edge of a slice are also shown to the adjacent slice, so one pass is enough.
+    Rows near the edge of a slice are also shown to the adjacent slice, so one pass is enough. The
+    result keeps the column ``_slice`` by which it is distributed.
     """
     margin = 2 * reach
     series = Series(series.keys, series.clock, max(series.width, margin), series.ties)
@@ -123,7 +124,6 @@ def with_close_neighbours(
         df.withColumn("_slice", F.explode(F.sequence(lowest, highest)))
         .withColumns({name: _nearest(function, source, series.within_slice) for name, function, source in wanted})
         .filter(F.col("_slice") == home)
-        .drop("_slice")
     )
 
 

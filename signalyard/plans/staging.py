@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.archive import Archive
@@ -18,7 +18,14 @@ from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.drift import column_diff
 from signalyard.schemas import ARCHIVE_TABLES, LABEL_SUFFIX, TAGS
 from signalyard.sinks.datasets import read_if_written
-from signalyard.sources.staged import OUTPUT_KEY, StagedFolder, complete_outputs, profile_columns, stored_columns
+from signalyard.sources.staged import (
+    OUTPUT_KEY,
+    StagedFolder,
+    complete_outputs,
+    preview,
+    profile_columns,
+    stored_columns,
+)
 from signalyard.sources.tables import read_table
 from signalyard.sources.watch_list import read_watch_list
 from signalyard.workspace import materialize, new_folder
@@ -209,9 +216,7 @@ def preview_staged(
     destination = new_folder(spark, "staged")
     staging.stage(_landed(spark, data_dir), destination)
     wide = StagedFolder(spark, destination).merged(channels, text=False)
-    row_no = F.row_number().over(Window.orderBy(OUTPUT_KEY, "t")).alias("row_no")
-    first_rows = wide.orderBy(OUTPUT_KEY, "t").limit(rows)
-    return first_rows.select(row_no, OUTPUT_KEY, *TAGS, "t", *_or_null(wide, channels, "double"))
+    return preview(wide.select(OUTPUT_KEY, *TAGS, "t", *_or_null(wide, channels, "double")), rows)
 
 
 def load_archive(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_DELIVERY) -> DataFrame:

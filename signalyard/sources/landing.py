@@ -43,12 +43,15 @@ def list_recordings(spark: SparkSession, folder: str, glob: str = RECORDING_GLOB
     return expand_rows(folders, partial(_uploads, root, glob), ["top"], schema, drop=["top"])
 
 
+def empty_recordings(spark: SparkSession, folder: str, glob: str = RECORDING_GLOB) -> DataFrame:
+    """The matching files of no bytes, which Spark's binary source passes over without a word."""
+    return list_recordings(spark, folder, glob).filter("length = 0").withColumn("content", F.lit(b""))
+
+
 def scan_recordings(spark: SparkSession, folder: str, glob: str = RECORDING_GLOB) -> DataFrame:
-    """The matching files at any depth, each read whole as ``content``."""
+    """The matching files at any depth, empty ones included, each read whole as ``content``."""
     files = spark.read.format("binaryFile").options(**_options(glob)).load(folder)
-    # Spark's source passes over empty files without a word, but they must be accounted for too.
-    empty = list_recordings(spark, folder, glob).filter("length = 0").withColumn("content", F.lit(b""))
-    return empty.union(files)
+    return empty_recordings(spark, folder, glob).union(files)
 
 
 def watch_recordings(

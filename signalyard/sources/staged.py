@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -223,6 +223,12 @@ class StagedFolder:
         return spread(parts.select("file"), "file").mapInArrow(read, from_arrow_schema(schema))
 
 
+def preview(wide: DataFrame, rows: int) -> DataFrame:
+    """The first rows of staged data by output name and time, numbered from 1 in ``row_no``."""
+    row_no = F.row_number().over(Window.orderBy(OUTPUT_KEY, "t")).alias("row_no")
+    return wide.orderBy(OUTPUT_KEY, "t").limit(rows).select(row_no, "*")
+
+
 def stored_columns(parts: DataFrame) -> DataFrame:
     """One row per part and channel column, with ``n_filled``, its number of values."""
     columns = parts.select("folder", "file", OUTPUT_KEY, "path", F.inline(F.arrays_zip("layout", "filled")))

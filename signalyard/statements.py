@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from importlib.resources import files
 
-_FOLDERS = ("plans", "streaming")
-_SHARED = "shared_terms"
+_SHARED_TERMS = "shared_terms.sql"
+
+
+def with_shared_terms(query: str) -> str:
+    """A query preceded by the definitions of ``readings``, ``first_samples`` and the other shared terms."""
+    terms = (files(__package__) / "plans" / "sql" / _SHARED_TERMS).read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query})"
 
 
 def statements() -> dict[str, str]:
     """Each report's statement by name, ready to run where the stored tables are views."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for folder in _FOLDERS
-        for file in (files(__package__) / folder / "sql").iterdir()
+    found = [file for folder in ("plans", "streaming") for file in (files(__package__) / folder / "sql").iterdir()]
+    return {
+        file.name.removesuffix(".sql"): with_shared_terms(file.read_text(encoding="utf-8"))
+        for file in sorted(found, key=lambda file: file.name)
+        if file.name != _SHARED_TERMS
     }
-    shared = texts.pop(_SHARED)
-    return {name: f"{shared}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from signalyard.schemas import TABLES
+from signalyard.statements import with_shared_terms
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -50,6 +51,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def query(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a query that may use the shared terms, such as ``readings``."""
+    return rows_of(run_sql(with_shared_terms(sql), data_dir))
+
+
 def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> int:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
