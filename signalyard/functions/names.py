@@ -55,7 +55,8 @@ def name_field(path: Column, position: int) -> Column:
 
 def vehicle(path: Column) -> Column:
     """The first name field, which every path has."""
-    return F.substring_index(stem(path), "_", 1)
+    # Declaring it non-null spares joins on the vehicle from parsing the path of every sample to check.
+    return F.coalesce(F.substring_index(stem(path), "_", 1), F.lit(""))
 
 
 def logger(path: Column) -> Column:

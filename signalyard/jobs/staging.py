@@ -38,23 +38,35 @@ def output_folder(name: Column, **parents: Column) -> Column:
     return F.concat_ws("/", *[partition_folder(key, value) for key, value in (parents | {OUTPUT_KEY: name}).items()])
 
 
-def _values(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str) -> DataFrame:
-    """The converted samples of accepted recordings, distributed by part.
-
-    A record without a wanted channel gives a row with a null channel, which keeps its instant on
-    the timeline. ``carried`` names columns of ``recordings`` to repeat on every row.
-    """
+def _chunks(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str) -> DataFrame:
+    """The supported channels of accepted recordings in chunks, with some ``carried`` columns of theirs."""
     chosen = files.select("path", "content").join(lookup(recordings.select("path", "output_id", *carried)), "path")
     supported = F.filter("channels", lambda channel: is_supported(channel["kind"]))
-    chunks = decode_chunks(chosen, channels).withColumn("channels", supported).repartition(*PART)
+    return decode_chunks(chosen, channels).withColumn("channels", supported)
+
+
+def _values(chunks: DataFrame) -> DataFrame:
+    """The converted samples of chunks. A record without any channel gives a row that only marks its instant."""
     return convert(chunk_samples(as_rules(chunk_channels(chunks, keep_clocks=True))), source="path")
 
 
 def first_cells(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str) -> DataFrame:
-    """The first sample in record order of each channel at each instant, converted."""
+    """The first sample in record order of each channel at each instant, converted, distributed by part."""
     in_record_order = Window.partitionBy(*PART, "t", "ordinal").orderBy("seq")
-    values = _values(files, recordings, channels, *carried).withColumn("t", F.col("t") + 0.0)
-    return values.withColumn("_rank", F.row_number().over(in_record_order)).filter("_rank = 1")
+    values = _values(_chunks(files, recordings, channels, *carried).repartition(*PART))
+    unsigned_zero = values.withColumn("t", F.col("t") + 0.0)
+    return unsigned_zero.withColumn("_rank", F.row_number().over(in_record_order)).filter("_rank = 1")
+
+
+def _in_part_order(chunks: DataFrame) -> DataFrame:
+    """Deal the parts of each recording to consecutive values of ``task``, so that its files sort by time.
+
+    Partitioning by range would do the same, but would decode everything twice to sample it.
+    """
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    span = F.least("n_parts", F.lit(tasks)).cast("long")
+    task = F.pmod(F.hash("output_id"), tasks - span + 1) + F.floor(F.col("part") * span / F.col("n_parts"))
+    return chunks.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
 
 
 def _write_own_layouts(
@@ -172,8 +184,8 @@ def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -
     """
     recordings = accepted(triage(files, channels))
     layout = shared_layout(for_dataset(typed_channels(recordings)), RESERVED_NAMES)
-    values = _values(files, recordings, channels, OUTPUT_KEY, *TAGS)
-    wide = align(values, apply_schema(layout), keys=[*PART, OUTPUT_KEY, *TAGS]).drop(*PART)
+    values = _values(_in_part_order(_chunks(files, recordings, channels, "n_parts", OUTPUT_KEY, *TAGS)))
+    wide = align(values, apply_schema(layout), keys=["output_id", "task", OUTPUT_KEY, *TAGS]).drop("output_id", "task")
     write_recordings(wide, destination)
 
     # Spark's writer skips a recording without records, which must still replace its predecessor.

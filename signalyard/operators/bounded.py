@@ -1,10 +1,11 @@
-"""Broadcasts and collects that check their size first."""
+"""Keeping data movement in bounds: checked broadcasts and collects, and shuffles that happen once."""
 
 from __future__ import annotations
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 # Catalog rows take a couple of hundred bytes each, so a broadcast stays below about 100 MB.
 BROADCAST_ROWS = 500_000
@@ -19,9 +20,11 @@ def shuffled(df: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data, so that it is never broadcast on an estimate.
 
     Estimates come from compressed file sizes, which are a hundredth of the size in memory here.
-    Adaptive execution splits the hot keys of the resulting sort-merge join.
+    Adaptive execution splits the hot keys of the resulting sort-merge join, but only if both sides
+    come straight from a shuffle. Coalescing to no fewer partitions moves nothing and makes Spark
+    forget how this side is partitioned, which ensures that.
     """
-    return df.hint("merge")
+    return df.coalesce(2**30).hint("merge")
 
 
 def lookup(df: DataFrame, *sources: DataFrame) -> DataFrame:
@@ -33,6 +36,16 @@ def lookup(df: DataFrame, *sources: DataFrame) -> DataFrame:
     return shuffled(df) if has_more_rows(measured, BROADCAST_ROWS) else df.hint("broadcast")
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Mark a DataFrame that several branches of one plan read, so that its shuffles run only once.
+
+    Spark reuses a shuffle only if the plans below it are identical, which they no longer are once
+    each branch has pushed down its own filters and columns. Nothing is pushed past this filter, which
+    is always true but non-deterministic and mentions every column.
+    """
+    return df.filter((F.spark_partition_id() >= 0) | (F.hash("*") == 0))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature, such as a schema; an error if it is not."""
     rows = df.take(max_rows + 1)

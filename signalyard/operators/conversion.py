@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.channel_types import classify_conversion, is_supported
 from signalyard.functions.values import decode_text, is_finite, split_mixed, to_physical, to_physical_integer
 from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.dedupe import SERIES, first_per_instant
+from signalyard.operators.series import by_offset
 
 
 def select_channels(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
@@ -33,9 +35,14 @@ def drop_invalid(samples: DataFrame) -> DataFrame:
     return samples.filter("is_valid")
 
 
+@cache
+def _type_columns() -> dict[str, Column]:
+    return classify_conversion(*map(F.col, ["conv_type", "kind", "bits", "a", "b"]))
+
+
 def with_types(channels: DataFrame) -> DataFrame:
     """Add ``dtype``, ``has_conversion`` and ``has_labels`` to channel definitions."""
-    return channels.withColumns(classify_conversion(*map(F.col, ["conv_type", "kind", "bits", "a", "b"])))
+    return channels.withColumns(_type_columns())
 
 
 def as_rules(channels: DataFrame) -> DataFrame:
@@ -61,6 +68,20 @@ def attach_channel_info(samples: DataFrame, channels: DataFrame, value_labels: D
     return samples.join(lookup(rules, channels, value_labels), SERIES)
 
 
+@cache
+def _value_columns(source: str) -> dict[str, Column]:
+    raw_int, kind, dtype, a, b = map(F.col, ["raw_int", "kind", "dtype", "a", "b"])
+    label = F.try_element_at("labels", raw_int)
+    raw = F.when(kind == "f", F.col("raw_float")).otherwise(raw_int.cast("double"))
+    origin = F.concat_ws(", channel ", source, "channel")
+    return {
+        "is_label": label.isNotNull(),
+        "value_int": F.when(dtype.isin("int", "bigint") & label.isNull(), to_physical_integer(raw_int, a, b, origin)),
+        "value_float": F.when((dtype == "double") & label.isNull(), to_physical(raw, a, b)),
+        "value_text": F.when(kind == "S", decode_text(F.col("raw_bytes"))).otherwise(label),
+    }
+
+
 def convert(samples: DataFrame, source: str = "file") -> DataFrame:
     """Add the physical value to samples that carry their rule.
 
@@ -69,20 +90,7 @@ def convert(samples: DataFrame, source: str = "file") -> DataFrame:
     ``value_number`` is either kind of number as a double. ``source`` is the column that an overflow
     error quotes.
     """
-    raw_int, kind, dtype, a, b = map(F.col, ["raw_int", "kind", "dtype", "a", "b"])
-    label = F.try_element_at("labels", raw_int)
-    raw = F.when(kind == "f", F.col("raw_float")).otherwise(raw_int.cast("double"))
-    origin = F.concat_ws(", channel ", source, "channel")
-    converted = samples.withColumns(
-        {
-            "is_label": label.isNotNull(),
-            "value_int": F.when(
-                dtype.isin("int", "bigint") & label.isNull(), to_physical_integer(raw_int, a, b, origin)
-            ),
-            "value_float": F.when((dtype == "double") & label.isNull(), to_physical(raw, a, b)),
-            "value_text": F.when(kind == "S", decode_text(F.col("raw_bytes"))).otherwise(label),
-        }
-    )
+    converted = samples.withColumns(_value_columns(source))
     return converted.withColumn("value_number", F.coalesce("value_float", F.col("value_int").cast("double")))
 
 
@@ -105,6 +113,8 @@ def channel_texts(samples: DataFrame, channels: DataFrame) -> DataFrame:
 
 def split_text(texts: DataFrame) -> DataFrame:
     """Add the number that each text spells, and whether its channel has any such number."""
-    halves = texts.withColumns(split_mixed(F.col("value_text")))
-    numeric = halves.groupBy(*SERIES).agg((F.count("value_number") > 0).alias("has_numeric_half"))
-    return halves.join(shuffled(numeric), SERIES)
+    series = by_offset(*SERIES)
+    halves = series.sliced(texts.withColumns(split_mixed(F.col("value_text"))))
+    is_numeric = F.sum("n_numbers").over(series.whole) > 0
+    numeric = series.summaries(halves, {"n_numbers": F.count("value_number")}, {"has_numeric_half": is_numeric})
+    return halves.join(numeric, series.slice_keys).drop("_slice")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.operators.bounded import shuffled
+from signalyard.operators.bounded import shared, shuffled
 from signalyard.operators.conversion import with_types
 from signalyard.operators.metadata import consecutive_recordings
 
@@ -48,7 +48,7 @@ def definition_changes(recordings: DataFrame, channels: DataFrame) -> DataFrame:
 
     ``old`` and ``new`` hold the definition and type on either side, or null where it is not declared.
     """
-    pairs = consecutive_recordings(recordings)
+    pairs = shared(consecutive_recordings(recordings))
     defined = with_types(channels).select("file", "channel", F.struct(*DEFINITION, "dtype"))
     old = pairs.join(shuffled(defined.toDF("previous_file", "channel", "old")), "previous_file")
     new = pairs.join(shuffled(defined.toDF("file", "channel", "new")), "file")
@@ -59,6 +59,7 @@ def label_conflicts(value_labels: DataFrame) -> DataFrame:
     """The labels of every code that has more than one, with the most used one marked as usual."""
     code = ["channel", "code"]
     uses = value_labels.groupBy(*code, "label").agg(F.count("*").alias("n_files"), F.min("file").alias("first_file"))
+    uses = shared(uses)
     disputed = (
         uses.groupBy(*code)
         .agg(F.count("*").alias("n_labels"), F.min(F.struct(-F.col("n_files"), "label"))["label"].alias("usual"))

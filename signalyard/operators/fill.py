@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from signalyard.functions.names import column
 from signalyard.functions.values import finite_or_null
 from signalyard.operators.align import WideColumn, align, texts_of
-from signalyard.operators.bounded import shuffled
 from signalyard.operators.series import by_offset, with_close_neighbours, with_neighbours
 
 TIMELINE = by_offset("file")
@@ -86,7 +85,4 @@ def to_dense_frame(values: DataFrame, numbers: Sequence[str], texts: Sequence[st
         own, before, after = (F.col(prefix + point.name) for prefix in ("", "previous_", "next_"))
         line = [F.when(before["smooth"], _on_line(before, after))] if point.channel in numbers else []
         filled.append(F.coalesce(own["value"], *line, before["value"], after["value"]).alias(point.channel))
-    starts = values.groupBy("file").agg(F.min("t").alias("_start"))
-    return between.join(shuffled(starts), "file").select(
-        "file", "t", (F.col("t") - F.col("_start")).alias("t_rel"), *filled
-    )
+    return between.select("file", "t", (F.col("t") - F.col("first_t")).alias("t_rel"), *filled)

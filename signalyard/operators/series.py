@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import SECOND
-from signalyard.operators.bounded import shuffled
+from signalyard.operators.bounded import shared, shuffled
 
 SLICE_SECONDS = 300
 
@@ -49,12 +49,18 @@ class Series:
     def across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
+    @property
+    def whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
     def sliced(self, df: DataFrame) -> DataFrame:
         """Distribute rows by slice, in one shuffle that the rows and their summaries both read."""
-        # Joins infer null checks for one side only; stating them here keeps the shuffle shareable.
-        for name in [*self.keys, self.clock]:
-            df = df.filter(F.col(name).isNotNull())
-        return df.withColumn("_slice", F.coalesce(self.slice_at(), F.lit(0))).repartition(*self.slice_keys)
+        return shared(df.withColumn("_slice", self.slice_at()).repartition(*self.slice_keys))
+
+    def summaries(self, rows: DataFrame, per_slice: Mapping[str, Column], results: Mapping[str, Column]) -> DataFrame:
+        """A row per slice, ready to be joined back: ``results`` of windows over aggregates ``per_slice``."""
+        slices = rows.groupBy(*self.slice_keys).agg(*[value.alias(name) for name, value in per_slice.items()])
+        return shuffled(slices.select(*self.slice_keys, *[value.alias(name) for name, value in results.items()]))
 
 
 def by_offset(*keys: str) -> Series:
@@ -83,26 +89,22 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the nearest non-null value of columns before or after each row, however far away.
 
-    Each name in ``previous`` gives ``previous_<name>`` and each in ``following`` ``next_<name>``.
+    Each name in ``previous`` gives ``previous_<name>`` and each in ``following`` ``next_<name>``. The
+    result also has ``first_<clock>``, where the series begins, and the ``_slice`` it is distributed by.
     """
     wanted = _neighbour_columns(previous, following)
     rows = series.sliced(df)
     position = F.struct(series.clock, *series.ties) if series.ties else F.col(series.clock)
     at_edge = {"lag": F.max_by, "lead": F.min_by}
-    edges = rows.groupBy(*series.slice_keys).agg(
-        *[
-            at_edge[function](source, F.when(F.col(source).isNotNull(), position)).alias(name)
-            for name, function, source in wanted
-        ]
-    )
-    carried = edges.select(
-        *series.slice_keys,
-        *[_nearest(function, name, series.across_slices).alias(f"_{name}") for name, function, _ in wanted],
-    )
+    first = f"first_{series.clock}"
+    edges, carried = {first: F.min(series.clock)}, {first: F.min(first).over(series.across_slices)}
+    for name, function, source in wanted:
+        edges[name] = at_edge[function](source, F.when(F.col(source).isNotNull(), position))
+        carried[f"_{name}"] = _nearest(function, name, series.across_slices)
     return (
         rows.withColumns({name: _nearest(function, source, series.within_slice) for name, function, source in wanted})
-        .join(shuffled(carried), series.slice_keys, "left")
-        .select(*df.columns, *[F.coalesce(name, f"_{name}").alias(name) for name, _, _ in wanted])
+        .join(series.summaries(rows, edges, carried), series.slice_keys)
+        .select(*rows.columns, first, *[F.coalesce(name, f"_{name}").alias(name) for name, _, _ in wanted])
     )
 
 
@@ -141,12 +143,10 @@ def with_duration(df: DataFrame, series: Series, max_gap: float) -> DataFrame:
 def with_row_number(df: DataFrame, series: Series, name: str, start: int = 0) -> DataFrame:
     """Number the rows of each series in order, from ``start``, without gaps."""
     rows = series.sliced(df)
-    sizes = rows.groupBy(*series.slice_keys).agg(F.count(series.clock).alias("_size"))
     rows_before = F.sum("_size").over(series.across_slices) - F.col("_size")
-    offsets = sizes.select(*series.slice_keys, rows_before.alias("_offset"))
     return (
         rows.withColumn(name, F.row_number().over(series.within_slice))
-        .join(shuffled(offsets), series.slice_keys)
+        .join(series.summaries(rows, {"_size": F.count("*")}, {"_offset": rows_before}), series.slice_keys)
         .select(*df.columns, (F.col("_offset") + F.col(name) + (start - 1)).alias(name))
     )
 

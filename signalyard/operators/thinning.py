@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.bounded import shuffled
 from signalyard.operators.dedupe import SERIES
 from signalyard.operators.series import by_offset
 
@@ -61,18 +60,14 @@ def thin_readings(readings: DataFrame, error_share: float) -> DataFrame:
     """
     series = by_offset(*SERIES)
     rows = series.sliced(readings)
-    slices = rows.groupBy(*series.slice_keys).agg(
-        F.count("t").alias("size"), F.min("reading").alias("low"), F.max("reading").alias("high")
-    )
-    whole = Window.partitionBy(*SERIES)
-    plan = slices.select(
-        *series.slice_keys,
-        F.floor((F.sum("size").over(series.across_slices) - F.col("size")) / PIECE_READINGS).alias("piece"),
-        (error_share * (F.max("high").over(whole) - F.min("low").over(whole))).alias("tolerance"),
-    )
+    extent = {"size": F.count("*"), "low": F.min("reading"), "high": F.max("reading")}
+    plan = {
+        "piece": F.floor((F.sum("size").over(series.across_slices) - F.col("size")) / PIECE_READINGS),
+        "tolerance": error_share * (F.max("high").over(series.whole) - F.min("low").over(series.whole)),
+    }
     thin = F.arrow_udf(_thin, "array<struct<t: double, reading: double>>")
     return (
-        rows.join(shuffled(plan), series.slice_keys)
+        rows.join(series.summaries(rows, extent, plan), series.slice_keys)
         .groupBy(*SERIES, "piece", "tolerance")
         .agg(F.sort_array(F.collect_list(F.struct("t", "reading"))).alias("points"))
         .select(*SERIES, F.inline(thin("points", "tolerance")))

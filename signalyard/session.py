@@ -15,6 +15,7 @@ RUNTIME_DEFAULTS = {
 
 STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,7 +24,9 @@ STARTUP_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the owner of the session has left unset."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    # A dataset has a folder per recording, and by default Spark would start a task to list each one.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism}
+    for key, value in (RUNTIME_DEFAULTS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -35,24 +35,23 @@ def calendar_columns(start_time: Column) -> dict[str, Column]:
     return {"Year": F.year(day), "Month": F.month(day)}
 
 
-def order_by_time(wide: DataFrame, keys: Sequence[str] = (OUTPUT_KEY,)) -> DataFrame:
-    """Sort each recording's rows by time. Ranges, not hashes, so a long one spans several tasks."""
-    return wide.repartitionByRange(*keys, "t").sortWithinPartitions(*keys, "t")
-
-
 def write_recordings(wide: DataFrame, destination: str, by: Sequence[str] = ()) -> None:
     """Write one folder per ``output_name``, below folders for the columns in ``by``.
 
-    A rerun replaces the recordings that it has rows for and leaves the others.
+    Rows stay in their tasks, and each file ascends in time. A rerun replaces the recordings that it
+    has rows for and leaves the others.
     """
     keys = [*by, OUTPUT_KEY]
-    _writer(order_by_time(wide, keys), *keys).parquet(destination, mode="overwrite")
+    _writer(wide.sortWithinPartitions(*keys, "t"), *keys).parquet(destination, mode="overwrite")
 
 
 def write_partitioned(wide: DataFrame, destination: str) -> None:
-    """Write tagged recordings below ``Year`` and ``Month`` folders; none is split between two."""
+    """Write tagged recordings below ``Year`` and ``Month`` folders; none is split between two.
+
+    Rows are distributed by range, so a long recording spans several files that follow one another.
+    """
     calendar = calendar_columns(F.col("TIMESTAMP"))
-    write_recordings(wide.withColumns(calendar), destination, by=list(calendar))
+    write_recordings(wide.repartitionByRange(OUTPUT_KEY, "t").withColumns(calendar), destination, by=list(calendar))
 
 
 def append_batch(rows: DataFrame, table: str, batch: int | str) -> None:

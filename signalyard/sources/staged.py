@@ -41,6 +41,7 @@ ARROW_TYPES = {
 }
 CELLS_PER_CHUNK = 50_000
 
+_VALUE_OF = {"int": "value_int", "bigint": "value_int", "double": "value_float", "string": "value_text"}
 _FOOTER = (
     "output_name string, path string, modified bigint, started bigint, n_parts int, text_channels array<string>, "
     f"layout {LAYOUT_TYPE}"
@@ -126,27 +127,29 @@ def _describe(root: Folder, top: str) -> Iterator[tuple]:
         yield folder, file, summary.metadata[FOOTER_KEY.encode()], summary.num_rows, filled, *tags
 
 
+def _filled_cells(table: pa.Table, columns: list[dict], dtype: str) -> Iterator[tuple]:
+    """The values in some columns of one type as chunks of parallel arrays: column, instant and value."""
+    names = [(column["channel"], column["is_label"]) for column in columns]
+    stacked = pa.concat_arrays([chunk for column in columns for chunk in table[column["stored_name"]].chunks])
+    filled, instants = np.flatnonzero(stacked.is_valid()), table["t"].to_numpy()
+    for start in range(0, len(filled), CELLS_PER_CHUNK):
+        picks = filled[start : start + CELLS_PER_CHUNK]
+        positions, rows = np.divmod(picks, len(table))
+        values = stacked.take(picks).to_numpy(zero_copy_only=False)
+        yield names, positions, instants[rows], *[values if name == _VALUE_OF[dtype] else () for name in VALUE_COLUMNS]
+
+
 def _cells(root: Folder, file: str) -> Iterator[tuple]:
-    """The filled cells of a part as chunks of parallel arrays, one type at a time."""
     with root.open(file) as stream:
         part = pq.ParquetFile(stream)
         footer = read_footer(part)
-        for table in (part.read_row_group(index, use_threads=False) for index in range(part.num_row_groups)):
-            n_leading = table.num_columns - len(footer["layout"])
-            about = footer[OUTPUT_KEY], footer["text_channels"], *_tags_of(table.select(range(n_leading)))
-            for slot, dtypes in enumerate([("int", "bigint"), ("double",), ("string",)]):
-                alike = [(at, entry) for at, entry in enumerate(footer["layout"], n_leading) if entry["dtype"] in dtypes]
-                names = [(entry["channel"], entry["is_label"]) for _, entry in alike]
-                target = ARROW_TYPES[dtypes[-1]]
-                stacked = pa.chunked_array([c.cast(target) for at, _ in alike for c in table[at].chunks], target)
-                stacked = stacked.combine_chunks()
-                filled = np.flatnonzero(stacked.is_valid())
-                for start in range(0, len(filled), CELLS_PER_CHUNK):
-                    picks = filled[start : start + CELLS_PER_CHUNK]
-                    columns, rows = np.divmod(picks, len(table))
-                    values = [(), (), ()]
-                    values[slot] = stacked.take(picks).to_numpy(zero_copy_only=False)
-                    yield *about, names, columns, table["t"].to_numpy()[rows], *values
+        layout = footer["layout"]
+        for index in range(part.num_row_groups if part.metadata.num_rows else 0):
+            table = part.read_row_group(index, use_threads=False)
+            tags = _tags_of(table.select(range(table.num_columns - len(layout))))
+            for dtype in sorted({column["dtype"] for column in layout}):
+                for chunk in _filled_cells(table, [column for column in layout if column["dtype"] == dtype], dtype):
+                    yield footer[OUTPUT_KEY], footer["text_channels"], *tags, *chunk
 
 
 class StagedFolder:
@@ -179,8 +182,9 @@ class StagedFolder:
             "value_int array<bigint>, value_float array<double>, value_text array<string>"
         )
         chunks = expand_rows(spread(files, "file"), partial(_cells, self.root), ["file"], schema)
-        named = F.transform("position", lambda position: F.get("names", position.cast("int"))).alias("name")
-        cells = chunks.select(OUTPUT_KEY, "text_channels", *TAGS, F.inline(F.arrays_zip(named, "t", *VALUE_COLUMNS)))
+        per_cell = F.inline(F.arrays_zip("position", "t", *VALUE_COLUMNS))
+        cells = chunks.select(OUTPUT_KEY, "text_channels", *TAGS, "names", per_cell)
+        cells = cells.withColumn("name", F.get("names", F.col("position").cast("int")))
 
         # A column that was widened to string still holds numbers for recordings that logged numbers.
         is_text = F.col("name.is_label") | F.array_contains("text_channels", F.col("name.channel"))

@@ -36,9 +36,11 @@ def test_neighbours_skip_nulls_and_empty_slices(rows, series):
         return next((row[3] for row in others if row[3] is not None), None)
 
     expected = [
-        (*row, nearest(reversed(one[:at])), nearest(one[at + 1 :])) for one in SERIES for at, row in enumerate(one)
+        (*row, one[0][1], nearest(reversed(one[:at])), nearest(one[at + 1 :]))
+        for one in SERIES
+        for at, row in enumerate(one)
     ]
-    assert_rows(with_neighbours(rows, series, ["rare"], ["rare"]), expected)
+    assert_rows(with_neighbours(rows, series, ["rare"], ["rare"]).drop("_slice"), expected)
 
 
 def test_row_numbers(rows, series):
