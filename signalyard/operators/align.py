@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.bounded import lookup
 from signalyard.operators.conversion import drop_empty_channels, drop_unsupported
-from signalyard.operators.dedupe import channel_instants
-from signalyard.operators.series import by_offset, with_row_number
 from signalyard.schemas import LABEL_SUFFIX
 
 
@@ -72,9 +70,3 @@ def align_to_first_channel(
         (channel == anchor) | channel.isin([column.channel for column in columns])
     )
     return align_to_channel(needed, [WideColumn("anchor", anchor, anchor), *columns], anchor)
-
-
-def master_timeline(samples: DataFrame) -> DataFrame:
-    """The distinct instants of each recording, numbered from 0, with how many channels use each."""
-    instants = channel_instants(samples).groupBy("file", "t").agg(F.count("*").alias("n_channels"))
-    return with_row_number(instants, by_offset("file"), "row_no").select("file", "t", "row_no", "n_channels")

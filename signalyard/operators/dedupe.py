@@ -31,8 +31,3 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
         .groupBy(*INSTANT)
         .agg(*[F.min_by(name, "seq").alias(name) for name in payload], (F.count("*") - 1).alias("n_dropped"))
     )
-
-
-def channel_instants(samples: DataFrame) -> DataFrame:
-    """The distinct instants of every channel."""
-    return samples.select(*INSTANT).distinct()

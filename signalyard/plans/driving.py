@@ -15,7 +15,7 @@ from signalyard.operators.bounded import shuffled
 from signalyard.operators.conversion import select_channels, to_readings
 from signalyard.operators.dedupe import SERIES
 from signalyard.operators.fill import hold_recent
-from signalyard.operators.median import aggregate_with_median
+from signalyard.operators.median import value_distribution
 from signalyard.operators.metadata import with_vehicle
 from signalyard.operators.rainflow import count_cycles
 from signalyard.operators.resample import vehicle_series
@@ -130,15 +130,12 @@ def road_grade_map(spark: SparkSession, data_dir: str) -> DataFrame:
     located = ["Latitude", "Longitude", "Grade"]
     wide = hold_recent(Archive(spark, data_dir).aligned_readings([*located, "Speed"]), ["Speed"], MAX_AGE)
     points = places.with_cell(with_vehicle(wide.dropna(subset=located)))
-    return aggregate_with_median(
-        materialize(points.select(*places.CELL, "vehicle", "Grade", "Speed")),
-        places.CELL,
-        "Grade",
-        "median_grade",
-        F.count("*").alias("n_points"),
-        F.count_distinct("vehicle").alias("n_vehicles"),
-        F.avg("Speed").alias("mean_speed"),
-    ).select(*places.CELL, "n_points", "n_vehicles", "median_grade", "mean_speed")
+    points = materialize(points.select(*places.CELL, "vehicle", F.col("Grade").alias("grade"), "Speed"))
+    traffic = points.groupBy(*places.CELL).agg(
+        F.count_distinct("vehicle").alias("n_vehicles"), F.avg("Speed").alias("mean_speed")
+    )
+    cells = value_distribution(points, places.CELL, "grade").join(shuffled(traffic), places.CELL)
+    return cells.select(*places.CELL, F.col("n").alias("n_points"), "n_vehicles", "median_grade", "mean_speed")
 
 
 def stop_sites(spark: SparkSession, data_dir: str, max_speed: float = 1) -> DataFrame:

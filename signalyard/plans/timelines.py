@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard.archive import Archive
 from signalyard.functions.times import SECOND
-from signalyard.operators import align, fill, resample
+from signalyard.operators import align, clocks, fill, resample
 from signalyard.operators.align import labels_of, numbers_of, texts_of
 from signalyard.operators.conversion import channel_texts, select_channels
 from signalyard.operators.intervals import summarize_around
@@ -21,7 +21,7 @@ ANCHORED_CHANNELS = ("Speed", "Cruise", "AccelX", "Rpm", "OilTemp")
 
 def master_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each recording's timeline: the numbered union of the clocks of all its channels."""
-    return align.master_timeline(Archive(spark, data_dir).samples)
+    return clocks.master_timeline(clocks.channel_clocks(Archive(spark, data_dir).samples))
 
 
 def align_channels(
