@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number between optional spaces. Casting alone would also take "1d" and "nan".
 NUMBER_PATTERN = r"\A *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
+PADDING_PATTERN = r"(?<!\x00)\x00++\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -42,23 +43,33 @@ def _whole_as_decimal(whole: Column) -> Column:
     return _whole_as_long((whole - low) / 2.0**32).cast("decimal(20, 0)") * 2**32 + low.cast("long")
 
 
-def to_physical_integer(raw: Column, a: Column, b: Column, origin: Column) -> Column:
-    """``raw * a + b`` for whole ``a`` and ``b``, exact over all 64 bits.
+def integer_scale(a: Column, b: Column) -> Column:
+    """A whole factor and offset as the integers that :func:`to_physical_integer` needs; null without ``a``.
+
+    This is a step of its own so that it runs once per channel and not once per sample.
+    """
+    terms = {"a": a, "b": F.coalesce(b, F.lit(0.0))}
+    narrow = [_whole_as_long(term).alias(name) for name, term in terms.items()]
+    wide = [_whole_as_decimal(term).alias(f"wide_{name}") for name, term in terms.items()]
+    return F.when(a.isNotNull(), F.struct(*narrow, *wide))
+
+
+def to_physical_integer(raw: Column, scale: Column, origin: Column) -> Column:
+    """``raw * a + b`` for an :func:`integer_scale`, exact over all 64 bits.
 
     A result beyond 64 bits fails the job with a message that names ``origin``; it never wraps.
     """
-    offset = F.coalesce(b, F.lit(0.0))
-    quick = F.try_add(F.try_multiply(raw, _whole_as_long(a)), _whole_as_long(offset))
+    quick = F.try_add(F.try_multiply(raw, scale["a"]), scale["b"])
     # The product alone may overflow although the sum fits; only then is decimal arithmetic paid for.
-    product = F.when(raw == 0, 0).otherwise(F.try_multiply(raw, _whole_as_decimal(a)))
-    wide = F.try_add(product, _whole_as_decimal(offset)).try_cast("long")
+    wide = F.try_add(F.try_multiply(raw, scale["wide_a"]), scale["wide_b"]).try_cast("long")
     overflow = F.raise_error(F.concat(F.lit("integer beyond 64 bits in "), origin))
-    return F.when(a.isNull() | raw.isNull(), raw).otherwise(F.coalesce(quick, wide, overflow))
+    exact = F.coalesce(quick, wide, F.when(raw == 0, scale["b"]), overflow)
+    return F.when(scale.isNull() | raw.isNull(), raw).otherwise(exact)
 
 
 def decode_text(raw_bytes: Column) -> Column:
     """Bytes as UTF-8 without their trailing NUL padding; null if malformed."""
-    return F.rtrim(F.try_validate_utf8(raw_bytes.cast("string")), F.lit("\0"))
+    return F.regexp_replace(F.try_validate_utf8(raw_bytes.cast("string")), PADDING_PATTERN, "")
 
 
 def split_mixed(text: Column) -> dict[str, Column]:

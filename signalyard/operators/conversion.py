@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.channel_types import classify_conversion, is_supported
-from signalyard.functions.values import decode_text, is_finite, split_mixed, to_physical, to_physical_integer
+from signalyard.functions.values import (
+    decode_text,
+    integer_scale,
+    is_finite,
+    split_mixed,
+    to_physical,
+    to_physical_integer,
+)
 from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.dedupe import SERIES, first_per_instant
 from signalyard.operators.series import by_offset
@@ -45,14 +52,22 @@ def with_types(channels: DataFrame) -> DataFrame:
     return channels.withColumns(_type_columns())
 
 
+@cache
+def _rule_columns() -> dict[str, Column]:
+    converted, a = F.col("has_conversion"), F.col("a")
+    return {
+        "a": F.when(converted, a),
+        "scale": F.when(converted & (F.col("dtype") != "double"), integer_scale(a, F.col("b"))),
+        "labels": F.when(F.col("has_labels"), F.col("labels")),
+    }
+
+
 def as_rules(channels: DataFrame) -> DataFrame:
     """Reduce definitions that carry a ``labels`` map to the rules that apply to their samples.
 
-    ``a`` and ``labels`` become null where they have no effect.
+    ``a`` and ``labels`` become null where they have no effect, and integer types get a ``scale``.
     """
-    return with_types(channels).withColumns(
-        {"a": F.when(F.col("has_conversion"), F.col("a")), "labels": F.when(F.col("has_labels"), F.col("labels"))}
-    )
+    return with_types(channels).withColumns(_rule_columns())
 
 
 def attach_channel_info(samples: DataFrame, channels: DataFrame, value_labels: DataFrame) -> DataFrame:
@@ -64,7 +79,7 @@ def attach_channel_info(samples: DataFrame, channels: DataFrame, value_labels: D
     entries = F.array_distinct(F.collect_list(F.struct("code", "label")))
     labels = value_labels.groupBy(*SERIES).agg(F.map_from_entries(entries).alias("labels"))
     rules = as_rules(drop_unsupported(channels).join(shuffled(labels), SERIES, "left"))
-    rules = rules.select(*SERIES, "kind", "dtype", "a", "b", "labels")
+    rules = rules.select(*SERIES, "kind", "dtype", "a", "b", "scale", "labels")
     return samples.join(lookup(rules, channels, value_labels), SERIES)
 
 
@@ -73,10 +88,10 @@ def _value_columns(source: str) -> dict[str, Column]:
     raw_int, kind, dtype, a, b = map(F.col, ["raw_int", "kind", "dtype", "a", "b"])
     label = F.try_element_at("labels", raw_int)
     raw = F.when(kind == "f", F.col("raw_float")).otherwise(raw_int.cast("double"))
-    origin = F.concat_ws(", channel ", source, "channel")
+    integer = to_physical_integer(raw_int, F.col("scale"), F.concat_ws(", channel ", source, "channel"))
     return {
         "is_label": label.isNotNull(),
-        "value_int": F.when(dtype.isin("int", "bigint") & label.isNull(), to_physical_integer(raw_int, a, b, origin)),
+        "value_int": F.when(dtype.isin("int", "bigint") & label.isNull(), integer),
         "value_float": F.when((dtype == "double") & label.isNull(), to_physical(raw, a, b)),
         "value_text": F.when(kind == "S", decode_text(F.col("raw_bytes"))).otherwise(label),
     }

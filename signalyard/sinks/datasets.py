@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +13,7 @@ from signalyard.functions.names import column
 from signalyard.functions.times import utc_date
 from signalyard.operators.bounded import collect_bounded, lookup
 from signalyard.sources.staged import OUTPUT_KEY, read_staged
-from signalyard.storage import PLAIN_LOCAL_FILES
+from signalyard.storage import PLAIN_LOCAL_FILES, exists
 
 MAX_BUCKETS = 100_000
 
@@ -62,11 +61,8 @@ def append_batch(rows: DataFrame, table: str, batch: int | str) -> None:
 def read_if_written(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
     """The given columns of a table, which has no rows as long as nothing was written to it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    try:
+    if exists(spark, table):
         return read_staged(spark, table, fields).select(*map(column, fields.names))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,20 @@ PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _in_hadoop(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and folder that Spark would assume, so that tasks read it the same way."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    filesystem, hadoop_path = _in_hadoop(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = _in_hadoop(spark, path)
+    return filesystem.exists(hadoop_path)
 
 
 class Folder:

@@ -55,6 +55,10 @@ def test_types_and_conversions(check):
     check(classify_conversion, "int string int double double", cases)
 
 
+def scaled_integer(raw, a, b, origin):
+    return values.to_physical_integer(raw, values.integer_scale(a, b), origin)
+
+
 def test_integers_are_exact_over_all_64_bits(check):
     cases = [
         (2**53 + 1, None, 5.0, "", 2**53 + 1),
@@ -64,13 +68,13 @@ def test_integers_are_exact_over_all_64_bits(check):
         (0, 1e300, 4.0, "", 4),
         (None, 2.0, 1.0, "", None),
     ]
-    check(values.to_physical_integer, "bigint double double string", cases)
+    check(scaled_integer, "bigint double double string", cases)
 
 
 @pytest.mark.parametrize("raw, factor", [(2**62, 2.0), (1, 2.0**63), (1, 1e300)])
 def test_an_integer_beyond_64_bits_fails_and_names_its_origin(check, raw, factor):
     with pytest.raises(SparkRuntimeException, match="beyond 64 bits in Odometer"):
-        check(values.to_physical_integer, "bigint double double string", [(raw, factor, None, "Odometer", None)])
+        check(scaled_integer, "bigint double double string", [(raw, factor, None, "Odometer", None)])
 
 
 def test_doubles(check):
