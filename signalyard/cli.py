@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from signalyard.jobs import archive_load, staging, vehicle_tables
 from signalyard.jobs.triage import BadRecordingError
+from signalyard.operators.inventory import preview
 from signalyard.operators.uploads import audit_catalogs
 from signalyard.reports import REPORTS
 from signalyard.session import build_session
 from signalyard.sources.decode import inspect_files, sound_files
 from signalyard.sources.landing import empty_recordings, list_recordings, scan_recordings, watch_recordings
-from signalyard.sources.staged import StagedFolder, preview
+from signalyard.sources.staged import StagedFolder
 from signalyard.sources.watch_list import read_watch_list
 from signalyard.streaming.landing import stage_continuously
 from signalyard.streaming.runner import Schedule

@@ -12,10 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import start_timestamp, utc_text
+from signalyard.schemas import OUTPUT_KEY
 
 RECORDING_EXTENSION = ".mf4"
 OUTPUT_EXTENSION = ".parquet"
 
+# The characters that Spark escapes in the names of partition folders, the escape character first.
+_ESCAPED = "%\"#'*:=?\\{[]^"
+
 
 def column(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots or backticks."""
@@ -100,6 +104,19 @@ def output_name(path: Column) -> Column:
     return F.translate(export_name(path), " :", "__")
 
 
+def partition_folder(key: str, value: Column) -> Column:
+    """The folder name ``key=value`` from which Spark reads ``value`` back."""
+    text = value.cast("string")
+    for character in _ESCAPED:
+        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.concat(F.lit(f"{key}="), text)
+
+
+def output_folder(name: Column, **parents: Column) -> Column:
+    """The folder of an output, below one ``key=value`` folder for each of ``parents``."""
+    return F.concat_ws("/", *[partition_folder(key, value) for key, value in (parents | {OUTPUT_KEY: name}).items()])
+
+
 def file_name_timestamp(path: Column) -> Column:
     """Name fields 4 and 5 read as a UTC time; null if missing, in another form or impossible."""
     day, clock = name_field(path, 4), name_field(path, 5)

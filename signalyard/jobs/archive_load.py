@@ -39,7 +39,11 @@ def _for_all_tables(spark: SparkSession, action: Callable[[str], None]) -> None:
 
 def copy_archive(spark: SparkSession, data_dir: str, archive_dir: str) -> None:
     """Start a writable archive from the tables of a data folder, which stay as they are."""
-    _for_all_tables(spark, lambda name: archive_table(spark, archive_dir, name).write(read_table(spark, data_dir, name)))
+
+    def copy(name: str) -> None:
+        archive_table(spark, archive_dir, name).write(read_table(spark, data_dir, name))
+
+    _for_all_tables(spark, copy)
 
 
 def load_files(files: DataFrame, archive_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 All jobs here share one plan. Files are triaged, and the accepted ones decoded into compact chunks.
 The chunks are shuffled once, by recording and part, so that a large file is spread over many tasks.
-Only then do they become samples, which are converted, deduplicated and aligned where they are.
+Their values are then converted, aligned and written where they are.
 """
 
 from __future__ import annotations
@@ -10,34 +10,30 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import names
 from signalyard.functions.channel_types import is_supported
+from signalyard.functions.names import output_folder
 from signalyard.functions.times import absolute_time
 from signalyard.jobs.triage import STAGED, accepted, fail_on_bad_file, report, triage, typed_channels
 from signalyard.operators.align import align
-from signalyard.operators.bounded import lookup, shuffled
+from signalyard.operators.bounded import lookup, shared, shuffled
 from signalyard.operators.columns import apply_schema, for_dataset, layout_literal, plan_layouts, shared_layout
-from signalyard.operators.conversion import as_rules, convert
-from signalyard.schemas import TAGS
-from signalyard.sinks.datasets import append_batch, calendar_columns, read_if_written, write_recordings
-from signalyard.sinks.outputs import write_outputs
+from signalyard.operators.conversion import as_rules, convert, convert_arrays
+from signalyard.operators.inventory import complete_outputs
+from signalyard.schemas import OUTPUT_KEY, TAGS
+from signalyard.sinks.datasets import append_batch, calendar_columns, write_recordings
+from signalyard.sinks.outputs import PART, write_outputs
 from signalyard.sources.decode import chunk_channels, chunk_samples, decode_chunks
-from signalyard.sources.staged import OUTPUT_KEY, StagedFolder, complete_outputs, partition_folder
+from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.workspace import materialize
 
-PART = ["output_id", "part"]
 ERROR_TABLE = "path string, output_name string, status string, cause string"
 RESERVED_NAMES = [OUTPUT_KEY, *TAGS, "t"]
 
 
-def output_folder(name: Column, **parents: Column) -> Column:
-    """The folder of an output, below one ``key=value`` folder for each of ``parents``."""
-    return F.concat_ws("/", *[partition_folder(key, value) for key, value in (parents | {OUTPUT_KEY: name}).items()])
-
-
 def _chunks(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str) -> DataFrame:
     """The supported channels of accepted recordings in chunks, with some ``carried`` columns of theirs."""
     chosen = files.select("path", "content").join(lookup(recordings.select("path", "output_id", *carried)), "path")
@@ -45,17 +41,21 @@ def _chunks(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | N
     return decode_chunks(chosen, channels).withColumn("channels", supported)
 
 
-def _values(chunks: DataFrame) -> DataFrame:
-    """The converted samples of chunks. A record without any channel gives a row that only marks its instant."""
-    return convert(chunk_samples(as_rules(chunk_channels(chunks, keep_clocks=True))), source="path")
-
+def records_and_vectors(
+    files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str
+) -> tuple[DataFrame, DataFrame]:
+    """The first record of each channel group at each instant, and the converted values of all records.
 
-def first_cells(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str) -> DataFrame:
-    """The first sample in record order of each channel at each instant, converted, distributed by part."""
-    in_record_order = Window.partitionBy(*PART, "t", "ordinal").orderBy("seq")
-    values = _values(_chunks(files, recordings, channels, *carried).repartition(*PART))
-    unsigned_zero = values.withColumn("t", F.col("t") + 0.0)
-    return unsigned_zero.withColumn("_rank", F.row_number().over(in_record_order)).filter("_rank = 1")
+    The channels of a group share their instants, so repeats are found once per record and values
+    never have to become one row each.
+    """
+    chunks = shared(_chunks(files, recordings, channels, *carried).repartition(*PART))
+    records = (
+        chunks.select("*", F.posexplode("t").alias("position", "instant"))
+        .groupBy(*PART, "group_id", F.col("instant").alias("t"), *carried)
+        .agg(F.min(F.col("first_record") + F.col("position")).alias("record"))
+    )
+    return records, convert_arrays(as_rules(chunk_channels(chunks)))
 
 
 def _in_part_order(chunks: DataFrame) -> DataFrame:
@@ -70,8 +70,9 @@ def _in_part_order(chunks: DataFrame) -> DataFrame:
 
 
 def _write_own_layouts(
-    cells: DataFrame,
     recordings: DataFrame,
+    records: DataFrame,
+    vectors: DataFrame,
     destination: str,
     constants: Sequence[str],
     clocks: Sequence[str] = ("t",),
@@ -79,7 +80,8 @@ def _write_own_layouts(
 ) -> None:
     reserved = [OUTPUT_KEY, *folder_keys, *constants, *clocks]
     layouts = plan_layouts(typed_channels(recordings, "output_id"), "output_id", reserved)
-    write_outputs(cells, recordings.join(shuffled(layouts), "output_id", "left"), destination, constants, clocks)
+    outputs = recordings.join(shuffled(layouts), "output_id", "left")
+    write_outputs(outputs, records, vectors, destination, constants, clocks)
 
 
 def write_tables(
@@ -87,7 +89,7 @@ def write_tables(
 ) -> None:
     """Write accepted recordings as tagged tables on their full timelines."""
     placed = recordings.withColumn("folder", output_folder(F.col(OUTPUT_KEY)))
-    _write_own_layouts(first_cells(files, recordings, channels), placed, destination, list(TAGS))
+    _write_own_layouts(placed, *records_and_vectors(files, recordings, channels), destination, list(TAGS))
 
 
 def write_exports(
@@ -95,11 +97,12 @@ def write_exports(
 ) -> None:
     """Write accepted recordings without tags, at the instants of their first channel only."""
     placed = recordings.withColumns(
-        {"anchor": F.array_min("channels.ordinal"), "folder": output_folder(F.col(OUTPUT_KEY))}
+        {"anchor": F.array_min("channels.group_id"), "folder": output_folder(F.col(OUTPUT_KEY))}
     )
-    on_anchor = F.min("ordinal").over(Window.partitionBy(*PART, "t")) == F.col("anchor")
-    cells = first_cells(files, placed, channels, "anchor").withColumn("_on_anchor", on_anchor).filter("_on_anchor")
-    _write_own_layouts(cells, placed, destination, constants=[])
+    records, vectors = records_and_vectors(files, placed, channels, "anchor")
+    on_anchor = F.max(F.col("group_id") == F.col("anchor")).over(Window.partitionBy(*PART, "t"))
+    anchored = records.withColumn("on_anchor", on_anchor).filter("on_anchor")
+    _write_own_layouts(placed, anchored, vectors, destination, constants=[])
 
 
 def write_by_calendar(
@@ -117,10 +120,10 @@ def write_by_calendar(
         .withColumns({"folder": F.col("stored"), "output_id": -1 - F.monotonically_increasing_id()})
         .drop("stored")
     )
-    cells = first_cells(files, recordings, channels, "start_time")
-    cells = cells.withColumn("abs_time", absolute_time(F.col("start_time"), F.col("t")))
+    records, vectors = records_and_vectors(files, recordings, channels, "start_time")
+    dated = records.withColumn("abs_time", absolute_time(F.col("start_time"), F.col("t")))
     outputs = placed.unionByName(materialize(moved))
-    _write_own_layouts(cells, outputs, destination, [*TAGS, *lineage], ["t", "abs_time"], list(calendar))
+    _write_own_layouts(outputs, dated, vectors, destination, [*TAGS, *lineage], ["t", "abs_time"], list(calendar))
 
 
 def _finished_outputs(files: DataFrame, destination: str, calendar: bool) -> DataFrame:
@@ -184,7 +187,8 @@ def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -
     """
     recordings = accepted(triage(files, channels))
     layout = shared_layout(for_dataset(typed_channels(recordings)), RESERVED_NAMES)
-    values = _values(_in_part_order(_chunks(files, recordings, channels, "n_parts", OUTPUT_KEY, *TAGS)))
+    chunks = _in_part_order(_chunks(files, recordings, channels, "n_parts", OUTPUT_KEY, *TAGS))
+    values = convert(chunk_samples(as_rules(chunk_channels(chunks, keep_clocks=True))), source="path")
     wide = align(values, apply_schema(layout), keys=["output_id", "task", OUTPUT_KEY, *TAGS]).drop("output_id", "task")
     write_recordings(wide, destination)
 
@@ -192,5 +196,5 @@ def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -
     silent = recordings.filter("n_records = 0").withColumns(
         {"folder": output_folder(F.col(OUTPUT_KEY)), "layout": layout_literal(layout)}
     )
-    write_outputs(values.limit(0), silent, destination, list(TAGS))
+    write_outputs(silent, *records_and_vectors(files.limit(0), silent, channels), destination, list(TAGS))
     return read_if_written(files.sparkSession, destination, wide.schema)

@@ -46,7 +46,7 @@ def _judge(catalog: DataFrame, channels: Sequence[str] | None, needs_tags: bool)
             "defect": F.coalesce("defect", F.when(overflowing.isNotNull(), "damaged"), F.when(short_name, "bad_name")),
             "cause": F.coalesce(
                 "cause",
-                F.concat(F.lit("channel "), overflowing, F.lit(" has an unsigned value of 2^63 or more")),
+                F.concat(F.lit("channel "), overflowing, F.lit(" has a value that no 64-bit integer can hold")),
                 F.when(short_name, "the name has fewer than three fields"),
             ),
         }

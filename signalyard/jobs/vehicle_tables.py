@@ -8,20 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import names
-from signalyard.jobs.staging import RESERVED_NAMES, first_cells, output_folder
+from signalyard.functions.names import output_folder, partition_folder
+from signalyard.jobs.staging import RESERVED_NAMES, records_and_vectors
 from signalyard.jobs.triage import accepted, report, triage, typed_channels
 from signalyard.operators.bounded import shuffled
 from signalyard.operators.columns import plan_layouts, widen_channels
-from signalyard.schemas import TAGS
+from signalyard.operators.inventory import as_definitions, complete_outputs, stored_columns
+from signalyard.schemas import OUTPUT_KEY, TAGS
 from signalyard.sinks.outputs import retype_parts, write_outputs
-from signalyard.sources.staged import (
-    OUTPUT_KEY,
-    StagedFolder,
-    as_definitions,
-    complete_outputs,
-    partition_folder,
-    stored_columns,
-)
+from signalyard.sources.staged import StagedFolder
 from signalyard.workspace import materialize
 
 
@@ -58,5 +53,5 @@ def merge_delivery(files: DataFrame, destination: str, channels: Sequence[str] |
     )
     retype_parts(too_narrow, destination)
     outputs = recordings.join(shuffled(layouts), "vehicle", "left")
-    write_outputs(first_cells(files, recordings, channels), outputs, destination, list(TAGS))
+    write_outputs(outputs, *records_and_vectors(files, recordings, channels), destination, list(TAGS))
     return report(triaged)

@@ -43,7 +43,7 @@ def shared(df: DataFrame) -> DataFrame:
     each branch has pushed down its own filters and columns. Nothing is pushed past this filter, which
     is always true but non-deterministic and mentions every column.
     """
-    return df.filter((F.spark_partition_id() >= 0) | (F.hash("*") == 0))
+    return df.filter((F.spark_partition_id() >= 0) | (F.struct("*").cast("string") == ""))
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -109,6 +109,37 @@ def convert(samples: DataFrame, source: str = "file") -> DataFrame:
     return converted.withColumn("value_number", F.coalesce("value_float", F.col("value_int").cast("double")))
 
 
+@cache
+def _value_arrays() -> dict[str, Column]:
+    kind, dtype, a, b, labels, is_label = map(F.col, ["kind", "dtype", "a", "b", "labels", "is_label"])
+    unlisted = F.transform("raw_int", lambda raw: F.when(F.try_element_at(labels, raw).isNull(), raw))
+    integers = F.when(labels.isNull(), F.col("raw_int")).otherwise(unlisted)
+    doubles = F.when(kind == "f", F.col("raw_float")).otherwise(integers.cast("array<double>"))
+    origin = F.concat_ws(", channel ", "path", "channel")
+    return {
+        "value_int": F.when(
+            ~is_label & dtype.isin("int", "bigint"),
+            F.transform(integers, lambda raw: to_physical_integer(raw, F.col("scale"), origin)),
+        ),
+        "value_float": F.when(
+            ~is_label & (dtype == "double"),
+            F.transform(doubles, lambda raw: to_physical(raw, a, b)),
+        ),
+        "value_text": F.when(is_label, F.transform("raw_int", lambda raw: F.try_element_at(labels, raw))).when(
+            kind == "S", F.transform("raw_bytes", decode_text)
+        ),
+    }
+
+
+def convert_arrays(channels: DataFrame) -> DataFrame:
+    """:func:`convert` for rows that hold a rule and whole arrays of raw samples, as decoded from a ``path``.
+
+    Exactly one of the three value arrays is set. A channel with labels gives a second row for them.
+    """
+    halves = F.when(F.col("has_labels"), F.lit([False, True])).otherwise(F.lit([False]))
+    return channels.withColumn("is_label", F.explode(halves)).withColumns(_value_arrays())
+
+
 def usable_numbers(values: DataFrame) -> DataFrame:
     """The converted samples that are valid and have a finite number."""
     return drop_invalid(values).filter(is_finite(F.col("value_number")))

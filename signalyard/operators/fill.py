@@ -69,12 +69,9 @@ def to_dense_frame(values: DataFrame, numbers: Sequence[str], texts: Sequence[st
     """
     finite = finite_or_null(F.col("value_number"))
     channels = [WideColumn(name, name, finite) for name in numbers] + texts_of(texts)
+    smooth = (F.col("dtype") == "double").alias("smooth")
     points = [
-        WideColumn(
-            f"_point{index}",
-            channel,
-            F.when(value.isNotNull(), F.struct("t", value.alias("value"), (F.col("dtype") == "double").alias("smooth"))),
-        )
+        WideColumn(f"_point{index}", channel, F.when(value.isNotNull(), F.struct("t", value.alias("value"), smooth)))
         for index, (_, channel, value) in enumerate(channels)
     ]
     point_names = [point.name for point in points]

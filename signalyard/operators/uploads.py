@@ -37,7 +37,10 @@ def duplicate_uploads(files: DataFrame) -> DataFrame:
     path = F.col("path")
     uploads = materialize(
         files.filter(names.is_recording(path) & (F.length("content") > 0)).select(
-            path, "modification_time", names.output_name(path).alias("output_name"), F.sha2("content", 256).alias("digest")
+            path,
+            "modification_time",
+            names.output_name(path).alias("output_name"),
+            F.sha2("content", 256).alias("digest"),
         )
     )
     contents = uploads.groupBy("digest").agg(
@@ -61,7 +64,8 @@ def audit_catalogs(catalog: DataFrame, wanted: Sequence[str], allowed: Sequence[
     """
 
     def is_scaled(channel: Column) -> Column:
-        return channel["channel"].isin(list(allowed)) & is_converted(channel["conv_type"], channel["kind"], channel["a"])
+        converted = is_converted(channel["conv_type"], channel["kind"], channel["a"])
+        return channel["channel"].isin(list(allowed)) & converted
 
     files = materialize(
         catalog.select(

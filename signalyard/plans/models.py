@@ -38,7 +38,8 @@ def estimate_oil_temperature(spark: SparkSession, data_dir: str, training_end: d
     """
     archive = Archive(spark, data_dir)
     points = archive.aligned_readings(TEMPERATURES).dropna(subset=OTHER_TEMPERATURES)
-    split = F.when(F.col("OilTemp").isNull(), "fill").when(F.col("start_time") < training_end, "train").otherwise("test")
+    is_early = F.col("start_time") < training_end
+    split = F.when(F.col("OilTemp").isNull(), "fill").when(is_early, "train").otherwise("test")
     rows = materialize(
         with_wall_clock(points, archive.recordings).select("file", "t", split.alias("data_split"), *TEMPERATURES)
     )

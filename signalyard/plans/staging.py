@@ -16,16 +16,9 @@ from signalyard.functions import names
 from signalyard.jobs import archive_export, archive_load, staging, triage, vehicle_tables
 from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.drift import column_diff
-from signalyard.schemas import ARCHIVE_TABLES, LABEL_SUFFIX, TAGS
-from signalyard.sinks.datasets import read_if_written
-from signalyard.sources.staged import (
-    OUTPUT_KEY,
-    StagedFolder,
-    complete_outputs,
-    preview,
-    profile_columns,
-    stored_columns,
-)
+from signalyard.operators.inventory import complete_outputs, preview, profile_columns, stored_columns
+from signalyard.schemas import ARCHIVE_TABLES, LABEL_SUFFIX, OUTPUT_KEY, TAGS
+from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.tables import read_table
 from signalyard.sources.watch_list import read_watch_list
 from signalyard.workspace import materialize, new_folder
@@ -177,7 +170,8 @@ def read_staged_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read staged recordings whose columns and types differ as one table, and profile its columns."""
     destination = new_folder(spark, "staged")
     staging.stage(_landed(spark, data_dir), destination)
-    return profile_columns(StagedFolder(spark, destination))
+    staged = StagedFolder(spark, destination)
+    return profile_columns(staged.parts(), staged.cells())
 
 
 def staged_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +220,8 @@ def load_archive(spark: SparkSession, data_dir: str, split_at: datetime = SECOND
     archive_load.load_files(_deliveries(files, split_at)[0], archive_dir)
     sightings = archive_load.load_files(files, archive_dir).withColumn("table", F.lit("loaded"))
     for table in ARCHIVE_TABLES:
-        sightings = sightings.union(archive_load.archive_table(spark, archive_dir, table).read().select("file", F.lit(table)))
+        stored = archive_load.archive_table(spark, archive_dir, table).read()
+        sightings = sightings.union(stored.select("file", F.lit(table)))
     counts = zip(ARCHIVE_TABLES, ["n_headers", "n_channels", "n_labels", "n_samples"])
     return sightings.groupBy("file").agg(
         F.max(F.col("table") == "loaded").alias("loaded"),

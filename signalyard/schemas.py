@@ -21,6 +21,12 @@ ARCHIVE_TABLES = ("recordings", "channels", "value_labels", "samples")
 # The columns that identify a recording on every row of its wide table, with their types.
 TAGS = {"VIN": "string", "RINGBUFFER": "string", "FILEINDEX": "string", "TIMESTAMP": "timestamp"}
 
+# The column, and the folder key, that names a recording's table.
+OUTPUT_KEY = "output_name"
+
+# A physical value is in one of these columns. Integers have their own, as a double is exact only to 2^53.
+VALUE_COLUMNS = ("value_int", "value_float", "value_text")
+
 # A channel that has both numbers and labels keeps the labels in a second column with this suffix.
 LABEL_SUFFIX = "__text"
 

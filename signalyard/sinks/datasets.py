@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.functions.names import column
 from signalyard.functions.times import utc_date
 from signalyard.operators.bounded import collect_bounded, lookup
-from signalyard.sources.staged import OUTPUT_KEY, read_staged
-from signalyard.storage import PLAIN_LOCAL_FILES, exists
+from signalyard.schemas import OUTPUT_KEY
+from signalyard.sources.staged import read_if_written
+from signalyard.storage import PLAIN_LOCAL_FILES
 
 MAX_BUCKETS = 100_000
 
@@ -58,14 +58,6 @@ def append_batch(rows: DataFrame, table: str, batch: int | str) -> None:
     _writer(rows.hint("rebalance").withColumn("batch", F.lit(batch)), "batch").parquet(table, mode="overwrite")
 
 
-def read_if_written(spark: SparkSession, table: str, schema: str | StructType) -> DataFrame:
-    """The given columns of a table, which has no rows as long as nothing was written to it."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if exists(spark, table):
-        return read_staged(spark, table, fields).select(*map(column, fields.names))
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
-
-
 @dataclass(frozen=True)
 class BucketedTable:
     """A Parquet table in folders by ``bucket``, an integer computed from a row's key.

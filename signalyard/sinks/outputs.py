@@ -1,133 +1,148 @@
 """One Parquet table per recording, each with its own columns and types.
 
 Spark's writer gives all files of a job one schema, which for a fleet would be thousands of columns
-that are null almost everywhere. So cells stay in long form while Spark converts, deduplicates and
-distributes them, and only the last step of each task spreads a part's cells over its columns.
-
-An output is a folder ``output_name=<name>`` of files ``part-00000.parquet`` and so on, ascending in
-time. Every footer names the upload that the part came from and how many parts there are, so the
-outputs themselves are the durable record of what is complete.
+that are null almost everywhere. So Spark works out the values, rows and columns of all tables in a
+form that has one schema, and only the last step of each task puts a part's values in their places.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.operators.expand import expand_rows, spread
-from signalyard.sources.staged import ARROW_TYPES, FOOTER_KEY, VALUE_COLUMNS, conform, read_footer
+from signalyard.part_files import ARROW_TYPES, open_part, part_file, part_files, save_part
+from signalyard.schemas import VALUE_COLUMNS
 from signalyard.storage import Folder
 
 # Rows times columns of a row group, which bounds the memory that a very wide table takes.
 ROW_GROUP_CELLS = 4_000_000
 
+PART = ["output_id", "part"]
 SOURCE_COLUMNS = ["output_name", "path", "modified", "started", "n_parts", "text_channels"]
 
 
-def _save(root: Folder, file: str, row_groups: Iterable[pa.Table], footer: dict) -> None:
-    row_groups = iter(row_groups)
-    first = next(row_groups)
-    with root.create(file) as stream, pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
-        writer.write_table(first)
-        for row_group in row_groups:
-            writer.write_table(row_group)
-        writer.add_key_value_metadata({FOOTER_KEY: json.dumps(footer)})
-
-
-def _as_type(cells: pa.Table, dtype: str) -> pa.Array:
-    """The value of each cell, as far as a column of ``dtype`` can hold it; integers in 64 bits."""
-    fitting = VALUE_COLUMNS[: {"string": 3, "double": 2}.get(dtype, 1)]
-    target = pa.int64() if dtype == "int" else ARROW_TYPES[dtype]
-    return pc.coalesce(*[cells[name].cast(target, safe=False) for name in fitting]).combine_chunks()
-
-
-def _spread(cells: pa.Table, constants: pa.Table, clocks: Sequence[str], layout: list[dict]) -> Iterator[pa.Table]:
-    """The row groups of the wide table for cells that are unique per column and instant."""
-    first_cells, rows = np.unique(cells["t"].to_numpy(), return_index=True, return_inverse=True)[1:]
-    # A channel's label column follows its value column; cells that only mark an instant go to a spare.
-    channels = pa.array([column["channel"] for column in layout], pa.string())
-    positions = pc.add(pc.index_in(cells["channel"], channels), cells["is_label"].cast(pa.int32()))
-    positions = positions.fill_null(len(layout)).to_numpy()
-
-    integers = cells["value_int"].fill_null(0).to_numpy()
-    for position in np.unique(positions[integers != integers.astype(np.int32)]):
-        if layout[position]["dtype"] == "int":
-            layout[position]["dtype"] = "bigint"
-    values = {dtype: _as_type(cells, dtype) for dtype in {column["dtype"] for column in layout}}
-
-    step = max(ROW_GROUP_CELLS // (len(layout) + 1), 1)
-    for start in range(0, max(len(first_cells), 1), step):
-        height = min(step, len(first_cells) - start)
-        inside = np.flatnonzero((rows >= start) & (rows < start + step))
-        grid = np.full((len(layout) + 1, height), -1)
-        grid[positions[inside], rows[inside] - start] = inside
-
-        columns = {name: pa.repeat(constants[name][0], height) for name in constants.column_names}
-        columns |= {name: cells[name].take(first_cells[start : start + step]) for name in clocks}
-        fields = [pa.field(name, column.type, nullable=False) for name, column in columns.items()]
-        for dtype, source in values.items():
-            alike = [position for position, column in enumerate(layout) if column["dtype"] == dtype]
-            picks = grid[alike].ravel()
-            stacked = source.take(pa.array(picks, mask=picks < 0)).cast(ARROW_TYPES[dtype])
-            columns |= {layout[at]["stored_name"]: stacked.slice(n * height, height) for n, at in enumerate(alike)}
-        fields += [pa.field(column["stored_name"], ARROW_TYPES[column["dtype"]]) for column in layout]
-        yield pa.table(columns, pa.schema(fields))
+def _column_values(vectors: pa.Table, layout: list[dict]) -> list[tuple[tuple, pa.Array]]:
+    """Per column, the ranges of record numbers that it has values for, and those values.
+
+    An ``int`` column whose converted values need 64 bits becomes ``bigint`` in ``layout``.
+    """
+    pieces = defaultdict(list)
+    owners = list(zip(*[vectors[name].to_pylist() for name in ("channel", "is_label", "first_record")]))
+    for name in VALUE_COLUMNS:
+        arrays = vectors[name]
+        for row in np.flatnonzero(arrays.is_valid()).tolist():
+            pieces[owners[row][:2]].append((owners[row][2], arrays[row].values))
+
+    columns = []
+    for column in layout:
+        own = sorted(pieces[column["channel"], column["is_label"]], key=itemgetter(0))
+        values = pa.concat_arrays([array for _, array in own] or [pa.nulls(0)])
+        try:
+            values = values.cast(ARROW_TYPES[column["dtype"]], safe=column["dtype"] == "int")
+        except pa.ArrowInvalid:
+            column["dtype"] = "bigint"
+        columns.append((tuple((first, first + len(array)) for first, array in own), values))
+    return columns
+
+
+def _picks(ranges: tuple, numbers: np.ndarray, rows: np.ndarray, height: int) -> pa.Array:
+    """For each row, where its record lies within ``ranges``; null if it has no record there."""
+    picks, offset = np.full(height, -1), 0
+    for first, end in ranges:
+        inside = slice(*np.searchsorted(numbers, [first, end]))
+        picks[rows[inside]] = numbers[inside] - first + offset
+        offset += end - first
+    return pa.array(picks, mask=picks < 0)
+
+
+def _row_groups(constants: pa.Table, records: pa.Table, vectors: pa.Table, layout: list[dict]) -> Iterator[pa.Table]:
+    """The wide table in which the values of each record stand in that record's ``row``."""
+    records = records.sort_by("row")
+    clocks, channels = records.drop_columns(["record", "row"]), _column_values(vectors, layout)
+    leading = [field.with_nullable(False) for field in [*constants.schema, *clocks.schema]]
+    schema = pa.schema(leading + [(column["stored_name"], ARROW_TYPES[column["dtype"]]) for column in layout])
+
+    numbers, rows = records["record"].to_numpy(), records["row"].to_numpy()
+    row_starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    step = max(ROW_GROUP_CELLS // len(schema), 1)
+    for top in range(0, max(len(row_starts), 1), step):
+        starts = row_starts[top : top + step]
+        inside = np.arange(*np.searchsorted(rows, [top, top + step]))
+        inside = inside[np.argsort(numbers[inside])]
+        picks = cache(partial(_picks, numbers=numbers[inside], rows=rows[inside] - top, height=len(starts)))
+        arrays = [pa.repeat(constant[0], len(starts)) for constant in constants.columns]
+        arrays += clocks.take(starts).columns
+        yield pa.table(arrays + [values.take(picks(ranges)) for ranges, values in channels], schema=schema)
+
+
+def _write_part(root: Folder, part: pa.Table, constants: pa.Table, records: pa.Table, vectors: pa.Table) -> None:
+    folder, number, footer = part["folder"][0].as_py(), part["part"][0].as_py(), json.loads(part["footer"][0].as_py())
+    if any(constant.null_count for constant in constants.columns):
+        raise ValueError(f"a tag of {footer['path']} is null")
+    files = [part_file(folder, index) for index in range(footer["n_parts"])]
+    contents = {files[number]: records}
+    if number == 0:
+        # A longer recording that this one replaces had more parts; they are left without rows.
+        contents = dict.fromkeys(set(part_files(root, folder)) - set(files), records.slice(0, 0)) | contents
+    for file, content in contents.items():
+        save_part(root, file, _row_groups(constants, content, vectors, footer["layout"]), footer)
 
 
 def write_outputs(
-    cells: DataFrame, outputs: DataFrame, destination: str, constants: Sequence[str] = (), clocks: Sequence[str] = ("t",)
+    outputs: DataFrame,
+    records: DataFrame,
+    vectors: DataFrame,
+    destination: str,
+    constants: Sequence[str] = (),
+    clocks: Sequence[str] = ("t",),
 ) -> None:
     """Write or replace one table per row of ``outputs``, leaving all others alone.
 
     ``outputs`` has ``output_id``, ``folder``, ``layout``, the ``SOURCE_COLUMNS`` and the ``constants``
-    that lead every row. ``cells`` has ``output_id``, ``part``, ``channel``, ``is_label``, the value
-    columns and the ``clocks`` that follow the constants. Constants and clocks are written as required
-    columns, so a null among them fails the job. An ``int`` column whose converted values need 64 bits
-    is stored as ``bigint``.
+    that lead every row. ``records`` has the ``PART`` keys, the ``clocks`` and the number of each
+    ``record`` to be shown; all of one ``t`` share a row. ``vectors`` has the same keys, ``channel``,
+    ``is_label`` and an array of values for the records from ``first_record`` on.
+
+    Constants and clocks are written as required columns; a null constant fails the job.
     """
-    root = Folder(cells.sparkSession, destination)
-
-    def write_part(part_cells: pa.Table, part: pa.Table) -> pa.Table:
-        folder, number = part["folder"][0].as_py(), part["part"][0].as_py()
-        footer = json.loads(part["footer"][0].as_py())
-        names = [f"part-{index:05d}.parquet" for index in range(footer["n_parts"])]
-        contents = {names[number]: part_cells}
-        if number == 0:
-            # A longer recording that this one replaces had more parts; they are left without rows.
-            surplus = [name for name in root.files(folder) if name.startswith("part-") and name not in names]
-            contents = dict.fromkeys(surplus, part_cells.slice(0, 0)) | contents
-        for name, content in contents.items():
-            _save(root, f"{folder}/{name}", _spread(content, part.select(constants), clocks, footer["layout"]), footer)
+    root = Folder(outputs.sparkSession, destination)
+
+    def write_part(part_vectors: pa.Table, plan: pa.Table) -> pa.Table:
+        is_record = plan["record"].is_valid()
+        part = plan.filter(pc.invert(is_record))
+        part_records = plan.select(["record", "row", *clocks]).filter(is_record)
+        _write_part(root, part, part.select(constants), part_records, part_vectors)
         return part.select(["output_id"])
 
-    keys = ["output_id", "part"]
-    layout = F.coalesce("layout", F.array()).alias("layout")
     parts = outputs.select(
         "output_id",
         "folder",
         *constants,
-        F.to_json(F.struct(*SOURCE_COLUMNS, layout)).alias("footer"),
+        F.to_json(F.struct(*SOURCE_COLUMNS, F.coalesce("layout", F.array()).alias("layout"))).alias("footer"),
         F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
     )
-    narrow = cells.select(*keys, *clocks, "channel", "is_label", *VALUE_COLUMNS)
-    _run(narrow.groupBy(*keys).cogroup(parts.groupBy(*keys)).applyInArrow(write_part, "output_id bigint"))
+    row = F.dense_rank().over(Window.partitionBy(*PART).orderBy("t")) - 1
+    plans = records.select(*PART, *clocks, "record", row.alias("row")).unionByName(parts, allowMissingColumns=True)
+    # Both sides may stem from one DataFrame; renaming gives this side's columns an identity of their own.
+    value_columns = [*PART, "channel", "is_label", "first_record", *VALUE_COLUMNS]
+    values = vectors.select(*value_columns).toDF(*value_columns)
+    _run(values.groupBy(*PART).cogroup(plans.groupBy(*PART)).applyInArrow(write_part, "output_id bigint"))
 
 
 def _retype(root: Folder, file: str, layout: list[dict]) -> Iterator[tuple]:
-    with root.open(file) as stream:
-        stored = pq.ParquetFile(pa.BufferReader(stream.read_buffer()))
-    footer = read_footer(stored)
-    row_groups = (conform(stored, index, footer["layout"], layout) for index in range(stored.num_row_groups))
-    _save(root, file, row_groups, footer | {"layout": layout})
-    yield (stored.metadata.num_rows,)
+    with open_part(root, file) as part:
+        save_part(root, file, part.row_groups_as(layout), part.footer | {"layout": layout})
+    yield (part.n_rows,)
 
 
 def retype_parts(parts: DataFrame, destination: str) -> None:

@@ -23,6 +23,8 @@ from signalyard.sources.mdf import SIGNATURE, Channel, DamagedFile, Group, Recor
 CHUNK_CELLS = 100_000
 PART_CELLS = 2_000_000
 
+INT64 = range(-(2**63), 2**63)
+
 _DEFINITION = (
     "channel: string, ordinal: int, kind: string, bits: int, "
     "conv_type: int, a: double, b: double, labels: map<bigint, string>"
@@ -33,7 +35,7 @@ _CATALOG = (
     f"channels array<struct<{_DEFINITION}, group_id: bigint, n_samples: bigint, overflows: boolean>>"
 )
 _CHUNK = (
-    "part int, seq array<bigint>, t array<double>, "
+    "part int, group_id int, first_record bigint, seq array<bigint>, t array<double>, "
     f"channels array<struct<{_DEFINITION}, raw_int: array<bigint>, raw_float: array<double>, "
     "raw_bytes: array<binary>, is_valid: array<boolean>>>"
 )
@@ -57,8 +59,15 @@ def _definition(channel: Channel) -> tuple:
 
 
 def _overflows(channel: Channel, records: np.ndarray) -> bool:
-    field = channel.field
-    return field.kind == "u" and field.bits == 64 and bool((field.values(records) >> 63).any())
+    """Whether an integer channel leaves 64 bits, raw or scaled. Its width alone rules that out for most."""
+    field, (_, a, b, labels) = channel.field, channel.conversion
+    factor, offset = (int(a), int(b)) if a is not None and a.is_integer() and b.is_integer() else (1, 0)
+    if field.kind not in "ui" or 2**field.bits * max(abs(factor), 1) + abs(offset) in INT64:
+        return False
+    values = field.values(records)
+    scaled = values[~np.isin(values, [code for code, _ in labels])] if labels else values
+    extremes = [int(raw) * factor + offset for raw in (scaled.min(), scaled.max())] if len(scaled) else []
+    return any(extreme not in INT64 for extreme in [int(values.max(initial=0)), *extremes])
 
 
 def _record_cells(group: Group) -> int:
@@ -100,9 +109,9 @@ def _catalog(content: memoryview, part_cells: int) -> Iterator[tuple]:
 
 def _raw_columns(path: str, channel: Channel, records: np.ndarray) -> tuple:
     """The channel's values in the one of its three raw columns that suits its kind."""
-    if _overflows(channel, records):
-        raise OverflowError(f"{path}: channel {channel.name} has an unsigned value of 2^63 or more")
     values = channel.field.values(records)
+    if channel.field.kind == "u" and channel.field.bits == 64 and int(values.max()) not in INT64:
+        raise OverflowError(f"{path}: channel {channel.name} has an unsigned value of 2^63 or more")
     if channel.field.kind in "ui":
         return values.view(np.int64), (), ()
     return ((), values, ()) if channel.field.kind == "f" else ((), (), values.tolist())
@@ -113,7 +122,8 @@ def _chunks(path: str, content: memoryview, names: Collection[str] | None, part_
     if recording is None:
         return
     boundaries = _part_boundaries(recording, part_cells)
-    for group in recording.groups:
+    first_record = 0
+    for group_id, group in enumerate(recording.groups):
         channels = [channel for channel in group.channels if names is None or channel.name in names]
         step = max(CHUNK_CELLS // _record_cells(group), 1)
         for start in range(0, len(group.records), step):
@@ -126,7 +136,8 @@ def _chunks(path: str, content: memoryview, names: Collection[str] | None, part_
                     (*_definition(channel), *_raw_columns(path, channel, records), channel.field.validity(records))
                     for channel in channels
                 ]
-                yield part, start + rows, clock[rows], columns
+                yield part, group_id, first_record, start + rows, clock[rows], columns
+                first_record += len(rows)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -166,7 +177,8 @@ def decode_chunks(files: DataFrame, names: Sequence[str] | None = None) -> DataF
     """The records of the sound ``.mf4`` files in chunks of bounded size, in place of ``content``.
 
     Only the channels in ``names`` are decoded, but every group's clock is. All records of one
-    instant have the same ``part``.
+    instant have the same ``part``. The records of a chunk are numbered on from ``first_record``, and
+    no two in a file get the same number.
     """
     chunks = partial(_chunks, names=None if names is None else frozenset(names), part_cells=PART_CELLS)
     return expand_rows(files.filter(is_recording(F.col("path"))), chunks, ["path", "content"], _CHUNK, drop=["content"])

@@ -1,63 +1,48 @@
 """Reading staged outputs back.
 
 Outputs that share a schema are a plain Parquet dataset. Across a fleet they do not: one channel is
-stored in several types, and names differ only in case, both of which defeat ``mergeSchema``. The other
-readers therefore open each part in a task and match its columns by the channel names in its footer.
-Listings stay in DataFrames, so a destination may hold millions of outputs.
+stored in several types, and names differ only in case, both of which defeat ``mergeSchema``.
+:class:`StagedFolder` therefore opens each part in a task and matches its columns by channel name.
+Its listings stay in DataFrames, so a destination may hold millions of outputs.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalyard.functions.channel_types import widest_type
-from signalyard.operators.bounded import shuffled
+from signalyard.functions.names import column
 from signalyard.operators.columns import LAYOUT_TYPE, shared_layout
 from signalyard.operators.conversion import select_channels
 from signalyard.operators.expand import expand_rows, spread
-from signalyard.schemas import CHANNEL_TYPES, TAGS
-from signalyard.storage import PLAIN_LOCAL_FILES, Folder
+from signalyard.operators.inventory import as_definitions, stored_columns
+from signalyard.part_files import ARROW_TYPES, UnreadablePart, open_part, part_files
+from signalyard.schemas import CHANNEL_TYPES, OUTPUT_KEY, TAGS, VALUE_COLUMNS
+from signalyard.storage import PLAIN_LOCAL_FILES, Folder, exists
 from signalyard.workspace import materialize
 
-FOOTER_KEY = "signalyard"
-OUTPUT_KEY = "output_name"
-VALUE_COLUMNS = ["value_int", "value_float", "value_text"]
-ARROW_TYPES = {
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 CELLS_PER_CHUNK = 50_000
+CELLS_PER_WIDE_BATCH = 1_000_000
 
-_VALUE_OF = {"int": "value_int", "bigint": "value_int", "double": "value_float", "string": "value_text"}
+_VALUE_COLUMN_OF = {"int": "value_int", "bigint": "value_int", "double": "value_float", "string": "value_text"}
+_TAGS = ", ".join(f"{name} {dtype}" for name, dtype in TAGS.items())
 _FOOTER = (
-    "output_name string, path string, modified bigint, started bigint, n_parts int, text_channels array<string>, "
-    f"layout {LAYOUT_TYPE}"
+    "output_name string, path string, modified bigint, started bigint, n_parts int, "
+    f"text_channels array<string>, layout {LAYOUT_TYPE}"
+)
+_PART = f"file string, footer string, n_rows bigint, filled array<bigint>, {_TAGS}"
+_CELL_CHUNK = (
+    f"output_name string, text_channels array<string>, {_TAGS}, "
+    "names array<struct<channel: string, is_label: boolean>>, position array<bigint>, t array<double>, "
+    "value_int array<bigint>, value_float array<double>, value_text array<string>"
 )
-_TAGS = ", ".join(f"{name} {dtype}" for name, dtype in TAGS.items())
-
-# Escaped in partition folder names as Spark escapes them, the escape character first.
-_ESCAPED = "%\"#'*:=?\\{[]^"
-
-
-def partition_folder(key: str, value: Column) -> Column:
-    """The folder name ``key=value`` from which Spark reads ``value`` back."""
-    text = value.cast("string")
-    for character in _ESCAPED:
-        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.concat(F.lit(f"{key}="), text)
 
 
 def read_staged(
@@ -72,28 +57,12 @@ def read_staged(
     return (reader.schema(schema) if schema else reader).parquet(path)
 
 
-def read_footer(part: pq.ParquetFile) -> dict:
-    return json.loads(part.metadata.metadata[FOOTER_KEY.encode()])
-
-
-def conform(part: pq.ParquetFile, row_group: int, stored: list[dict], wanted: list[dict]) -> pa.Table:
-    """A row group with its leading columns as they are and its channels in the ``wanted`` layout."""
-    leading = part.schema_arrow.names[: part.metadata.num_columns - len(stored)]
-    sources = {(column["channel"], column["is_label"]): column["stored_name"] for column in stored}
-    picks = [sources.get((column["channel"], column["is_label"])) for column in wanted]
-    table = part.read_row_group(row_group, [*leading, *(name for name in picks if name is not None)], use_threads=False)
-    fields = [pa.field(column["stored_name"], ARROW_TYPES[column["dtype"]]) for column in wanted]
-    channels = [
-        pa.nulls(len(table), field.type) if name is None else table[name].cast(field.type, safe=False)
-        for name, field in zip(picks, fields)
-    ]
-    kept = table.select(leading)
-    return pa.table(kept.columns + channels, schema=pa.schema([*kept.schema, *fields]))
-
-
-def _tags_of(table: pa.Table) -> list:
-    present = table.column_names if len(table) else []
-    return [table[name][0].as_py() if name in present else None for name in TAGS]
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The given columns of a dataset, which has no rows as long as nothing was written to it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if exists(spark, path):
+        return read_staged(spark, path, fields).select(*map(column, fields.names))
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
 def _outputs_below(root: Folder, folder: str) -> Iterator[tuple]:
@@ -104,92 +73,87 @@ def _outputs_below(root: Folder, folder: str) -> Iterator[tuple]:
             yield from _outputs_below(root, f"{folder}/{name}")
 
 
-def _parts_below(root: Folder, top: str) -> Iterator[tuple]:
+def _files_below(root: Folder, top: str) -> Iterator[tuple]:
     for (folder,) in _outputs_below(root, top):
-        yield from ((folder, f"{folder}/{name}") for name in root.files(folder) if name.startswith("part-"))
-
-
-def _describe(root: Folder, top: str) -> Iterator[tuple]:
-    for folder, file in _parts_below(root, top):
-        with root.open(file) as stream:
-            try:
-                part = pq.ParquetFile(stream)
-                n_channels = len(read_footer(part)["layout"])
-            except (pa.ArrowInvalid, KeyError, TypeError):
-                yield folder, file, *[None] * (3 + len(TAGS))
-                continue
-            summary = part.metadata
-            leading = part.schema.names[: summary.num_columns - n_channels]
-            tags = _tags_of(part.read_row_group(0, [name for name in TAGS if name in leading], use_threads=False))
-        filled = np.zeros(n_channels, np.int64)
-        for group in map(summary.row_group, range(summary.num_row_groups if summary.num_rows and n_channels else 0)):
-            filled += [group.column(index).statistics.num_values for index in range(len(leading), summary.num_columns)]
-        yield folder, file, summary.metadata[FOOTER_KEY.encode()], summary.num_rows, filled, *tags
+        yield from zip(part_files(root, folder))
+
+
+def _describe_parts(root: Folder, folder: str) -> Iterator[tuple]:
+    for file in part_files(root, folder):
+        try:
+            with open_part(root, file) as part:
+                yield file, part.footer_text, part.n_rows, part.filled(), *part.tags()
+        except UnreadablePart:
+            yield file, None, None, None, *[None] * len(TAGS)
 
 
 def _filled_cells(table: pa.Table, columns: list[dict], dtype: str) -> Iterator[tuple]:
     """The values in some columns of one type as chunks of parallel arrays: column, instant and value."""
-    names = [(column["channel"], column["is_label"]) for column in columns]
-    stacked = pa.concat_arrays([chunk for column in columns for chunk in table[column["stored_name"]].chunks])
+    names = [(entry["channel"], entry["is_label"]) for entry in columns]
+    stacked = pa.concat_arrays([chunk for entry in columns for chunk in table[entry["stored_name"]].chunks])
     filled, instants = np.flatnonzero(stacked.is_valid()), table["t"].to_numpy()
     for start in range(0, len(filled), CELLS_PER_CHUNK):
         picks = filled[start : start + CELLS_PER_CHUNK]
         positions, rows = np.divmod(picks, len(table))
-        values = stacked.take(picks).to_numpy(zero_copy_only=False)
-        yield names, positions, instants[rows], *[values if name == _VALUE_OF[dtype] else () for name in VALUE_COLUMNS]
-
-
-def _cells(root: Folder, file: str) -> Iterator[tuple]:
-    with root.open(file) as stream:
-        part = pq.ParquetFile(stream)
-        footer = read_footer(part)
-        layout = footer["layout"]
-        for index in range(part.num_row_groups if part.metadata.num_rows else 0):
-            table = part.read_row_group(index, use_threads=False)
-            tags = _tags_of(table.select(range(table.num_columns - len(layout))))
-            for dtype in sorted({column["dtype"] for column in layout}):
-                for chunk in _filled_cells(table, [column for column in layout if column["dtype"] == dtype], dtype):
-                    yield footer[OUTPUT_KEY], footer["text_channels"], *tags, *chunk
+        values = {_VALUE_COLUMN_OF[dtype]: stacked.take(picks).to_numpy(zero_copy_only=False)}
+        yield names, positions, instants[rows], *[values.get(name, ()) for name in VALUE_COLUMNS]
+
+
+def _cell_chunks(root: Folder, file: str) -> Iterator[tuple]:
+    with open_part(root, file) as part:
+        origin = part.footer[OUTPUT_KEY], part.footer["text_channels"], *part.tags()
+        for table in filter(len, part.row_groups()):
+            for dtype in sorted({entry["dtype"] for entry in part.layout}):
+                alike = [entry for entry in part.layout if entry["dtype"] == dtype]
+                yield from (origin + chunk for chunk in _filled_cells(table, alike, dtype))
+
+
+def _wide_batches(
+    root: Folder, layout: list[dict], dtypes: Sequence[str], schema: pa.Schema, files: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of part files in one wide schema, leaving out stored columns of other ``dtypes``."""
+    for file in (file for batch in files for file in batch["file"].to_pylist()):
+        with open_part(root, file) as part:
+            own = {(entry["channel"], entry["is_label"]) for entry in part.layout if entry["dtype"] in dtypes}
+            present = [entry for entry in layout if (entry["channel"], entry["is_label"]) in own]
+            for table in part.row_groups_as(present):
+                named = table.append_column(OUTPUT_KEY, pa.repeat(part.footer[OUTPUT_KEY], len(table)))
+                for rows in named.to_batches(max(CELLS_PER_WIDE_BATCH // len(schema), 1)):
+                    found = dict(zip(rows.schema.names, rows.columns))
+                    nulls = {arrow_type: pa.nulls(len(rows), arrow_type) for arrow_type in ARROW_TYPES.values()}
+                    yield pa.record_batch([found.get(field.name, nulls[field.type]) for field in schema], schema=schema)
 
 
 class StagedFolder:
     """The per-recording outputs in a destination, or only those below the given top-level ``folders``."""
 
     def __init__(self, spark: SparkSession, destination: str, folders: DataFrame | None = None):
-        self.root = Folder(spark, destination)
-        self.tops = self.root.top_folders(spark) if folders is None else spread(folders.toDF("top"), "top").distinct()
+        self._root = Folder(spark, destination)
+        self._tops = self._root.top_folders(spark) if folders is None else spread(folders.toDF("top").distinct(), "top")
 
     def folders(self) -> DataFrame:
         """The ``folder`` of every output, from listings alone."""
-        return expand_rows(self.tops, partial(_outputs_below, self.root), ["top"], "folder string", drop=["top"])
+        return expand_rows(self._tops, partial(_outputs_below, self._root), ["top"], "folder string", drop=["top"])
 
     def parts(self) -> DataFrame:
         """One row per part file, from its footer; only ``folder`` and ``file`` if that is unreadable.
 
         ``filled`` counts the values in each column of ``layout``.
         """
-        schema = f"folder string, file string, footer string, n_rows bigint, filled array<bigint>, {_TAGS}"
-        outputs = spread(self.folders().toDF("top"), "top")
-        described = expand_rows(outputs, partial(_describe, self.root), ["top"], schema, drop=["top"])
-        return described.select("*", F.inline(F.array(F.from_json("footer", _FOOTER)))).drop("footer")
+        parts = expand_rows(spread(self.folders(), "folder"), partial(_describe_parts, self._root), ["folder"], _PART)
+        return parts.select("*", F.inline(F.array(F.from_json("footer", _FOOTER)))).drop("footer")
 
     def cells(self) -> DataFrame:
         """All outputs as one sparse table: a row per output, instant and channel that has a value."""
-        files = expand_rows(self.tops, partial(_parts_below, self.root), ["top"], "folder string, file string", ["top"])
-        schema = (
-            f"output_name string, text_channels array<string>, {_TAGS}, "
-            "names array<struct<channel: string, is_label: boolean>>, position array<bigint>, t array<double>, "
-            "value_int array<bigint>, value_float array<double>, value_text array<string>"
-        )
-        chunks = expand_rows(spread(files, "file"), partial(_cells, self.root), ["file"], schema)
+        files = expand_rows(self._tops, partial(_files_below, self._root), ["top"], "file string", drop=["top"])
+        chunks = expand_rows(spread(files, "file"), partial(_cell_chunks, self._root), ["file"], _CELL_CHUNK)
         per_cell = F.inline(F.arrays_zip("position", "t", *VALUE_COLUMNS))
         cells = chunks.select(OUTPUT_KEY, "text_channels", *TAGS, "names", per_cell)
-        cells = cells.withColumn("name", F.get("names", F.col("position").cast("int")))
 
         # A column that was widened to string still holds numbers for recordings that logged numbers.
         is_text = F.col("name.is_label") | F.array_contains("text_channels", F.col("name.channel"))
         number = F.coalesce("value_float", F.col("value_int").cast("double"), F.col("value_text").cast("double"))
-        return cells.select(
+        return cells.withColumn("name", F.get("names", F.col("position").cast("int"))).select(
             OUTPUT_KEY, *TAGS, "t", "name.*", *VALUE_COLUMNS, F.when(~is_text, number).alias("value_number")
         )
 
@@ -199,94 +163,13 @@ class StagedFolder:
         Each column has the widest of its types, and is null in the outputs that lack it. Without
         ``text``, string columns are not read, so a channel stays numeric even if some log it as text.
         """
-        root = self.root
         parts = materialize(self.parts())
+        dtypes = [dtype for dtype in CHANNEL_TYPES if text or dtype != "string"]
+        stored = select_channels(stored_columns(parts), channels).filter(F.col("dtype").isin(dtypes))
         leading = {OUTPUT_KEY: "string", **TAGS, "t": "double"}
-        readable = [dtype for dtype in CHANNEL_TYPES if text or dtype != "string"]
-        columns = select_channels(stored_columns(parts), channels).filter(F.col("dtype").isin(readable))
-        layout = shared_layout(as_definitions(columns), list(leading))
-        dtypes = leading | {column["stored_name"]: column["dtype"] for column in layout}
-        schema = pa.schema([(name, ARROW_TYPES[dtype]) for name, dtype in dtypes.items()])
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for file in (file for batch in batches for file in batch["file"].to_pylist()):
-                with root.open(file) as stream:
-                    part = pq.ParquetFile(stream)
-                    footer = read_footer(part)
-                    own = {(c["channel"], c["is_label"]) for c in footer["layout"] if c["dtype"] in readable}
-                    present = [column for column in layout if (column["channel"], column["is_label"]) in own]
-                    for index in range(part.num_row_groups):
-                        table = conform(part, index, footer["layout"], present)
-                        table = table.append_column(OUTPUT_KEY, pa.repeat(footer[OUTPUT_KEY], len(table)))
-                        for piece in table.to_batches(max(CELLS_PER_CHUNK * 20 // len(schema), 1)):
-                            found = dict(zip(piece.schema.names, piece.columns))
-                            blank = {kind: pa.nulls(len(piece), kind) for kind in ARROW_TYPES.values()}
-                            arrays = [found.get(name, blank[ARROW_TYPES[dtype]]) for name, dtype in dtypes.items()]
-                            yield pa.record_batch(arrays, schema=schema)
+        layout = shared_layout(as_definitions(stored), list(leading))
 
+        columns = leading | {entry["stored_name"]: entry["dtype"] for entry in layout}
+        schema = pa.schema([(name, ARROW_TYPES[dtype]) for name, dtype in columns.items()])
+        read = partial(_wide_batches, self._root, layout, dtypes, schema)
         return spread(parts.select("file"), "file").mapInArrow(read, from_arrow_schema(schema))
-
-
-def preview(wide: DataFrame, rows: int) -> DataFrame:
-    """The first rows of staged data by output name and time, numbered from 1 in ``row_no``."""
-    row_no = F.row_number().over(Window.orderBy(OUTPUT_KEY, "t")).alias("row_no")
-    return wide.orderBy(OUTPUT_KEY, "t").limit(rows).select(row_no, "*")
-
-
-def stored_columns(parts: DataFrame) -> DataFrame:
-    """One row per part and channel column, with ``n_filled``, its number of values."""
-    columns = parts.select("folder", "file", OUTPUT_KEY, "path", F.inline(F.arrays_zip("layout", "filled")))
-    return columns.select("folder", "file", OUTPUT_KEY, "path", "layout.*", F.col("filled").alias("n_filled"))
-
-
-def as_definitions(columns: DataFrame) -> DataFrame:
-    """Stored columns as channel definitions, ready to be widened together with new ones."""
-    return columns.select(
-        "path",
-        "channel",
-        F.col("position").alias("ordinal"),
-        F.when(~F.col("is_label"), F.col("dtype")).alias("dtype"),
-        F.col("is_label").alias("has_labels"),
-    )
-
-
-def complete_outputs(parts: DataFrame) -> DataFrame:
-    """One row per output whose parts are all there, readable and from one upload.
-
-    It has that upload's ``path``, ``modified`` and ``started``, the tags, ``n_channels``, ``n_rows``
-    and ``n_values``.
-    """
-    source = F.struct(OUTPUT_KEY, "path", "modified", "started", "n_parts")
-    number = F.regexp_extract("file", r"/part-(\d+)\.parquet\z", 1).try_cast("int")
-    return (
-        parts.groupBy("folder")
-        .agg(
-            F.min(source).alias("source"),
-            F.max(source).alias("other_source"),
-            F.count_if(number < F.col("n_parts")).alias("n_found"),
-            *[F.max(name).alias(name) for name in TAGS],
-            F.max(F.size(F.array_distinct("layout.channel"))).cast("long").alias("n_channels"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.aggregate("filled", F.lit(0).cast("long"), lambda total, count: total + count)).alias("n_values"),
-        )
-        .filter((F.col("source") == F.col("other_source")) & (F.col("n_found") == F.col("source.n_parts")))
-        .select("folder", "source.*", *TAGS, "n_channels", "n_rows", "n_values")
-    )
-
-
-def profile_columns(staged: StagedFolder) -> DataFrame:
-    """Per channel of the merged table: its widest type, its recordings, and its filled and null rows.
-
-    Values are counted in the sparse form; the wide form of a whole fleet is almost all nulls.
-    """
-    parts = materialize(staged.parts())
-    n_rows = parts.agg(F.sum("n_rows")).first()[0] or 0
-    declared = (
-        stored_columns(parts)
-        .filter(~F.col("is_label"))
-        .groupBy("channel")
-        .agg(widest_type(F.col("dtype")).alias("merged_type"), F.count_distinct("folder").alias("n_recordings"))
-    )
-    filled = staged.cells().filter(~F.col("is_label")).groupBy("channel").agg(F.count("*").alias("n_filled"))
-    profile = declared.join(shuffled(filled), "channel", "left").fillna(0)
-    return profile.withColumn("n_null", n_rows - F.col("n_filled"))

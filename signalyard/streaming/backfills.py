@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.archive import Archive
-from signalyard.schemas import TAGS
-from signalyard.sinks.datasets import read_if_written
-from signalyard.sources.staged import OUTPUT_KEY, StagedFolder, complete_outputs
+from signalyard.operators.inventory import complete_outputs
+from signalyard.schemas import OUTPUT_KEY, TAGS
+from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.watch_list import read_watch_list
 from signalyard.streaming import fleet_state, landing, minutes, sessions
 from signalyard.streaming.runner import replay

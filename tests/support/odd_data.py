@@ -108,7 +108,8 @@ def archive(seed: int = 1) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     epoch = datetime(2024, 10, 31, 23, 58, tzinfo=UTC)
     comments = [None, "x Car: [T 1] y]", "Car: [] Car: [b]", "Car: [open", "car: [a] Car: [ two\nlines ]"]
-    recordings, channels, labels, samples = [("/a/V1_Data1_F009_bare.mf4", epoch + timedelta(hours=1), None)], [], [], []
+    recordings = [("/a/V1_Data1_F009_bare.mf4", epoch + timedelta(hours=1), None)]
+    channels, labels, samples = [], [], []
     for file, start in STARTS.items():
         if start is not None:
             recordings.append((file, epoch + timedelta(seconds=start), chance.choice(comments)))
@@ -182,7 +183,8 @@ def busy_recording() -> bytes:
 def landing_files() -> list[tuple]:
     whole = busy_recording()
     as_text = recording(([0, 1], [Signal("OilTemp", [b"12", b"hot"], "S", 32), Signal("SPEED", [1, 2])]))
-    finer = recording(([0], [Signal("Cruise", [3], scale=(0.5, 0)), Signal("Brake", [4])]), start_ns=START_NS + 40 * DAY_NS)
+    rescaled = [Signal("Cruise", [3], scale=(0.5, 0)), Signal("Brake", [4])]
+    finer = recording(([0], rescaled), start_ns=START_NS + 40 * DAY_NS)
     return [
         upload("/in/1/V1_Data1_F001_2025-01-01 10:00:00.mf4", whole),
         upload("/in/2/V1_Data1_F001_2025-01-01_10_00_00.mf4", whole[:-9], day=12),

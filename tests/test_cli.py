@@ -72,6 +72,7 @@ def test_loaded_recordings_can_be_reported_on(spark, source, tmp_path):
 
 
 def test_listings_are_printed(source, odd_dir, capsys):
-    for arguments, expected in [(["reports"], "signal_dropouts"), (["list", source], "length"), (["audit", source, odd_dir], "Never")]:
+    commands = {"signal_dropouts": ["reports"], "length": ["list", source], "Never": ["audit", source, odd_dir]}
+    for expected, arguments in commands.items():
         assert cli.main(arguments) == 0
         assert expected in capsys.readouterr().out

@@ -80,7 +80,8 @@ def test_an_integer_beyond_64_bits_fails_and_names_its_origin(check, raw, factor
 def test_doubles(check):
     cases = [(3.0, 0.5, None, 1.5), (3.0, None, 9.0, 3.0), (math.nan, 2.0, 0.0, None), (math.inf, 2.0, 0.0, math.inf)]
     check(values.to_physical, "double double double", cases)
-    check(lambda number: values.floor_to_multiple(number, 200), "double", [(-1e-320, -200), (199.99, 0), (-200.0, -200)])
+    cases = [(-1e-320, -200), (199.99, 0), (-200.0, -200)]
+    check(lambda number: values.floor_to_multiple(number, 200), "double", cases)
 
 
 def test_text(check):
@@ -88,7 +89,8 @@ def test_text(check):
     texts = [(b"a\0\0", "a"), (b"\0a \0", "\0a "), (b"\xc3\xa4", "ä"), (b"a\xff", None), (b"\0", ""), (None, None)]
     check(values.decode_text, "binary", texts)
     numbers = {"12.5": 12.5, " +4. ": 4.0, "-.5": -0.5, "1E-3": 0.001}
-    numbers |= dict.fromkeys(["SNA", "1d", "nan", "Infinity", "3,5", "", ".", "1e", "1e999", "1\n", "\t1", "٣", "0x1p3"])
+    numbers |= dict.fromkeys(["SNA", "1d", "nan", "Infinity", "3,5", "", "."])
+    numbers |= dict.fromkeys(["1e", "1e999", "1\n", "\t1", "٣", "0x1p3"])
     check(values.split_mixed, "string", [(text, text, number) for text, number in numbers.items()])
 
 
@@ -107,7 +109,8 @@ def test_name_fields(check):
 
 
 def test_time_in_the_name(check):
-    stamps = {"2024-10-06_02-15-00": micros("2024-10-06 02:15:00"), "2024-02-29_23-59-59_x": micros("2024-02-29 23:59:59")}
+    stamps = {"2024-10-06_02-15-00": micros("2024-10-06 02:15:00")}
+    stamps |= {"2024-02-29_23-59-59_x": micros("2024-02-29 23:59:59")}
     stamps |= dict.fromkeys(["2023-02-29_00-00-00", "2024-01-01_24-00-00", "2024-01-01_23-59-60", "2024-1-1_01-01-01"])
     stamps |= dict.fromkeys(["2024-01-01 01-01-01", "2024-01-01_01-01-01 (1)", "2024-01-01_01-01-01\n", ""])
     check(names.file_name_timestamp, "string", [(f"V_D_F_{stamp}.mf4", time) for stamp, time in stamps.items()])

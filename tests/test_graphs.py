@@ -44,16 +44,21 @@ def test_layout_families_miss_no_link(spark, monkeypatch, percent):
     sets += [frozenset(range(2000 + shift, 2039 + shift)) for shift in range(12)]
     sets += [frozenset([*range(3000, 3045), 4000 + extra]) for extra in range(30)]
     for size, spare in [(22, 4), (45, 7), (130, 16)]:
-        sets += [frozenset(range(size)) - set(chance.sample(range(2 * spare), chance.randrange(spare))) for _ in range(70)]
+        dropped = [chance.sample(range(2 * spare), chance.randrange(spare)) for _ in range(70)]
+        sets += [frozenset(range(size)).difference(names) for names in dropped]
     files = {f"f{chance.random()}": names for names in sets}
 
-    links = [(a, b) for a, b in combinations(files, 2) if 100 * len(files[a] & files[b]) >= percent * len(files[a] | files[b])]
+    def is_linked(a, b):
+        return 100 * len(files[a] & files[b]) >= percent * len(files[a] | files[b])
+
+    links = [pair for pair in combinations(files, 2) if is_linked(*pair)]
     family = smallest_connected(files, links)
     expected = []
     for file in files:
         relatives = [names for other, names in files.items() if family[other] == family[file]]
         expected.append((file, family[file], len(relatives), len(set(relatives))))
-    channels = spark.createDataFrame([(file, str(n)) for file in files for n in files[file]], "file string, channel string")
+    rows = [(file, str(name)) for file in files for name in files[file]]
+    channels = spark.createDataFrame(rows, "file string, channel string")
     assert_rows(layouts.layout_families(channels, percent), expected)
 
 

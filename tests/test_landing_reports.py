@@ -11,7 +11,7 @@ from tests.support.naive_landing import sound, uploads
 
 def test_decode_samples(spark, data_dir):
     expected = [
-        (file.path, channel.name, seq, t, *[raw if channel.kind in kinds else None for kinds in ("ui", "f", "SV")], valid)
+        (file.path, channel.name, seq, t, *[raw if channel.kind in own else None for own in ("ui", "f", "SV")], valid)
         for file in sound(data_dir)
         for channel in file.channels.values()
         for seq, (t, raw, valid) in enumerate(channel.samples)

@@ -72,7 +72,8 @@ def test_fewer_distinct_points_than_clusters(spark):
 
 def test_estimate_oil_temperature(spark, data_dir):
     split = "CASE WHEN oil IS NULL THEN 'fill' WHEN start_time < '2024-11-01 00:00:00+00' THEN 'train' ELSE 'test' END"
-    points = query(f"SELECT file, t, {split}, oil, x, y, z FROM ({TEMPERATURES}) JOIN recordings USING (file)", data_dir)
+    sql = f"SELECT file, t, {split}, oil, x, y, z FROM ({TEMPERATURES}) JOIN recordings USING (file)"
+    points = query(sql, data_dir)
     assert {row[2] for row in points} == {"fill", "train", "test"}
     training = np.array([(1, *row[4:], row[3]) for row in points if row[2] == "train"])
     weights = np.linalg.lstsq(training[:, :-1], training[:, -1])[0]

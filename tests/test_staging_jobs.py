@@ -10,9 +10,10 @@ from pyspark.errors import PythonException
 from signalyard.archive import Archive
 from signalyard.jobs import archive_load, staging
 from signalyard.jobs.archive_export import publish_archive
-from signalyard.jobs.triage import BadRecordingError
+from signalyard.jobs.triage import BadRecordingError, accepted, triage
 from signalyard.jobs.vehicle_tables import merge_delivery
 from signalyard.schemas import ARCHIVE_TABLES, TABLES
+from signalyard.sinks import outputs
 from signalyard.sources import decode
 from signalyard.sources.staged import StagedFolder, read_staged
 from signalyard.sources.tables import read_table
@@ -84,7 +85,8 @@ def test_a_large_recording_is_split_by_time_and_still_replaced_whole(spark, land
     bystander = parts_of(out, "V_D_2")[0]
     before = versions(out)[bystander]
     staging.stage(landed(upload("/again/V_D_1.mf4", speeds(8), day=2)), out)
-    assert_rows(read_staged(spark, out, merge=True).drop("VIN", "RINGBUFFER", "TIMESTAMP", "output_name"), [("1", 0.0, 4.0), ("2", 0.0, 1.0)])
+    remaining = read_staged(spark, out, merge=True).drop("VIN", "RINGBUFFER", "TIMESTAMP", "output_name")
+    assert_rows(remaining, [("1", 0.0, 4.0), ("2", 0.0, 1.0)])
     assert versions(out)[bystander] == before
 
 
@@ -113,6 +115,33 @@ def test_an_unsigned_value_of_64_bits_is_an_error_and_never_wraps(landed, out):
     assert staging.stage(files, out, ["Fine"]).first().status == "staged"
 
 
+def test_a_value_that_overflows_when_scaled_does_not_stop_the_run(landed, out):
+    def scaled(value, **options):
+        return recording(([0], [Signal("Big", [value], "i", 64, scale=(4, 0), **options)]))
+
+    contents = [scaled(2**61), scaled(-(2**61)), scaled(2**61, labels=[(2**61, "SNA")])]
+    report = staging.stage(landed(*[upload(f"/V_D_{n}.mf4", content) for n, content in enumerate(contents)]), out)
+    assert [row.status for row in sorted(report.collect())] == ["damaged", "staged", "staged"]
+    assert table_of(out, "V_D_1")["Big"].to_pylist() == [-(2**63)]
+
+
+def test_a_null_tag_is_never_written(landed, out):
+    files = landed(upload("/short.mf4", speeds(1)))
+    with pytest.raises(PythonException, match="a tag of /short.mf4 is null"):
+        staging.write_tables(files, accepted(triage(files, needs_tags=False)), out)
+
+
+def test_chunks_and_row_groups_do_not_show_in_a_table(landed, out, monkeypatch):
+    files = landed(upload("/V_D_1.mf4", busy_recording()))
+    staging.stage(files, out)
+    whole = table_of(out, "V_D_1")
+    monkeypatch.setattr(decode, "CHUNK_CELLS", 15)
+    monkeypatch.setattr(outputs, "ROW_GROUP_CELLS", 40)
+    staging.stage(files, out)
+    assert pq.read_metadata(parts_of(out, "V_D_1")[0]).num_row_groups == 4
+    assert table_of(out, "V_D_1") == whole
+
+
 def test_an_incremental_run_redoes_exactly_what_is_incomplete(landed, out, small_parts):
     def delivery(day, numbers):
         return landed(*[upload(f"/{day}/V_D_{number}.mf4", speeds(*[day] * 60), day) for number in numbers])
@@ -153,16 +182,17 @@ def test_an_export_has_no_tags_and_a_rerun_replaces_it(landed, out):
 
 
 def test_a_dataset_rerun_replaces_only_its_own_recordings_even_by_nothing(landed, out):
-    staging.stage_dataset(landed(*[upload(f"/V_D_{name}.mf4", speeds(2, 2)) for name in ("1", "2", "#3")]), out, ["Speed"])
-    wide = staging.stage_dataset(landed(upload("/V_D_1.mf4", speeds(8)), upload("/V_D_#3.mf4", recording())), out, ["Speed"])
+    first = landed(*[upload(f"/V_D_{name}.mf4", speeds(2, 2)) for name in ("1", "2", "#3")])
+    second = landed(upload("/V_D_1.mf4", speeds(8)), upload("/V_D_#3.mf4", recording()))
+    staging.stage_dataset(first, out, ["Speed"])
+    wide = staging.stage_dataset(second, out, ["Speed"])
     assert_rows(wide.select("FILEINDEX", "t", "Speed"), [("1", 0.0, 4.0), ("2", 0.0, 1.0), ("2", 1.0, 1.0)])
 
 
 def test_the_merged_table_widens_types_and_keeps_case_apart(spark, landed, out):
-    signals = [
-        [Signal("A", [1]), Signal("B", [2**53 + 1], bits=64), Signal("C", [3]), Signal("Yaw", [4])],
-        [Signal("A", [5], scale=(0.5, 0)), Signal("B", [b"x"], "S", 8), Signal("C", [2**40], bits=64), Signal("YAW", [6])],
-    ]
+    narrow = [Signal("A", [1]), Signal("B", [2**53 + 1], bits=64), Signal("C", [3])]
+    wide = [Signal("A", [5], scale=(0.5, 0)), Signal("B", [b"x"], "S", 8), Signal("C", [2**40], bits=64)]
+    signals = [[*narrow, Signal("Yaw", [4])], [*wide, Signal("YAW", [6])]]
     staging.stage(landed(*[upload(f"/V_D_{n}.mf4", recording(([0], some))) for n, some in enumerate(signals)]), out)
     merged = StagedFolder(spark, out).merged()
     channels = merged.select(merged.columns[6:])
@@ -209,7 +239,10 @@ def test_published_values_equal_the_archived_ones(spark, odd_dir, out):
         SELECT output_name, t, max(number) FILTER (channel = 'Speed'), max(value_text) FILTER (channel = 'Speed'),
                max(value_int) FILTER (channel = 'Ticks')
         FROM instants JOIN named USING (file) LEFT JOIN first_samples USING (file, t)
-        WHERE file IN (SELECT max(file) FROM recordings JOIN named USING (file) WHERE len(fields) > 2 GROUP BY output_name)
+        WHERE file IN (
+            SELECT max(file) FROM recordings JOIN named USING (file) WHERE len(fields) > 2 GROUP BY output_name
+        )
         GROUP BY output_name, t
     """
-    assert_rows(read_staged(spark, out).select("output_name", "t", "Speed", "Speed__text", "Ticks"), query(sql, odd_dir))
+    published = read_staged(spark, out).select("output_name", "t", "Speed", "Speed__text", "Ticks")
+    assert_rows(published, query(sql, odd_dir))

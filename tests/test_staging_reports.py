@@ -28,11 +28,11 @@ def test_stage_recordings(spark, data_dir):
 def test_stage_allow_listed(spark, data_dir):
     allowed = read_watch_list(spark, data_dir).allowed
     halves = [(name, 0) for name in staging.DATASET_CHANNELS] + [(name, 1) for name in staging.DATASET_LABELS]
-    expected = [
-        (file.output_name, *file.tags, t, *[file.at(name, t)[half] if name in allowed else None for name, half in halves])
-        for file in current(data_dir)
-        for t in file.timeline
-    ]
+
+    def cells(file, t):
+        return [file.at(name, t)[half] if name in allowed else None for name, half in halves]
+
+    expected = [(file.output_name, *file.tags, t, *cells(file, t)) for file in current(data_dir) for t in file.timeline]
     assert_rows(staging.stage_allow_listed(spark, data_dir), expected)
 
 
@@ -58,7 +58,8 @@ def test_restage_redelivered(spark, data_dir):
     def outcome(file):
         return "kept" if file.modified < SECOND_DELIVERY else "replaced" if file.output_name in early else "added"
 
-    expected = [(file.output_name, file.path, outcome(file), *file.sizes) for file in current(data_dir) if file.timeline]
+    with_rows = [file for file in current(data_dir) if file.timeline]
+    expected = [(file.output_name, file.path, outcome(file), *file.sizes) for file in with_rows]
     assert_rows(staging.restage_redelivered(spark, data_dir), expected)
 
 
@@ -102,7 +103,8 @@ def test_read_staged_merged(spark, data_dir):
         namesakes[channel.name].append(channel)
     for name, channels in namesakes.items():
         filled = sum(value[c.kind == "S"] is not None for c in channels for value in c.firsts.values())
-        expected.append((name, max((c.dtype for c in channels), key=TYPES.index), len(channels), filled, height - filled))
+        widest = max((channel.dtype for channel in channels), key=TYPES.index)
+        expected.append((name, widest, len(channels), filled, height - filled))
     assert_rows(staging.read_staged_merged(spark, data_dir), expected)
 
 

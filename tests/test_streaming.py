@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 from signalyard.archive import Archive
 from signalyard.jobs.staging import ERROR_TABLE
 from signalyard.schemas import TABLES
-from signalyard.sinks.datasets import read_if_written
-from signalyard.sources.staged import StagedFolder
+from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.watch_list import Watched, WatchList
 from signalyard.streaming import fleet_state, landing, minutes, sessions
 from signalyard.streaming.runner import Schedule
@@ -49,7 +48,7 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    recordings = [(file, datetime(1970, 1, 1, 0, minute, tzinfo=UTC), None) for minute, file in enumerate([FIRST, SECOND])]
+    recordings = [(file, datetime.fromtimestamp(start, UTC), None) for file, start in [(FIRST, 0), (SECOND, 60)]]
     channels = [(file, "Speed", 0, 0, "u", 16, None, None, None) for file in (FIRST, SECOND)]
     return Archive(spark, write_tables(tmp_path, recordings=recordings, channels=channels))
 
