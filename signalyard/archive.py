@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators.align import align, numbers_of
 from signalyard.operators.conversion import attach_channel_info, convert, select_channels, to_readings, usable_numbers
+from signalyard.operators.metadata import headers, with_micros
 from signalyard.sources.tables import read_table
 from signalyard.sources.watch_list import WatchList, read_watch_list
 
@@ -50,15 +51,26 @@ class Archive:
         other.samples = samples
         return other
 
-    def values(self, names: Sequence[str] | None = None) -> DataFrame:
-        """Every sample of the supported channels with its physical value; repeats are still in."""
+    def values(self, names: Sequence[str] | None = None, per_file: DataFrame | None = None) -> DataFrame:
+        """Every sample of the supported channels with its physical value; repeats are still in.
+
+        The columns of ``per_file`` are added, and only its files are kept.
+        """
         tables = [select_channels(table, names) for table in (self.samples, self.channels, self.value_labels)]
-        return convert(attach_channel_info(*tables))
+        return convert(attach_channel_info(*tables, per_file))
+
+    def dated_values(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The values of recordings with a header, with ``vehicle``, ``start_time`` and absolute ``micros``."""
+        return with_micros(self.values(names, headers(self.recordings)))
 
     def usable(self, names: Sequence[str] | None = None) -> DataFrame:
         """The valid samples with a finite number; repeats are still in."""
         return usable_numbers(self.values(names))
 
+    def dated_usable(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The usable ones among the dated values."""
+        return usable_numbers(self.dated_values(names))
+
     def readings(self, names: Sequence[str] | None = None) -> DataFrame:
         """``file, channel, t, reading``: the first usable sample at each instant."""
         return to_readings(self.usable(names))

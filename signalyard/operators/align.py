@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.operators.bounded import lookup
 from signalyard.operators.conversion import drop_empty_channels, drop_unsupported
 from signalyard.schemas import LABEL_SUFFIX
 
@@ -59,14 +58,7 @@ def align_to_channel(values: DataFrame, columns: Sequence[WideColumn], anchor: s
     return align(values, [*columns, on_anchor]).filter(on_anchor.name).drop(on_anchor.name)
 
 
-def align_to_first_channel(
-    values: DataFrame, columns: Sequence[WideColumn], channels: DataFrame, samples: DataFrame
-) -> DataFrame:
-    """Align each recording to its first supported channel that has samples, named in ``anchor``."""
+def first_channels(channels: DataFrame, samples: DataFrame) -> DataFrame:
+    """``file, anchor``: each recording's first supported channel that has samples, its default anchor."""
     logged = drop_empty_channels(drop_unsupported(channels), samples)
-    anchors = logged.groupBy("file").agg(F.min(F.struct("ordinal", "channel"))["channel"].alias("anchor"))
-    channel, anchor = F.col("channel"), F.col("anchor")
-    needed = values.join(lookup(anchors, channels), "file").filter(
-        (channel == anchor) | channel.isin([column.channel for column in columns])
-    )
-    return align_to_channel(needed, [WideColumn("anchor", anchor, anchor), *columns], anchor)
+    return logged.groupBy("file").agg(F.min(F.struct("ordinal", "channel"))["channel"].alias("anchor"))

@@ -17,6 +17,7 @@ from signalyard.operators.conversion import (
     convert,
     drop_empty_channels,
     drop_unsupported,
+    narrow_to_names,
     with_types,
 )
 from signalyard.operators.dedupe import SERIES, first_per_instant
@@ -127,7 +128,8 @@ def recording_columns(samples: DataFrame, channels: DataFrame, value_labels: Dat
 
     A channel that only ever shows labels needs no number column.
     """
-    labelled = convert(attach_channel_info(samples, with_types(channels).filter("has_labels"), value_labels))
+    with_labels = with_types(channels).filter("has_labels")
+    labelled = convert(attach_channel_info(narrow_to_names(samples, with_labels), with_labels, value_labels))
     with_numbers = (
         first_per_instant(labelled, ["value_number"])
         .groupBy(*SERIES)

@@ -20,6 +20,7 @@ from signalyard.functions.values import (
 from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.dedupe import SERIES, first_per_instant
 from signalyard.operators.series import by_offset
+from signalyard.workspace import materialize
 
 
 def select_channels(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
@@ -27,6 +28,14 @@ def select_channels(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
     return df if names is None else df.filter(F.col("channel").isin(list(names)))
 
 
+def narrow_to_names(samples: DataFrame, channels: DataFrame) -> DataFrame:
+    """Keep the rows whose channel name occurs in ``channels``, for whichever file.
+
+    A fleet has few names however many recordings it has, so this thins samples out before a shuffle.
+    """
+    return samples.join(lookup(materialize(channels.select("channel").distinct())), "channel", "left_semi")
+
+
 def drop_unsupported(channels: DataFrame) -> DataFrame:
     """Leave out the channels whose raw kind has no output type."""
     return channels.filter(is_supported(F.col("kind")))
@@ -70,16 +79,26 @@ def as_rules(channels: DataFrame) -> DataFrame:
     return with_types(channels).withColumns(_rule_columns())
 
 
-def attach_channel_info(samples: DataFrame, channels: DataFrame, value_labels: DataFrame) -> DataFrame:
+def attach_channel_info(
+    samples: DataFrame, channels: DataFrame, value_labels: DataFrame, per_file: DataFrame | None = None
+) -> DataFrame:
     """Give each sample of a supported channel that channel's rule; other samples are dropped.
 
-    Labels ride along as a map so that samples are joined once. The file format limits a
-    channel to 65,535 labels.
+    Samples are joined only once. Labels ride along as a map, which the file format limits to 65,535
+    entries, and so do the columns of ``per_file``. Files that it has no row for are dropped.
     """
-    entries = F.array_distinct(F.collect_list(F.struct("code", "label")))
-    labels = value_labels.groupBy(*SERIES).agg(F.map_from_entries(entries).alias("labels"))
-    rules = as_rules(drop_unsupported(channels).join(shuffled(labels), SERIES, "left"))
-    rules = rules.select(*SERIES, "kind", "dtype", "a", "b", "scale", "labels")
+    defined = with_types(drop_unsupported(channels))
+    labels = value_labels.select(F.col("file").alias("_file"), F.col("channel").alias("_channel"), "code", "label")
+    applies = (F.col("file") == F.col("_file")) & (F.col("channel") == F.col("_channel")) & F.col("has_labels")
+    entries = F.collect_set(F.when(F.col("code").isNotNull(), F.struct("code", "label")))
+    labelled = (
+        defined.join(shuffled(labels), applies, "left")
+        .groupBy(*channels.columns)
+        .agg(F.map_from_entries(entries).alias("labels"))
+    )
+    rules = as_rules(labelled).select(*SERIES, "kind", "dtype", "a", "b", "scale", "labels")
+    if per_file is not None:
+        rules = rules.join(shuffled(per_file), "file")
     return samples.join(lookup(rules, channels, value_labels), SERIES)
 
 
@@ -153,7 +172,7 @@ def to_readings(usable: DataFrame, *extra: str) -> DataFrame:
 def channel_texts(samples: DataFrame, channels: DataFrame) -> DataFrame:
     """The ``value_text`` of the first sample at each instant of every text channel."""
     text_channels = channels.filter(F.col("kind") == "S").select(*SERIES)
-    texts = samples.join(lookup(text_channels), SERIES, "left_semi")
+    texts = narrow_to_names(samples, text_channels).join(lookup(text_channels), SERIES, "left_semi")
     return first_per_instant(texts.withColumn("value_text", decode_text(F.col("raw_bytes"))), ["value_text"])
 
 

@@ -13,6 +13,7 @@ from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.conversion import select_channels
 from signalyard.operators.dedupe import SERIES
 from signalyard.operators.metadata import with_vehicle
+from signalyard.workspace import materialize
 
 
 def _name_array(names: Sequence[str]) -> Column:
@@ -104,10 +105,10 @@ def channel_counts(recordings: DataFrame, channels: DataFrame, samples: DataFram
 def dropped_channels(channels: DataFrame, samples: DataFrame) -> DataFrame:
     """The declared channels that get no column, as ``unsupported`` or ``empty``."""
     supported = is_supported(F.col("kind"))
-    unsupported = channels.filter(~supported).select(*SERIES, F.lit(True).alias("counted"))
-    # Samples are told apart only where their number is reported; elsewhere any one of them will do.
+    unsupported = materialize(channels.filter(~supported).select("channel", F.lit(True).alias("counted")).distinct())
+    # Samples are told apart only where their number may be reported; elsewhere any one of them will do.
     sampled = (
-        samples.join(lookup(unsupported), SERIES, "left")
+        samples.join(lookup(unsupported), "channel", "left")
         .groupBy(*SERIES)
         .agg(F.count_distinct(F.when(F.col("counted"), F.col("seq"))).alias("n_samples"))
     )

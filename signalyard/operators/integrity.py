@@ -12,25 +12,31 @@ from signalyard.operators.bounded import lookup, shuffled
 from signalyard.operators.dedupe import SERIES
 from signalyard.operators.metadata import consecutive_recordings
 from signalyard.schemas import VALUE_TO_TEXT
+from signalyard.workspace import materialize
 
 
 def _sample_findings(samples: DataFrame, channels: DataFrame) -> DataFrame:
+    """What the samples say about each file, without joining every sample to its channel.
+
+    Samples collapse by which raw columns they have. Those with none stay apart, as they lack their
+    value whatever their kind. Only values in the wrong column, a rare fault, need a second look.
+    """
+    present = {f"has_{name}": F.col(f"raw_{name}").isNotNull() for name in ("int", "float", "bytes")}
+    shape, shaped = [*SERIES, *present], samples.withColumns(present)
+    blank_seq = F.when(~F.greatest(*present), F.col("seq")).alias("blank_seq")
     kind = F.col("kind")
-    lacks_raw = (
-        F.when(kind.isin("u", "i"), F.col("raw_int").isNull())
-        .when(kind == "f", F.col("raw_float").isNull())
-        .when(kind.isNotNull(), F.col("raw_bytes").isNull())
-    )
-    cases = (
-        samples.join(lookup(channels.select(*SERIES, "kind")), SERIES, "left")
-        .select(*SERIES, kind.isNull().alias("undeclared"), F.when(lacks_raw, F.col("seq")).alias("lost_seq"))
-        .distinct()
-    )
-    return cases.select(
-        "file",
-        F.lit(1).alias("samples"),
-        F.col("undeclared").cast("int").alias("undeclared_channel"),
-        F.col("lost_seq").isNotNull().cast("int").alias("missing_raw"),
+    shapes = materialize(shaped.select(*shape, blank_seq).distinct().join(shuffled(channels), SERIES, "left"))
+
+    own = F.when(kind.isin("u", "i"), F.col("has_int")).when(kind == "f", F.col("has_float"))
+    lacking = shapes.filter(kind.isNotNull() & ~own.otherwise(F.col("has_bytes")))
+    lost = lacking.filter(F.col("blank_seq").isNotNull()).select("file")
+    misplaced = lacking.filter(F.col("blank_seq").isNull()).select(*shape)
+    if not misplaced.isEmpty():
+        lost = lost.union(shaped.join(lookup(misplaced), shape).select(*SERIES, "seq").distinct().select("file"))
+
+    sampled = shapes.groupBy(*SERIES).agg(F.max(kind.isNull()).cast("int").alias("undeclared_channel"))
+    return sampled.select("file", F.lit(1).alias("samples"), "undeclared_channel").unionByName(
+        lost.withColumn("missing_raw", F.lit(1)), allowMissingColumns=True
     )
 
 

@@ -16,9 +16,9 @@ GRID_BITS = list(range(21, 64, 3))
 OVERLAP_SALTS = 8
 
 
-def recording_spans(samples: DataFrame, recordings: DataFrame) -> DataFrame:
-    """``file, vehicle, start, end``: from the first to the last sample of each recording."""
-    offsets = samples.groupBy("file").agg(F.min("t").alias("start"), F.max("t").alias("end"))
+def recording_spans(samples: DataFrame, recordings: DataFrame, *pieces: Column) -> DataFrame:
+    """``file, start, end, vehicle``: from the first to the last sample of each recording, or piece of one."""
+    offsets = samples.groupBy("file", *pieces).agg(F.min("t").alias("start"), F.max("t").alias("end"))
     spans = offsets.join(shuffled(recordings), "file").select(
         "file", *[absolute_micros(F.col("start_time"), F.col(edge)).alias(edge) for edge in ("start", "end")]
     )

@@ -33,13 +33,19 @@ def with_recording_metadata(df: DataFrame, recordings: DataFrame) -> DataFrame:
     return lookup(tags, recordings).join(df, "file")
 
 
-def with_wall_clock(df: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Add ``vehicle``, ``start_time`` and ``micros``, the absolute time of ``t`` in microseconds.
+def headers(recordings: DataFrame) -> DataFrame:
+    """``file, start_time, vehicle`` of each recording."""
+    return with_vehicle(recordings.select("file", "start_time"))
+
+
+def with_micros(df: DataFrame) -> DataFrame:
+    """Add ``micros``, the absolute time of ``t`` after ``start_time`` in microseconds."""
+    return df.withColumn("micros", absolute_micros(F.col("start_time"), F.col("t")))
 
-    Rows of files without a header have no absolute time and are dropped.
-    """
-    headers = with_vehicle(recordings.select("file", "start_time"))
-    return df.join(lookup(headers), "file").withColumn("micros", absolute_micros(F.col("start_time"), F.col("t")))
+
+def with_wall_clock(df: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Add ``start_time``, ``vehicle`` and ``micros``. Rows of files without a header are dropped."""
+    return with_micros(df.join(lookup(headers(recordings)), "file"))
 
 
 def consecutive_recordings(recordings: DataFrame) -> DataFrame:

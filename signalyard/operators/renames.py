@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions import names
-from signalyard.operators.bounded import shuffled
-from signalyard.operators.conversion import select_channels
+from signalyard.operators.bounded import shared, shuffled
+from signalyard.operators.conversion import narrow_to_names, select_channels
 from signalyard.operators.dedupe import SERIES
 from signalyard.operators.drift import DEFINITION
 from signalyard.operators.metadata import consecutive_recordings
@@ -103,11 +103,12 @@ def propose_renames(
     Evidence that cannot be had, such as the values of a channel without numbers, counts as neutral.
     A name is proposed for one channel only.
     """
-    profiles = materialize(_profiles(usable))
+    successions = materialize(_successions(shared(_lifetimes(recordings, channels)), watched))
+    involved = successions.select(F.explode(F.array("channel", "new_channel")).alias("channel"))
+    profiles = materialize(_profiles(narrow_to_names(usable, involved)))
     old_rate, new_rate = F.col("old.rate"), F.col("new.rate")
     scored = (
-        _successions(materialize(_lifetimes(recordings, channels)), watched)
-        .join(shuffled(profiles.toDF("channel", "old")), "channel", "left")
+        successions.join(shuffled(profiles.toDF("channel", "old")), "channel", "left")
         .join(shuffled(profiles.toDF("new_channel", "new")), "new_channel", "left")
         .withColumns(
             {

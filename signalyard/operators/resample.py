@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.values import floor_to_multiple
 from signalyard.operators.dedupe import SERIES
-from signalyard.operators.metadata import with_wall_clock
 from signalyard.operators.series import by_offset, with_neighbours
 
 
@@ -50,24 +49,22 @@ def envelope(readings: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def vehicle_series(usable: DataFrame, recordings: DataFrame) -> DataFrame:
-    """``vehicle, micros, reading`` for the usable samples of one channel.
+def vehicle_series(dated: DataFrame) -> DataFrame:
+    """``vehicle, micros, reading`` for the dated usable samples of one channel.
 
     Where recordings overlap, the smallest file name wins, so no moment is counted twice.
     """
     winner = F.min_by("value_number", F.struct("file", "t", "seq"))
-    return with_wall_clock(usable, recordings).groupBy("vehicle", "micros").agg(winner.alias("reading"))
+    return dated.groupBy("vehicle", "micros").agg(winner.alias("reading"))
 
 
-def merge_recordings(usable: DataFrame, recordings: DataFrame) -> DataFrame:
+def merge_recordings(dated: DataFrame) -> DataFrame:
     """One reading per vehicle, channel and absolute time, taken from the recording that began first.
 
     ``file`` names that recording and ``n_files`` counts all that have a reading there.
     """
-    per_file = (
-        with_wall_clock(usable, recordings)
-        .groupBy("micros", "channel", "vehicle", "start_time", "file")
-        .agg(F.min_by("value_number", F.struct("t", "seq")).alias("reading"))
+    per_file = dated.groupBy("micros", "channel", "vehicle", "start_time", "file").agg(
+        F.min_by("value_number", F.struct("t", "seq")).alias("reading")
     )
     return (
         per_file.groupBy("micros", "channel", "vehicle")

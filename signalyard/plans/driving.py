@@ -50,7 +50,7 @@ def vehicle_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     Time that two recordings cover counts once.
     """
     archive = Archive(spark, data_dir)
-    speeds = vehicle_series(archive.usable(["Speed"]), archive.recordings)
+    speeds = vehicle_series(archive.dated_usable(["Speed"]))
     speed, duration = F.col("reading"), F.col("duration")
     return (
         with_duration(speeds, by_wall_clock("vehicle"), MAX_DURATION * SECOND)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalyard.archive import Archive
 from signalyard.functions.times import SECOND
 from signalyard.operators import align, clocks, fill, resample
-from signalyard.operators.align import labels_of, numbers_of, texts_of
+from signalyard.operators.align import WideColumn, labels_of, numbers_of, texts_of
 from signalyard.operators.conversion import channel_texts, select_channels
 from signalyard.operators.intervals import summarize_around
 from signalyard.operators.metadata import with_recording_metadata, with_wall_clock
@@ -49,7 +49,10 @@ def align_to_first_channel(
 ) -> DataFrame:
     """Put channels on the clock of each recording's own first channel, as a signals-only export does."""
     archive = Archive(spark, data_dir)
-    return align.align_to_first_channel(archive.values(), numbers_of(channels), archive.channels, archive.samples)
+    values = archive.values(per_file=align.first_channels(archive.channels, archive.samples))
+    channel, anchor = F.col("channel"), F.col("anchor")
+    needed = values.filter((channel == anchor) | channel.isin(*channels))
+    return align.align_to_channel(needed, [WideColumn("anchor", anchor, anchor), *numbers_of(channels)], anchor)
 
 
 def fill_forward(
@@ -104,7 +107,7 @@ def compress_signals(
 def vehicle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each vehicle's recordings into one wall-clock series per allow-listed channel."""
     archive = Archive(spark, data_dir)
-    return resample.merge_recordings(archive.usable(archive.watch_list.allowed), archive.recordings)
+    return resample.merge_recordings(archive.dated_usable(archive.watch_list.allowed))
 
 
 def marker_context(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
@@ -112,7 +115,7 @@ def marker_context(spark: SparkSession, data_dir: str, seconds: int = 5) -> Data
     archive = Archive(spark, data_dir)
     texts = channel_texts(*[select_channels(table, ["Marker"]) for table in (archive.samples, archive.channels)])
     markers = with_wall_clock(texts, archive.recordings).select("file", "t", "value_text", "vehicle", "micros")
-    speeds = resample.vehicle_series(archive.usable(["Speed"]), archive.recordings)
+    speeds = resample.vehicle_series(archive.dated_usable(["Speed"]))
     return summarize_around(markers, speeds, seconds * SECOND).select(
         "file",
         "t",

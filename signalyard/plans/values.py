@@ -9,7 +9,7 @@ from signalyard.archive import Archive
 from signalyard.functions import names
 from signalyard.functions.times import absolute_time
 from signalyard.operators import columns, conversion, coverage, dedupe
-from signalyard.operators.metadata import with_lineage, with_wall_clock
+from signalyard.operators.metadata import with_lineage
 
 
 def type_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +49,9 @@ def valid_values_absolute_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Invalid samples go first, so a valid repeat stands in for an invalid first sample.
     """
     archive = Archive(spark, data_dir)
-    valid = conversion.drop_invalid(archive.values(archive.watch_list.allowed))
-    firsts = dedupe.first_per_instant(valid, ["value_number", "value_text"])
+    valid = conversion.drop_invalid(archive.dated_values(archive.watch_list.allowed))
+    traced = with_lineage(dedupe.first_per_instant(valid, ["start_time", "value_number", "value_text"]))
     abs_time = absolute_time(F.col("start_time"), F.col("t")).alias("abs_time")
-    traced = with_lineage(with_wall_clock(firsts, archive.recordings))
     return traced.select(*dedupe.INSTANT, abs_time, "vehicle_id", "source_file", "value_number", "value_text")
 
 

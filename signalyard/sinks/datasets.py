@@ -15,6 +15,7 @@ from signalyard.schemas import OUTPUT_KEY
 from signalyard.sources.staged import read_if_written
 from signalyard.storage import PLAIN_LOCAL_FILES
 
+BUCKET = "bucket"
 MAX_BUCKETS = 100_000
 
 
@@ -23,11 +24,6 @@ def _writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return rows.write.options(partitionOverwriteMode="dynamic", **PLAIN_LOCAL_FILES).partitionBy(*partitions)
 
 
-def write_no_rows(like: DataFrame, partition: str) -> None:
-    """Replace one partition by a table without rows, which dynamic overwriting cannot express."""
-    _writer(like.limit(0)).parquet(partition, mode="overwrite")
-
-
 def calendar_columns(start_time: Column) -> dict[str, Column]:
     """The UTC ``Year`` and ``Month`` of a header start, ready for ``withColumns``."""
     day = utc_date(F.unix_micros(start_time))
@@ -75,15 +71,28 @@ class BucketedTable:
         buckets = rows.select(self.bucket).distinct()
         return [row[0] for row in collect_bounded(buckets, MAX_BUCKETS, f"the list of buckets of {self.path}")]
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, or those of some buckets."""
-        rows = read_if_written(self.spark, self.path, f"{self.schema}, bucket bigint")
-        return (rows if buckets is None else rows.filter(F.col("bucket").isin(buckets))).drop("bucket")
+    def read(self, buckets: Column | None = None) -> DataFrame:
+        """The stored rows, or those of the buckets for which a condition on ``BUCKET`` holds."""
+        rows = read_if_written(self.spark, self.path, f"{self.schema}, {BUCKET} bigint")
+        return (rows if buckets is None else rows.filter(buckets)).drop(BUCKET)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a bucket with some rows, or keys."""
+        return self.read(F.col(BUCKET).isin(self.buckets_of(rows)))
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Replace, or with mode ``append`` extend, the buckets that ``rows`` fall into."""
-        placed = rows.select(*StructType.fromDDL(self.schema).names, self.bucket.alias("bucket"))
-        _writer(placed.hint("rebalance", "bucket"), "bucket").parquet(self.path, mode=mode)
+        placed = rows.select(*StructType.fromDDL(self.schema).names, self.bucket.alias(BUCKET))
+        _writer(placed.hint("rebalance", BUCKET), BUCKET).parquet(self.path, mode=mode)
+
+    def replace(self, stored: DataFrame, updated: DataFrame) -> None:
+        """Put ``updated`` in place of the whole buckets that ``stored`` was read from."""
+        occupied = set(self.buckets_of(stored))
+        emptied = occupied and occupied - set(self.buckets_of(updated))
+        self.write(updated)
+        # Spark only overwrites the partitions that it has rows for.
+        for bucket in emptied:
+            _writer(stored.limit(0)).parquet(f"{self.path}/{BUCKET}={bucket}", mode="overwrite")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Put materialized ``rows`` in place of the stored rows with the same ``keys``.
@@ -91,11 +100,9 @@ class BucketedTable:
         ``replaced`` may list more keys than ``rows`` has; their stored rows go without a successor.
         """
         outdated = (rows if replaced is None else replaced).select(*keys)
-        stored = self.read(self.buckets_of(outdated))
+        stored = self.read_near(outdated)
         updated = stored.join(lookup(outdated), list(keys), "left_anti").unionByName(rows.select(*stored.columns))
-        emptied = []
-        if replaced is not None and (occupied := self.buckets_of(stored)):
-            emptied = set(occupied) - set(self.buckets_of(updated))
-        self.write(updated)
-        for bucket in emptied:
-            write_no_rows(stored, f"{self.path}/bucket={bucket}")
+        if replaced is None:
+            self.write(updated)
+        else:
+            self.replace(stored, updated)

@@ -11,7 +11,7 @@ from signalyard.operators.inventory import complete_outputs
 from signalyard.schemas import OUTPUT_KEY, TAGS
 from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.watch_list import read_watch_list
-from signalyard.streaming import fleet_state, landing, minutes, sessions
+from signalyard.streaming import landing, latest_values, minutes, registry, sessions
 from signalyard.streaming.runner import replay
 from signalyard.workspace import new_folder
 
@@ -35,18 +35,18 @@ def stream_watch_list_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a registry of the channels each vehicle has logged, when, and in what type."""
-    table = fleet_state.registry_table(spark, new_folder(spark, "registry"))
-    job = partial(fleet_state.maintain_registry, recordings=Archive(spark, data_dir).recordings, table=table)
+    table = registry.registry_table(spark, new_folder(spark, "registry"))
+    job = partial(registry.maintain_registry, recordings=Archive(spark, data_dir).recordings, table=table)
     replay(spark, data_dir, "channels", job)
     return table.read()
 
 
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last known value of every watch-list channel of every vehicle up to date."""
-    archive, table = Archive(spark, data_dir), fleet_state.latest_values_table(spark, new_folder(spark, "latest"))
-    job = partial(fleet_state.maintain_latest_values, archive=archive, channels=archive.watch_list.names, table=table)
+    archive, table = Archive(spark, data_dir), latest_values.latest_values_table(spark, new_folder(spark, "latest"))
+    job = partial(latest_values.maintain_latest_values, archive=archive, channels=archive.watch_list.names, table=table)
     replay(spark, data_dir, "samples", job)
-    return table.read()
+    return table.read().drop("t", "seq")
 
 
 def stream_minute_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.archive import Archive
 from signalyard.functions.times import MINUTE, floor_to, utc_date
 from signalyard.operators.bounded import lookup
-from signalyard.operators.metadata import with_wall_clock
 from signalyard.sinks.datasets import BucketedTable
 from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
@@ -41,7 +40,7 @@ def maintain_minutes(
     log = _daily_table(
         archive.spark, f"{schedule.checkpoint}/seen", "file string, t double, seq bigint, value_number double"
     )
-    usable = with_wall_clock(archive.with_samples(samples).usable(channels), archive.recordings)
+    usable = archive.with_samples(samples).dated_usable(channels)
     dated = usable.withColumn("minute_start", F.timestamp_micros(floor_to(F.col("micros"), MINUTE)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -50,7 +49,7 @@ def maintain_minutes(
         log.write(arrived, mode="append")
         touched = materialize(arrived.select(*KEY).distinct())
         minutes = (
-            log.read(log.buckets_of(touched))
+            log.read_near(touched)
             .join(lookup(touched), KEY, "left_semi")
             .groupBy(*KEY, "file", "t")
             .agg(F.min_by("value_number", "seq").alias("reading"))

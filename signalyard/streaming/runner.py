@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.sources.tables import read_table
+from signalyard.sources.tables import read_table, table_path
 from signalyard.storage import PLAIN_LOCAL_FILES
 from signalyard.workspace import new_folder
 
+MAX_FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -38,15 +40,22 @@ def replay(
     job: Callable[[DataFrame, Schedule], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Backfill a streaming job with a whole stored table.
+    """Backfill a streaming job with a whole stored table, in several batches.
 
-    The rows arrive unchanged in several deliveries, in no meaningful order. After each the job is
-    started from its checkpoint and runs until it has caught up, as it would under a scheduler.
+    A table of many files is streamed where it lies. One with fewer files than ``deliveries`` is dealt
+    out unchanged into an inbox; after each delivery the job is started from its checkpoint and runs
+    until it has caught up, as it would under a scheduler.
     """
     rows = read_table(spark, data_dir, table)
     folder = new_folder(spark, f"replay-{table}")
-    inbox, schedule = f"{folder}/inbox", Schedule(f"{folder}/checkpoint")
+    reader, schedule = spark.readStream.schema(rows.schema), Schedule(f"{folder}/checkpoint")
+    files_per_batch = min(len(rows.inputFiles()) // deliveries, MAX_FILES_PER_BATCH)
+    if files_per_batch:
+        in_place = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        job(in_place.parquet(table_path(data_dir, table)), schedule).awaitTermination()
+        return
+
     lot = F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(deliveries))
     for delivery in range(deliveries):
-        rows.filter(lot == delivery).write.options(**PLAIN_LOCAL_FILES).parquet(inbox, mode="append")
-        job(spark.readStream.schema(rows.schema).parquet(inbox), schedule).awaitTermination()
+        rows.filter(lot == delivery).write.options(**PLAIN_LOCAL_FILES).parquet(f"{folder}/inbox", mode="append")
+        job(reader.parquet(f"{folder}/inbox"), schedule).awaitTermination()

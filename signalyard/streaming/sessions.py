@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.times import SECOND, floor_to
-from signalyard.operators.intervals import merge_intervals
-from signalyard.operators.metadata import with_wall_clock
-from signalyard.sinks.datasets import BucketedTable
+from signalyard.functions.times import SECOND, floor_to, utc_date
+from signalyard.operators.intervals import merge_intervals, recording_spans
+from signalyard.sinks.datasets import BUCKET, BucketedTable
 from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
 
-BUCKETS = 16
+DAYS_PER_BUCKET = 7
 
 
 def sessions_table(spark: SparkSession, path: str) -> BucketedTable:
-    """The table that :func:`maintain_sessions` keeps."""
+    """The table that :func:`maintain_sessions` keeps, bucketed by when a session ends."""
     schema = "vehicle string, session_start timestamp, session_end timestamp, min_file string, max_file string"
-    return BucketedTable(spark, path, schema, F.pmod(F.xxhash64("vehicle"), F.lit(BUCKETS)))
+    day = F.unix_date(utc_date(F.unix_micros("session_end")))
+    return BucketedTable(spark, path, schema, floor_to(day, DAYS_PER_BUCKET))
 
 
 def maintain_sessions(
@@ -27,26 +27,24 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep each vehicle's sessions, which a silence of ``pause`` seconds or more separates.
 
-    The table is all the state there is. A batch shrinks to one interval per vehicle and stretch of
-    ``pause`` seconds, within which no session can end, and these are merged with the stored sessions.
+    The table is all the state there is. A batch shrinks to one interval per file and half pause,
+    within which no session can end. These are merged with the stored sessions that end late enough
+    to be affected, so the work depends on how late samples are and not on the length of history.
     """
     edges = {"start": "session_start", "end": "session_end"}
     files = {"min_file": F.min("min_file"), "max_file": F.max("max_file")}
+    max_gap = pause * SECOND - 1
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = materialize(
-            batch.groupBy("vehicle", floor_to(F.col("micros"), pause * SECOND).alias("stretch"))
-            .agg(
-                F.min("micros").alias("start"),
-                F.max("micros").alias("end"),
-                F.min("file").alias("min_file"),
-                F.max("file").alias("max_file"),
-            )
-            .drop("stretch")
-        )
-        stored = table.read(table.buckets_of(arrived))
+        spans = recording_spans(batch, recordings, F.floor(F.col("t") / (pause / 2)))
+        arrived = materialize(spans.withColumns(dict.fromkeys(files, F.col("file"))).drop("file"))
+        reached = table.buckets_of(arrived.select(F.timestamp_micros(F.col("start") - max_gap).alias("session_end")))
+        if not reached:
+            return
+        stored = table.read(F.col(BUCKET) >= min(reached))
         known = stored.withColumns({edge: F.unix_micros(name) for edge, name in edges.items()}).select(*arrived.columns)
-        merged = merge_intervals(known.union(arrived), pause * SECOND - 1, files)
-        table.write(merged.withColumns({name: F.timestamp_micros(edge) for edge, name in edges.items()}))
+        merged = merge_intervals(known.union(arrived), max_gap, files)
+        updated = merged.withColumns({name: F.timestamp_micros(edge) for edge, name in edges.items()})
+        table.replace(stored, materialize(updated))
 
-    return schedule.start(with_wall_clock(samples, recordings).select("vehicle", "micros", "file"), apply_batch)
+    return schedule.start(samples.select("file", "t"), apply_batch)

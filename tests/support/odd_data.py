@@ -99,6 +99,7 @@ def _samples(chance: random.Random, file: str, channel: str, kind: str, raws: li
             continue
         value = None if chance.random() < 0.02 else chance.choice(TEXTS) if kind in "SV" else raw
         columns = [value if kind in kinds else None for kinds in ("ui", "f", "SV")]
+        columns = [None, 1.0, None] if chance.random() < 0.002 else columns
         rows += [(file, channel, 9_000 * position, t, *columns, chance.random() > 0.03)] * chance.choice([1] * 9 + [3])
     return rows
 

@@ -4,17 +4,20 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalyard.archive import Archive
+from signalyard.jobs.archive_load import copy_archive
 from signalyard.jobs.staging import ERROR_TABLE
 from signalyard.schemas import TABLES
 from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.watch_list import Watched, WatchList
-from signalyard.streaming import fleet_state, landing, minutes, sessions
-from signalyard.streaming.runner import Schedule
-from tests.support.compare import assert_rows
+from signalyard.statements import statements
+from signalyard.streaming import backfills, landing, latest_values, minutes, registry, sessions
+from signalyard.streaming.runner import Schedule, replay
+from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.odd_data import speeds, upload, write_tables
 
 FIRST, SECOND = "/a/V1_Data1_F001.mf4", "/a/V1_Data1_F002.mf4"
@@ -79,19 +82,19 @@ def test_no_alert_appears_twice(spark, tmp_path, deliver):
 
 
 def test_the_registry_counts_each_recording_once(spark, tmp_path, deliver, archive):
-    table = fleet_state.registry_table(spark, str(tmp_path / "registry"))
-    job = partial(fleet_state.maintain_registry, recordings=archive.recordings, table=table)
+    table = registry.registry_table(spark, str(tmp_path / "registry"))
+    job = partial(registry.maintain_registry, recordings=archive.recordings, table=table)
     deliver(job, "channels", (SECOND, "Speed", 0, 0, "V", 8, None, None, None))
     deliver(job, "channels", *[(file, "Speed", 0, 0, "u", 8, None, None, None) for file in (FIRST, "/V1_unknown.mf4")])
     assert_rows(table.read(), [("V1", "Speed", 2, 0, MINUTE, SECOND, None)])
 
 
 def test_the_latest_value_yields_only_to_an_earlier_record_of_the_same_instant(spark, tmp_path, deliver, archive):
-    table = fleet_state.latest_values_table(spark, str(tmp_path / "latest"))
-    job = partial(fleet_state.maintain_latest_values, archive=archive, channels=["Speed"], table=table)
+    table = latest_values.latest_values_table(spark, str(tmp_path / "latest"))
+    job = partial(latest_values.maintain_latest_values, archive=archive, channels=["Speed"], table=table)
     deliver(job, "samples", sample(SECOND, 5, 0, 50))
     deliver(job, "samples", sample(FIRST, 1, 59, 10), sample(SECOND, 4, 0, 40), sample(SECOND, 3, 0, 30, False))
-    assert_rows(table.read(), [("V1", "Speed", MINUTE, 40.0, SECOND)])
+    assert_rows(table.read(), [("V1", "Speed", MINUTE, 40.0, SECOND, 0.0, 4)])
 
 
 def test_an_overruled_extreme_leaves_its_minute(spark, tmp_path, deliver, archive):
@@ -109,3 +112,24 @@ def test_a_late_sample_merges_two_sessions(spark, tmp_path, deliver, archive):
     assert table.read().count() == 3
     deliver(job, "samples", sample(FIRST, 1, 0.000001, 1, False))
     assert_rows(table.read(), [("V1", 0, MINUTE, FIRST, SECOND), ("V1", 2 * MINUTE, 2 * MINUTE, SECOND, SECOND)])
+
+
+def test_a_session_that_grows_into_the_next_bucket_leaves_the_previous_one(spark, tmp_path, deliver, archive):
+    table = sessions.sessions_table(spark, str(tmp_path / "sessions"))
+    job = partial(sessions.maintain_sessions, recordings=archive.recordings, table=table)
+    deliver(job, "samples", sample(FIRST, 0, -1, 1))
+    deliver(job, "samples", sample(FIRST, 1, 1, 1))
+    assert_rows(table.read(), [("V1", -(10**6), 10**6, FIRST, FIRST)])
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+    copy_archive(spark, odd_dir, str(tmp_path))
+    heights = []
+
+    def count_batches(stream, schedule):
+        return schedule.start(stream, lambda batch, _: heights.append(batch.count()))
+
+    replay(spark, str(tmp_path), "samples", count_batches)
+    assert sorted(heights) == sorted(pq.read_metadata(file).num_rows for file in tmp_path.glob("samples.*/*/part-*"))
+    result = backfills.stream_logging_sessions(spark, str(tmp_path))
+    assert_matches_statement(result, statements()["stream_logging_sessions"], odd_dir)
