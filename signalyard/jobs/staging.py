@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import names
 from signalyard.functions.channel_types import is_supported
-from signalyard.functions.names import output_folder
 from signalyard.functions.times import absolute_time
 from signalyard.jobs.triage import STAGED, accepted, fail_on_bad_file, report, triage, typed_channels
 from signalyard.operators.align import align
@@ -88,7 +87,7 @@ def write_tables(
     files: DataFrame, recordings: DataFrame, destination: str, channels: Sequence[str] | None = None
 ) -> None:
     """Write accepted recordings as tagged tables on their full timelines."""
-    placed = recordings.withColumn("folder", output_folder(F.col(OUTPUT_KEY)))
+    placed = recordings.withColumn("folder", names.output_folder(F.col(OUTPUT_KEY)))
     _write_own_layouts(placed, *records_and_vectors(files, recordings, channels), destination, list(TAGS))
 
 
@@ -97,7 +96,7 @@ def write_exports(
 ) -> None:
     """Write accepted recordings without tags, at the instants of their first channel only."""
     placed = recordings.withColumns(
-        {"anchor": F.array_min("channels.group_id"), "folder": output_folder(F.col(OUTPUT_KEY))}
+        {"anchor": F.array_min("channels.group_id"), "folder": names.output_folder(F.col(OUTPUT_KEY))}
     )
     records, vectors = records_and_vectors(files, placed, channels, "anchor")
     on_anchor = F.max(F.col("group_id") == F.col("anchor")).over(Window.partitionBy(*PART, "t"))
@@ -110,7 +109,7 @@ def write_by_calendar(
 ) -> None:
     """Write accepted recordings below the ``Year`` and ``Month`` of their start, with their lineage."""
     calendar, lineage = calendar_columns(F.col("start_time")), names.lineage(F.col("path"))
-    placed = recordings.withColumns(lineage | {"folder": output_folder(F.col(OUTPUT_KEY), **calendar)})
+    placed = recordings.withColumns(lineage | {"folder": names.output_folder(F.col(OUTPUT_KEY), **calendar)})
 
     # A recording sent again with a start in another month leaves a table without rows in the old one.
     stored = StagedFolder(files.sparkSession, destination).folders().toDF("stored")
@@ -129,7 +128,7 @@ def write_by_calendar(
 def _finished_outputs(files: DataFrame, destination: str, calendar: bool) -> DataFrame:
     """The complete outputs that ``files`` could replace. Flat ones are looked up without a listing."""
     path = F.col("path")
-    folders = files.filter(names.is_recording(path)).select(output_folder(names.output_name(path)))
+    folders = files.filter(names.is_recording(path)).select(names.output_folder(names.output_name(path)))
     staged = StagedFolder(files.sparkSession, destination, None if calendar else folders)
     return materialize(complete_outputs(staged.parts()))
 
@@ -183,7 +182,8 @@ def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -
     """Stage an allow-list of channels with one schema, on the full timeline, and open the result.
 
     It is a plain Parquet dataset with a folder per recording. A channel's column has the widest
-    numeric type that it has in the batch; its labels, or its text, are in ``NAME__text``.
+    numeric type that it has in the batch; its labels, or its text, are in ``NAME__text``. For
+    deliveries whose types drift apart, use vehicle tables instead.
     """
     recordings = accepted(triage(files, channels))
     layout = shared_layout(for_dataset(typed_channels(recordings)), RESERVED_NAMES)
@@ -194,7 +194,7 @@ def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -
 
     # Spark's writer skips a recording without records, which must still replace its predecessor.
     silent = recordings.filter("n_records = 0").withColumns(
-        {"folder": output_folder(F.col(OUTPUT_KEY)), "layout": layout_literal(layout)}
+        {"folder": names.output_folder(F.col(OUTPUT_KEY)), "layout": layout_literal(layout)}
     )
     write_outputs(silent, *records_and_vectors(files.limit(0), silent, channels), destination, list(TAGS))
     return read_if_written(files.sparkSession, destination, wide.schema)

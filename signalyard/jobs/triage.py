@@ -39,7 +39,7 @@ def _judge(catalog: DataFrame, channels: Sequence[str] | None, needs_tags: bool)
         wanted = F.lit(True) if channels is None else channel["channel"].isin(list(channels))
         return wanted & is_supported(channel["kind"]) & (channel["n_samples"] > 0)
 
-    overflowing = F.get(F.filter("channels", lambda channel: channel["overflows"]), 0)["channel"]
+    overflowing = F.get(F.filter("channels", lambda channel: channel["value_bits"] > 64), 0)["channel"]
     short_name = F.lit(needs_tags) & ~names.has_full_name(F.col("path"))
     return catalog.withColumn("channels", F.filter("channels", gets_column)).withColumns(
         {
@@ -109,8 +109,13 @@ def accepted(triaged: DataFrame) -> DataFrame:
 
 
 def typed_channels(recordings: DataFrame, *keys: str) -> DataFrame:
-    """The channels that accepted recordings get a column for, with their types and some ``keys``."""
-    return with_types(recordings.select(*keys, F.inline("channels")))
+    """The channels that accepted recordings get a column for, with their types and some ``keys``.
+
+    An ``int`` channel whose scaled values turn out to need more than 32 bits becomes ``bigint``.
+    """
+    dtype = F.col("dtype")
+    widened = F.when((dtype == "int") & (F.col("value_bits") > 32), "bigint").otherwise(dtype)
+    return with_types(recordings.select(*keys, F.inline("channels"))).withColumn("dtype", widened)
 
 
 def report(triaged: DataFrame) -> DataFrame:

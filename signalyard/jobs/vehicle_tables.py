@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import names
-from signalyard.functions.names import output_folder, partition_folder
 from signalyard.jobs.staging import RESERVED_NAMES, records_and_vectors
 from signalyard.jobs.triage import accepted, report, triage, typed_channels
 from signalyard.operators.bounded import shuffled
@@ -32,11 +31,11 @@ def merge_delivery(files: DataFrame, destination: str, channels: Sequence[str] |
     recordings with that column are rewritten, so a table always reads with Parquet schema merging.
     """
     vehicle = names.vehicle(F.col("path"))
-    touched = files.filter(names.is_recording(F.col("path"))).select(partition_folder("vehicle", vehicle))
+    touched = files.filter(names.is_recording(F.col("path"))).select(names.partition_folder("vehicle", vehicle))
     stored = materialize(StagedFolder(files.sparkSession, destination, touched).parts())
     triaged = triage(files, channels, finished=materialize(complete_outputs(stored)))
     recordings = accepted(triaged).withColumns(
-        {"vehicle": vehicle, "folder": output_folder(F.col(OUTPUT_KEY), vehicle=vehicle)}
+        {"vehicle": vehicle, "folder": names.output_folder(F.col(OUTPUT_KEY), vehicle=vehicle)}
     )
 
     # Stored columns come first, so that a new namesake never takes a name from one of them.

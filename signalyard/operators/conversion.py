@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.channel_types import classify_conversion, is_supported
@@ -23,6 +23,12 @@ from signalyard.operators.series import by_offset
 from signalyard.workspace import materialize
 
 
+def _built_once(build: Callable[..., dict[str, Column]]) -> Callable[..., dict[str, Column]]:
+    """Reuse large expressions within a Spark context, since each of their nodes costs a call into the JVM."""
+    cached = lru_cache(maxsize=4)(lambda context, *arguments: build(*arguments))
+    return lambda *arguments: cached(SparkSession.active().sparkContext, *arguments)
+
+
 def select_channels(df: DataFrame, names: Sequence[str] | None) -> DataFrame:
     """Keep the rows of the named channels, matched exactly; ``None`` keeps all."""
     return df if names is None else df.filter(F.col("channel").isin(list(names)))
@@ -51,7 +57,7 @@ def drop_invalid(samples: DataFrame) -> DataFrame:
     return samples.filter("is_valid")
 
 
-@cache
+@_built_once
 def _type_columns() -> dict[str, Column]:
     return classify_conversion(*map(F.col, ["conv_type", "kind", "bits", "a", "b"]))
 
@@ -61,7 +67,7 @@ def with_types(channels: DataFrame) -> DataFrame:
     return channels.withColumns(_type_columns())
 
 
-@cache
+@_built_once
 def _rule_columns() -> dict[str, Column]:
     converted, a = F.col("has_conversion"), F.col("a")
     return {
@@ -102,14 +108,13 @@ def attach_channel_info(
     return samples.join(lookup(rules, channels, value_labels), SERIES)
 
 
-@cache
+@_built_once
 def _value_columns(source: str) -> dict[str, Column]:
     raw_int, kind, dtype, a, b = map(F.col, ["raw_int", "kind", "dtype", "a", "b"])
     label = F.try_element_at("labels", raw_int)
     raw = F.when(kind == "f", F.col("raw_float")).otherwise(raw_int.cast("double"))
     integer = to_physical_integer(raw_int, F.col("scale"), F.concat_ws(", channel ", source, "channel"))
     return {
-        "is_label": label.isNotNull(),
         "value_int": F.when(dtype.isin("int", "bigint") & label.isNull(), integer),
         "value_float": F.when((dtype == "double") & label.isNull(), to_physical(raw, a, b)),
         "value_text": F.when(kind == "S", decode_text(F.col("raw_bytes"))).otherwise(label),
@@ -120,15 +125,14 @@ def convert(samples: DataFrame, source: str = "file") -> DataFrame:
     """Add the physical value to samples that carry their rule.
 
     At most one of ``value_int``, ``value_float`` and ``value_text`` is set. A listed code has its
-    label as text and no number; ``is_label`` tells such text from that of a text channel.
-    ``value_number`` is either kind of number as a double. ``source`` is the column that an overflow
-    error quotes.
+    label as text and no number. ``value_number`` is either kind of number as a double. ``source`` is
+    the column that an overflow error quotes.
     """
     converted = samples.withColumns(_value_columns(source))
     return converted.withColumn("value_number", F.coalesce("value_float", F.col("value_int").cast("double")))
 
 
-@cache
+@_built_once
 def _value_arrays() -> dict[str, Column]:
     kind, dtype, a, b, labels, is_label = map(F.col, ["kind", "dtype", "a", "b", "labels", "is_label"])
     unlisted = F.transform("raw_int", lambda raw: F.when(F.try_element_at(labels, raw).isNull(), raw))

@@ -16,6 +16,8 @@ from signalyard.operators.components import with_component
 from signalyard.workspace import materialize
 
 BUCKET_TILE = 1_000
+PARITY_WORDS = [f"parity{word}" for word in range(4)]
+_ENTRY = ["layout", "size", "rest", *PARITY_WORDS]
 
 
 def _is_similar(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -23,27 +25,35 @@ def _is_similar(shared: Column, size: Column, other_size: Column, percent: int)
 
 
 def _buckets(layouts: DataFrame, percent: int) -> DataFrame:
-    """``name, layout, size, rest``: each layout under its rarest names.
+    """An entry for each layout under each ``name`` among its rarest.
 
     ``rest`` counts the layout's names from this one on, and so bounds what it can share with a
-    layout that has none of its rarer names.
+    layout that has none of its rarer names. Each name also flips one parity bit, so two layouts differ
+    in at least as many names as bits (Sandes et al., 2020).
     """
     members = layouts.select("layout", F.size("names").alias("size"), F.explode("names").alias("name"))
     frequencies = members.groupBy("name").agg(F.count("*").alias("frequency"))
     commonest_first = Window.partitionBy("layout").orderBy(F.desc("frequency"), "name")
+    bit, word = F.expr("shiftleft(1L, hash(name) & 63)"), F.pmod(F.xxhash64("name"), F.lit(len(PARITY_WORDS)))
+    parities = [
+        F.bit_xor(F.when(word == index, bit).otherwise(0)).over(Window.partitionBy("layout")).alias(name)
+        for index, name in enumerate(PARITY_WORDS)
+    ]
     return (
         members.join(shuffled(frequencies), "name")
-        .select("name", "layout", "size", F.row_number().over(commonest_first).alias("rest"))
+        .select("name", "layout", "size", F.row_number().over(commonest_first).alias("rest"), *parities)
         .filter(100 * F.col("rest") >= percent * F.col("size"))
     )
 
 
 def _verified(candidates: DataFrame, layouts: DataFrame, percent: int) -> DataFrame:
     """The links among candidates, which are bucket entries with a second entry in ``other``."""
-    other = F.col("other")
+    other, size = F.col("other"), F.col("size")
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(other[word])) for word in PARITY_WORDS)
+    at_most_shared = F.least("rest", other["rest"], (size + other["size"] - differing) / 2)
     pairs = (
-        candidates.filter(F.col("layout") != other["layout"])
-        .filter(_is_similar(F.least("rest", other["rest"]), F.col("size"), other["size"], percent))
+        candidates.filter(_is_similar(at_most_shared, size, other["size"], percent))
+        .filter(F.col("layout") != other["layout"])
         .select(F.least("layout", other["layout"]).alias("a"), F.greatest("layout", other["layout"]).alias("b"))
         .distinct()
     )
@@ -56,7 +66,7 @@ def _verified(candidates: DataFrame, layouts: DataFrame, percent: int) -> DataFr
 def _against_leaders(buckets: DataFrame) -> DataFrame:
     """Each entry paired with its bucket's leader: the layout with the fewest names rarer than it."""
     rarer = F.col("size") - F.col("rest")
-    leader = F.min_by(F.struct("layout", "size", "rest"), F.struct(rarer, "size", "layout"))
+    leader = F.min_by(F.struct(*_ENTRY), F.struct(rarer, "size", "layout"))
     return buckets.join(shuffled(buckets.groupBy("name").agg(leader.alias("other"))), "name")
 
 
@@ -82,7 +92,7 @@ def _across_groups(buckets: DataFrame, percent: int) -> DataFrame:
         "name",
         in_crowd.alias("side"),
         F.pmod(F.xxhash64("layout"), "tiles").alias("tile"),
-        F.struct("layout", "size", "rest", "group").alias("other"),
+        F.struct(*_ENTRY, "group").alias("other"),
     )
     return probes.join(shuffled(filed), ["name", "side", "tile"]).filter(
         (F.col("group") != F.col("other.group")) & (F.col("size") <= F.col("other.size"))

@@ -32,10 +32,7 @@ SOURCE_COLUMNS = ["output_name", "path", "modified", "started", "n_parts", "text
 
 
 def _column_values(vectors: pa.Table, layout: list[dict]) -> list[tuple[tuple, pa.Array]]:
-    """Per column, the ranges of record numbers that it has values for, and those values.
-
-    An ``int`` column whose converted values need 64 bits becomes ``bigint`` in ``layout``.
-    """
+    """Per column, the ranges of record numbers that it has values for, and those values."""
     pieces = defaultdict(list)
     owners = list(zip(*[vectors[name].to_pylist() for name in ("channel", "is_label", "first_record")]))
     for name in VALUE_COLUMNS:
@@ -47,10 +44,8 @@ def _column_values(vectors: pa.Table, layout: list[dict]) -> list[tuple[tuple, p
     for column in layout:
         own = sorted(pieces[column["channel"], column["is_label"]], key=itemgetter(0))
         values = pa.concat_arrays([array for _, array in own] or [pa.nulls(0)])
-        try:
-            values = values.cast(ARROW_TYPES[column["dtype"]], safe=column["dtype"] == "int")
-        except pa.ArrowInvalid:
-            column["dtype"] = "bigint"
+        # Only widening to double may lose digits; an integer that does not fit raises.
+        values = values.cast(ARROW_TYPES[column["dtype"]], safe=column["dtype"] != "double")
         columns.append((tuple((first, first + len(array)) for first, array in own), values))
     return columns
 

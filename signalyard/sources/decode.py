@@ -23,8 +23,6 @@ from signalyard.sources.mdf import SIGNATURE, Channel, DamagedFile, Group, Recor
 CHUNK_CELLS = 100_000
 PART_CELLS = 2_000_000
 
-INT64 = range(-(2**63), 2**63)
-
 _DEFINITION = (
     "channel: string, ordinal: int, kind: string, bits: int, "
     "conv_type: int, a: double, b: double, labels: map<bigint, string>"
@@ -32,7 +30,7 @@ _DEFINITION = (
 _CATALOG = (
     "defect string, cause string, start_time timestamp, header_comment string, "
     "n_groups bigint, n_records bigint, n_parts int, "
-    f"channels array<struct<{_DEFINITION}, group_id: bigint, n_samples: bigint, overflows: boolean>>"
+    f"channels array<struct<{_DEFINITION}, group_id: bigint, n_samples: bigint, value_bits: int>>"
 )
 _CHUNK = (
     "part int, group_id int, first_record bigint, seq array<bigint>, t array<double>, "
@@ -58,16 +56,21 @@ def _definition(channel: Channel) -> tuple:
     return channel.name, channel.ordinal, channel.field.kind, channel.field.bits, *channel.conversion
 
 
-def _overflows(channel: Channel, records: np.ndarray) -> bool:
-    """Whether an integer channel leaves 64 bits, raw or scaled. Its width alone rules that out for most."""
+def _value_bits(channel: Channel, records: np.ndarray) -> int | None:
+    """A signed width that holds an integer channel's values, raw and scaled.
+
+    The records are only looked at if the definition alone allows more than 32 bits.
+    """
     field, (_, a, b, labels) = channel.field, channel.conversion
+    if field.kind not in "ui":
+        return None
     factor, offset = (int(a), int(b)) if a is not None and a.is_integer() and b.is_integer() else (1, 0)
-    if field.kind not in "ui" or 2**field.bits * max(abs(factor), 1) + abs(offset) in INT64:
-        return False
+    if 2**field.bits * max(abs(factor), 1) + abs(offset) < 2**31:
+        return 32
     values = field.values(records)
     scaled = values[~np.isin(values, [code for code, _ in labels])] if labels else values
     extremes = [int(raw) * factor + offset for raw in (scaled.min(), scaled.max())] if len(scaled) else []
-    return any(extreme not in INT64 for extreme in [int(values.max(initial=0)), *extremes])
+    return 1 + max(max(extreme, ~extreme) for extreme in [int(values.max(initial=0)), *extremes]).bit_length()
 
 
 def _record_cells(group: Group) -> int:
@@ -99,7 +102,7 @@ def _catalog(content: memoryview, part_cells: int) -> Iterator[tuple]:
         return
     groups = recording.groups
     channels = [
-        (*_definition(channel), group_id, len(group.records), _overflows(channel, group.records))
+        (*_definition(channel), group_id, len(group.records), _value_bits(channel, group.records))
         for group_id, group in enumerate(groups)
         for channel in group.channels
     ]
@@ -110,7 +113,7 @@ def _catalog(content: memoryview, part_cells: int) -> Iterator[tuple]:
 def _raw_columns(path: str, channel: Channel, records: np.ndarray) -> tuple:
     """The channel's values in the one of its three raw columns that suits its kind."""
     values = channel.field.values(records)
-    if channel.field.kind == "u" and channel.field.bits == 64 and int(values.max()) not in INT64:
+    if channel.field.kind == "u" and channel.field.bits == 64 and values.max() >= 2**63:
         raise OverflowError(f"{path}: channel {channel.name} has an unsigned value of 2^63 or more")
     if channel.field.kind in "ui":
         return values.view(np.int64), (), ()

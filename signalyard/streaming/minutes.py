@@ -21,6 +21,7 @@ from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
 
 KEY = ["vehicle", "channel", "minute_start"]
+_LOGGED = "file string, t double, seq bigint, reading double"
 
 
 def _daily_table(spark: SparkSession, path: str, columns: str) -> BucketedTable:
@@ -33,34 +34,32 @@ def minutes_table(spark: SparkSession, path: str) -> BucketedTable:
     return _daily_table(spark, path, "n_readings bigint, min_value double, max_value double, mean_value double")
 
 
+def _first_samples(samples: DataFrame) -> DataFrame:
+    per_instant = samples.groupBy(*KEY, "file", "t")
+    return per_instant.agg(F.min("seq").alias("seq"), F.min_by("reading", "seq").alias("reading"))
+
+
 def maintain_minutes(
     samples: DataFrame, schedule: Schedule, archive: Archive, channels: Sequence[str], table: BucketedTable
 ) -> StreamingQuery:
     """Keep count, extremes and mean of the readings per vehicle, channel and UTC minute."""
-    log = _daily_table(
-        archive.spark, f"{schedule.checkpoint}/seen", "file string, t double, seq bigint, value_number double"
-    )
+    log = _daily_table(archive.spark, f"{schedule.checkpoint}/seen", _LOGGED)
     usable = archive.with_samples(samples).dated_usable(channels)
-    dated = usable.withColumn("minute_start", F.timestamp_micros(floor_to(F.col("micros"), MINUTE)))
+    minute_start = F.timestamp_micros(floor_to(F.col("micros"), MINUTE))
+    dated = usable.withColumns({"minute_start": minute_start, "reading": F.col("value_number")})
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch)
+        arrived = materialize(_first_samples(batch))
         # A retried batch is logged twice, which is no different from any other repeated row.
         log.write(arrived, mode="append")
         touched = materialize(arrived.select(*KEY).distinct())
-        minutes = (
-            log.read_near(touched)
-            .join(lookup(touched), KEY, "left_semi")
-            .groupBy(*KEY, "file", "t")
-            .agg(F.min_by("value_number", "seq").alias("reading"))
-            .groupBy(*KEY)
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.min("reading").alias("min_value"),
-                F.max("reading").alias("max_value"),
-                F.avg("reading").alias("mean_value"),
-            )
+        readings = _first_samples(log.read_near(touched).join(lookup(touched), KEY, "left_semi"))
+        minutes = readings.groupBy(*KEY).agg(
+            F.count("*").alias("n_readings"),
+            F.min("reading").alias("min_value"),
+            F.max("reading").alias("max_value"),
+            F.avg("reading").alias("mean_value"),
         )
         table.upsert(materialize(minutes), KEY)
 
-    return schedule.start(dated.select(*KEY, "file", "t", "seq", "value_number"), apply_batch)
+    return schedule.start(dated.select(*KEY, "file", "t", "seq", "reading"), apply_batch)

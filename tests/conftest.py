@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from signalyard.reports import REPORTS
 from signalyard.session import build_session
 from tests.support import odd_data
 
@@ -12,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=1g",
         # Results must not depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -43,3 +46,27 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["fleet", "odd"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+def _case(test) -> tuple[str, str]:
+    """The report and the data that a test is about, from its parameters or else its name."""
+    parameters = test.callspec.params
+    return parameters.get("name", test.originalname.removeprefix("test_")), parameters.get("data_dir", "empty")
+
+
+@pytest.fixture(scope="session")
+def report_runs(request, spark) -> dict:
+    """The reports of all selected tests, run side by side because their tiny jobs mostly wait."""
+
+    def run(name, folder):
+        return REPORTS[name](spark, folder).toArrow()
+
+    cases = [_case(test) for test in request.session.items if "result" in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {(name, data): pool.submit(run, name, request.getfixturevalue(f"{data}_dir")) for name, data in cases}
+
+
+@pytest.fixture
+def result(request, report_runs):
+    """The result of the report that the test is about, as an Arrow table."""
+    return report_runs[_case(request.node)].result()

@@ -31,9 +31,9 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> int:
+def assert_rows(result: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple]) -> int:
     """Assert that both sides have the same rows in any order, and return their number."""
-    found = sorted(rows_of(result) if isinstance(result, DataFrame) else result, key=_sort_key)
+    found = sorted(rows_of(result) if isinstance(result, DataFrame | pa.Table) else result, key=_sort_key)
     expected = sorted(expected, key=_sort_key)
     for found_row, expected_row in zip(found, expected):
         if found_row != expected_row:
@@ -56,7 +56,7 @@ def query(sql: str, data_dir: str) -> list[tuple]:
     return rows_of(run_sql(with_shared_terms(sql), data_dir))
 
 
-def assert_matches_statement(result: DataFrame, sql: str, data_dir: str) -> int:
+def assert_matches_statement(result: DataFrame | pa.Table, sql: str, data_dir: str) -> int:
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     return assert_rows(result, rows_of(expected))

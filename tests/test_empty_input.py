@@ -7,6 +7,6 @@ from tests.support.compare import assert_rows
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_of_empty_tables(spark, empty_dir, name):
+def test_report_of_empty_tables(result, name):
     successes = [(batch, False, None, 0, 0) for batch in ("all", "clean")]
-    assert_rows(REPORTS[name](spark, empty_dir), successes if name == "stage_strict" else [])
+    assert_rows(result, successes if name == "stage_strict" else [])

@@ -2,24 +2,22 @@
 
 import math
 
-from signalyard.plans import landing
 from signalyard.sources.watch_list import read_watch_list
-from signalyard.streaming.backfills import stream_watch_list_alerts
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.naive_landing import sound, uploads
 
 
-def test_decode_samples(spark, data_dir):
+def test_decode_samples(result, data_dir):
     expected = [
         (file.path, channel.name, seq, t, *[raw if channel.kind in own else None for own in ("ui", "f", "SV")], valid)
         for file in sound(data_dir)
         for channel in file.channels.values()
         for seq, (t, raw, valid) in enumerate(channel.samples)
     ]
-    assert_rows(landing.decode_samples(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_read_headers(spark, data_dir):
+def test_read_headers(result, data_dir):
     def car(comment):
         name, closed, _ = (comment or "").partition("Car: [")[2].partition("]")
         return name if closed and name else None
@@ -28,34 +26,34 @@ def test_read_headers(spark, data_dir):
         (file.path, file.start, file.comment, car(file.comment), len(file.clocks), sum(map(len, file.clocks)))
         for file in sound(data_dir)
     ]
-    assert_rows(landing.read_headers(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_read_channel_catalog(spark, data_dir):
+def test_read_channel_catalog(result, data_dir):
     expected = [
         (file.path, c.name, ordinal, c.group_id, c.kind, c.bits, c.conv_type, c.a, c.b, len(c.samples))
         for file in sound(data_dir)
         for ordinal, c in enumerate(file.channels.values())
     ]
-    assert_rows(landing.read_channel_catalog(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_read_value_labels(spark, data_dir):
+def test_read_value_labels(result, data_dir):
     expected = [
         (file.path, channel.name, *entry)
         for file in sound(data_dir)
         for channel in file.channels.values()
         for entry in channel.labels.items()
     ]
-    assert_rows(landing.read_value_labels(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_undecodable_files(spark, data_dir):
-    explained = landing.undecodable_files(spark, data_dir).filter("length(cause) > 0").drop("cause")
+def test_undecodable_files(result, data_dir):
+    explained = [(path, defect) for path, defect, cause in rows_of(result) if cause]
     assert_rows(explained, [(file.path, file.defect) for file in uploads(data_dir) if file.defect])
 
 
-def test_audit_landed_recordings(spark, data_dir):
+def test_audit_landed_recordings(spark, result, data_dir):
     watch_list, expected = read_watch_list(spark, data_dir), []
     for file in sound(data_dir):
         siblings = [other for other in sound(data_dir) if other.fields[0] == file.fields[0]]
@@ -65,10 +63,10 @@ def test_audit_landed_recordings(spark, data_dir):
         converted = sum(channel.converted for name, channel in file.channels.items() if name in watch_list.allowed)
         added = sorted(file.channels.keys() - baseline.channels.keys())
         expected.append((file.path, *counts, missing, converted, baseline.path, added))
-    assert_rows(landing.audit_landed_recordings(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_stream_watch_list_alerts(spark, data_dir):
+def test_stream_watch_list_alerts(spark, result, data_dir):
     def reason(channel):
         if channel is None or not channel.samples:
             return "empty" if channel else "missing"
@@ -82,4 +80,4 @@ def test_stream_watch_list_alerts(spark, data_dir):
         for position, name, allowed in entries
         if (why := reason(file.channels.get(name)))
     ]
-    assert_rows(stream_watch_list_alerts(spark, data_dir), expected)
+    assert_rows(result, expected)

@@ -8,7 +8,6 @@ from decimal import ROUND_HALF_UP, Decimal
 from signalyard.plans import staging
 from signalyard.schemas import ARCHIVE_TABLES
 from signalyard.sources.watch_list import read_watch_list
-from signalyard.streaming.backfills import stream_stage_recordings
 from tests.support.compare import assert_rows, rows_of, run_sql
 from tests.support.naive_landing import SECOND_DELIVERY, TYPES, current, good, latest, sound, uploads
 
@@ -20,12 +19,12 @@ def by_vehicle(files):
     return vehicles.items()
 
 
-def test_stage_recordings(spark, data_dir):
+def test_stage_recordings(result, data_dir):
     expected = [(file.output_name, *file.tags, *cell) for file in current(data_dir) for cell in file.cells]
-    assert_rows(staging.stage_recordings(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_stage_allow_listed(spark, data_dir):
+def test_stage_allow_listed(spark, result, data_dir):
     allowed = read_watch_list(spark, data_dir).allowed
     halves = [(name, 0) for name in staging.DATASET_CHANNELS] + [(name, 1) for name in staging.DATASET_LABELS]
 
@@ -33,26 +32,26 @@ def test_stage_allow_listed(spark, data_dir):
         return [file.at(name, t)[half] if name in allowed else None for name, half in halves]
 
     expected = [(file.output_name, *file.tags, t, *cells(file, t)) for file in current(data_dir) for t in file.timeline]
-    assert_rows(staging.stage_allow_listed(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_stage_strict(spark, data_dir):
-    everything, clean = sorted(rows_of(staging.stage_strict(spark, data_dir)))
+def test_stage_strict(result, data_dir):
+    everything, clean = sorted(rows_of(result))
     bad_paths = {file.path for file in uploads(data_dir)} - {file.path for file in good(data_dir)}
     heights = [len(file.timeline) for file in current(data_dir) if file.timeline]
     assert everything == ("all", True, min(bad_paths), None, None)
     assert clean == ("clean", False, None, len(heights), sum(heights))
 
 
-def test_stage_with_quarantine(spark, data_dir):
+def test_stage_with_quarantine(result, data_dir):
     staged, expected = current(data_dir), []
     for file in uploads(data_dir):
         status = file.defect or ("bad_name" if len(file.fields) < 3 else "staged" if file in staged else "superseded")
         expected.append((file.path, status, file.output_name, *(file.sizes if file in staged else (None, None))))
-    assert_rows(staging.stage_with_quarantine(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_restage_redelivered(spark, data_dir):
+def test_restage_redelivered(result, data_dir):
     early = {file.output_name for file in good(data_dir) if file.modified < SECOND_DELIVERY}
 
     def outcome(file):
@@ -60,10 +59,10 @@ def test_restage_redelivered(spark, data_dir):
 
     with_rows = [file for file in current(data_dir) if file.timeline]
     expected = [(file.output_name, file.path, outcome(file), *file.sizes) for file in with_rows]
-    assert_rows(staging.restage_redelivered(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_stage_calendar_partitions(spark, data_dir):
+def test_stage_calendar_partitions(result, data_dir):
     expected = []
     for file in (file for file in current(data_dir) if file.timeline):
         day = datetime.fromtimestamp(file.start // 10**6, UTC)
@@ -71,10 +70,10 @@ def test_stage_calendar_partitions(spark, data_dir):
         times = [(file.start + offset) // 1000 * 1000 for offset in offsets]
         vehicle = re.split("[._]", file.base_name)[0]
         expected.append((file.output_name, day.year, day.month, vehicle, file.base_name, len(file.timeline), *times))
-    assert_rows(staging.stage_calendar_partitions(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_merge_vehicle_tables(spark, data_dir):
+def test_merge_vehicle_tables(spark, result, data_dir):
     allowed, expected = read_watch_list(spark, data_dir).allowed, []
     for vehicle, files in by_vehicle(current(data_dir)):
         height = sum(len(file.timeline) for file in files)
@@ -83,10 +82,10 @@ def test_merge_vehicle_tables(spark, data_dir):
             if numbers := sum(per_file, []):
                 summary = len(numbers), min(numbers), max(numbers), sum(numbers)
                 expected.append((vehicle, name, height, sum(map(bool, per_file)), *summary))
-    assert_rows(staging.merge_vehicle_tables(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_export_signals(spark, data_dir):
+def test_export_signals(result, data_dir):
     expected = [
         (file.export_name, *cell)
         for file in latest(sound(data_dir), "export_name")
@@ -94,10 +93,10 @@ def test_export_signals(spark, data_dir):
         for cell in file.cells
         if cell[0] in anchor.firsts
     ]
-    assert_rows(staging.export_signals(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_read_staged_merged(spark, data_dir):
+def test_read_staged_merged(result, data_dir):
     height, namesakes, expected = sum(len(file.timeline) for file in current(data_dir)), defaultdict(list), []
     for channel in (channel for file in current(data_dir) for channel in file.columns):
         namesakes[channel.name].append(channel)
@@ -105,46 +104,46 @@ def test_read_staged_merged(spark, data_dir):
         filled = sum(value[c.kind == "S"] is not None for c in channels for value in c.firsts.values())
         widest = max((channel.dtype for channel in channels), key=TYPES.index)
         expected.append((name, widest, len(channels), filled, height - filled))
-    assert_rows(staging.read_staged_merged(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_staged_column_counts(spark, data_dir):
+def test_staged_column_counts(result, data_dir):
     expected = []
     for file in current(data_dir):
         width, (height, filled) = len(file.columns), file.sizes
         expected.append((file.output_name, width, height, filled, filled / (width * height) if width else None))
-    assert_rows(staging.staged_column_counts(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_compare_staged_columns(spark, data_dir):
+def test_compare_staged_columns(result, data_dir):
     expected = []
     for vehicle, files in by_vehicle(current(data_dir)):
         newest = max(files, key=lambda file: (file.start, file.path))
         exported = {channel.name for file in files for channel in file.columns}
         staged = {channel.name for channel in newest.columns}
         expected.append((vehicle, newest.output_name, len(exported), len(staged), sorted(exported - staged)))
-    assert_rows(staging.compare_staged_columns(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_preview_staged(spark, data_dir):
+def test_preview_staged(result, data_dir):
     rows = [
         (file.output_name, *file.tags, t, *[file.at(name, t)[0] for name in staging.PREVIEW_CHANNELS])
         for file in sorted(current(data_dir), key=lambda file: file.output_name)
         for t in file.timeline
     ]
-    assert_rows(staging.preview_staged(spark, data_dir), [(number, *row) for number, row in enumerate(rows[:1000], 1)])
+    assert_rows(result, [(number, *row) for number, row in enumerate(rows[:1000], 1)])
 
 
-def test_load_archive(spark, data_dir):
+def test_load_archive(result, data_dir):
     counts = [Counter(run_sql(f"SELECT file FROM {table}", data_dir)["file"].to_pylist()) for table in ARCHIVE_TABLES]
     expected = {file: (False, *[count[file] for count in counts]) for file in set().union(*counts)}
     for file in sound(data_dir):
         channels = file.channels.values()
         sizes = len(channels), sum(len(c.labels) for c in channels), sum(len(c.samples) for c in channels)
         expected[file.path] = True, 1, *sizes
-    assert_rows(staging.load_archive(spark, data_dir), [(file, *row) for file, row in expected.items()])
+    assert_rows(result, [(file, *row) for file, row in expected.items()])
 
 
-def test_stream_stage_recordings(spark, data_dir):
+def test_stream_stage_recordings(result, data_dir):
     expected = [(file.output_name, file.path, *file.tags, *file.sizes) for file in current(data_dir) if file.timeline]
-    assert_rows(stream_stage_recordings(spark, data_dir), expected)
+    assert_rows(result, expected)

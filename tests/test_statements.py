@@ -2,7 +2,6 @@
 
 import pytest
 
-from signalyard.reports import REPORTS
 from signalyard.statements import statements
 from tests.support.compare import assert_matches_statement
 
@@ -10,5 +9,5 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_statement(spark, data_dir, name):
-    assert assert_matches_statement(REPORTS[name](spark, data_dir), STATEMENTS[name], data_dir) > 0
+def test_report_matches_its_statement(result, data_dir, name):
+    assert assert_matches_statement(result, STATEMENTS[name], data_dir) > 0
