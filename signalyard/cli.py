@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from signalyard.jobs import archive_load, staging, vehicle_tables
@@ -141,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except BadRecordingError as error:
+    except (BadRecordingError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -58,6 +58,7 @@ def watch_recordings(
     spark: SparkSession, folder: str, glob: str = RECORDING_GLOB, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A stream of the non-empty matching files as they appear."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    # An upload may keep its original time, and by default Spark ignores files a week older than the newest.
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("maxFileAge", "36500d")
     files = reader.options(maxFilesPerTrigger=files_per_batch, **_options(glob)).load(folder)
     return files.withColumnRenamed("modificationTime", "modification_time")

@@ -1,5 +1,7 @@
 """The command line over a real landing folder."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,21 @@ def test_staging_accounts_for_bad_files(spark, source, tmp_path, options):
     assert_rows(errors, [("V1_Data1_F003.mf4", "empty"), ("V1_Data1_F004.mf4", "bad_signature")])
 
 
+def test_an_upload_that_kept_its_old_time_is_still_picked_up(spark, source, tmp_path):
+    watch = ["watch", source, *[str(tmp_path / name) for name in ("out", "errors", "progress")]]
+    assert cli.main(watch) == 0
+    late = tmp_path / "landing" / "V1_Data1_F009.mf4"
+    late.write_bytes(speeds(8))
+    os.utime(late, (946_684_800, 946_684_800))
+    assert cli.main(watch) == 0
+    assert staged_speeds(spark, tmp_path / "out") == [1.0, 2.0, 4.0]
+
+
+def test_a_mistyped_source_exits_with_its_path(source, tmp_path, capsys):
+    assert cli.main(["stage", f"{source}-typo", str(tmp_path / "out")]) == 1
+    assert "landing-typo" in capsys.readouterr().err
+
+
 def test_a_strict_run_exits_with_the_bad_path(source, tmp_path, capsys):
     assert cli.main(["stage", source, str(tmp_path / "out"), "--strict"]) == 1
     assert "V1_Data1_F003.mf4: the file has no bytes" in capsys.readouterr().err
