@@ -9,7 +9,9 @@ RUNTIME_DEFAULTS = {
     # These two lower the floor under a task's input; large inputs are split as usual.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Split the hot key of a join even where the next step then needs a shuffle of its own.
+    # Split the hot key of a join from a few million samples on, even if the next step then needs a shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
