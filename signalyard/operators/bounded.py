@@ -13,7 +13,7 @@ BROADCAST_ROWS = 500_000
 
 def has_more_rows(df: DataFrame, rows: int) -> bool:
     """Whether ``df`` has more than ``rows`` rows. The scan reads no columns and stops early."""
-    return not df.select().offset(rows).isEmpty()
+    return len(df.select().offset(rows).take(1)) == 1
 
 
 def shuffled(df: DataFrame) -> DataFrame:

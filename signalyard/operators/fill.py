@@ -12,8 +12,6 @@ from signalyard.functions.values import finite_or_null
 from signalyard.operators.align import WideColumn, align, texts_of
 from signalyard.operators.series import by_offset, with_close_neighbours, with_neighbours
 
-TIMELINE = by_offset("file")
-
 
 def _known_points(names: Sequence[str]) -> dict[str, Column]:
     """For each column, its value together with its instant wherever it is not null."""
@@ -33,7 +31,8 @@ def fill_forward(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """Hold each column's last value, however long the pause; null before its first value."""
     copies = {f"_value{index}": column(name) for index, name in enumerate(names)}
     others = [column(name) for name in wide.columns if name not in names]
-    held = with_neighbours(wide.withColumns(copies).select(*others, *copies), TIMELINE, previous=list(copies))
+    renamed = wide.withColumns(copies).select(*others, *copies)
+    held = with_neighbours(renamed, by_offset("file"), previous=list(copies))
     filled = {name: F.coalesce(copy, f"previous_{copy}") for name, copy in zip(names, copies)}
     return held.withColumns(filled).select(*map(column, wide.columns))
 
@@ -41,7 +40,7 @@ def fill_forward(wide: DataFrame, names: Sequence[str]) -> DataFrame:
 def hold_recent(wide: DataFrame, names: Sequence[str], max_age: float) -> DataFrame:
     """An as-of join: fill gaps with the column's last value if that is at most ``max_age`` old."""
     points = _known_points(names)
-    held = with_close_neighbours(wide.withColumns(points), TIMELINE, max_age, previous=list(points))
+    held = with_close_neighbours(wide.withColumns(points), by_offset("file"), max_age, previous=list(points))
     filled = {}
     for name, point in zip(names, points):
         before = F.col(f"previous_{point}")
@@ -53,7 +52,7 @@ def interpolate_linear(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """Interpolate in time between finite values; null before the first, held after the last."""
     points = _known_points(names)
     known = wide.withColumns({name: finite_or_null(column(name)) for name in names}).withColumns(points)
-    between = with_neighbours(known.drop(*map(column, names)), TIMELINE, list(points), list(points))
+    between = with_neighbours(known.drop(*map(column, names)), by_offset("file"), list(points), list(points))
     filled = {}
     for name, point in zip(names, points):
         before, after = F.col(f"previous_{point}"), F.col(f"next_{point}")
@@ -75,7 +74,7 @@ def to_dense_frame(values: DataFrame, numbers: Sequence[str], texts: Sequence[st
         for index, (_, channel, value) in enumerate(channels)
     ]
     point_names = [point.name for point in points]
-    between = with_neighbours(align(values, points), TIMELINE, point_names, point_names)
+    between = with_neighbours(align(values, points), by_offset("file"), point_names, point_names)
 
     filled = []
     for point in points:

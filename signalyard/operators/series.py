@@ -11,13 +11,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import SECOND
 from signalyard.operators.bounded import shared, shuffled
 
-SLICE_SECONDS = 300
+# Fleets that log at many kilohertz can shorten slices with this session setting.
+SLICE_SETTING = "spark.signalyard.sliceSeconds"
+DEFAULT_SLICE_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -63,14 +65,18 @@ class Series:
         return shuffled(slices.select(*self.slice_keys, *[value.alias(name) for name, value in results.items()]))
 
 
+def _slice_seconds() -> float:
+    return float(SparkSession.active().conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
+
+
 def by_offset(*keys: str) -> Series:
     """Series ordered by ``t``, the seconds since the start of a recording."""
-    return Series(keys, "t", SLICE_SECONDS)
+    return Series(keys, "t", _slice_seconds())
 
 
 def by_wall_clock(*keys: str) -> Series:
     """Series ordered by ``micros``, the wall-clock time in microseconds."""
-    return Series(keys, "micros", SLICE_SECONDS * SECOND)
+    return Series(keys, "micros", _slice_seconds() * SECOND)
 
 
 def _neighbour_columns(previous: Sequence[str], following: Sequence[str]) -> list[tuple[str, str, str]]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from signalyard import workspace
 from signalyard.operators import bounded
+from signalyard.operators.series import SLICE_SETTING, by_offset
 from signalyard.reports import REPORTS
 from signalyard.statements import statements
 from tests.support.compare import assert_matches_statement
@@ -69,6 +70,31 @@ def test_catalogs_beyond_the_bound_are_not_broadcast(spark, odd_dir, monkeypatch
     assert_matches_statement(result, statements()[name], odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dense_frame",
+        "engine_load_map",
+        "harsh_braking_events",
+        "resample_raster",
+        "signal_dropouts",
+        "signal_statistics",
+        "state_episodes",
+        "vehicle_daily_usage",
+    ],
+)
+def test_results_do_not_depend_on_the_length_of_a_slice(spark, odd_dir, name):
+    with settings(spark, {SLICE_SETTING: "0.7"}):
+        assert by_offset("file").width == 0.7
+        assert_matches_statement(REPORTS[name](spark, odd_dir), statements()[name], odd_dir)
+
+
+def test_rows_are_counted_only_up_to_the_bound(spark):
+    assert [bounded.has_more_rows(spark.range(rows), 3) for rows in (0, 3, 4)] == [False, False, True]
+    late_failure = F.when(F.col("id") < 10, True).otherwise(F.raise_error(F.lit("read too far")))
+    assert bounded.has_more_rows(spark.range(1000, numPartitions=100).filter(late_failure), 3)
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))
