@@ -22,8 +22,8 @@ ARCHIVE_BUCKETS = 4096
 def archive_table(spark: SparkSession, archive_dir: str, table: str) -> BucketedTable:
     """One table of a writable archive.
 
-    Files are bucketed by their folder. A delivery comes from a few landing folders, so it rewrites a
-    few buckets; bucketing by file would make every load rewrite the whole archive.
+    Files are bucketed by their folder. A delivery comes from a few landing folders, so it looks into a
+    few buckets; bucketing by file would make every load search the whole archive.
     """
     bucket = F.pmod(F.xxhash64(folder_name(F.col("file"))), F.lit(ARCHIVE_BUCKETS))
     return BucketedTable(spark, table_path(archive_dir, table), TABLES[table], bucket)
@@ -63,7 +63,7 @@ def load_files(files: DataFrame, archive_dir: str) -> DataFrame:
     }
 
     def upsert(name: str) -> None:
-        archive_table(spark, archive_dir, name).upsert(rows[name].withColumnRenamed("path", "file"), ["file"], loaded)
+        archive_table(spark, archive_dir, name).reload(loaded, rows[name].withColumnRenamed("path", "file"))
 
     _for_all_tables(spark, upsert)
     return loaded

@@ -94,15 +94,20 @@ class BucketedTable:
         for bucket in emptied:
             _writer(stored.limit(0)).parquet(f"{self.path}/{BUCKET}={bucket}", mode="overwrite")
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
-        """Put materialized ``rows`` in place of the stored rows with the same ``keys``.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put materialized ``rows`` in place of the stored rows with the same ``keys``."""
+        kept = self.read_near(rows).join(lookup(rows.select(*keys)), list(keys), "left_anti")
+        self.write(kept.unionByName(rows))
 
-        ``replaced`` may list more keys than ``rows`` has; their stored rows go without a successor.
+    def reload(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Drop all stored rows with one of the ``keys`` and add ``rows``, both materialized.
+
+        This suits loads that are mostly new: a bucket that holds none of the keys is only appended to.
         """
-        outdated = (rows if replaced is None else replaced).select(*keys)
-        stored = self.read_near(outdated)
-        updated = stored.join(lookup(outdated), list(keys), "left_anti").unionByName(rows.select(*stored.columns))
-        if replaced is None:
-            self.write(updated)
-        else:
-            self.replace(stored, updated)
+        outdated = lookup(keys)
+        affected = self.buckets_of(self.read_near(keys).join(outdated, keys.columns, "left_semi"))
+        if affected:
+            stored = self.read(F.col(BUCKET).isin(affected))
+            successors = rows.filter(self.bucket.isin(affected)).select(*stored.columns)
+            self.replace(stored, stored.join(outdated, keys.columns, "left_anti").unionByName(successors))
+        self.write(rows.filter(~self.bucket.isin(affected)), mode="append")

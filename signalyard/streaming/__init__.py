@@ -3,4 +3,6 @@
 Loggers upload whenever they get a connection, so data may be weeks late and no job here has a
 watermark. Every batch is applied so that applying it again changes nothing, which together with the
 stream's checkpoint makes a restart lose and repeat nothing.
+
+Jobs that look up headers, channels or labels see those tables as they were when they were opened.
 """

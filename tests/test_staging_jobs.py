@@ -233,6 +233,13 @@ def test_loading_a_path_again_replaces_its_rows_in_all_tables(spark, landed, out
     assert_rows(Archive(spark, out).readings().select("reading"), [(0.5,), (1.0,), (1.5,)])
 
 
+def test_loading_a_new_path_rewrites_nothing(landed, out):
+    archive_load.load_files(landed(upload("/a/1.mf4", speeds(1))), out)
+    before = set(Path(out).rglob("part-*"))
+    archive_load.load_files(landed(upload("/a/2.mf4", speeds(2))), out)
+    assert before < set(Path(out).rglob("part-*"))
+
+
 def test_published_values_equal_the_archived_ones(spark, odd_dir, out):
     publish_archive(Archive(spark, odd_dir), out, ["Speed", "Ticks"])
     sql = """
