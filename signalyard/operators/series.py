@@ -45,14 +45,17 @@ class Series:
 
     @property
     def within_slice(self) -> WindowSpec:
+        """The ordered rows of one slice."""
         return Window.partitionBy(*self.slice_keys).orderBy(self.clock, *self.ties)
 
     @property
     def across_slices(self) -> WindowSpec:
+        """The ordered summaries of one series; never for its rows."""
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
     @property
     def whole(self) -> WindowSpec:
+        """All summaries of one series; never for its rows."""
         return Window.partitionBy(*self.keys)
 
     def sliced(self, df: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ ARROW_TYPES = {
 
 
 def part_file(folder: str, number: int) -> str:
+    """The file of an output's part; names sort in the order of the parts."""
     return f"{folder}/{PART_PREFIX}{number:05d}.parquet"
 
 
@@ -97,6 +98,7 @@ class Part:
 
 @contextmanager
 def open_part(root: Folder, file: str) -> Iterator[Part]:
+    """Open a part for reading, or raise :class:`UnreadablePart`."""
     with root.open(file) as stream:
         try:
             part = Part(pq.ParquetFile(stream))

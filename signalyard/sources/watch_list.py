@@ -16,6 +16,8 @@ MAX_WATCHED_CHANNELS = 10_000
 
 
 class Watched(NamedTuple):
+    """An entry of a watch-list. Entries sort in list order."""
+
     list_pos: int
     channel: str
     allowed: bool

@@ -34,6 +34,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would find a file or folder at ``path``."""
     filesystem, hadoop_path = _in_hadoop(spark, path)
     return filesystem.exists(hadoop_path)
 

@@ -43,6 +43,17 @@ def test_neighbours_skip_nulls_and_empty_slices(rows, series):
     assert_rows(with_neighbours(rows, series, ["rare"], ["rare"]).drop("_slice"), expected)
 
 
+def test_neighbours_in_a_slice_too_large_for_the_window_buffer(spark):
+    t, mark = F.col("t"), F.col("t") - F.col("t") % 70_000
+    rows = spark.range(300_000).select(F.lit("a").alias("key"), F.col("id").alias("t"))
+    marked = rows.withColumn("rare", F.when(t == mark, F.struct(t)))
+    found = with_neighbours(marked, Series(("key",), "t", 200_000), ["rare"], ["rare"])
+    before = F.when(t > mark, mark).when(t > 0, mark - 70_000)
+    after = F.when(t < 280_000, mark + 70_000)
+    is_right = F.col("previous_rare.t").eqNullSafe(before) & F.col("next_rare.t").eqNullSafe(after)
+    assert found.filter(is_right).count() == 300_000
+
+
 def test_row_numbers(rows, series):
     expected = [(*row, number) for one in SERIES for number, row in enumerate(one, 1)]
     assert_rows(with_row_number(rows, series, "number", start=1), expected)
