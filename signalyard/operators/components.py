@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from signalyard.operators.bounded import shuffled
 from signalyard.workspace import materialize
 
+Node = str | int
+
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by one link per node, to the smallest node it reaches there."""
     for batch in batches:
-        parents: dict[str, str] = {}
+        parents: dict[Node, Node] = {}
 
-        def root(node: str) -> str:
+        def root(node: Node) -> Node:
             while node in parents:
                 parents[node] = parents.get(parents[node], parents[node])
                 node = parents[node]
@@ -32,9 +34,7 @@ def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if low != high:
                 parents[high] = low
         nodes = list(parents)
-        yield pa.record_batch(
-            {"node": pa.array(nodes, pa.string()), "parent": pa.array(map(root, nodes), pa.string())}
-        )
+        yield pa.record_batch([nodes, list(map(root, nodes))], schema=batch.schema)
 
 
 def _smallest_parents(links: DataFrame, key: str) -> DataFrame:
@@ -60,13 +60,13 @@ def _is_settled(links: DataFrame) -> bool:
 
 
 def with_component(nodes: DataFrame, edges: DataFrame, node: str, name: str) -> DataFrame:
-    """Add ``name``: the smallest node that the string column ``node`` is connected to.
+    """Add ``name``: the smallest node that the string or integer column ``node`` is connected to.
 
-    ``edges`` has two string columns; direction, repeats and loops do not matter.
+    ``edges`` has two columns of that type; direction, repeats and loops do not matter.
     """
     links = edges.toDF("node", "parent")
     while True:
-        links = materialize(links.distinct().mapInArrow(_shortcut, "node string, parent string"))
+        links = materialize(links.distinct().mapInArrow(_shortcut, links.schema))
         if _is_settled(links):
             break
         links = _small_star(_large_star(links))

@@ -13,6 +13,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows may hold whole files, so it is bytes and not rows that bound what a Python worker gets at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Jobs of many steps free each step's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 STARTUP_DEFAULTS = {

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +32,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, and continue from a reliable checkpoint of it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Write ``df`` to a new folder, lend it out as a table, and remove that folder afterwards.
+
+    This is for results as large as the input, which should not wait for an expiry rule.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, label)
+    try:
+        df.write.parquet(folder, compression="zstd")
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
