@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_DEFAULTS = {
     # Samples compress to a few bytes each, so a megabyte of them is already a task's worth of work.
@@ -38,6 +41,16 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_defaults(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark an entry point that may be handed any session: it first calls ``apply_defaults`` on it."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        return job(apply_defaults(spark), *args, **options)
+
+    return run
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("signalyard").config(map=STARTUP_DEFAULTS | (settings or {}))
