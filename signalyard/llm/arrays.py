@@ -17,6 +17,9 @@ from pyspark.sql import SparkSession
 # How much text a task works on at once: about a million words.
 BLOCK_BYTES = 6 << 20
 
+# The constants of SplitMix64.
+_SEED, _MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches with a column ``text`` into blocks of about ``BLOCK_BYTES``. No text is cut."""
@@ -116,13 +119,16 @@ class Lookup:
         return self.values[self.keys.get_indexer(keys.view(np.uint64))]
 
 
-def mixed(columns: Sequence[np.ndarray], n_rows: int | None = None) -> np.ndarray:
-    """A 64-bit hash of each row of 64-bit columns. ``n_rows`` is needed only if there may be no column."""
-    hashes = np.full(len(columns[0]) if n_rows is None else n_rows, 0x9E3779B97F4A7C15, np.uint64)
+def mixed(columns: Sequence[np.ndarray], n_rows: int | None = None, seeds: np.ndarray | int = _SEED) -> np.ndarray:
+    """A 64-bit hash of each row of 64-bit columns; ``seeds`` may be the hashes of columns before them.
+
+    ``n_rows`` is needed only if there may be no column.
+    """
+    hashes = np.full(len(columns[0]) if n_rows is None else n_rows, seeds, np.uint64)
     shifted = np.empty_like(hashes)
     for column in columns:
         hashes ^= column.view(np.uint64)
-        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):  # the multipliers of SplitMix64
+        for factor in _MULTIPLIERS:
             hashes *= np.uint64(factor)
             hashes ^= np.right_shift(hashes, 32, out=shifted)
     return hashes

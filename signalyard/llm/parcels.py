@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
@@ -87,13 +88,19 @@ def pack(shard: int, columns: Sequence[np.ndarray]) -> pa.Table:
     return deal(np.full(len(columns[0]), shard, np.min_scalar_type(shard)), columns)
 
 
+def widened(parcel: pa.Table, columns: Sequence[np.ndarray]) -> pa.Table:
+    """One parcel with further columns for its rows. Those that it has need not be packed again."""
+    more = pack(parcel["shard"][0].as_py(), columns)
+    return more.set_column(2, "parcel", pc.binary_join_element_wise(parcel["parcel"], more["parcel"], b""))
+
+
 def unpack(parcels: pa.Table, n_columns: int) -> list[np.ndarray]:
     """The first ``n_columns`` columns of all the parcels' rows, as unsigned 64-bit integers."""
     sizes = parcels["n_rows"].to_pylist()
     columns = [np.empty(sum(sizes), np.uint64) for _ in range(n_columns)]
     decompressor, start = zstandard.ZstdDecompressor(), 0
     for size, parcel in zip(sizes, parcels["parcel"]):
-        stream = pa.BufferReader(decompressor.decompressobj().decompress(parcel.as_buffer()))
+        stream = pa.BufferReader(decompressor.decompressobj(read_across_frames=True).decompress(parcel.as_buffer()))
         for column in columns:
             _read_column(stream, column[start : start + size])
         start += size

@@ -7,19 +7,28 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.block_max import quantized, top_k
 from signalyard.llm.bpe import bpe_decode, bpe_encode
+from signalyard.llm.columns import fold_of
 from signalyard.llm.decision_list import learn_quality_rules, quality_verdict
+from signalyard.llm.jaccard_join import JaccardJoin
+from signalyard.llm.katz_training import train_katz
+from signalyard.llm.line_dedup import dedup_lines
 from signalyard.llm.mixing import cyclic_weights, plan_mix
-from signalyard.llm.tokens import packed_ids, read_ranks
+from signalyard.llm.tokens import TiktokenEncoder, packed_ids, read_ranks, token_ids
+from signalyard.llm.toxicity import ToxicityModel, class_prior, train_toxicity
+from signalyard.llm.training_order import write_training_order
 from signalyard.llm.url_filter import ALLOW, BLOCK, ListedRule, judge_urls, listed_verdict, mine_rules
 from signalyard.session import with_defaults
 from signalyard.sources.tables import table_path
+from signalyard.workspace import materialize, new_folder
 
+TOXIC_FROM = 0.3
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = [5, 2, 1]
 MIX = {"total_ratio": 1.5, "max_copies": 2}
@@ -37,11 +46,49 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def statement(name: str) -> str:
+    """DuckDB's SQL for the query ``name``, where SQL can state its whole result."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text()
+
+
 def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     """The ranks of ``RANK_FILE``, by default from the folder that the variable ``TOKENIZER_DIR`` names."""
     return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the ``docs`` that ``labels`` confirms as toxic and from all ``docs``. Other labels give only the prior."""
+    return train_toxicity(docs, labels.filter("toxic = 1"), class_prior(labels))
+
+
+@with_defaults
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard similarity of 0.9 on three-word shingles links two documents."""
+    return JaccardJoin(read(spark, data_dir, "documents"), width=3, threshold=0.9).components()
+
+
+@with_defaults
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a Katz trigram model of six sevenths of them, beside an add-one baseline."""
+    docs, held_out = read(spark, data_dir, "documents"), fold_of("doc_id", 7) == 2
+    model = train_katz(docs.filter(~held_out), order=3)
+    scored = materialize(model.scores(docs)).join(model.add_one_scores(docs), "doc_id")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return scored.select("doc_id", held_out.alias("held_out"), *figures, perplexity.alias("perplexity"))
+
+
+@with_defaults
+def training_shards(
+    spark: SparkSession, data_dir: str, destination: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Tokenise all documents, write them as shuffled sequences of 2,048 16-bit ids, and list every sequence."""
+    ranks = vocabulary(tokenizer_dir)
+    docs = read(spark, data_dir, "documents").withColumn("ids", token_ids(spark, "text", TiktokenEncoder(ranks)))
+    destination = destination or new_folder(spark, "training-shards")
+    return write_training_order(docs, destination, key="epoch-1", end_id=max(ranks.values()) + 1, token_bytes=2)
+
+
 @with_defaults
 def pareto_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, with sources weighing 5, 2, 1 in turn."""
@@ -61,6 +108,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+@with_defaults
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that it copies from earlier ones, and where those came from."""
+    cleaned = dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    n_removed = F.aggregate(F.col("removed.n_lines"), F.lit(0).cast("long"), lambda total, lines: total + lines)
+    return cleaned.select("doc_id", "text", n_removed.alias("n_lines_removed"), "removed")
+
+
 @with_defaults
 def block_max_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others, on a grid of 1/1024."""
@@ -77,6 +132,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 
+@with_defaults
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity. A quarter of them, with their labels, is held out from learning."""
+    docs, held_out = read(spark, data_dir, "documents"), fold_of("doc_id", 4) == 2
+    model = toxicity_model(docs.filter(~held_out), read(spark, data_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 @with_defaults
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of the ids and of the decoded bytes."""
