@@ -78,7 +78,7 @@ def copied_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
         found = [list(_copied_blocks(section.as_py(), min_chars)) for section in sections]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
-    sections = materialize(_sections(docs))
+    sections = materialize(_sections(docs).distinct())
     sources = sections.select(F.col("place").alias("source"), "hashes")
     partner = F.struct("frequency", "source", "leads", "hashes")
     paired = _pairs(sections).join(shuffled(sources), "source")
