@@ -18,7 +18,7 @@ from signalyard.operators.linear_models import moments
 
 HISTOGRAM_CELLS = 40_000
 RESTARTS = 10
-MAX_PASSES = 50
+MAX_PASSES = 300
 
 # Lloyd's algorithm stops once fewer than this share of points would change cluster.
 SETTLED_SHARE = 0.005
@@ -76,6 +76,7 @@ def with_clusters(points: DataFrame, columns: Sequence[str], k: int, name: str,
 
     Columns are scaled to mean 0 and deviation 1. ``points`` is read several times, so it should be
     materialized. There are fewer than ``k`` clusters only if there are fewer distinct points.
+    Clusters that have not settled are an error, never a result.
     """
     scale = moments(points, columns)
     if scale is None:
@@ -105,6 +106,8 @@ def with_clusters(points: DataFrame, columns: Sequence[str], k: int, name: str,
         if moved_share <= SETTLED_SHARE and not seeds:
             break
         earlier, centres = centres, [cluster.mean for cluster in clusters] + seeds
+    else:
+        raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
 
     ranking = F.lit([cluster.cluster for cluster in sorted(clusters, key=lambda cluster: cluster.mean)])
     return scaled.select(*points.columns, F.array_position(ranking, assignment["cluster"]).cast("int").alias(name))

@@ -1,4 +1,7 @@
-"""Filling the gaps of a wide table along each recording's timeline."""
+"""Filling the gaps of a wide table along each recording's timeline.
+
+``like`` may name the samples that a table was made from, which are cheaper to count (see ``series``).
+"""
 
 from __future__ import annotations
 
@@ -27,12 +30,12 @@ def _on_line(before: Column, after: Column) -> Column:
     return before["value"] + (after["value"] - before["value"]) * share
 
 
-def fill_forward(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+def fill_forward(wide: DataFrame, names: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Hold each column's last value, however long the pause; null before its first value."""
     copies = {f"_value{index}": column(name) for index, name in enumerate(names)}
     others = [column(name) for name in wide.columns if name not in names]
     renamed = wide.withColumns(copies).select(*others, *copies)
-    held = with_neighbours(renamed, by_offset("file"), previous=list(copies))
+    held = with_neighbours(renamed, by_offset("file", like=like), previous=list(copies))
     filled = {name: F.coalesce(copy, f"previous_{copy}") for name, copy in zip(names, copies)}
     return held.withColumns(filled).select(*map(column, wide.columns))
 
@@ -48,11 +51,11 @@ def hold_recent(wide: DataFrame, names: Sequence[str], max_age: float) -> DataFr
     return held.withColumns(filled).select(*map(column, wide.columns))
 
 
-def interpolate_linear(wide: DataFrame, names: Sequence[str]) -> DataFrame:
+def interpolate_linear(wide: DataFrame, names: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """Interpolate in time between finite values; null before the first, held after the last."""
     points = _known_points(names)
     known = wide.withColumns({name: finite_or_null(column(name)) for name in names}).withColumns(points)
-    between = with_neighbours(known.drop(*map(column, names)), by_offset("file"), list(points), list(points))
+    between = with_neighbours(known.drop(*map(column, names)), by_offset("file", like=like), list(points), list(points))
     filled = {}
     for name, point in zip(names, points):
         before, after = F.col(f"previous_{point}"), F.col(f"next_{point}")
@@ -60,7 +63,9 @@ def interpolate_linear(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     return between.withColumns(filled).select(*map(column, wide.columns))
 
 
-def to_dense_frame(values: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> DataFrame:
+def to_dense_frame(
+    values: DataFrame, numbers: Sequence[str], texts: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
     """A gap-free wide table per recording, with ``t_rel`` counting from its first row.
 
     A channel is interpolated where its type in that recording is double and held otherwise. Before
@@ -74,7 +79,7 @@ def to_dense_frame(values: DataFrame, numbers: Sequence[str], texts: Sequence[st
         for index, (_, channel, value) in enumerate(channels)
     ]
     point_names = [point.name for point in points]
-    between = with_neighbours(align(values, points), by_offset("file"), point_names, point_names)
+    between = with_neighbours(align(values, points), by_offset("file", like=like), point_names, point_names)
 
     filled = []
     for point in points:

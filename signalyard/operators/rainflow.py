@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.operators.series import by_offset
@@ -51,10 +51,12 @@ def count_cycles(readings: DataFrame) -> DataFrame:
     """``file, cycle_range, is_full`` for each full and half cycle in one channel's readings."""
     close_cycles = F.arrow_udf(_close_cycles, "ranges array<double>, residue array<double>")
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "residue")))["residue"])
-    pieces = readings.select("file", "t", F.col("t").alias("position"), F.array("reading").alias("residue"))
+    sliced = by_offset("file").with_slices(readings)
+    pieces = sliced.select("file", "_slice", F.col("t").alias("position"), F.array("reading").alias("residue"))
+    neighbours = F.floor(F.row_number().over(Window.partitionBy("file").orderBy("position")) / PIECES_PER_JOIN)
 
     cycles = []
-    for parent in (by_offset("file").slice_at(), F.floor(F.col("position") / PIECES_PER_JOIN), F.lit(0)):
+    for parent in (F.col("_slice"), neighbours, F.lit(0)):
         joined = pieces.withColumn("parent", parent).groupBy("file", "parent").agg(in_order.alias("values"))
         counted = joined.select("file", F.col("parent").alias("position"), close_cycles("values").alias("counted"))
         pieces = materialize(counted.select("file", "position", "counted.*"))

@@ -2,24 +2,27 @@
 
 A window partitioned by recording would push a ten-week recording through one task. Here every
 series is cut into slices of time that are sorted independently, and only what a slice needs to know
-about the others, one row per slice, is brought together per series. Results do not depend on the
-length of a slice.
+about the others, one row per slice, is brought together per series. A slice with too many rows, as in
+a burst at many kilohertz, is cut further. Results do not depend on where the cuts are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from signalyard.functions.names import column
 from signalyard.functions.times import SECOND
-from signalyard.operators.bounded import shared, shuffled
+from signalyard.operators.bounded import lookup, shared, shuffled
+from signalyard.workspace import materialize
 
-# Fleets that log at many kilohertz can shorten slices with this session setting.
+# The session setting for how long a slice is before its rows are counted.
 SLICE_SETTING = "spark.signalyard.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 300
+MAX_SLICE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,14 @@ class Series:
 
     ``keys`` name a series and are never null. ``clock`` is the numeric column that orders it, with
     ``ties`` deciding among equal clock values. ``width`` is the length of a slice in clock units.
+    ``like`` may be a table with at least the keys and clock values of the rows, which is cheaper to count.
     """
 
     keys: tuple[str, ...]
     clock: str
     width: float
     ties: tuple[str, ...] = ()
+    like: DataFrame | None = None
 
     def slice_at(self, shift: float = 0) -> Column:
         """The number of the slice in which a row's clock, moved by ``shift``, falls."""
@@ -58,9 +63,43 @@ class Series:
         """All summaries of one series; never for its rows."""
         return Window.partitionBy(*self.keys)
 
+    @property
+    def _position(self) -> Column:
+        return F.col(self.clock) / self.width
+
+    def _counted(self, df: DataFrame) -> DataFrame:
+        rows = df if self.like is None else self.like
+        return rows.select(*self.keys, self.clock, self.slice_at().alias("_slice"))
+
+    def _crowded(self, rows: DataFrame) -> DataFrame:
+        """The slices with too many rows, and a ``_step`` at which to cut them. As a power of two it cuts exactly."""
+        extent = (F.max(self._position) - F.min(self._position)).alias("extent")
+        slices = rows.groupBy(*self.slice_keys).agg(F.count("*").alias("size"), extent)
+        step = F.pow(2, F.floor(F.log2(F.col("extent") * MAX_SLICE_ROWS / 2 / F.col("size"))))
+        too_large = slices.filter((F.col("size") > MAX_SLICE_ROWS) & (step > 0))
+        return too_large.select(*self.slice_keys, step.alias("_step"))
+
+    def is_crowded(self, df: DataFrame) -> bool:
+        """Whether any slice of the full ``width`` would have to be cut."""
+        return not self._crowded(self._counted(df)).isEmpty()
+
+    def with_slices(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``, which ascends with the clock. A slice has at most ``MAX_SLICE_ROWS`` rows, or one instant."""
+        finer = F.coalesce(self._position - F.pmod(self._position, F.col("_step")), "_slice")
+        rows, counted = df.withColumn("_slice", self.slice_at()), self._counted(df)
+        while not (steps := materialize(self._crowded(counted))).isEmpty():
+            steps = lookup(steps)
+            rows = rows.join(steps, self.slice_keys, "left").select(*map(column, df.columns), finer.alias("_slice"))
+            counted = counted.join(steps, self.slice_keys).withColumn("_slice", finer).drop("_step")
+        return rows
+
+    def distributed(self, rows: DataFrame) -> DataFrame:
+        """Distribute rows by their ``_slice``, in one shuffle that the rows and their summaries both read."""
+        return shared(rows.repartition(*self.slice_keys))
+
     def sliced(self, df: DataFrame) -> DataFrame:
-        """Distribute rows by slice, in one shuffle that the rows and their summaries both read."""
-        return shared(df.withColumn("_slice", self.slice_at()).repartition(*self.slice_keys))
+        """The rows with their slices, and distributed by them."""
+        return self.distributed(self.with_slices(df))
 
     def summaries(self, rows: DataFrame, per_slice: Mapping[str, Column], results: Mapping[str, Column]) -> DataFrame:
         """A row per slice, ready to be joined back: ``results`` of windows over aggregates ``per_slice``."""
@@ -72,9 +111,9 @@ def _slice_seconds() -> float:
     return float(SparkSession.active().conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
 
 
-def by_offset(*keys: str) -> Series:
+def by_offset(*keys: str, like: DataFrame | None = None) -> Series:
     """Series ordered by ``t``, the seconds since the start of a recording."""
-    return Series(keys, "t", _slice_seconds())
+    return Series(keys, "t", _slice_seconds(), like=like)
 
 
 def by_wall_clock(*keys: str) -> Series:
@@ -122,11 +161,13 @@ def with_close_neighbours(
 ) -> DataFrame:
     """Like :func:`with_neighbours`, but a neighbour further away than ``reach`` may come back null.
 
-    Rows near the edge of a slice are also shown to the adjacent slice, so one pass is enough. The
-    result keeps the column ``_slice`` by which it is distributed.
+    Rows near the edge of a slice are also shown to the adjacent slice, so one pass is enough
+    unless slices are crowded. The result keeps the column ``_slice`` by which it is distributed.
     """
     margin = 2 * reach
-    series = Series(series.keys, series.clock, max(series.width, margin), series.ties)
+    series = replace(series, width=max(series.width, margin))
+    if series.is_crowded(df):
+        return with_neighbours(df, series, previous, following).drop(f"first_{series.clock}")
     home = series.slice_at()
     lowest = series.slice_at(-margin) if following else home
     highest = series.slice_at(margin) if previous else home
@@ -151,12 +192,17 @@ def with_duration(df: DataFrame, series: Series, max_gap: float) -> DataFrame:
 
 def with_row_number(df: DataFrame, series: Series, name: str, start: int = 0) -> DataFrame:
     """Number the rows of each series in order, from ``start``, without gaps."""
-    rows = series.sliced(df)
+    return number_sliced_rows(series.with_slices(df), series, name, start)
+
+
+def number_sliced_rows(df: DataFrame, series: Series, name: str, start: int = 0) -> DataFrame:
+    """:func:`with_row_number` for rows that have their ``_slice`` already."""
+    rows = series.distributed(df)
     rows_before = F.sum("_size").over(series.across_slices) - F.col("_size")
     return (
         rows.withColumn(name, F.row_number().over(series.within_slice))
         .join(series.summaries(rows, {"_size": F.count("*")}, {"_offset": rows_before}), series.slice_keys)
-        .select(*df.columns, (F.col("_offset") + F.col(name) + (start - 1)).alias(name))
+        .select(*df.drop("_slice").columns, (F.col("_offset") + F.col(name) + (start - 1)).alias(name))
     )
 
 
@@ -205,7 +251,7 @@ def find_runs(
     is_close = F.col("start_t") - F.col("previous_t") <= max_gap
     continues = (F.col("state") == F.col("previous_state")) & is_close & ~F.col("_breaks")
 
-    rows = df.withColumns({"_slice": series.slice_at(), "state": state, "_breaks": breaks}).withColumns(
+    rows = series.with_slices(df).withColumns({"state": state, "_breaks": breaks}).withColumns(
         {"start_t": F.col(series.clock), "end_t": F.col(series.clock), "n_readings": F.lit(1)}
     )
     in_slice = Window.partitionBy(*series.slice_keys).orderBy("start_t")

@@ -1,7 +1,14 @@
-"""Dropping readings that a straight line between the kept ones reproduces (Douglas and Peucker, 1973)."""
+"""Dropping readings that a straight line between the kept ones reproduces (Douglas and Peucker, 1973).
+
+A series is thinned in pieces, each of which must keep its own two ends. A second pass then drops those
+ends again wherever the line can run straight across. It never sees the readings, only an *outline* of
+each piece's first and last stretch: how far that reaches above and below lines of a few tilts.
+"""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,21 +16,21 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.dedupe import SERIES
 from signalyard.operators.series import by_offset
+from signalyard.workspace import materialize
 
-# Longer series are thinned in pieces of about this size, at a cost of two kept readings per piece.
-PIECE_READINGS = 100_000
+PIECE_READINGS = 20_000
 
-# A periodic signal sheds one period per split. Halving long stretches now and then bounds the depth.
-HALVE_EVERY = 32
-HALVE_ABOVE = 2_000
+# By how many tolerances a line can rise against a stretch's own and still fit at both ends.
+_TILTS = np.linspace(-2, 2, 17)
+_RIMS = "array<struct<t: double, reading: double, is_end: boolean, above: array<double>, below: array<double>>>"
+_DOUBLE, _DOUBLES = pa.float64(), pa.list_(pa.float64())
+_RIM_TYPE = pa.struct({"t": _DOUBLE, "reading": _DOUBLE, "is_end": pa.bool_(), "above": _DOUBLES, "below": _DOUBLES})
 
 
 def _keep_mask(t: np.ndarray, value: np.ndarray, tolerance: np.ndarray, keep: np.ndarray) -> np.ndarray:
     """Split all stretches between kept points at their worst point, together, until all fit."""
     open_points = np.flatnonzero(~keep)
-    depth = 0
     while len(open_points):
-        depth += 1
         kept = np.flatnonzero(keep)
         stretch = np.searchsorted(kept, open_points)
         left, right = kept[stretch - 1], kept[stretch]
@@ -33,24 +40,75 @@ def _keep_mask(t: np.ndarray, value: np.ndarray, tolerance: np.ndarray, keep: np
         firsts = np.flatnonzero(np.diff(stretch, prepend=0))
         worst = np.repeat(np.maximum.reduceat(error, firsts), np.diff(firsts, append=len(error)))
         misfit = worst > tolerance[open_points]
-        splits = np.flatnonzero(misfit & (error == worst))
-        keep[open_points[splits[np.diff(stretch[splits], prepend=0) != 0]]] = True
-        if depth % HALVE_EVERY == 0:
-            keep[((left + right) // 2)[misfit & (right - left > HALVE_ABOVE)]] = True
+        # Of several equally bad peaks the middle one is taken, or a periodic signal would shed one per pass.
+        is_worst = misfit & (error >= worst * (1 - 1e-9))
+        splits = np.flatnonzero(is_worst)
+        splits = splits[np.diff(open_points[splits], prepend=-2) > 1]
+        _, starts, counts = np.unique(stretch[splits], return_index=True, return_counts=True)
+        keep[open_points[splits[starts + (counts - 1) // 2]]] = True
         open_points = open_points[misfit & ~keep[open_points]]
     return keep
 
 
-def _thin(pieces: pa.Array, tolerances: pa.Array) -> pa.Array:
-    """Thin every list of ``(t, reading)`` points to within its tolerance."""
+def _rim(t: np.ndarray, value: np.ndarray, kept: np.ndarray, tolerance: float) -> list[tuple]:
+    """The first two and last two of a piece's ``kept`` points, each with the outline of the stretch after it."""
+    rim = []
+    for index in sorted({0, 1, len(kept) - 2, len(kept) - 1} & set(range(len(kept)))):
+        start, end = kept[index], kept[min(index + 1, len(kept) - 1)]
+        share = (t[start + 1 : end] - t[start]) / (t[end] - t[start])
+        rises = value[end] - value[start] + tolerance * _TILTS
+        excess = value[start + 1 : end] - value[start] - np.outer(rises, share)
+        outline = excess.max(axis=1, initial=0), (-excess).max(axis=1, initial=0)
+        rim.append((t[start], value[start], index in (0, len(kept) - 1), *outline))
+    return rim
+
+
+def _thin(pieces: pa.Array, tolerances: pa.Array, are_cut: pa.Array) -> pa.Array:
+    """Thin every list of ``(t, reading)`` points. One cut from a longer series gives its rim in place of its ends."""
     points, sizes = pieces.flatten(), pieces.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
     keep = np.zeros(len(points), bool)
     keep[ends - sizes] = keep[ends - 1] = True
     t, value = (points.field(name).to_numpy() for name in ("t", "reading"))
     keep = _keep_mask(t, value, np.repeat(tolerances.to_numpy(), sizes), keep)
+
+    rims = [None] * len(pieces)
+    for piece in np.flatnonzero(are_cut).tolist():
+        first, end = ends[piece] - sizes[piece], ends[piece]
+        rims[piece] = _rim(t, value, first + np.flatnonzero(keep[first:end]), tolerances[piece].as_py())
+        keep[[first, end - 1]] = False
     offsets = np.append(0, np.cumsum(keep)[ends - 1]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, points.filter(keep))
+    kept = pa.ListArray.from_arrays(offsets, points.filter(keep))
+    return pa.StructArray.from_arrays([kept, pa.array(rims, pa.list_(_RIM_TYPE))], ["kept", "rim"])
+
+
+def _needed_ends(rim: list[dict], tolerance: float) -> list[dict]:
+    """The ends of pieces that one series must keep: its own two, and those where the line does not fit otherwise."""
+    t, value = np.array([(point["t"], point["reading"]) for point in rim]).T
+    needed = {0, len(rim) - 1}
+    stretches = list(pairwise(sorted(needed | {index for index, point in enumerate(rim) if not point["is_end"]})))
+    while stretches:
+        first, last = stretches.pop()
+        if last - first < 2:
+            continue
+        line = np.interp(t[first : last + 1], t[[first, last]], value[[first, last]]) - value[first : last + 1]
+        # An outline is convex in the tilt, so interpolating it can only overstate the error.
+        errors = (
+            max(
+                np.interp(tilt, tolerance * _TILTS, point["above"]) - lift,
+                np.interp(tilt, tolerance * _TILTS, point["below"]) + lift,
+            )
+            for point, lift, tilt in zip(rim[first:last], line, np.diff(line))
+        )
+        if np.abs(line).max() > tolerance or any(error > tolerance for error in errors):
+            worst = first + 1 + np.abs(line[1:-1]).argmax()
+            needed.add(worst)
+            stretches += [(first, worst), (worst, last)]
+    return [rim[index] for index in needed]
+
+
+def _join_pieces(rims: pa.Array, tolerances: pa.Array) -> pa.Array:
+    return pa.array(map(_needed_ends, rims.to_pylist(), tolerances.to_pylist()), pa.list_(_RIM_TYPE))
 
 
 def thin_readings(readings: DataFrame, error_share: float) -> DataFrame:
@@ -64,11 +122,16 @@ def thin_readings(readings: DataFrame, error_share: float) -> DataFrame:
     plan = {
         "piece": F.floor((F.sum("size").over(series.across_slices) - F.col("size")) / PIECE_READINGS),
         "tolerance": error_share * (F.max("high").over(series.whole) - F.min("low").over(series.whole)),
+        "is_cut": F.sum("size").over(series.whole) > PIECE_READINGS,
     }
-    thin = F.arrow_udf(_thin, "array<struct<t: double, reading: double>>")
-    return (
+    thin = F.arrow_udf(_thin, f"kept array<struct<t: double, reading: double>>, rim {_RIMS}")
+    pieces = materialize(
         rows.join(series.summaries(rows, extent, plan), series.slice_keys)
-        .groupBy(*SERIES, "piece", "tolerance")
+        .groupBy(*SERIES, *plan)
         .agg(F.sort_array(F.collect_list(F.struct("t", "reading"))).alias("points"))
-        .select(*SERIES, F.inline(thin("points", "tolerance")))
+        .select(*SERIES, "tolerance", thin("points", "tolerance", "is_cut").alias("thinned"))
     )
+    cut = pieces.filter(F.col("thinned.rim").isNotNull()).groupBy(*SERIES, "tolerance")
+    rims = cut.agg(F.sort_array(F.flatten(F.collect_list("thinned.rim"))).alias("rim"))
+    ends = rims.select(*SERIES, F.inline(F.arrow_udf(_join_pieces, _RIMS)("rim", "tolerance")))
+    return pieces.select(*SERIES, F.inline("thinned.kept")).union(ends.select(*SERIES, "t", "reading"))

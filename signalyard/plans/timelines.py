@@ -61,7 +61,7 @@ def fill_forward(
     """Hold the last value of state and text channels along each recording's full timeline."""
     archive, channels = Archive(spark, data_dir), [*states, *texts]
     wide = align.align(archive.values(channels), numbers_of(states) + texts_of(texts), timeline=archive.samples)
-    return fill.fill_forward(wide, channels)
+    return fill.fill_forward(wide, channels, archive.samples)
 
 
 def interpolate_linear(
@@ -70,7 +70,7 @@ def interpolate_linear(
     """Interpolate continuous channels in time along each recording's full timeline."""
     archive = Archive(spark, data_dir)
     wide = align.align(archive.values(channels), numbers_of(channels), timeline=archive.samples)
-    return fill.interpolate_linear(wide, channels)
+    return fill.interpolate_linear(wide, channels, archive.samples)
 
 
 def dense_frame(
@@ -80,7 +80,8 @@ def dense_frame(
     texts: Sequence[str] = ("Marker",),
 ) -> DataFrame:
     """Make a gap-free wide table per recording, filling each channel as suits its type."""
-    return fill.to_dense_frame(Archive(spark, data_dir).values([*numbers, *texts]), numbers, texts)
+    archive, channels = Archive(spark, data_dir), [*numbers, *texts]
+    return fill.to_dense_frame(archive.values(channels), numbers, texts, select_channels(archive.samples, channels))
 
 
 def resample_raster(spark: SparkSession, data_dir: str, max_age: float = 10) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 import numpy as np
 import pytest
 
+from signalyard.operators import clustering
 from signalyard.operators.clustering import with_clusters
 from signalyard.operators.linear_models import least_squares, squared_mahalanobis
 from signalyard.plans import catalog, models
@@ -65,6 +66,12 @@ def test_clusters_form_even_if_an_outlier_squeezes_all_else_into_one_cell(spark)
     assert_well_clustered(rows[:, :3], rows[:, 3].astype(int))
 
 
+def test_unsettled_clusters_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        with_clusters(spark.createDataFrame([(0.1, 0.0, 0.0), (0.7, 0.0, 0.0)], XYZ), list("xyz"), 2, "label")
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     points = spark.createDataFrame([(0.1, 0.0, 0.0)] * 3 + [(0.7, 0.0, 0.0)] * 7, XYZ)
     assert_rows(with_clusters(points, list("xyz"), 6, "label").select("x", "label").distinct(), [(0.1, 1), (0.7, 2)])

@@ -6,7 +6,16 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from signalyard.operators.series import Series, find_runs, with_duration, with_neighbours, with_row_number
+from signalyard.operators.clocks import channel_clocks
+from signalyard.operators.series import (
+    MAX_SLICE_ROWS,
+    Series,
+    by_offset,
+    find_runs,
+    with_duration,
+    with_neighbours,
+    with_row_number,
+)
 from tests.support.compare import assert_rows
 
 
@@ -54,6 +63,15 @@ def test_neighbours_in_a_slice_too_large_for_the_window_buffer(spark):
     assert found.filter(is_right).count() == 300_000
 
 
+def test_a_burst_inside_a_burst_is_cut_by_rows(spark):
+    t = "case when id < 450000 then -3 + id / 1e9 when id < 700000 then -id / 1e4 else id end t"
+    samples = spark.range(750_000).selectExpr("'f' file", "'x' channel", t)
+    longest, n_instants = channel_clocks(samples).agg(F.max(F.size("instants")), F.sum(F.size("instants"))).first()
+    assert longest <= MAX_SLICE_ROWS and n_instants == 750_000
+    slices = sorted(by_offset("file").with_slices(samples).groupBy("_slice").agg(F.min("t"), F.max("t")).collect())
+    assert all(before[2] < after[1] for before, after in zip(slices, slices[1:]))
+
+
 def test_row_numbers(rows, series):
     expected = [(*row, number) for one in SERIES for number, row in enumerate(one, 1)]
     assert_rows(with_row_number(rows, series, "number", start=1), expected)

@@ -4,6 +4,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from signalyard.operators import rainflow, thinning
@@ -64,7 +65,7 @@ def naive_kept(points: np.ndarray) -> int:
     return kept
 
 
-def assert_thinned(result, readings) -> None:
+def assert_thinned(result, readings, allowance=1.1) -> None:
     originals, thinned = grouped(readings, 2), grouped(rows_of(result), 2)
     assert originals.keys() == thinned.keys()
     for key, points in originals.items():
@@ -72,7 +73,7 @@ def assert_thinned(result, readings) -> None:
         assert np.array_equal(kept, points[np.isin(points[:, 0], kept[:, 0])])
         assert np.array_equal(kept[[0, -1]], points[[0, -1]])
         assert np.abs(np.interp(points[:, 0], *kept.T) - points[:, 1]).max() <= 0.01 * np.ptp(points[:, 1]) + 1e-9
-    assert sum(map(len, thinned.values())) <= 1.1 * sum(map(naive_kept, originals.values()))
+    assert sum(map(len, thinned.values())) <= allowance * sum(map(naive_kept, originals.values()))
 
 
 def test_compress_signals(spark, data_dir):
@@ -80,14 +81,21 @@ def test_compress_signals(spark, data_dir):
     assert_thinned(timelines.compress_signals(spark, data_dir), query(sql, data_dir))
 
 
-@pytest.mark.parametrize("piece", [1_000, thinning.PIECE_READINGS])
-def test_long_series_keep_the_error_bound(spark, monkeypatch, piece):
-    monkeypatch.setattr(thinning, "PIECE_READINGS", piece)
-    t = np.arange(12_000.0)
-    series = {"sawtooth": t % 20, "walk": np.random.default_rng(1).normal(size=len(t)).cumsum(), "flat": 0 * t}
+def test_each_series_is_thinned_well_by_itself_in_small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(thinning, "PIECE_READINGS", 1_000)
+    t, noise = np.arange(12_001.0), np.random.default_rng(1).normal(size=12_001)
+    series = {"sawtooth": t % 20, "square": t // 50 % 2, "walk": noise.cumsum(), "flat": 0 * t, "single": t[:1]}
+    series |= {"corner": abs(t - 5432), "parabola": t**2, "noisy ramp": t + 10 * noise, "wave": np.sin(t / 900)}
     rows = [(file, "x", *point) for file, values in series.items() for point in zip(t.tolist(), values.tolist())]
-    rows += [("single", "x", 0.0, 1.0)]
-    assert_thinned(thinning.thin_readings(spark.createDataFrame(rows, READINGS), 0.01), rows)
+    thinned = thinning.thin_readings(spark.createDataFrame(rows, READINGS), 0.01).toArrow()
+    for file in series:
+        assert_thinned(thinned.filter(pc.field("file") == file), [row for row in rows if row[0] == file], allowance=1.5)
+
+
+@pytest.mark.parametrize("slope", [0, 0.37])
+def test_a_straight_line_of_a_million_readings_keeps_only_its_ends(spark, slope):
+    readings = spark.range(1_000_000).selectExpr("'f' file", "'x' channel", "id / 50 t", f"id * {slope}d reading")
+    assert_rows(thinning.thin_readings(readings, 0.01).select("t"), [(0.0,), (999_999 / 50,)])
 
 
 def test_spread_of_a_huge_counter_is_precise(spark):
