@@ -4,6 +4,10 @@ The search is exact but does not compare all pairs. Equal layouts are merged fir
 only be similar if they share one of their few rarest names (the prefix filter of Xiao et al., 2008),
 so each is filed under just those. Within a name's bucket everything is compared with one leader,
 which joins crowds of near copies in linear time; only what is still apart is then compared further.
+
+Layouts made only of common names crowd the same buckets without being similar. They are filed again,
+under signatures (Arasu et al., 2006): names are hashed into eight parts, and two layouts that differ in
+at most d names are equal once the right d parts are left out.
 """
 
 from __future__ import annotations
@@ -16,6 +20,9 @@ from signalyard.operators.components import with_component
 from signalyard.workspace import materialize
 
 BUCKET_TILE = 1_000
+# A bucket is crowded if it has so many groups that are still apart.
+CROWDED_GROUPS = 32
+SIGNATURE_PARTS = 8
 PARITY_WORDS = [f"parity{word}" for word in range(4)]
 _ENTRY = ["layout", "size", "rest", *PARITY_WORDS]
 
@@ -70,10 +77,51 @@ def _against_leaders(buckets: DataFrame) -> DataFrame:
     return buckets.join(shuffled(buckets.groupBy("name").agg(leader.alias("other"))), "name")
 
 
-def _across_groups(buckets: DataFrame, percent: int) -> DataFrame:
-    """The pairs within each bucket that are in different groups so far, in tiles of bounded size."""
+def _signatures(names: Column, left_out: Column) -> Column:
+    """A hash of ``names`` for each way of leaving out so many of the parts."""
+    masks = [
+        [mask for mask in range(2**SIGNATURE_PARTS) if mask.bit_count() == count] for count in range(SIGNATURE_PARTS)
+    ]
+
+    def signature(mask: Column) -> Column:
+        kept = F.filter(names, lambda name: F.getbit(mask, F.pmod(F.hash(name), F.lit(SIGNATURE_PARTS))) == 0)
+        return F.hex(F.xxhash64(mask, kept))
+
+    return F.transform(F.get(F.from_json(F.lit(str(masks)), "array<array<int>>"), left_out), signature)
+
+
+def _refiled(buckets: DataFrame, layouts: DataFrame, percent: int) -> DataFrame:
+    """The entries with ``can_lead``, whether they may be the smaller of a similar pair, and further ones by signature.
+
+    Signatures take over from crowded buckets for all layouts that are small enough for them.
+    """
+
+    def most_differing(size: Column) -> Column:
+        return F.floor(size * (100 - percent) / percent).cast("int")
+
+    size = F.col("size")
+    crowding = buckets.groupBy("name").agg((F.count_distinct("group") >= CROWDED_GROUPS).alias("is_crowded"))
+    entries = materialize(buckets.join(shuffled(crowding), "name"))
     # The smaller layout of a similar pair would also be similar to one of its own size.
-    buckets = buckets.withColumn("can_lead", _is_similar(F.col("rest"), F.col("size"), F.col("size"), percent))
+    can_lead = _is_similar(F.col("rest"), size, size, percent)
+    is_taken_over = F.col("is_crowded") & (most_differing(size) < SIGNATURE_PARTS)
+    by_name = entries.withColumn("can_lead", can_lead & ~is_taken_over)
+
+    own_and_partners = F.sequence(most_differing(F.ceil(size * percent / 100)), most_differing(size))
+    by_signature = (
+        entries.filter("is_crowded")
+        .groupBy("layout", "size", "group", *PARITY_WORDS)
+        .agg(F.max(can_lead).alias("leads"))
+        .join(shuffled(layouts.select("layout", "names")), "layout")
+        .withColumn("left_out", F.explode(own_and_partners))
+        .withColumn("name", F.explode(_signatures(F.col("names"), F.col("left_out"))))
+        .withColumns({"rest": size, "can_lead": F.col("leads") & (F.col("left_out") == most_differing(size))})
+    )
+    return DataFrame.union(*(part.select("name", *_ENTRY, "group", "can_lead") for part in (by_name, by_signature)))
+
+
+def _across_groups(buckets: DataFrame) -> DataFrame:
+    """The pairs within each bucket that are in different groups so far, in tiles of bounded size."""
     groups = buckets.groupBy("name", "group").count()
     crowds = groups.groupBy("name").agg(
         F.max(F.struct("count", "group"))["group"].alias("crowd"),
@@ -116,7 +164,7 @@ def layout_families(channels: DataFrame, percent: int = 95) -> DataFrame:
 
     first_links = materialize(_verified(_against_leaders(buckets), layouts, percent))
     grouped = with_component(buckets, first_links, "layout", "group")
-    links = first_links.union(_verified(_across_groups(grouped, percent), layouts, percent))
+    links = first_links.union(_verified(_across_groups(_refiled(grouped, layouts, percent)), layouts, percent))
 
     members = with_component(layouts.drop("names"), links, "layout", "family")
     sizes = members.groupBy("family").agg(F.sum("n_files").alias("n_files"), F.count("*").alias("n_layouts"))

@@ -39,6 +39,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, tiny_batches):
 @pytest.mark.parametrize("percent", [95, 80])
 def test_layout_families_miss_no_link(spark, monkeypatch, percent):
     monkeypatch.setattr(layouts, "BUCKET_TILE", 5)
+    monkeypatch.setattr(layouts, "CROWDED_GROUPS", 4)
     chance = random.Random(percent)
     sets = [frozenset(range(1000, 1000 + size)) for size in (1, 1, 2, 17, 19, 20)]
     sets += [frozenset(range(2000 + shift, 2039 + shift)) for shift in range(12)]
@@ -62,6 +63,18 @@ def test_layout_families_miss_no_link(spark, monkeypatch, percent):
     assert_rows(layouts.layout_families(channels, percent), expected)
 
 
+def test_unlinked_layouts_of_common_names_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verify = [], layouts._verified
+    monkeypatch.setattr(
+        layouts, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
+    channels = spark.range(3000 * 70).selectExpr(
+        "string(id div 70) file", "string(id % 70) channel", "pmod(hash(id), 3) lot"
+    )
+    assert layouts.layout_families(channels.filter("lot > 0")).filter("n_files = 1").count() == 3000
+    assert sum(compared) < 5 * 3000
+
+
 def test_overlaps_at_every_scale(spark):
     chance = random.Random(7)
     starts = [chance.choice([-1, 1]) * chance.randrange(10 ** chance.randrange(1, 14)) for _ in range(150)]
