@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time
+from pkgutil import resolve_name
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from signalyard.jobs import archive_load, staging, vehicle_tables
+from signalyard.jobs import archive_load, retention, staging, vehicle_tables, verification
+from signalyard.jobs.quarantine import quarantine, retry_unreadable
 from signalyard.jobs.triage import BadRecordingError
 from signalyard.operators.inventory import preview
 from signalyard.operators.uploads import audit_catalogs
@@ -17,7 +20,7 @@ from signalyard.reports import REPORTS
 from signalyard.session import build_session
 from signalyard.sources.decode import inspect_files, sound_files
 from signalyard.sources.landing import empty_recordings, list_recordings, scan_recordings, watch_recordings
-from signalyard.sources.staged import StagedFolder
+from signalyard.sources.staged import StagedFolder, UnfinishedOutput
 from signalyard.sources.watch_list import read_watch_list
 from signalyard.streaming.landing import stage_continuously
 from signalyard.streaming.runner import Schedule
@@ -52,17 +55,24 @@ def _audit(args: argparse.Namespace) -> None:
 def _stage(args: argparse.Namespace) -> None:
     """Write one wide Parquet table per recording."""
     options = {"strict": args.strict, "incremental": args.incremental, "calendar": args.calendar}
-    report = staging.stage(_files(args), args.destination, args.channels, **options)
+    report = staging.stage(_files(args), args.destination, args.channels, skip_overflow=bool(args.errors), **options)
     if args.errors:
-        staging.quarantine(report, args.errors)
+        quarantine(report, args.errors)
     _show_statuses(report)
 
 
+def _retry(args: argparse.Namespace) -> None:
+    """Stage the files that were set aside as unreadable with another decoder."""
+    _show_statuses(
+        retry_unreadable(_files(args), args.destination, args.errors, args.decoder, args.channels, args.calendar)
+    )
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Stage recordings as they land."""
     spark = build_session()
     # The stream never sees empty files, so those that are there at each start are accounted for here.
-    staging.quarantine(staging.stage(empty_recordings(spark, args.source), args.destination), args.errors, "empty")
+    quarantine(staging.stage(empty_recordings(spark, args.source), args.destination), args.errors, "empty")
     files, schedule = watch_recordings(spark, args.source), Schedule(args.checkpoint, args.every)
     stage_continuously(files, schedule, args.destination, args.errors, args.channels).awaitTermination()
 
@@ -84,7 +94,24 @@ def _load(args: argparse.Namespace) -> None:
 
 def _preview(args: argparse.Namespace) -> None:
     """Show the first rows of a staged folder."""
-    preview(StagedFolder(build_session(), args.destination).merged(args.channels), args.rows).show(args.rows)
+    staged = StagedFolder(build_session(), args.destination)
+    preview(staged.merged(args.channels), staged.whole_parts, args.rows).show(args.rows)
+
+
+def _diff(args: argparse.Namespace) -> None:
+    """Compare the channels and types of two Parquet datasets."""
+    _deliver(verification.diff_datasets(build_session(), args.left, args.right), args)
+
+
+def _reconcile(args: argparse.Namespace) -> None:
+    """Compare a staged folder value by value with the landed recordings."""
+    _deliver(verification.reconcile(_files(args), args.destination), args)
+
+
+def _expire(args: argparse.Namespace) -> None:
+    """Move the recordings that ended before a date from an archive to a cold one."""
+    moved = retention.expire(build_session(), args.data, args.destination, datetime.combine(args.before, time(), UTC))
+    print(f"moved {moved.count()} recordings")
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -105,6 +132,10 @@ _ARGUMENTS = {
     "name": {"choices": list(REPORTS), "metavar": "name", "help": "one of those that 'reports' lists"},
     "errors": {"help": "table to which files that were not staged are added"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
+    "decoder": {"type": resolve_name, "help": "function that reads one file, as 'module:name'"},
+    "left": {"help": "folder of a Parquet dataset"},
+    "right": {"help": "folder of another Parquet dataset"},
+    "before": {"type": date.fromisoformat, "help": "UTC date such as 2024-10-01"},
     "--errors": {"help": "table to which files that were not staged are added"},
     "--channels": {"nargs": "+", "help": "allow-list of channel names; all channels by default"},
     "--strict": {"action": "store_true", "help": "write nothing if any file is bad"},
@@ -119,11 +150,15 @@ _COMMANDS: dict[Callable[[argparse.Namespace], None], list[str]] = {
     _list: ["source", "--output", "--rows"],
     _audit: ["source", "data", "--output", "--rows"],
     _stage: ["source", "destination", "--channels", "--errors", "--strict", "--incremental", "--calendar"],
+    _retry: ["source", "destination", "errors", "decoder", "--channels", "--calendar"],
     _watch: ["source", "destination", "errors", "checkpoint", "--channels", "--every"],
     _export: ["source", "destination", "--channels"],
     _merge: ["source", "destination", "--channels"],
     _load: ["source", "destination"],
     _preview: ["destination", "--channels", "--rows"],
+    _diff: ["left", "right", "--output", "--rows"],
+    _reconcile: ["source", "destination", "--output", "--rows"],
+    _expire: ["data", "destination", "before"],
     _report: ["name", "data", "--output", "--rows"],
     _reports: [],
 }
@@ -142,7 +177,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (BadRecordingError, AnalysisException) as error:
+    except (BadRecordingError, UnfinishedOutput, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import start_timestamp, utc_text
-from signalyard.schemas import OUTPUT_KEY
+from signalyard.schemas import LOT_KEY, OUTPUT_KEY
 
 RECORDING_EXTENSION = ".mf4"
 OUTPUT_EXTENSION = ".parquet"
@@ -21,9 +21,14 @@ OUTPUT_EXTENSION = ".parquet"
 _ESCAPED = "%\"#'*:=?\\{[]^"
 
 
+def quoted(name: str) -> str:
+    """``name`` as an identifier in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -113,7 +118,11 @@ def partition_folder(key: str, value: Column) -> Column:
 
 
 def output_folder(name: Column, **parents: Column) -> Column:
-    """The folder of an output, below one ``key=value`` folder for each of ``parents``."""
+    """The folder of an output, below one ``key=value`` folder for each of ``parents``.
+
+    Without parents it lies in its lot, named by the first two digits of the MD5 of its name.
+    """
+    parents = parents or {LOT_KEY: F.substring(F.md5(name), 1, 2)}
     return F.concat_ws("/", *[partition_folder(key, value) for key, value in (parents | {OUTPUT_KEY: name}).items()])
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,17 +56,32 @@ def integer_scale(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull(), F.struct(*narrow, *wide))
 
 
-def to_physical_integer(raw: Column, scale: Column, origin: Column) -> Column:
-    """``raw * a + b`` for an :func:`integer_scale`, exact over all 64 bits.
+def unsigned_as_double(bits: Column) -> Column:
+    """The nearest double to an unsigned value of 2^63 or more, whose bits a negative long holds."""
+    return F.shiftrightunsigned(bits, 1).bitwiseOR(bits.bitwiseAND(1)).cast("double") * 2
 
-    A result beyond 64 bits fails the job with a message that names ``origin``; it never wraps.
-    """
+
+def _scaled_in_decimal(raw: Column, scale: Column) -> Column:
+    return F.try_add(F.try_multiply(raw, scale["wide_a"]), scale["wide_b"]).try_cast("long")
+
+
+def try_scale_unsigned(bits: Column, scale: Column) -> Column:
+    """:func:`try_scale` for an unsigned value of 2^63 or more, whose bits a negative long holds."""
+    return _scaled_in_decimal(bits.cast("decimal(20, 0)") + Decimal(2**64), scale)
+
+
+def try_scale(raw: Column, scale: Column) -> Column:
+    """``raw * a + b`` for an :func:`integer_scale`, exact over all 64 bits; null beyond them."""
     quick = F.try_add(F.try_multiply(raw, scale["a"]), scale["b"])
     # The product alone may overflow although the sum fits; only then is decimal arithmetic paid for.
-    wide = F.try_add(F.try_multiply(raw, scale["wide_a"]), scale["wide_b"]).try_cast("long")
+    exact = F.coalesce(quick, _scaled_in_decimal(raw, scale), F.when(raw == 0, scale["b"]))
+    return F.when(scale.isNull(), raw).otherwise(exact)
+
+
+def to_physical_integer(raw: Column, scale: Column, origin: Column) -> Column:
+    """Like :func:`try_scale`, but a result beyond 64 bits fails the job with a message that names ``origin``."""
     overflow = F.raise_error(F.concat(F.lit("integer beyond 64 bits in "), origin))
-    exact = F.coalesce(quick, wide, F.when(raw == 0, scale["b"]), overflow)
-    return F.when(scale.isNull() | raw.isNull(), raw).otherwise(exact)
+    return F.when(raw.isNotNull(), F.coalesce(try_scale(raw, scale), overflow))
 
 
 def decode_text(raw_bytes: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -11,28 +11,31 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.names import folder_name
 from signalyard.schemas import ARCHIVE_TABLES, TABLES
-from signalyard.sinks.datasets import BucketedTable
+from signalyard.sinks.buckets import BucketedTable
 from signalyard.sources import decode
+from signalyard.sources.decoders import Decoder, read_mdf
 from signalyard.sources.tables import read_table, table_path
 from signalyard.workspace import materialize
 
-ARCHIVE_BUCKETS = 4096
+FOLDER_BUCKETS = 2048
+BUCKETS_PER_FOLDER = 32
 
 
 def archive_table(spark: SparkSession, archive_dir: str, table: str) -> BucketedTable:
     """One table of a writable archive.
 
-    Files are bucketed by their folder. A delivery comes from a few landing folders, so it looks into a
-    few buckets; bucketing by file would make every load search the whole archive.
+    The files of a folder are spread over a few buckets of their own. A delivery comes from few landing
+    folders, so it looks into a small part of the archive, and replacing a file rewrites less still.
     """
-    bucket = F.pmod(F.xxhash64(folder_name(F.col("file"))), F.lit(ARCHIVE_BUCKETS))
+    folder = F.pmod(F.xxhash64(folder_name(F.col("file"))), F.lit(FOLDER_BUCKETS))
+    bucket = folder * BUCKETS_PER_FOLDER + F.pmod(F.xxhash64("file"), F.lit(BUCKETS_PER_FOLDER))
     return BucketedTable(spark, table_path(archive_dir, table), TABLES[table], bucket)
 
 
-def _for_all_tables(spark: SparkSession, action: Callable[[str], None]) -> None:
-    """Run the four tables side by side, since three of them are too small to fill a cluster."""
+def for_all_tables(spark: SparkSession, action: Callable[[str], None], tables: Sequence[str] = ARCHIVE_TABLES) -> None:
+    """Run the tables side by side, since all but the samples are too small to fill a cluster."""
     with ThreadPoolExecutor(len(ARCHIVE_TABLES)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), table) for table in ARCHIVE_TABLES]
+        runs = [pool.submit(inheritable_thread_target(spark)(action), table) for table in tables]
     for run in runs:
         run.result()
 
@@ -43,27 +46,27 @@ def copy_archive(spark: SparkSession, data_dir: str, archive_dir: str) -> None:
     def copy(name: str) -> None:
         archive_table(spark, archive_dir, name).write(read_table(spark, data_dir, name))
 
-    _for_all_tables(spark, copy)
+    for_all_tables(spark, copy)
 
 
-def load_files(files: DataFrame, archive_dir: str) -> DataFrame:
+def load_files(files: DataFrame, archive_dir: str, decoder: Decoder = read_mdf) -> DataFrame:
     """Upsert the sound recordings in ``files`` by path, and return each loaded ``file``.
 
     All rows of a loaded path are replaced in all four tables, so a load can be repeated safely.
     """
     spark = files.sparkSession
     files = files.select("path", "content")
-    catalog = materialize(decode.sound_files(decode.inspect_files(files)))
+    catalog = materialize(decode.sound_files(decode.inspect_files(files, decoder)))
     loaded = catalog.select(F.col("path").alias("file"))
     rows = {
         "recordings": catalog,
         "channels": decode.catalog_channels(catalog),
         "value_labels": decode.catalog_labels(catalog),
-        "samples": decode.chunk_samples(decode.chunk_channels(materialize(decode.decode_chunks(files)))),
+        "samples": decode.chunk_samples(decode.chunk_channels(materialize(decode.decode_chunks(files, None, decoder)))),
     }
 
     def upsert(name: str) -> None:
         archive_table(spark, archive_dir, name).reload(loaded, rows[name].withColumnRenamed("path", "file"))
 
-    _for_all_tables(spark, upsert)
+    for_all_tables(spark, upsert)
     return loaded

@@ -1,54 +1,69 @@
 """From binary recordings to wide Parquet tables.
 
-All jobs here share one plan. Files are triaged, and the accepted ones decoded into compact chunks.
-The chunks are shuffled once, by recording and part, so that a large file is spread over many tasks.
-Their values are then converted, aligned and written where they are.
+All jobs here share one plan. Files are triaged, and decoded into compact chunks where they are read;
+their bytes are never shuffled. The chunks are shuffled once, by recording and part, so that a large
+file is spread over many tasks. Their values are then converted, aligned and written where they are.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from signalyard.functions import names
 from signalyard.functions.channel_types import is_supported
 from signalyard.functions.times import absolute_time
-from signalyard.jobs.triage import STAGED, accepted, fail_on_bad_file, report, triage, typed_channels
-from signalyard.operators.align import align
-from signalyard.operators.bounded import lookup, shared, shuffled
-from signalyard.operators.columns import apply_schema, for_dataset, layout_literal, plan_layouts, shared_layout
-from signalyard.operators.conversion import as_rules, convert, convert_arrays
+from signalyard.jobs.triage import (
+    accepted,
+    fail_on_bad_file,
+    fail_on_overflow,
+    output_id,
+    report,
+    triage,
+    typed_channels,
+)
+from signalyard.operators.bounded import lookup, shared, shuffled, thinned_to
+from signalyard.operators.columns import LEADING_COLUMNS, dataset_layout, layout_literal, plan_layouts
+from signalyard.operators.conversion import as_rules, convert_arrays
 from signalyard.operators.inventory import complete_outputs
 from signalyard.schemas import OUTPUT_KEY, TAGS
-from signalyard.sinks.datasets import append_batch, calendar_columns, write_recordings
+from signalyard.sinks.datasets import calendar_columns
 from signalyard.sinks.outputs import PART, write_outputs
-from signalyard.sources.decode import chunk_channels, chunk_samples, decode_chunks
+from signalyard.sources.decode import chunk_channels, decode_chunks
+from signalyard.sources.decoders import Decoder, read_mdf
 from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.workspace import materialize
 
-ERROR_TABLE = "path string, output_name string, status string, cause string"
 RESERVED_NAMES = [OUTPUT_KEY, *TAGS, "t"]
 
 
-def _chunks(files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str) -> DataFrame:
-    """The supported channels of accepted recordings in chunks, with some ``carried`` columns of theirs."""
-    chosen = files.select("path", "content").join(lookup(recordings.select("path", "output_id", *carried)), "path")
+def _chunks(
+    files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, decoder: Decoder, carried: Sequence[str]
+) -> DataFrame:
+    """The supported channels of accepted recordings in chunks by part, with some ``carried`` columns of theirs.
+
+    Chunks of other files are dropped after the shuffle, where the join needs no second one.
+    """
+    likely = thinned_to(files.select("path", "content"), recordings, "path")
     supported = F.filter("channels", lambda channel: is_supported(channel["kind"]))
-    return decode_chunks(chosen, channels).withColumn("channels", supported)
+    decoded = decode_chunks(likely, channels, decoder, wrap_unsigned=True)
+    chunks = decoded.withColumns({"channels": supported, "output_id": output_id("path")})
+    part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+    return shared(chunks.repartition(*PART)).join(lookup(recordings.select("output_id", part, *carried)), PART)
 
 
 def records_and_vectors(
-    files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, *carried: str
+    files: DataFrame, recordings: DataFrame, channels: Sequence[str] | None, decoder: Decoder, *carried: str
 ) -> tuple[DataFrame, DataFrame]:
     """The first record of each channel group at each instant, and the converted values of all records.
 
     The channels of a group share their instants, so repeats are found once per record and values
     never have to become one row each.
     """
-    chunks = shared(_chunks(files, recordings, channels, *carried).repartition(*PART))
+    chunks = _chunks(files, recordings, channels, decoder, carried)
     records = (
         chunks.select("*", F.posexplode("t").alias("position", "instant"))
         .groupBy(*PART, "group_id", F.col("instant").alias("t"), *carried)
@@ -57,17 +72,6 @@ def records_and_vectors(
     return records, convert_arrays(as_rules(chunk_channels(chunks)))
 
 
-def _in_part_order(chunks: DataFrame) -> DataFrame:
-    """Deal the parts of each recording to consecutive values of ``task``, so that its files sort by time.
-
-    Partitioning by range would do the same, but would decode everything twice to sample it.
-    """
-    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    span = F.least("n_parts", F.lit(tasks)).cast("long")
-    task = F.pmod(F.hash("output_id"), tasks - span + 1) + F.floor(F.col("part") * span / F.col("n_parts"))
-    return chunks.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
-
-
 def _write_own_layouts(
     recordings: DataFrame,
     records: DataFrame,
@@ -84,28 +88,40 @@ def _write_own_layouts(
 
 
 def write_tables(
-    files: DataFrame, recordings: DataFrame, destination: str, channels: Sequence[str] | None = None
+    files: DataFrame,
+    recordings: DataFrame,
+    destination: str,
+    channels: Sequence[str] | None = None,
+    decoder: Decoder = read_mdf,
 ) -> None:
     """Write accepted recordings as tagged tables on their full timelines."""
     placed = recordings.withColumn("folder", names.output_folder(F.col(OUTPUT_KEY)))
-    _write_own_layouts(placed, *records_and_vectors(files, recordings, channels), destination, list(TAGS))
+    _write_own_layouts(placed, *records_and_vectors(files, recordings, channels, decoder), destination, list(TAGS))
 
 
 def write_exports(
-    files: DataFrame, recordings: DataFrame, destination: str, channels: Sequence[str] | None = None
+    files: DataFrame,
+    recordings: DataFrame,
+    destination: str,
+    channels: Sequence[str] | None = None,
+    decoder: Decoder = read_mdf,
 ) -> None:
     """Write accepted recordings without tags, at the instants of their first channel only."""
     placed = recordings.withColumns(
         {"anchor": F.array_min("channels.group_id"), "folder": names.output_folder(F.col(OUTPUT_KEY))}
     )
-    records, vectors = records_and_vectors(files, placed, channels, "anchor")
+    records, vectors = records_and_vectors(files, placed, channels, decoder, "anchor")
     on_anchor = F.max(F.col("group_id") == F.col("anchor")).over(Window.partitionBy(*PART, "t"))
     anchored = records.withColumn("on_anchor", on_anchor).filter("on_anchor")
     _write_own_layouts(placed, anchored, vectors, destination, constants=[])
 
 
 def write_by_calendar(
-    files: DataFrame, recordings: DataFrame, destination: str, channels: Sequence[str] | None = None
+    files: DataFrame,
+    recordings: DataFrame,
+    destination: str,
+    channels: Sequence[str] | None = None,
+    decoder: Decoder = read_mdf,
 ) -> None:
     """Write accepted recordings below the ``Year`` and ``Month`` of their start, with their lineage."""
     calendar, lineage = calendar_columns(F.col("start_time")), names.lineage(F.col("path"))
@@ -119,18 +135,18 @@ def write_by_calendar(
         .withColumns({"folder": F.col("stored"), "output_id": -1 - F.monotonically_increasing_id()})
         .drop("stored")
     )
-    records, vectors = records_and_vectors(files, recordings, channels, "start_time")
+    records, vectors = records_and_vectors(files, recordings, channels, decoder, "start_time")
     dated = records.withColumn("abs_time", absolute_time(F.col("start_time"), F.col("t")))
     outputs = placed.unionByName(materialize(moved))
     _write_own_layouts(outputs, dated, vectors, destination, [*TAGS, *lineage], ["t", "abs_time"], list(calendar))
 
 
 def _finished_outputs(files: DataFrame, destination: str, calendar: bool) -> DataFrame:
-    """The complete outputs that ``files`` could replace. Flat ones are looked up without a listing."""
+    """The complete outputs that ``files`` could replace. Without a calendar, that needs no listing."""
     path = F.col("path")
     folders = files.filter(names.is_recording(path)).select(names.output_folder(names.output_name(path)))
     staged = StagedFolder(files.sparkSession, destination, None if calendar else folders)
-    return materialize(complete_outputs(staged.parts()))
+    return materialize(complete_outputs(staged.parts(counts=False)))
 
 
 def stage(
@@ -139,8 +155,11 @@ def stage(
     channels: Sequence[str] | None = None,
     *,
     strict: bool = False,
+    skip_overflow: bool = False,
     incremental: bool = False,
     calendar: bool = False,
+    only: DataFrame | None = None,
+    decoder: Decoder = read_mdf,
 ) -> DataFrame:
     """Write each good recording in ``files`` as its own wide table, and report on every ``.mf4`` file.
 
@@ -148,53 +167,56 @@ def stage(
     channel with samples in file order and in its own type, with labels in ``NAME__text``. It replaces
     any table of the same output name whole. ``channels`` is an optional allow-list.
 
-    ``strict`` raises ``BadRecordingError`` before anything is written if a file is bad; otherwise bad
-    files are skipped. ``incremental`` leaves outputs alone that are complete and from the same or a
-    later upload, which resumes a stopped run and makes the order of deliveries irrelevant.
-    ``calendar`` files tables under ``Year`` and ``Month`` and adds ``vehicle_id``, ``source_file`` and
-    ``abs_time`` to every row.
+    Unreadable and badly named files are skipped, and with ``strict`` raise ``BadRecordingError`` before
+    anything is written. An integer beyond 64 bits raises it too, unless ``skip_overflow`` is set; no
+    older upload stands in for that file.
+
+    ``incremental`` leaves outputs alone that are complete and from the same or a later upload, which
+    resumes a stopped run and makes the order of deliveries irrelevant. ``calendar`` files tables under
+    ``Year`` and ``Month`` and adds ``vehicle_id``, ``source_file`` and ``abs_time`` to every row.
+    ``only`` narrows the run to a table of paths, and ``decoder`` may read formats of the caller's own.
     """
-    triaged = triage(files, channels, finished=_finished_outputs(files, destination, calendar) if incremental else None)
+    finished = _finished_outputs(files if only is None else only, destination, calendar) if incremental else None
+    triaged = triage(files, channels, finished=finished, only=only, decoder=decoder)
     if strict:
         fail_on_bad_file(triaged)
+    elif not skip_overflow:
+        fail_on_overflow(triaged)
     write = write_by_calendar if calendar else write_tables
-    write(files, accepted(triaged), destination, channels)
+    write(files, accepted(triaged), destination, channels, decoder)
     return report(triaged)
 
 
-def quarantine(staging_report: DataFrame, error_table: str, batch: int | str | None = None) -> None:
-    """Add the files that a run did not stage, each with its cause, to an error table."""
-    label = f"run-{uuid.uuid4().hex}" if batch is None else batch
-    append_batch(staging_report.filter(F.col("status") != STAGED), error_table, label)
-
-
-def export(files: DataFrame, destination: str, channels: Sequence[str] | None = None) -> DataFrame:
+def export(
+    files: DataFrame, destination: str, channels: Sequence[str] | None = None, decoder: Decoder = read_mdf
+) -> DataFrame:
     """Write each sound recording as a table of ``t`` and signals only, on the clock of its first channel.
 
     Samples at other instants are dropped. Names keep their spaces and colons, and may be short.
     """
-    triaged = triage(files, channels, name_of=names.export_name, needs_tags=False)
-    write_exports(files, accepted(triaged), destination, channels)
+    triaged = fail_on_overflow(triage(files, channels, name_of=names.export_name, needs_tags=False, decoder=decoder))
+    write_exports(files, accepted(triaged), destination, channels, decoder)
     return report(triaged)
 
 
-def stage_dataset(files: DataFrame, destination: str, channels: Sequence[str]) -> DataFrame:
+def stage_dataset(
+    files: DataFrame, destination: str, channels: Sequence[str], decoder: Decoder = read_mdf
+) -> DataFrame:
     """Stage an allow-list of channels with one schema, on the full timeline, and open the result.
 
-    It is a plain Parquet dataset with a folder per recording. A channel's column has the widest
-    numeric type that it has in the batch; its labels, or its text, are in ``NAME__text``. For
-    deliveries whose types drift apart, use vehicle tables instead.
+    It is a plain Parquet dataset with a folder per recording, and has the columns of ``dataset_layout``.
+    For deliveries whose types drift apart, use vehicle tables instead.
     """
-    recordings = accepted(triage(files, channels))
-    layout = shared_layout(for_dataset(typed_channels(recordings)), RESERVED_NAMES)
-    chunks = _in_part_order(_chunks(files, recordings, channels, "n_parts", OUTPUT_KEY, *TAGS))
-    values = convert(chunk_samples(as_rules(chunk_channels(chunks, keep_clocks=True))), source="path")
-    wide = align(values, apply_schema(layout), keys=["output_id", "task", OUTPUT_KEY, *TAGS]).drop("output_id", "task")
-    write_recordings(wide, destination)
-
-    # Spark's writer skips a recording without records, which must still replace its predecessor.
-    silent = recordings.filter("n_records = 0").withColumns(
+    recordings = accepted(fail_on_overflow(triage(files, channels, decoder=decoder)))
+    layout = dataset_layout(typed_channels(recordings), RESERVED_NAMES)
+    outputs = recordings.withColumns(
         {"folder": names.output_folder(F.col(OUTPUT_KEY)), "layout": layout_literal(layout)}
     )
-    write_outputs(silent, *records_and_vectors(files.limit(0), silent, channels), destination, list(TAGS))
-    return read_if_written(files.sparkSession, destination, wide.schema)
+    records, vectors = records_and_vectors(files, recordings, channels, decoder)
+    has_text_half = F.col("channel").isin([column["channel"] for column in layout if column["is_label"]])
+    halved = vectors.withColumn("is_label", F.col("value_text").isNotNull() & has_text_half)
+    write_outputs(outputs, records, halved, destination, list(TAGS))
+
+    types = {OUTPUT_KEY: "string"} | LEADING_COLUMNS | {column["stored_name"]: column["dtype"] for column in layout}
+    schema = StructType([StructField(name, DataType.fromDDL(dtype)) for name, dtype in types.items()])
+    return read_if_written(files.sparkSession, destination, schema)

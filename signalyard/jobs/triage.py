@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import names
 from signalyard.functions.channel_types import is_supported
-from signalyard.operators.bounded import lookup, shuffled
+from signalyard.operators.bounded import shuffled, thinned_to
 from signalyard.operators.conversion import with_types
 from signalyard.sources.decode import inspect_files
+from signalyard.sources.decoders import Decoder, read_mdf
 from signalyard.workspace import materialize
 
 STAGED = "staged"
 SUPERSEDED = "superseded"
+BAD_NAME = "bad_name"
+OVERFLOW = "overflow"
 
 
 class BadRecordingError(ValueError):
-    """A file that cannot be staged, met in a run that tolerates none."""
+    """A file that cannot be staged, met in a run that does not tolerate that."""
 
     def __init__(self, path: str, cause: str):
         super().__init__(f"cannot stage {path}: {cause}")
@@ -32,27 +35,48 @@ def is_bad(status: Column) -> Column:
     return ~status.isin(STAGED, SUPERSEDED)
 
 
+def is_unreadable(status: Column) -> Column:
+    """Whether a status is a defect that the decoder found."""
+    return ~status.isin(STAGED, SUPERSEDED, BAD_NAME, OVERFLOW)
+
+
+def output_id(path: Column | str) -> Column:
+    """The number by which the pieces of a recording find each other. It needs no look-up."""
+    return F.xxhash64(path)
+
+
 def _judge(catalog: DataFrame, channels: Sequence[str] | None, needs_tags: bool) -> DataFrame:
-    """Narrow each catalog to the channels that get a column, and add the defects that staging finds."""
+    """Narrow each catalog to the channels that get a column, and mark the names that give no tags."""
 
     def gets_column(channel: Column) -> Column:
         wanted = F.lit(True) if channels is None else channel["channel"].isin(list(channels))
         return wanted & is_supported(channel["kind"]) & (channel["n_samples"] > 0)
 
-    overflowing = F.get(F.filter("channels", lambda channel: channel["value_bits"] > 64), 0)["channel"]
     short_name = F.lit(needs_tags) & ~names.has_full_name(F.col("path"))
-    return catalog.withColumn("channels", F.filter("channels", gets_column)).withColumns(
+    return catalog.withColumns(
         {
-            "defect": F.coalesce("defect", F.when(overflowing.isNotNull(), "damaged"), F.when(short_name, "bad_name")),
-            "cause": F.coalesce(
-                "cause",
-                F.concat(F.lit("channel "), overflowing, F.lit(" has a value that no 64-bit integer can hold")),
-                F.when(short_name, "the name has fewer than three fields"),
-            ),
+            "channels": F.filter("channels", gets_column),
+            "defect": F.coalesce("defect", F.when(short_name, BAD_NAME)),
+            "cause": F.coalesce("cause", F.when(short_name, "the name has fewer than three fields")),
         }
     )
 
 
+def _inspected(files: DataFrame, decoder: Decoder, only: DataFrame | None, finished: DataFrame | None) -> DataFrame:
+    """The catalogs of the files that are to be looked at. Which these are is decided on names alone."""
+    files = files.select("path", F.unix_micros("modification_time").alias("modified"), "content")
+    if only is None and finished is None:
+        return inspect_files(files, decoder, measure=True)
+    pending = files.drop("content")
+    if only is not None:
+        pending = pending.join(shuffled(only.select("path")), "path", "left_semi")
+    if finished is not None:
+        pending = pending.join(shuffled(finished.select(*pending.columns)), pending.columns, "left_anti")
+    pending = materialize(pending)
+    catalog = inspect_files(thinned_to(files, pending, "path"), decoder, measure=True)
+    return catalog.join(shuffled(pending), pending.columns, "left_semi")
+
+
 def triage(
     files: DataFrame,
     channels: Sequence[str] | None = None,
@@ -60,43 +84,49 @@ def triage(
     name_of: Callable[[Column], Column] = names.output_name,
     needs_tags: bool = True,
     finished: DataFrame | None = None,
+    only: DataFrame | None = None,
+    decoder: Decoder = read_mdf,
 ) -> DataFrame:
     """The catalog of every ``.mf4`` file with its ``output_name``, ``status`` and ``cause``, materialized.
 
-    Of the good files of one output name the latest upload is ``staged`` and the others are
-    ``superseded``. ``finished`` may describe complete outputs, materialized: their own uploads are left out
-    without being opened, and earlier ones are superseded by them.
+    Of the readable files of one output name the latest upload is current, whatever values it holds,
+    and the others are ``superseded``. It is ``staged``, unless an integer cell would ``overflow``.
+
+    ``finished`` may describe complete outputs, materialized: their own uploads are left out, and
+    earlier ones are superseded by them. ``only`` may list the ``path`` of the files to look at.
     """
-    files = files.select("path", F.unix_micros("modification_time").alias("modified"), "content")
-    upload = ["modified", "path"]
-    if finished is not None:
-        files = files.join(lookup(finished.select(*upload)), upload, "left_anti")
-    catalog = _judge(inspect_files(files).drop("header_comment"), channels, needs_tags)
+    catalog = _judge(_inspected(files, decoder, only, finished).drop("header_comment"), channels, needs_tags)
     catalog = materialize(catalog.withColumn("output_name", name_of(F.col("path"))))
 
+    upload = ["modified", "path"]
     contenders = catalog.filter(F.col("defect").isNull()).select("output_name", *upload)
     if finished is not None:
         contenders = contenders.union(finished.select("output_name", *upload))
     latest = contenders.groupBy("output_name").agg(F.max(F.struct(*upload)).alias("latest"))
     outdated = F.struct(*upload) < F.col("latest")
-    return materialize(
-        catalog.join(shuffled(latest), "output_name", "left")
-        .withColumns(
-            {
-                "status": F.coalesce("defect", F.when(outdated, SUPERSEDED).otherwise(STAGED)),
-                "cause": F.coalesce("cause", F.when(outdated, F.concat(F.lit("superseded by "), "latest.path"))),
-                "output_id": F.monotonically_increasing_id(),
-            }
-        )
-        .drop("defect", "latest")
+    too_wide = F.get(F.filter("channels", lambda channel: channel["value_bits"] > 64), 0)["channel"]
+    status = F.when(outdated, SUPERSEDED).when(too_wide.isNotNull(), OVERFLOW).otherwise(STAGED)
+    cause = F.when(outdated, F.concat(F.lit("superseded by "), "latest.path")).otherwise(
+        F.concat(F.lit("channel "), too_wide, F.lit(" has a value that no 64-bit integer can hold"))
+    )
+    judged = catalog.join(shuffled(latest), "output_name", "left").withColumns(
+        {"status": F.coalesce("defect", status), "cause": F.coalesce("cause", cause), "output_id": output_id("path")}
     )
+    return materialize(judged.drop("defect", "latest"))
 
 
-def fail_on_bad_file(triaged: DataFrame) -> None:
-    """Raise :class:`BadRecordingError` for the first bad file by path, if there is one."""
+def fail_on_bad_file(triaged: DataFrame) -> DataFrame:
+    """Raise :class:`BadRecordingError` for the first bad file by path; without one, return ``triaged``."""
     bad = triaged.filter(is_bad(F.col("status"))).select("path", "cause").orderBy("path").first()
     if bad is not None:
         raise BadRecordingError(bad.path, bad.cause)
+    return triaged
+
+
+def fail_on_overflow(triaged: DataFrame) -> DataFrame:
+    """Like :func:`fail_on_bad_file` for overflows alone, which cost a readable recording and must not go unseen."""
+    fail_on_bad_file(triaged.filter(F.col("status") == OVERFLOW))
+    return triaged
 
 
 def accepted(triaged: DataFrame) -> DataFrame:

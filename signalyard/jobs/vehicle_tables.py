@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import names
 from signalyard.jobs.staging import RESERVED_NAMES, records_and_vectors
-from signalyard.jobs.triage import accepted, report, triage, typed_channels
+from signalyard.jobs.triage import accepted, fail_on_overflow, report, triage, typed_channels
 from signalyard.operators.bounded import shuffled
 from signalyard.operators.columns import plan_layouts, widen_channels
 from signalyard.operators.inventory import as_definitions, complete_outputs, stored_columns
 from signalyard.schemas import OUTPUT_KEY, TAGS
 from signalyard.sinks.outputs import retype_parts, write_outputs
+from signalyard.sources.decoders import Decoder, read_mdf
 from signalyard.sources.staged import StagedFolder
 from signalyard.workspace import materialize
 
@@ -23,7 +24,9 @@ def _names_and_types(layout: Column) -> Column:
     return F.transform(layout, lambda column: column.dropFields("position"))
 
 
-def merge_delivery(files: DataFrame, destination: str, channels: Sequence[str] | None = None) -> DataFrame:
+def merge_delivery(
+    files: DataFrame, destination: str, channels: Sequence[str] | None = None, decoder: Decoder = read_mdf
+) -> DataFrame:
     """Upsert the good recordings in ``files`` into the tables ``vehicle=<name>`` of a destination.
 
     A recording replaces an earlier upload of its output name; merging it again does nothing. New
@@ -32,8 +35,8 @@ def merge_delivery(files: DataFrame, destination: str, channels: Sequence[str] |
     """
     vehicle = names.vehicle(F.col("path"))
     touched = files.filter(names.is_recording(F.col("path"))).select(names.partition_folder("vehicle", vehicle))
-    stored = materialize(StagedFolder(files.sparkSession, destination, touched).parts())
-    triaged = triage(files, channels, finished=materialize(complete_outputs(stored)))
+    stored = materialize(StagedFolder(files.sparkSession, destination, touched).parts(counts=False))
+    triaged = fail_on_overflow(triage(files, channels, finished=materialize(complete_outputs(stored)), decoder=decoder))
     recordings = accepted(triaged).withColumns(
         {"vehicle": vehicle, "folder": names.output_folder(F.col(OUTPUT_KEY), vehicle=vehicle)}
     )
@@ -52,5 +55,5 @@ def merge_delivery(files: DataFrame, destination: str, channels: Sequence[str] |
     )
     retype_parts(too_narrow, destination)
     outputs = recordings.join(shuffled(layouts), "vehicle", "left")
-    write_outputs(outputs, *records_and_vectors(files, recordings, channels), destination, list(TAGS))
+    write_outputs(outputs, *records_and_vectors(files, recordings, channels, decoder), destination, list(TAGS))
     return report(triaged)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Catalog rows take a couple of hundred bytes each, so a broadcast stays below about 100 MB.
 BROADCAST_ROWS = 500_000
+ROW_BYTES = 200
 
 
 def has_more_rows(df: DataFrame, rows: int) -> bool:
@@ -36,6 +37,23 @@ def lookup(df: DataFrame, *sources: DataFrame) -> DataFrame:
     return shuffled(df) if has_more_rows(measured, BROADCAST_ROWS) else df.hint("broadcast")
 
 
+def weighed_by_text(df: DataFrame, text: str) -> DataFrame:
+    """A source for :func:`lookup` in which a row counts once more for every ``ROW_BYTES`` of a free text."""
+    return df.select(F.explode(F.sequence(F.lit(0), F.floor(F.octet_length(text) / ROW_BYTES))))
+
+
+def thinned_to(heavy: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``heavy`` whose ``key`` is in ``wanted``, and perhaps others. ``heavy`` is never shuffled.
+
+    This only saves work, so an exact join must follow once the rows are light. Just the hashes of the
+    keys are broadcast, which allows eight times the usual rows; beyond that nothing is left out.
+    """
+    if has_more_rows(wanted, 8 * BROADCAST_ROWS):
+        return heavy
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted")).hint("broadcast")
+    return heavy.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def shared(df: DataFrame) -> DataFrame:
     """Mark a DataFrame that several branches of one plan read, so that its shuffles run only once.
 

@@ -81,22 +81,6 @@ def plan_layouts(channels: DataFrame, table: str, reserved: Sequence[str]) -> Da
     return placed.groupBy(table).agg(F.sort_array(F.collect_list(F.struct(*LAYOUT_FIELDS))).alias("layout"))
 
 
-def for_dataset(channels: DataFrame) -> DataFrame:
-    """Adapt typed channels to a schema that is fixed before any value has been seen.
-
-    Scaled integers get 64 bits. Text goes into the text half, so that widening never turns a column
-    of numbers into strings.
-    """
-    dtype = F.col("dtype")
-    is_text, may_overflow = dtype == "string", (dtype == "int") & F.col("has_conversion")
-    return channels.withColumns(
-        {
-            "dtype": F.when(is_text, "int").when(may_overflow, "bigint").otherwise(dtype),
-            "has_labels": is_text | F.col("has_labels"),
-        }
-    )
-
-
 def shared_layout(channels: DataFrame, reserved: Sequence[str]) -> list[dict]:
     """The layout of one wide table that can hold all the given typed channels, as plain values."""
     merged = expand_columns(widen_channels(channels)).withColumn("table", F.col("ordinal").isNull())
@@ -104,6 +88,23 @@ def shared_layout(channels: DataFrame, reserved: Sequence[str]) -> list[dict]:
     return [row.asDict() for row in sorted(collect_bounded(placed, MAX_WIDE_COLUMNS, "the wide schema"))]
 
 
+def dataset_layout(channels: DataFrame, reserved: Sequence[str]) -> list[dict]:
+    """A :func:`shared_layout` that is fixed before any value has been seen, so scaled integers get 64 bits.
+
+    A channel that is always text is one string column. If some recordings log it as numbers, its text
+    goes into the text half, so that widening never turns numbers into strings.
+    """
+    dtype = F.col("dtype")
+    is_text, may_overflow = dtype == "string", (dtype == "int") & F.col("has_conversion")
+    number_type = widest_type(F.when(is_text, "int").when(may_overflow, "bigint").otherwise(dtype))
+    merged = channels.groupBy("channel").agg(
+        F.min("ordinal").alias("ordinal"),
+        (~F.every(is_text) & F.some(F.col("has_labels") | is_text)).alias("has_labels"),
+        F.when(F.every(is_text), "string").otherwise(number_type).alias("dtype"),
+    )
+    return shared_layout(merged, reserved)
+
+
 def layout_literal(layout: list[dict]) -> Column:
     """A layout of plain values as a constant column."""
     return F.from_json(F.lit(json.dumps(layout)), LAYOUT_TYPE)

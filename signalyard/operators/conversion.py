@@ -16,8 +16,11 @@ from signalyard.functions.values import (
     split_mixed,
     to_physical,
     to_physical_integer,
+    try_scale,
+    try_scale_unsigned,
+    unsigned_as_double,
 )
-from signalyard.operators.bounded import lookup, shuffled
+from signalyard.operators.bounded import lookup, shuffled, weighed_by_text
 from signalyard.operators.dedupe import SERIES, first_per_instant
 from signalyard.operators.series import by_offset
 from signalyard.workspace import materialize
@@ -105,7 +108,7 @@ def attach_channel_info(
     rules = as_rules(labelled).select(*SERIES, "kind", "dtype", "a", "b", "scale", "labels")
     if per_file is not None:
         rules = rules.join(shuffled(per_file), "file")
-    return samples.join(lookup(rules, channels, value_labels), SERIES)
+    return samples.join(lookup(rules, channels, weighed_by_text(value_labels, "label")), SERIES)
 
 
 @_built_once
@@ -135,20 +138,26 @@ def convert(samples: DataFrame, source: str = "file") -> DataFrame:
 @_built_once
 def _value_arrays() -> dict[str, Column]:
     kind, dtype, a, b, labels, is_label = map(F.col, ["kind", "dtype", "a", "b", "labels", "is_label"])
-    unlisted = F.transform("raw_int", lambda raw: F.when(F.try_element_at(labels, raw).isNull(), raw))
-    integers = F.when(labels.isNull(), F.col("raw_int")).otherwise(unlisted)
-    doubles = F.when(kind == "f", F.col("raw_float")).otherwise(integers.cast("array<double>"))
-    origin = F.concat_ws(", channel ", "path", "channel")
+    is_wide_unsigned = (kind == "u") & (F.col("bits") == 64)
+
+    def per_integer(usual: Callable[[Column], Column], wrapped: Callable[[Column], Column]) -> Column:
+        either = F.transform(integers, lambda raw: F.when(raw < 0, wrapped(raw)).otherwise(usual(raw)))
+        return F.when(is_wide_unsigned, either).otherwise(F.transform(integers, usual))
+
+    def label(raw: Column) -> Column:
+        return F.when((raw >= 0) | ~is_wide_unsigned, F.try_element_at(labels, raw))
+
+    unlisted = F.transform("raw_int", lambda raw: F.when(label(raw).isNull(), raw))
+    integers, scale = F.when(labels.isNull(), F.col("raw_int")).otherwise(unlisted), F.col("scale")
+    scaled = per_integer(lambda raw: try_scale(raw, scale), lambda bits: try_scale_unsigned(bits, scale))
+    doubles = per_integer(lambda raw: raw.cast("double"), unsigned_as_double)
     return {
-        "value_int": F.when(
-            ~is_label & dtype.isin("int", "bigint"),
-            F.transform(integers, lambda raw: to_physical_integer(raw, F.col("scale"), origin)),
-        ),
+        "value_int": F.when(~is_label & dtype.isin("int", "bigint"), scaled),
         "value_float": F.when(
             ~is_label & (dtype == "double"),
-            F.transform(doubles, lambda raw: to_physical(raw, a, b)),
+            F.transform(F.when(kind == "f", F.col("raw_float")).otherwise(doubles), lambda raw: to_physical(raw, a, b)),
         ),
-        "value_text": F.when(is_label, F.transform("raw_int", lambda raw: F.try_element_at(labels, raw))).when(
+        "value_text": F.when(is_label, F.transform("raw_int", label)).when(
             kind == "S", F.transform("raw_bytes", decode_text)
         ),
     }
@@ -158,6 +167,7 @@ def convert_arrays(channels: DataFrame) -> DataFrame:
     """:func:`convert` for rows that hold a rule and whole arrays of raw samples, as decoded from a ``path``.
 
     Exactly one of the three value arrays is set. A channel with labels gives a second row for them.
+    An integer beyond 64 bits is null; triage sets aside the files in which a table would show one.
     """
     halves = F.when(F.col("has_labels"), F.lit([False, True])).otherwise(F.lit([False]))
     return channels.withColumn("is_label", F.explode(halves)).withColumns(_value_arrays())

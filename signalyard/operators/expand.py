@@ -20,9 +20,9 @@ def _argument(cell: pa.Scalar) -> object:
     return memoryview(cell.as_buffer()).cast("B") if is_binary else cell.as_py()
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, min_tasks: int = 1) -> DataFrame:
     """Deal rows out to all cores. Left alone, Spark would size tasks by the few bytes of a file's name."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, min_tasks), key)
 
 
 def expand_rows(

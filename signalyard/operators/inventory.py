@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.channel_types import widest_type
-from signalyard.operators.bounded import shuffled
+from signalyard.functions.names import quoted
+from signalyard.operators.bounded import collect_bounded, shuffled
 from signalyard.schemas import OUTPUT_KEY, TAGS
-from signalyard.workspace import materialize
 
+# A column that no more outputs than this have is counted in just those.
+RARE_OUTPUTS = 10
 
-def complete_outputs(parts: DataFrame) -> DataFrame:
-    """One row per output whose parts are all there, readable and from one upload.
+
+def outputs_of(parts: DataFrame) -> DataFrame:
+    """One row per output; it ``is_complete`` if its parts are all there, readable and from one upload.
 
     It has that upload's ``path``, ``modified`` and ``started``, the tags, ``n_channels``, ``n_rows``
     and ``n_values``.
@@ -25,16 +29,22 @@ def complete_outputs(parts: DataFrame) -> DataFrame:
             F.min(source).alias("source"),
             F.max(source).alias("other_source"),
             F.count_if(number < F.col("n_parts")).alias("n_found"),
+            F.every(F.col("path").isNotNull()).alias("is_readable"),
             *[F.max(name).alias(name) for name in TAGS],
             F.max(F.size(F.array_distinct("layout.channel"))).cast("long").alias("n_channels"),
             F.sum("n_rows").alias("n_rows"),
             F.sum(F.aggregate("filled", F.lit(0).cast("long"), lambda total, count: total + count)).alias("n_values"),
         )
-        .filter((F.col("source") == F.col("other_source")) & (F.col("n_found") == F.col("source.n_parts")))
-        .select("folder", "source.*", *TAGS, "n_channels", "n_rows", "n_values")
+        .withColumn("is_complete", F.expr("is_readable and source = other_source and n_found = source.n_parts"))
+        .select("folder", "source.*", *TAGS, "n_channels", "n_rows", "n_values", "is_complete")
     )
 
 
+def complete_outputs(parts: DataFrame) -> DataFrame:
+    """The complete ones among :func:`outputs_of`."""
+    return outputs_of(parts).filter("is_complete").drop("is_complete")
+
+
 def stored_columns(parts: DataFrame) -> DataFrame:
     """One row per part and column of its layout."""
     return parts.select("folder", OUTPUT_KEY, "path", F.inline("layout"))
@@ -51,25 +61,43 @@ def as_definitions(columns: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(parts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per channel of the merged table: its widest type, its recordings, and its filled and null rows.
+def _filled(wide: DataFrame, names: list[str]) -> dict[str, int]:
+    counts = wide.selectExpr("count(*)", *(f"count({quoted(name)})" for name in names)).first()
+    return dict(zip([OUTPUT_KEY, *names], counts))
 
-    Values are counted in the table's sparse form; the wide form of a whole fleet is almost all nulls.
+
+def profile_columns(wide: DataFrame, layout: list[dict], parts: DataFrame) -> DataFrame:
+    """Per channel of a merged table: its type there, its recordings, and its filled and null rows.
+
+    Most columns of a fleet come from a few very wide recordings, so the table is read in two passes:
+    the usual columns in all outputs, and the rare ones only in the outputs that have any of them.
     """
-    parts = materialize(parts)
-    n_rows = parts.agg(F.sum("n_rows")).first()[0] or 0
-    declared = (
-        stored_columns(parts)
-        .filter(~F.col("is_label"))
-        .groupBy("channel")
-        .agg(widest_type(F.col("dtype")).alias("merged_type"), F.count_distinct("folder").alias("n_recordings"))
-    )
-    filled = cells.filter(~F.col("is_label")).groupBy("channel").agg(F.count("*").alias("n_filled"))
-    profile = declared.join(shuffled(filled), "channel", "left").fillna(0)
-    return profile.withColumn("n_null", n_rows - F.col("n_filled"))
+    names = {entry["channel"]: entry["stored_name"] for entry in layout if not entry["is_label"]}
+    held = stored_columns(parts).filter(~F.col("is_label")).select("channel", OUTPUT_KEY, "folder").distinct()
+    per_channel = held.groupBy("channel").count()
+    n_recordings = dict(collect_bounded(per_channel, len(names), "the list of channels"))
+    rare = {names[channel] for channel, count in n_recordings.items() if count <= RARE_OUTPUTS}
+    holders = held.join(shuffled(per_channel.filter(F.col("count") <= RARE_OUTPUTS)), "channel").select(OUTPUT_KEY)
+    outputs = [name for (name,) in collect_bounded(holders.distinct(), RARE_OUTPUTS * len(rare), "the list of outputs")]
 
+    filled = _filled(wide.filter(F.col(OUTPUT_KEY).isin(outputs)), sorted(rare))
+    filled |= _filled(wide, [name for name in names.values() if name not in rare])
+    types = dict(wide.dtypes)
+    rows = [
+        (one, types[name], n_recordings[one], filled[name], filled[OUTPUT_KEY] - filled[name])
+        for one, name in names.items()
+    ]
+    schema = "channel string, merged_type string, n_recordings bigint, n_filled bigint, n_null bigint"
+    return wide.sparkSession.createDataFrame(rows, schema)
 
-def preview(wide: DataFrame, rows: int) -> DataFrame:
-    """The first rows of staged data by output name and time, numbered from 1 in ``row_no``."""
+
+def preview(wide: DataFrame, parts: DataFrame, rows: int) -> DataFrame:
+    """The first rows of staged data by output name and time, numbered from 1 in ``row_no``.
+
+    The row counts of its ``parts`` tell which outputs these are, and no other is read.
+    """
+    firsts = parts.filter("n_rows > 0").select(OUTPUT_KEY, "n_rows").orderBy(OUTPUT_KEY).limit(rows).collect()
+    totals = accumulate(part.n_rows for part in firsts)
+    needed = {part[OUTPUT_KEY] for part, total in zip(firsts, totals) if total - part.n_rows < rows}
     row_no = F.row_number().over(Window.orderBy(OUTPUT_KEY, "t")).alias("row_no")
-    return wide.orderBy(OUTPUT_KEY, "t").limit(rows).select(row_no, "*")
+    return wide.filter(F.col(OUTPUT_KEY).isin(needed)).orderBy(OUTPUT_KEY, "t").limit(rows).select(row_no, "*")

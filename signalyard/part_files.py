@@ -3,11 +3,13 @@
 An output is a folder ``output_name=<name>`` of Parquet files ``part-00000.parquet`` and so on,
 ascending in time. Every footer says which channel each column holds, which upload the part came from
 and how many parts there are. The outputs themselves are thus the durable record of what is complete.
+Each column has a Parquet field id that stands for its channel and type, whatever it is called there.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -39,10 +41,20 @@ def part_files(root: Folder, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in root.files(folder) if name.startswith(PART_PREFIX)]
 
 
+def field_id(channel: str, is_label: bool, dtype: str) -> int:
+    """The field id of a column, which is the same in every part. Tags and clocks have 0."""
+    return zlib.crc32(f"{dtype}:{is_label}:{channel}".encode()) % (2**31 - 1) + 1
+
+
 def save_part(root: Folder, file: str, row_groups: Iterator[pa.Table], footer: dict) -> None:
     """Write or replace a part with one or more row groups."""
     first = next(row_groups)
-    with root.create(file) as stream, pq.ParquetWriter(stream, first.schema, store_schema=False) as writer:
+    ids = {
+        entry["stored_name"]: field_id(entry["channel"], entry["is_label"], entry["dtype"])
+        for entry in footer["layout"]
+    }
+    schema = pa.schema(field.with_metadata({"PARQUET:field_id": str(ids.get(field.name, 0))}) for field in first.schema)
+    with root.create(file) as stream, pq.ParquetWriter(stream, schema, store_schema=False) as writer:
         writer.write_table(first)
         for row_group in row_groups:
             writer.write_table(row_group)

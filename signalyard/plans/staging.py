@@ -7,17 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.archive import Archive
 from signalyard.functions import names
-from signalyard.jobs import archive_export, archive_load, staging, triage, vehicle_tables
-from signalyard.operators.bounded import lookup, shuffled
+from signalyard.jobs import (
+    archive_export,
+    archive_load,
+    quarantine,
+    retention,
+    staging,
+    triage,
+    vehicle_tables,
+    verification,
+)
+from signalyard.operators.bounded import shuffled
 from signalyard.operators.drift import column_diff
 from signalyard.operators.inventory import complete_outputs, preview, profile_columns, stored_columns
 from signalyard.schemas import ARCHIVE_TABLES, LABEL_SUFFIX, OUTPUT_KEY, TAGS
+from signalyard.sources.decoders import Decoded, read_mdf
 from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.tables import read_table
 from signalyard.sources.watch_list import read_watch_list
@@ -25,6 +36,12 @@ from signalyard.workspace import materialize, new_folder
 
 # Runs that apply one delivery on top of another split the uploads at this time.
 SECOND_DELIVERY = datetime(2025, 1, 10, tzinfo=UTC)
+# Uploads before this time count as cleared from the landing folder.
+CLEARED_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
+RETENTION_DATES = (datetime(2024, 10, 1, tzinfo=UTC), datetime(2024, 11, 1, tzinfo=UTC))
+
+# How MDF marks a file that its logger never closed.
+UNFINISHED_SIGNATURE = b"UnFinMF "
 
 # The columns that consumers of the allow-listed dataset expect, and those of them that carry labels.
 DATASET_CHANNELS = (
@@ -34,6 +51,15 @@ DATASET_CHANNELS = (
 DATASET_LABELS = ["Pedal", "Brake", "CruiseSet"]
 PREVIEW_CHANNELS = ("Speed", "Cruise", "OilTemp", "Pedal")
 
+# The columns picked from the merged table, with their types, and the channels of those that are renamed.
+MERGED_COLUMNS = {
+    **dict.fromkeys(["Speed", "speed_lower", "Yaw", "yaw_upper", "OilTemp"], "double"),
+    **{"Torque": "bigint", "Odometer": "double", "LoggerTicks": "bigint"},
+    **{"Pedal": "double", "Pedal__text": "string", "Brake": "double", "Brake__text": "string"},
+    **dict.fromkeys(["Display", "Marker", "vin_channel"], "string"),
+}
+RENAMED_CHANNELS = {"speed_lower": "speed", "yaw_upper": "YAW", "vin_channel": "VIN"}
+
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_files")
@@ -48,6 +74,12 @@ def _outputs(spark: SparkSession, destination: str) -> DataFrame:
     return complete_outputs(StagedFolder(spark, destination).parts())
 
 
+def _staged(spark: SparkSession, data_dir: str) -> StagedFolder:
+    destination = new_folder(spark, "staged")
+    staging.stage(_landed(spark, data_dir), destination)
+    return StagedFolder(spark, destination)
+
+
 def _or_null(wide: DataFrame, columns: Sequence[str], dtype: str) -> list[Column]:
     """Columns of a wide table in one type, null where no recording had the channel."""
     return [(names.column(name) if name in wide.columns else F.lit(None)).cast(dtype).alias(name) for name in columns]
@@ -55,10 +87,7 @@ def _or_null(wide: DataFrame, columns: Sequence[str], dtype: str) -> list[Column
 
 def stage_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every current recording with all its channels, and return each filled cell."""
-    destination = new_folder(spark, "staged")
-    staging.stage(_landed(spark, data_dir), destination)
-    cells = StagedFolder(spark, destination).cells()
-    return cells.select(OUTPUT_KEY, *TAGS, "t", "channel", "value_number", "value_text")
+    return _staged(spark, data_dir).cells().select(OUTPUT_KEY, *TAGS, "t", "channel", "value_number", "value_text")
 
 
 def stage_allow_listed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +98,11 @@ def stage_allow_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(OUTPUT_KEY, *TAGS, "t", *_or_null(wide, DATASET_CHANNELS, "double"), *labels)
 
 
-def _strict_run(batch: str, files: DataFrame) -> DataFrame:
+def _strict_run(batch: str, files: DataFrame, only: DataFrame | None = None) -> DataFrame:
     spark = files.sparkSession
     destination, culprit = new_folder(spark, f"strict-{batch}"), None
     try:
-        staging.stage(files, destination, strict=True)
+        staging.stage(files, destination, strict=True, only=only)
     except triage.BadRecordingError as error:
         culprit = error.path
     succeeded = F.lit(culprit is None)
@@ -89,20 +118,43 @@ def _strict_run(batch: str, files: DataFrame) -> DataFrame:
 def stage_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage without tolerating bad files: once ``all`` uploads, and once only the ``clean`` ones."""
     files = _landed(spark, data_dir)
-    bad = triage.triage(files).filter(triage.is_bad(F.col("status"))).select("path")
-    return _strict_run("all", files).union(_strict_run("clean", files.join(lookup(bad), "path", "left_anti")))
+    good = triage.triage(files).filter(~triage.is_bad(F.col("status")))
+    return _strict_run("all", files).union(_strict_run("clean", files, only=good))
+
+
+def _stage_and_set_aside(files: DataFrame) -> tuple[str, str]:
+    """The new destination and error table of a run that no file stops."""
+    folder = new_folder(files.sparkSession, "quarantine")
+    quarantine.quarantine(staging.stage(files, f"{folder}/staged", skip_overflow=True), f"{folder}/errors")
+    return f"{folder}/staged", f"{folder}/errors"
 
 
 def stage_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the good recordings, set the others aside with a reason, and account for every one."""
-    folder = new_folder(spark, "quarantine")
-    staging.quarantine(staging.stage(_landed(spark, data_dir), f"{folder}/staged"), f"{folder}/errors")
-    staged = _outputs(spark, f"{folder}/staged").withColumn("status", F.lit(triage.STAGED))
-    set_aside = read_if_written(spark, f"{folder}/errors", staging.ERROR_TABLE)
-    accounted = staged.unionByName(set_aside, allowMissingColumns=True)
+    destination, errors = _stage_and_set_aside(_landed(spark, data_dir))
+    staged = _outputs(spark, destination).withColumn("status", F.lit(triage.STAGED))
+    accounted = staged.unionByName(quarantine.set_aside(spark, errors), allowMissingColumns=True)
     return accounted.select("path", "status", OUTPUT_KEY, "n_rows", "n_values")
 
 
+def _read_unfinished(content: memoryview) -> Decoded:
+    return read_mdf(content, UNFINISHED_SIGNATURE)
+
+
+def reprocess_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the unreadable files with a decoder for unfinished recordings, and tell which were recovered."""
+    files = _landed(spark, data_dir)
+    destination, errors = _stage_and_set_aside(files)
+    retried = quarantine.retry_unreadable(files, destination, errors, _read_unfinished)
+    status = F.col("status")
+    outcome = (
+        F.when(triage.is_unreadable(status), "unreadable").when(status == triage.STAGED, "recovered").otherwise(status)
+    )
+    written = StagedFolder(spark, destination, retried.select(names.output_folder(F.col(OUTPUT_KEY))))
+    sizes = complete_outputs(written.parts()).select("path", "n_rows", "n_values")
+    return retried.select("path", OUTPUT_KEY, outcome.alias("outcome")).join(shuffled(sizes), "path", "left")
+
+
 def restage_redelivered(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_DELIVERY) -> DataFrame:
     """Apply a second delivery to a staged first one, and tell which outputs were kept, added or replaced."""
     destination = new_folder(spark, "redelivered")
@@ -168,18 +220,29 @@ def export_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_staged_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read staged recordings whose columns and types differ as one table, and profile its columns."""
-    destination = new_folder(spark, "staged")
-    staging.stage(_landed(spark, data_dir), destination)
-    staged = StagedFolder(spark, destination)
-    return profile_columns(staged.parts(), staged.cells())
+    staged = _staged(spark, data_dir)
+    layout = staged.merged_layout()
+    return profile_columns(staged.read_as(layout), layout, staged.whole_parts)
+
+
+def query_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select columns from the one wide table that all staged recordings form, with drifting types widened."""
+    wanted = {name: RENAMED_CHANNELS.get(name, name.removesuffix(LABEL_SUFFIX)) for name in MERGED_COLUMNS}
+    staged = _staged(spark, data_dir)
+    layout = staged.merged_layout(list(wanted.values()))
+    found = {(entry["channel"], entry["is_label"]): names.column(entry["stored_name"]) for entry in layout}
+    columns = [
+        found.get((wanted[name], name.endswith(LABEL_SUFFIX)), F.lit(None)).try_cast(dtype).alias(name)
+        for name, dtype in MERGED_COLUMNS.items()
+    ]
+    return staged.read_as(layout).select(OUTPUT_KEY, *TAGS, "t", *columns)
 
 
 def staged_column_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the channels, rows and values of each staged table, to see how wide and how sparse they are."""
-    destination = new_folder(spark, "staged")
-    staging.stage(_landed(spark, data_dir), destination)
+    outputs = complete_outputs(_staged(spark, data_dir).parts())
     filled_share = F.try_divide("n_values", F.col("n_rows") * F.col("n_channels")).alias("filled_share")
-    return _outputs(spark, destination).select(OUTPUT_KEY, "n_channels", "n_rows", "n_values", filled_share)
+    return outputs.select(OUTPUT_KEY, "n_channels", "n_rows", "n_values", filled_share)
 
 
 def compare_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +253,9 @@ def compare_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.write_exports(files, current, f"{folder}/exported")
 
     vehicle = names.vehicle(F.col("path")).alias("vehicle")
-    staged = materialize(StagedFolder(spark, f"{folder}/staged").parts())
+    staged = materialize(StagedFolder(spark, f"{folder}/staged").parts(counts=False))
     latest = staged.groupBy(vehicle).agg(F.max_by(OUTPUT_KEY, F.struct("started", "path")).alias(OUTPUT_KEY))
-    exported = stored_columns(StagedFolder(spark, f"{folder}/exported").parts()).select(vehicle, "channel")
+    exported = stored_columns(StagedFolder(spark, f"{folder}/exported").parts(counts=False)).select(vehicle, "channel")
     difference = column_diff(exported, stored_columns(staged).join(shuffled(latest), OUTPUT_KEY), "vehicle")
     return latest.join(shuffled(difference), "vehicle", "left").select(
         "vehicle",
@@ -203,14 +266,40 @@ def compare_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def diff_written_datasets(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_DELIVERY) -> DataFrame:
+    """Export one delivery and stage the next, then compare the two folders' channels and types."""
+    folder, (first, second) = new_folder(spark, "diffed"), _deliveries(_landed(spark, data_dir), split_at)
+    staging.export(first, f"{folder}/left")
+    staging.stage(second, f"{folder}/right")
+    return verification.diff_datasets(spark, f"{folder}/left", f"{folder}/right")
+
+
+def reconcile_staged(
+    spark: SparkSession, data_dir: str, staged_until: datetime = SECOND_DELIVERY, landed_from: datetime = CLEARED_BEFORE
+) -> DataFrame:
+    """Check an earlier run's outputs value by value against the uploads that are still in the landing folder."""
+    files, destination = _landed(spark, data_dir), new_folder(spark, "staged")
+    staging.stage(_deliveries(files, staged_until)[0], destination)
+    return verification.reconcile(_deliveries(files, landed_from)[1], destination)
+
+
 def preview_staged(
     spark: SparkSession, data_dir: str, channels: Sequence[str] = PREVIEW_CHANNELS, rows: int = 1000
 ) -> DataFrame:
     """Show the first rows of the staged dataset, in an order that is the same every time."""
-    destination = new_folder(spark, "staged")
-    staging.stage(_landed(spark, data_dir), destination)
-    wide = StagedFolder(spark, destination).merged(channels, text=False)
-    return preview(wide.select(OUTPUT_KEY, *TAGS, "t", *_or_null(wide, channels, "double")), rows)
+    staged = _staged(spark, data_dir)
+    wide = staged.merged(channels, text=False)
+    return preview(wide.select(OUTPUT_KEY, *TAGS, "t", *_or_null(wide, channels, "double")), staged.whole_parts, rows)
+
+
+def _rows_per_file(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each file of a written archive with its number of rows in each of the four tables."""
+    tables = [archive_load.archive_table(spark, archive_dir, table).read() for table in ARCHIVE_TABLES]
+    rows = reduce(
+        DataFrame.union, [table.select("file", F.lit(index).alias("table")) for index, table in enumerate(tables)]
+    )
+    counts = enumerate(["n_headers", "n_channels", "n_labels", "n_samples"])
+    return rows.groupBy("file").agg(*[F.count_if(F.col("table") == index).alias(name) for index, name in counts])
 
 
 def load_archive(spark: SparkSession, data_dir: str, split_at: datetime = SECOND_DELIVERY) -> DataFrame:
@@ -218,22 +307,31 @@ def load_archive(spark: SparkSession, data_dir: str, split_at: datetime = SECOND
     archive_dir, files = new_folder(spark, "archive"), _landed(spark, data_dir)
     archive_load.copy_archive(spark, data_dir, archive_dir)
     archive_load.load_files(_deliveries(files, split_at)[0], archive_dir)
-    sightings = archive_load.load_files(files, archive_dir).withColumn("table", F.lit("loaded"))
-    for table in ARCHIVE_TABLES:
-        stored = archive_load.archive_table(spark, archive_dir, table).read()
-        sightings = sightings.union(stored.select("file", F.lit(table)))
-    counts = zip(ARCHIVE_TABLES, ["n_headers", "n_channels", "n_labels", "n_samples"])
-    return sightings.groupBy("file").agg(
-        F.max(F.col("table") == "loaded").alias("loaded"),
-        *[F.count_if(F.col("table") == table).alias(name) for table, name in counts],
-    )
+    loaded = archive_load.load_files(files, archive_dir).withColumn("loaded", F.lit(True))
+    return loaded.join(shuffled(_rows_per_file(spark, archive_dir)), "file", "right").fillna(False)
+
+
+def expire_archive(spark: SparkSession, data_dir: str, cut_offs: Sequence[datetime] = RETENTION_DATES) -> DataFrame:
+    """Apply retention dates to a copy of the archive, and count each file's rows in the live and the cold tables."""
+    folder = new_folder(spark, "tiers")
+    archive_load.copy_archive(spark, data_dir, f"{folder}/live")
+    for cut_off in cut_offs:
+        retention.expire(spark, f"{folder}/live", f"{folder}/cold", cut_off)
+
+    def contents(tier: str) -> DataFrame:
+        counts = _rows_per_file(spark, f"{folder}/{tier}")
+        dated = counts.join(shuffled(retention.end_times(spark, f"{folder}/{tier}")), "file", "left")
+        return dated.select("file", F.lit(tier).alias("tier"), "end_time", *counts.columns[1:])
+
+    return contents("live").union(contents("cold"))
 
 
 def publish_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the archive's allow-listed channels as wide tables by Year and Month, and summarise each."""
+    """Write the archive's allow-listed channels as wide tables by Year and Month, and account for each recording."""
     destination, archive = new_folder(spark, "published"), Archive(spark, data_dir)
-    archive_export.publish_archive(archive, destination, archive.watch_list.allowed)
+    statuses = archive_export.publish_archive(archive, destination, archive.watch_list.allowed)
     rows = read_if_written(spark, destination, f"{OUTPUT_KEY} string, Year int, Month int, VIN string, t double")
-    return rows.groupBy(*rows.columns[:-1]).agg(
+    written = rows.groupBy(*rows.columns[:-1], F.lit(archive_export.PUBLISHED).alias("status")).agg(
         F.count("*").alias("n_rows"), F.min("t").alias("first_t"), F.max("t").alias("last_t")
     )
+    return statuses.join(shuffled(written), [OUTPUT_KEY, "status"], "left")

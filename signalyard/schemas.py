@@ -24,6 +24,9 @@ TAGS = {"VIN": "string", "RINGBUFFER": "string", "FILEINDEX": "string", "TIMESTA
 # The column, and the folder key, that names a recording's table.
 OUTPUT_KEY = "output_name"
 
+# The folder key that spreads outputs over 256 lots, so that no folder has to list a whole fleet.
+LOT_KEY = "output_lot"
+
 # A physical value is in one of these columns. Integers have their own, as a double is exact only to 2^53.
 VALUE_COLUMNS = ("value_int", "value_float", "value_text")
 

@@ -1,25 +1,18 @@
-"""Datasets with one schema, written and updated by Spark's own Parquet writer."""
+"""Datasets with one schema, written by Spark's own Parquet writer."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from signalyard.functions.times import utc_date
-from signalyard.operators.bounded import collect_bounded, lookup
 from signalyard.schemas import OUTPUT_KEY
-from signalyard.sources.staged import read_if_written
 from signalyard.storage import PLAIN_LOCAL_FILES
 
-BUCKET = "bucket"
-MAX_BUCKETS = 100_000
 
-
-def _writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that, when it overwrites, replaces only the partitions for which it has rows."""
     return rows.write.options(partitionOverwriteMode="dynamic", **PLAIN_LOCAL_FILES).partitionBy(*partitions)
 
@@ -37,7 +30,7 @@ def write_recordings(wide: DataFrame, destination: str, by: Sequence[str] = ())
     has rows for and leaves the others.
     """
     keys = [*by, OUTPUT_KEY]
-    _writer(wide.sortWithinPartitions(*keys, "t"), *keys).parquet(destination, mode="overwrite")
+    partition_writer(wide.sortWithinPartitions(*keys, "t"), *keys).parquet(destination, mode="overwrite")
 
 
 def write_partitioned(wide: DataFrame, destination: str) -> None:
@@ -51,63 +44,4 @@ def write_partitioned(wide: DataFrame, destination: str) -> None:
 
 def append_batch(rows: DataFrame, table: str, batch: int | str) -> None:
     """Add rows to a log table as the folder of their ``batch``, so that a retry adds nothing twice."""
-    _writer(rows.hint("rebalance").withColumn("batch", F.lit(batch)), "batch").parquet(table, mode="overwrite")
-
-
-@dataclass(frozen=True)
-class BucketedTable:
-    """A Parquet table in folders by ``bucket``, an integer computed from a row's key.
-
-    An update reads and rewrites only the buckets that it touches.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    bucket: Column
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that some rows, or keys, fall into."""
-        buckets = rows.select(self.bucket).distinct()
-        return [row[0] for row in collect_bounded(buckets, MAX_BUCKETS, f"the list of buckets of {self.path}")]
-
-    def read(self, buckets: Column | None = None) -> DataFrame:
-        """The stored rows, or those of the buckets for which a condition on ``BUCKET`` holds."""
-        rows = read_if_written(self.spark, self.path, f"{self.schema}, {BUCKET} bigint")
-        return (rows if buckets is None else rows.filter(buckets)).drop(BUCKET)
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a bucket with some rows, or keys."""
-        return self.read(F.col(BUCKET).isin(self.buckets_of(rows)))
-
-    def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Replace, or with mode ``append`` extend, the buckets that ``rows`` fall into."""
-        placed = rows.select(*StructType.fromDDL(self.schema).names, self.bucket.alias(BUCKET))
-        _writer(placed.hint("rebalance", BUCKET), BUCKET).parquet(self.path, mode=mode)
-
-    def replace(self, stored: DataFrame, updated: DataFrame) -> None:
-        """Put ``updated`` in place of the whole buckets that ``stored`` was read from."""
-        occupied = set(self.buckets_of(stored))
-        emptied = occupied and occupied - set(self.buckets_of(updated))
-        self.write(updated)
-        # Spark only overwrites the partitions that it has rows for.
-        for bucket in emptied:
-            _writer(stored.limit(0)).parquet(f"{self.path}/{BUCKET}={bucket}", mode="overwrite")
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put materialized ``rows`` in place of the stored rows with the same ``keys``."""
-        kept = self.read_near(rows).join(lookup(rows.select(*keys)), list(keys), "left_anti")
-        self.write(kept.unionByName(rows))
-
-    def reload(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop all stored rows with one of the ``keys`` and add ``rows``, both materialized.
-
-        This suits loads that are mostly new: a bucket that holds none of the keys is only appended to.
-        """
-        outdated = lookup(keys)
-        affected = self.buckets_of(self.read_near(keys).join(outdated, keys.columns, "left_semi"))
-        if affected:
-            stored = self.read(F.col(BUCKET).isin(affected))
-            successors = rows.filter(self.bucket.isin(affected)).select(*stored.columns)
-            self.replace(stored, stored.join(outdated, keys.columns, "left_anti").unionByName(successors))
-        self.write(rows.filter(~self.bucket.isin(affected)), mode="append")
+    partition_writer(rows.hint("rebalance").withColumn("batch", F.lit(batch)), "batch").parquet(table, mode="overwrite")

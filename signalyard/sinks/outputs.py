@@ -84,6 +84,8 @@ def _write_part(root: Folder, part: pa.Table, constants: pa.Table, records: pa.T
     folder, number, footer = part["folder"][0].as_py(), part["part"][0].as_py(), json.loads(part["footer"][0].as_py())
     if any(constant.null_count for constant in constants.columns):
         raise ValueError(f"a tag of {footer['path']} is null")
+    if part.num_rows > 1 or set(vectors["path"].unique().to_pylist()) - {footer["path"]}:
+        raise ValueError(f"{footer['path']} was given twice, or shares its 64-bit id with another file")
     files = [part_file(folder, index) for index in range(footer["n_parts"])]
     contents = {files[number]: records}
     if number == 0:
@@ -105,8 +107,8 @@ def write_outputs(
 
     ``outputs`` has ``output_id``, ``folder``, ``layout``, the ``SOURCE_COLUMNS`` and the ``constants``
     that lead every row. ``records`` has the ``PART`` keys, the ``clocks`` and the number of each
-    ``record`` to be shown; all of one ``t`` share a row. ``vectors`` has the same keys, ``channel``,
-    ``is_label`` and an array of values for the records from ``first_record`` on.
+    ``record`` to be shown; all of one ``t`` share a row. ``vectors`` has the same keys, ``path``,
+    ``channel``, ``is_label`` and an array of values for the records from ``first_record`` on.
 
     Constants and clocks are written as required columns; a null constant fails the job.
     """
@@ -129,7 +131,7 @@ def write_outputs(
     row = F.dense_rank().over(Window.partitionBy(*PART).orderBy("t")) - 1
     plans = records.select(*PART, *clocks, "record", row.alias("row")).unionByName(parts, allowMissingColumns=True)
     # Both sides may stem from one DataFrame; renaming gives this side's columns an identity of their own.
-    value_columns = [*PART, "channel", "is_label", "first_record", *VALUE_COLUMNS]
+    value_columns = [*PART, "path", "channel", "is_label", "first_record", *VALUE_COLUMNS]
     values = vectors.select(*value_columns).toDF(*value_columns)
     _run(values.groupBy(*PART).cogroup(plans.groupBy(*PART)).applyInArrow(write_part, "output_id bigint"))
 

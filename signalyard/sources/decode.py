@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.names import is_recording
 from signalyard.operators.expand import expand_rows
-from signalyard.sources.mdf import SIGNATURE, Channel, DamagedFile, Group, Recording
+from signalyard.sources.decoders import Decoded, Decoder, read_mdf
+from signalyard.sources.mdf import Channel, DamagedFile, Group
 
 # Sizes count cells of eight bytes. A part is a stretch of a recording's time that one task can stage.
 CHUNK_CELLS = 100_000
@@ -40,48 +41,45 @@ _CHUNK = (
 _PER_SAMPLE = ["seq", "t", "raw_int", "raw_float", "raw_bytes", "is_valid"]
 
 
-def _open(content: memoryview) -> tuple[Recording | None, str | None, str | None]:
-    """The recording in ``content``, or else the kind of defect and its cause."""
-    if len(content) == 0:
-        return None, "empty", "the file has no bytes"
-    if content[: len(SIGNATURE)] != SIGNATURE:
-        return None, "bad_signature", "the file does not start with the MDF signature"
-    try:
-        return Recording(content), None, None
-    except DamagedFile as damage:
-        return None, "damaged", str(damage)
-
-
 def _definition(channel: Channel) -> tuple:
     return channel.name, channel.ordinal, channel.field.kind, channel.field.bits, *channel.conversion
 
 
-def _value_bits(channel: Channel, records: np.ndarray) -> int | None:
-    """A signed width that holds an integer channel's values, raw and scaled.
+def _value_bits(channel: Channel, group: Group) -> int | None:
+    """A signed width that holds the numbers of an integer channel's first samples; null for other channels.
 
     The records are only looked at if the definition alone allows more than 32 bits.
     """
     field, (_, a, b, labels) = channel.field, channel.conversion
-    if field.kind not in "ui":
+    factor, offset, codes = (1, 0, []) if a is None else (a, b or 0, [code for code, _ in labels or []])
+    if field.kind not in "ui" or factor % 1 or offset % 1:
         return None
-    factor, offset = (int(a), int(b)) if a is not None and a.is_integer() and b.is_integer() else (1, 0)
-    if 2**field.bits * max(abs(factor), 1) + abs(offset) < 2**31:
+    factor, offset = int(factor), int(offset)
+    if 2**field.bits * abs(factor) + abs(offset) < 2**31:
+        return 32
+
+    listed = np.array([code for code in codes if code >= 0 or field.kind == "i"], f"{field.kind}8")
+
+    def width(values: np.ndarray) -> int:
+        values = values[~np.isin(values, listed)] if len(listed) else values
+        extremes = [int(raw) * factor + offset for raw in (values.min(), values.max())] if len(values) else [0]
+        return 1 + max(max(extreme, ~extreme) for extreme in extremes).bit_length()
+
+    values = field.values(group.records)
+    if width(values) <= 32:
         return 32
-    values = field.values(records)
-    scaled = values[~np.isin(values, [code for code, _ in labels])] if labels else values
-    extremes = [int(raw) * factor + offset for raw in (scaled.min(), scaled.max())] if len(scaled) else []
-    return 1 + max(max(extreme, ~extreme) for extreme in [int(values.max(initial=0)), *extremes]).bit_length()
+    return width(values[np.unique(group.master.values(group.records), return_index=True)[1]])
 
 
 def _record_cells(group: Group) -> int:
     return 1 + sum(math.ceil(channel.field.bits / 64) for channel in group.channels)
 
 
-def _count_parts(recording: Recording, part_cells: int) -> int:
+def _count_parts(recording: Decoded, part_cells: int) -> int:
     return max(math.ceil(sum(len(group.records) * _record_cells(group) for group in recording.groups) / part_cells), 1)
 
 
-def _part_boundaries(recording: Recording, part_cells: int) -> np.ndarray:
+def _part_boundaries(recording: Decoded, part_cells: int) -> np.ndarray:
     """The instants that cut a recording into parts of about equal size."""
     n_parts = _count_parts(recording, part_cells)
     if n_parts == 1:
@@ -95,14 +93,15 @@ def _part_boundaries(recording: Recording, part_cells: int) -> np.ndarray:
     return ordered[np.arange(1, n_parts) * len(ordered) // n_parts]
 
 
-def _catalog(content: memoryview, part_cells: int) -> Iterator[tuple]:
-    recording, defect, cause = _open(content)
-    if recording is None:
-        yield defect, cause, *[None] * 6
+def _catalog(content: memoryview, decoder: Decoder, part_cells: int, measure: bool) -> Iterator[tuple]:
+    try:
+        recording = decoder(content)
+    except DamagedFile as damage:
+        yield damage.defect, str(damage), *[None] * 6
         return
     groups = recording.groups
     channels = [
-        (*_definition(channel), group_id, len(group.records), _value_bits(channel, group.records))
+        (*_definition(channel), group_id, len(group.records), _value_bits(channel, group) if measure else None)
         for group_id, group in enumerate(groups)
         for channel in group.channels
     ]
@@ -110,19 +109,22 @@ def _catalog(content: memoryview, part_cells: int) -> Iterator[tuple]:
     yield None, None, recording.start_micros, recording.comment, *sizes, channels
 
 
-def _raw_columns(path: str, channel: Channel, records: np.ndarray) -> tuple:
+def _raw_columns(path: str, channel: Channel, records: np.ndarray, wrap_unsigned: bool) -> tuple:
     """The channel's values in the one of its three raw columns that suits its kind."""
     values = channel.field.values(records)
-    if channel.field.kind == "u" and channel.field.bits == 64 and values.max() >= 2**63:
+    if channel.field.kind == "u" and not wrap_unsigned and values.max() >= 2**63:
         raise OverflowError(f"{path}: channel {channel.name} has an unsigned value of 2^63 or more")
     if channel.field.kind in "ui":
         return values.view(np.int64), (), ()
     return ((), values, ()) if channel.field.kind == "f" else ((), (), values.tolist())
 
 
-def _chunks(path: str, content: memoryview, names: Collection[str] | None, part_cells: int) -> Iterator[tuple]:
-    recording = _open(content)[0]
-    if recording is None:
+def _chunks(
+    path: str, content: memoryview, decoder: Decoder, names: Collection[str] | None, part_cells: int, wrap: bool
+) -> Iterator[tuple]:
+    try:
+        recording = decoder(content)
+    except DamagedFile:
         return
     boundaries = _part_boundaries(recording, part_cells)
     first_record = 0
@@ -136,21 +138,23 @@ def _chunks(path: str, content: memoryview, names: Collection[str] | None, part_
                 rows = np.flatnonzero(parts == part)
                 records = group.records[start + rows]
                 columns = [
-                    (*_definition(channel), *_raw_columns(path, channel, records), channel.field.validity(records))
-                    for channel in channels
+                    (*_definition(one), *_raw_columns(path, one, records, wrap), one.field.validity(records))
+                    for one in channels
                 ]
                 yield part, group_id, first_record, start + rows, clock[rows], columns
                 first_record += len(rows)
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, decoder: Decoder = read_mdf, measure: bool = False) -> DataFrame:
     """One row per ``.mf4`` file, with its catalog in place of its ``content``.
 
     A sound file has its header, sizes and an array of ``channels``. Any other has a ``defect``,
-    which is ``empty``, ``bad_signature`` or ``damaged``, and a ``cause``.
+    which is ``empty``, ``bad_signature`` or ``damaged``, and a ``cause``. No record is read, unless
+    ``measure`` asks for the ``value_bits`` that each integer channel needs.
     """
     recordings = files.filter(is_recording(F.col("path")))
-    return expand_rows(recordings, partial(_catalog, part_cells=PART_CELLS), ["content"], _CATALOG, drop=["content"])
+    catalog = partial(_catalog, decoder=decoder, part_cells=PART_CELLS, measure=measure)
+    return expand_rows(recordings, catalog, ["content"], _CATALOG, drop=["content"])
 
 
 def sound_files(catalog: DataFrame) -> DataFrame:
@@ -176,23 +180,26 @@ def catalog_labels(catalog: DataFrame) -> DataFrame:
     return channels.select("path", "channel", F.explode("labels").alias("code", "label"))
 
 
-def decode_chunks(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def decode_chunks(
+    files: DataFrame, names: Sequence[str] | None = None, decoder: Decoder = read_mdf, wrap_unsigned: bool = False
+) -> DataFrame:
     """The records of the sound ``.mf4`` files in chunks of bounded size, in place of ``content``.
 
     Only the channels in ``names`` are decoded, but every group's clock is. All records of one
     instant have the same ``part``. The records of a chunk are numbered on from ``first_record``, and
     no two in a file get the same number.
+
+    An unsigned value of 2^63 or more is an error. With ``wrap_unsigned`` it keeps its bits and so looks
+    negative, which ``convert_arrays`` undoes.
     """
-    chunks = partial(_chunks, names=None if names is None else frozenset(names), part_cells=PART_CELLS)
+    wanted = None if names is None else frozenset(names)
+    chunks = partial(_chunks, decoder=decoder, names=wanted, part_cells=PART_CELLS, wrap=wrap_unsigned)
     return expand_rows(files.filter(is_recording(F.col("path"))), chunks, ["path", "content"], _CHUNK, drop=["content"])
 
 
-def chunk_channels(chunks: DataFrame, keep_clocks: bool = False) -> DataFrame:
-    """One row per chunk and channel, with the channel's definition and arrays of its samples.
-
-    With ``keep_clocks`` a chunk without any channel still gives a row, with a null channel.
-    """
-    return chunks.select("*", (F.inline_outer if keep_clocks else F.inline)("channels")).drop("channels")
+def chunk_channels(chunks: DataFrame) -> DataFrame:
+    """One row per chunk and channel, with the channel's definition and arrays of its samples."""
+    return chunks.select("*", F.inline("channels")).drop("channels")
 
 
 def chunk_samples(per_channel: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def chunk_samples(per_channel: DataFrame) -> DataFrame:
     return per_channel.select(*per_channel.drop(*_PER_SAMPLE).columns, F.inline(F.arrays_zip(*arrays)))
 
 
-def decode_samples(files: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def decode_samples(files: DataFrame, names: Sequence[str] | None = None, decoder: Decoder = read_mdf) -> DataFrame:
     """The raw samples of the sound ``.mf4`` files in long form, without a shuffle."""
-    chunks = decode_chunks(files.select("path", "content"), names)
+    chunks = decode_chunks(files.select("path", "content"), names, decoder)
     return chunk_samples(chunk_channels(chunks)).select("path", "channel", *_PER_SAMPLE)

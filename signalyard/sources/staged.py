@@ -2,34 +2,36 @@
 
 Outputs that share a schema are a plain Parquet dataset. Across a fleet they do not: one channel is
 stored in several types, and names differ only in case, both of which defeat ``mergeSchema``.
-:class:`StagedFolder` therefore opens each part in a task and matches its columns by channel name.
-Its listings stay in DataFrames, so a destination may hold millions of outputs.
+Spark's reader therefore matches their columns by field id, which gives one wide table with column
+pruning and filters as usual. Its sparse form, a row per value, is read part by part in tasks.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from signalyard.functions.names import column
-from signalyard.operators.columns import LAYOUT_TYPE, shared_layout
+from signalyard.functions.names import quoted
+from signalyard.operators.bounded import collect_bounded
+from signalyard.operators.columns import LAYOUT_TYPE, LEADING_COLUMNS, MAX_WIDE_COLUMNS, shared_layout
 from signalyard.operators.conversion import select_channels
 from signalyard.operators.expand import expand_rows, spread
-from signalyard.operators.inventory import as_definitions, stored_columns
-from signalyard.part_files import ARROW_TYPES, UnreadablePart, open_part, part_files
-from signalyard.schemas import CHANNEL_TYPES, OUTPUT_KEY, TAGS, VALUE_COLUMNS
+from signalyard.operators.inventory import as_definitions, outputs_of, stored_columns
+from signalyard.part_files import UnreadablePart, field_id, open_part, part_files
+from signalyard.schemas import CHANNEL_TYPES, LOT_KEY, OUTPUT_KEY, TAGS, VALUE_COLUMNS
 from signalyard.storage import PLAIN_LOCAL_FILES, Folder, exists
 from signalyard.workspace import materialize
 
 CELLS_PER_CHUNK = 50_000
-CELLS_PER_WIDE_BATCH = 1_000_000
+# Rows times columns of the parts that one task turns into cells.
+CELLS_PER_TASK = 200_000_000
 
 _VALUE_COLUMN_OF = {"int": "value_int", "bigint": "value_int", "double": "value_float", "string": "value_text"}
 _TAGS = ", ".join(f"{name} {dtype}" for name, dtype in TAGS.items())
@@ -45,6 +47,10 @@ _CELL_CHUNK = (
 )
 
 
+class UnfinishedOutput(ValueError):
+    """An output whose parts are missing, unreadable or from different uploads, as a stopped run leaves them."""
+
+
 def read_staged(
     spark: SparkSession, path: str, schema: str | StructType | None = None, merge: bool = False
 ) -> DataFrame:
@@ -54,14 +60,14 @@ def read_staged(
     the union of all files' columns, and needs their types to agree.
     """
     reader = spark.read.options(mergeSchema=merge, **PLAIN_LOCAL_FILES)
-    return (reader.schema(schema) if schema else reader).parquet(path)
+    return (reader.schema(schema) if schema else reader).parquet(path).drop(LOT_KEY)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The given columns of a dataset, which has no rows as long as nothing was written to it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if exists(spark, path):
-        return read_staged(spark, path, fields).select(*map(column, fields.names))
+        return read_staged(spark, path, fields).selectExpr(*map(quoted, fields.names))
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
@@ -73,18 +79,14 @@ def _outputs_below(root: Folder, folder: str) -> Iterator[tuple]:
             yield from _outputs_below(root, f"{folder}/{name}")
 
 
-def _files_below(root: Folder, top: str) -> Iterator[tuple]:
-    for (folder,) in _outputs_below(root, top):
-        yield from zip(part_files(root, folder))
-
-
-def _describe_parts(root: Folder, folder: str) -> Iterator[tuple]:
+def _describe_parts(root: Folder, counts: bool, folder: str) -> Iterator[tuple]:
+    uncounted = [None] * (1 + len(TAGS))
     for file in part_files(root, folder):
         try:
             with open_part(root, file) as part:
-                yield file, part.footer_text, part.n_rows, part.filled(), *part.tags()
+                yield file, part.footer_text, part.n_rows, *([part.filled(), *part.tags()] if counts else uncounted)
         except UnreadablePart:
-            yield file, None, None, None, *[None] * len(TAGS)
+            yield file, None, None, *uncounted
 
 
 def _filled_cells(table: pa.Table, columns: list[dict], dtype: str) -> Iterator[tuple]:
@@ -108,45 +110,61 @@ def _cell_chunks(root: Folder, file: str) -> Iterator[tuple]:
                 yield from (origin + chunk for chunk in _filled_cells(table, alike, dtype))
 
 
-def _wide_batches(
-    root: Folder, layout: list[dict], dtypes: Sequence[str], schema: pa.Schema, files: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The rows of part files in one wide schema, leaving out stored columns of other ``dtypes``."""
-    for file in (file for batch in files for file in batch["file"].to_pylist()):
-        with open_part(root, file) as part:
-            own = {(entry["channel"], entry["is_label"]) for entry in part.layout if entry["dtype"] in dtypes}
-            present = [entry for entry in layout if (entry["channel"], entry["is_label"]) in own]
-            for table in part.row_groups_as(present):
-                named = table.append_column(OUTPUT_KEY, pa.repeat(part.footer[OUTPUT_KEY], len(table)))
-                for rows in named.to_batches(max(CELLS_PER_WIDE_BATCH // len(schema), 1)):
-                    found = dict(zip(rows.schema.names, rows.columns))
-                    nulls = {arrow_type: pa.nulls(len(rows), arrow_type) for arrow_type in ARROW_TYPES.values()}
-                    yield pa.record_batch([found.get(field.name, nulls[field.type]) for field in schema], schema=schema)
+def _read_fields(variants: list[Row]) -> dict[tuple, StructField | None]:
+    """How to read each ``channel, is_label, dtype``: by field id, or by name in the rare case of equal ids.
+
+    The result is None if its name is ambiguous too.
+    """
+    by_id, by_name, fields, parse = defaultdict(int), defaultdict(int), {}, cache(DataType.fromDDL)
+    for *key, names in variants:
+        by_id[field_id(*key)] += 1
+        for name in names:
+            by_name[name.lower()] += len(names)
+    for channel, is_label, dtype, names in variants:
+        number = field_id(channel, is_label, dtype)
+        if by_id[number] == 1:
+            field = StructField(f"_field{number}", parse(dtype), metadata={"parquet.field.id": number})
+        else:
+            field = StructField(names[0], parse(dtype)) if by_name[names[0].lower()] == 1 else None
+        fields[channel, is_label, dtype] = field
+    return fields
 
 
 class StagedFolder:
-    """The per-recording outputs in a destination, or only those below the given top-level ``folders``."""
+    """The per-recording outputs in a destination, or only those in and below the given ``folders``."""
 
     def __init__(self, spark: SparkSession, destination: str, folders: DataFrame | None = None):
-        self._root = Folder(spark, destination)
+        self._spark, self._root = spark, Folder(spark, destination)
         self._tops = self._root.top_folders(spark) if folders is None else spread(folders.toDF("top").distinct(), "top")
 
     def folders(self) -> DataFrame:
         """The ``folder`` of every output, from listings alone."""
         return expand_rows(self._tops, partial(_outputs_below, self._root), ["top"], "folder string", drop=["top"])
 
-    def parts(self) -> DataFrame:
+    def parts(self, counts: bool = True) -> DataFrame:
         """One row per part file, from its footer; only ``folder`` and ``file`` if that is unreadable.
 
-        ``filled`` counts the values in each column of ``layout``.
+        With ``counts`` it has the tags and ``filled``, the number of values in each column of ``layout``.
         """
-        parts = expand_rows(spread(self.folders(), "folder"), partial(_describe_parts, self._root), ["folder"], _PART)
+        describe = partial(_describe_parts, self._root, counts)
+        parts = expand_rows(spread(self.folders(), "folder"), describe, ["folder"], _PART)
         return parts.select("*", F.inline(F.array(F.from_json("footer", _FOOTER)))).drop("footer")
 
+    @cached_property
+    def whole_parts(self) -> DataFrame:
+        """The parts as first seen, materialized. Raises :class:`UnfinishedOutput` unless all outputs are whole."""
+        parts = materialize(self.parts(counts=False))
+        if unfinished := outputs_of(parts).filter("not is_complete").first():
+            raise UnfinishedOutput(
+                f"{self._root.uri}/{unfinished.folder} is unfinished; an incremental run completes it"
+            )
+        return parts
+
     def cells(self) -> DataFrame:
         """All outputs as one sparse table: a row per output, instant and channel that has a value."""
-        files = expand_rows(self._tops, partial(_files_below, self._root), ["top"], "file string", drop=["top"])
-        chunks = expand_rows(spread(files, "file"), partial(_cell_chunks, self._root), ["file"], _CELL_CHUNK)
+        n_cells = self.whole_parts.agg(F.sum(F.col("n_rows") * F.size("layout"))).first()[0] or 0
+        files = spread(self.whole_parts.select("file"), "file", n_cells // CELLS_PER_TASK)
+        chunks = expand_rows(files, partial(_cell_chunks, self._root), ["file"], _CELL_CHUNK)
         per_cell = F.inline(F.arrays_zip("position", "t", *VALUE_COLUMNS))
         cells = chunks.select(OUTPUT_KEY, "text_channels", *TAGS, "names", per_cell)
 
@@ -157,19 +175,36 @@ class StagedFolder:
             OUTPUT_KEY, *TAGS, "t", "name.*", *VALUE_COLUMNS, F.when(~is_text, number).alias("value_number")
         )
 
+    def merged_layout(self, channels: Sequence[str] | None = None, text: bool = True) -> list[dict]:
+        """The channel columns of :meth:`merged`, in order. Each has the widest of its stored types.
+
+        Without ``text``, string columns are not read, so a channel stays numeric even if some log it as text.
+        """
+        stored = stored_columns(self.whole_parts).filter(F.lit(text) | (F.col("dtype") != "string"))
+        return shared_layout(as_definitions(select_channels(stored, channels)), [OUTPUT_KEY, *LEADING_COLUMNS])
+
     def merged(self, channels: Sequence[str] | None = None, text: bool = True) -> DataFrame:
-        """All outputs as one wide table with the union of their columns, or those of ``channels``.
+        """All outputs as one wide table with the union of their columns, or those of ``channels``."""
+        return self.read_as(self.merged_layout(channels, text))
+
+    def read_as(self, layout: list[dict]) -> DataFrame:
+        """One scan of all outputs. Each column of ``layout`` is widened from its narrower types, and null where absent.
 
-        Each column has the widest of its types, and is null in the outputs that lack it. Without
-        ``text``, string columns are not read, so a channel stays numeric even if some log it as text.
+        Spark matches field ids only by a session setting, which this turns on. It affects no schema without ids.
         """
-        parts = materialize(self.parts())
-        dtypes = [dtype for dtype in CHANNEL_TYPES if text or dtype != "string"]
-        stored = select_channels(stored_columns(parts), channels).filter(F.col("dtype").isin(dtypes))
-        leading = {OUTPUT_KEY: "string", **TAGS, "t": "double"}
-        layout = shared_layout(as_definitions(stored), list(leading))
-
-        columns = leading | {entry["stored_name"]: entry["dtype"] for entry in layout}
-        schema = pa.schema([(name, ARROW_TYPES[dtype]) for name, dtype in columns.items()])
-        read = partial(_wide_batches, self._root, layout, dtypes, schema)
-        return spread(parts.select("file"), "file").mapInArrow(read, from_arrow_schema(schema))
+        self._spark.conf.set("spark.sql.parquet.fieldId.read.enabled", True)
+        stored = stored_columns(self.whole_parts)
+        variants = stored.groupBy("channel", "is_label", "dtype").agg(F.collect_set("stored_name"))
+        fields = _read_fields(collect_bounded(variants, len(CHANNEL_TYPES) * MAX_WIDE_COLUMNS, "the stored columns"))
+        schema = StructType.fromDDL(f"{OUTPUT_KEY} string, {_TAGS}, t double")
+        columns = list(map(quoted, schema.names))
+        for entry in layout:
+            keys = [(entry["channel"], entry["is_label"], dtype) for dtype in CHANNEL_TYPES]
+            sources = [fields[key] for key in keys[: CHANNEL_TYPES.index(entry["dtype"]) + 1] if key in fields]
+            if None in sources:
+                raise ValueError(f"channel {entry['channel']} shares id and name with others; read it with cells()")
+            for source in sources:
+                schema.add(source)
+            widened = [f"cast({value} as {entry['dtype']})" for value in [quoted(s.name) for s in sources] or ["null"]]
+            columns.append(f"coalesce({', '.join(widened)}) as {quoted(entry['stored_name'])}")
+        return read_if_written(self._spark, self._root.uri, schema).selectExpr(*columns)

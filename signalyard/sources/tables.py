@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.schemas import TABLES
-from signalyard.session import apply_defaults
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -20,5 +19,5 @@ def table_columns(table: str) -> list[str]:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with its known schema, leaving out any columns that only partition it."""
-    stored = apply_defaults(spark).read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    stored = spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
     return stored.select(*table_columns(table))

@@ -57,7 +57,7 @@ class Folder:
         """What lies in ``path``, if that exists. As in Spark, a leading dot or underscore hides a name."""
         filesystem, folder = self._locate(path)
         found = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        return sorted((entry for entry in found if entry.base_name[0] not in "._"), key=lambda entry: entry.path)
+        return [entry for entry in found if entry.base_name[0] not in "._"]
 
     def folders(self, path: str) -> list[str]:
         return [entry.base_name for entry in self.entries(path) if not entry.is_file]

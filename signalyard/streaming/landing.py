@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions import names
-from signalyard.jobs.staging import quarantine, stage
+from signalyard.functions.values import is_finite
+from signalyard.jobs.quarantine import quarantine
+from signalyard.jobs.staging import stage
 from signalyard.operators.bounded import shuffled
-from signalyard.operators.conversion import as_rules, convert, usable_numbers
+from signalyard.operators.conversion import as_rules, convert_arrays
 from signalyard.sinks.datasets import append_batch
 from signalyard.sources import decode
 from signalyard.sources.watch_list import WatchList
@@ -26,7 +28,7 @@ def stage_continuously(
     """Stage recordings as they land. Neither a bad file nor a late, older upload replaces anything."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine(stage(batch, destination, channels, incremental=True), error_table, batch_id)
+        quarantine(stage(batch, destination, channels, skip_overflow=True, incremental=True), error_table, batch_id)
 
     return schedule.start(files, apply_batch)
 
@@ -48,8 +50,13 @@ def watch_list_alerts(files: DataFrame, watch_list: WatchList) -> DataFrame:
             "allowed",
         )
     )
-    watched = as_rules(decode.chunk_channels(decode.decode_chunks(files, watch_list.names)))
-    usable = usable_numbers(convert(decode.chunk_samples(watched), source="path")).select("path", "channel").distinct()
+    watched = as_rules(decode.chunk_channels(decode.decode_chunks(files, watch_list.names, wrap_unsigned=True)))
+    # Only whether there is a number matters, and as a double none is too large.
+    numbers = convert_arrays(watched.filter(F.col("dtype") != "string").withColumn("dtype", F.lit("double")))
+    has_reading = F.exists(
+        F.arrays_zip("value_float", "is_valid"), lambda one: one.is_valid & is_finite(one.value_float)
+    )
+    usable = numbers.filter(has_reading).select("path", "channel").distinct()
     return suspects.join(shuffled(usable), ["path", "channel"], "left_anti")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.archive import Archive
-from signalyard.sinks.datasets import BucketedTable
+from signalyard.sinks.buckets import BucketedTable
 from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
 
@@ -39,6 +39,7 @@ def maintain_latest_values(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         arrived = materialize(_latest(batch))
-        table.write(_latest(table.read_near(arrived).unionByName(arrived)))
+        buckets = table.recovered().buckets_of(arrived)
+        table.replace(buckets, _latest(table.read(buckets).unionByName(arrived)))
 
     return schedule.start(dated.select("vehicle", "channel", "abs_time", "reading", "file", "t", "seq"), apply_batch)

@@ -1,8 +1,8 @@
 """Exact per-minute statistics of a stream in which any sample may be late, repeated or overruled.
 
 A minimum cannot be corrected when a sample is overruled, so the samples have to be remembered. They
-are kept in a Parquet log by day, not in the state store, which could never let go of any. A batch
-recomputes only the minutes that it touches, from only their days.
+are kept in a Parquet log by day and vehicle, not in the state store, which could never let go of any.
+A batch recomputes only the minutes that it touches, from only their buckets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.archive import Archive
 from signalyard.functions.times import MINUTE, floor_to, utc_date
 from signalyard.operators.bounded import lookup
-from signalyard.sinks.datasets import BucketedTable
+from signalyard.sinks.buckets import BucketedTable, by_period_and_vehicle
 from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
 
@@ -26,7 +26,8 @@ _LOGGED = "file string, t double, seq bigint, reading double"
 
 def _daily_table(spark: SparkSession, path: str, columns: str) -> BucketedTable:
     day = F.unix_date(utc_date(F.unix_micros("minute_start")))
-    return BucketedTable(spark, path, f"vehicle string, channel string, minute_start timestamp, {columns}", day)
+    schema = f"vehicle string, channel string, minute_start timestamp, {columns}"
+    return BucketedTable(spark, path, schema, by_period_and_vehicle(day))
 
 
 def minutes_table(spark: SparkSession, path: str) -> BucketedTable:
@@ -53,7 +54,7 @@ def maintain_minutes(
         # A retried batch is logged twice, which is no different from any other repeated row.
         log.write(arrived, mode="append")
         touched = materialize(arrived.select(*KEY).distinct())
-        readings = _first_samples(log.read_near(touched).join(lookup(touched), KEY, "left_semi"))
+        readings = _first_samples(log.read(log.buckets_of(touched)).join(lookup(touched), KEY, "left_semi"))
         minutes = readings.groupBy(*KEY).agg(
             F.count("*").alias("n_readings"),
             F.min("reading").alias("min_value"),

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalyard.operators.bounded import lookup
 from signalyard.operators.conversion import with_types
 from signalyard.operators.metadata import headers
-from signalyard.sinks.datasets import BucketedTable
+from signalyard.sinks.buckets import BucketedTable
 from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.sources.tables import read_table, table_path
+from signalyard.sources.tables import read_table
 from signalyard.storage import PLAIN_LOCAL_FILES
 from signalyard.workspace import new_folder
 
@@ -42,19 +42,14 @@ def replay(
 ) -> None:
     """Backfill a streaming job with a whole stored table, in several batches.
 
-    A table of many files is streamed where it lies. One with fewer files than ``deliveries`` is dealt
-    out unchanged into an inbox; after each delivery the job is started from its checkpoint and runs
-    until it has caught up, as it would under a scheduler.
+    The table is dealt out unchanged into an inbox, however its files are cut. After each delivery the
+    job is started from its checkpoint and runs until it has caught up, as it would under a scheduler.
+    To follow a live table without a copy, give the job a stream of that table instead.
     """
     rows = read_table(spark, data_dir, table)
     folder = new_folder(spark, f"replay-{table}")
-    reader, schedule = spark.readStream.schema(rows.schema), Schedule(f"{folder}/checkpoint")
-    files_per_batch = min(len(rows.inputFiles()) // deliveries, MAX_FILES_PER_BATCH)
-    if files_per_batch:
-        in_place = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        job(in_place.parquet(table_path(data_dir, table)), schedule).awaitTermination()
-        return
-
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    schedule = Schedule(f"{folder}/checkpoint")
     lot = F.pmod(F.xxhash64(*rows.columns[:3]), F.lit(deliveries))
     for delivery in range(deliveries):
         rows.filter(lot == delivery).write.options(**PLAIN_LOCAL_FILES).parquet(f"{folder}/inbox", mode="append")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.times import SECOND, floor_to, utc_date
 from signalyard.operators.intervals import merge_intervals, recording_spans
-from signalyard.sinks.datasets import BUCKET, BucketedTable
+from signalyard.sinks.buckets import VEHICLE_LANES, BucketedTable, by_period_and_vehicle
 from signalyard.streaming.runner import Schedule
 from signalyard.workspace import materialize
 
@@ -16,10 +19,10 @@ DAYS_PER_BUCKET = 7
 
 
 def sessions_table(spark: SparkSession, path: str) -> BucketedTable:
-    """The table that :func:`maintain_sessions` keeps, bucketed by when a session ends."""
+    """The table that :func:`maintain_sessions` keeps, bucketed by vehicle and by when a session ends."""
     schema = "vehicle string, session_start timestamp, session_end timestamp, min_file string, max_file string"
     day = F.unix_date(utc_date(F.unix_micros("session_end")))
-    return BucketedTable(spark, path, schema, floor_to(day, DAYS_PER_BUCKET))
+    return BucketedTable(spark, path, schema, by_period_and_vehicle(floor_to(day, DAYS_PER_BUCKET)))
 
 
 def maintain_sessions(
@@ -28,8 +31,8 @@ def maintain_sessions(
     """Keep each vehicle's sessions, which a silence of ``pause`` seconds or more separates.
 
     The table is all the state there is. A batch shrinks to one interval per file and half pause,
-    within which no session can end. These are merged with the stored sessions that end late enough
-    to be affected, so the work depends on how late samples are and not on the length of history.
+    within which no session can end. These are merged with the stored sessions of its vehicles' buckets
+    that end late enough to be affected, and only the buckets in which a session changed are rewritten.
     """
     edges = {"start": "session_start", "end": "session_end"}
     files = {"min_file": F.min("min_file"), "max_file": F.max("max_file")}
@@ -38,13 +41,17 @@ def maintain_sessions(
     def apply_batch(batch: DataFrame, _: int) -> None:
         spans = recording_spans(batch, recordings, F.floor(F.col("t") / (pause / 2)))
         arrived = materialize(spans.withColumns(dict.fromkeys(files, F.col("file"))).drop("file"))
-        reached = table.buckets_of(arrived.select(F.timestamp_micros(F.col("start") - max_gap).alias("session_end")))
-        if not reached:
-            return
-        stored = table.read(F.col(BUCKET) >= min(reached))
+        reach = F.timestamp_micros(F.col("start") - max_gap).alias("session_end")
+        earliest = defaultdict(lambda: inf)
+        for bucket in sorted(table.buckets_of(arrived.select("vehicle", reach)), reverse=True):
+            earliest[bucket % VEHICLE_LANES] = bucket
+        buckets = table.recovered().stored_buckets()
+        stored = table.read([bucket for bucket in buckets if bucket >= earliest[bucket % VEHICLE_LANES]])
         known = stored.withColumns({edge: F.unix_micros(name) for edge, name in edges.items()}).select(*arrived.columns)
         merged = merge_intervals(known.union(arrived), max_gap, files)
-        updated = merged.withColumns({name: F.timestamp_micros(edge) for edge, name in edges.items()})
-        table.replace(stored, materialize(updated))
+        dated = merged.withColumns({name: F.timestamp_micros(edge) for edge, name in edges.items()})
+        updated = materialize(dated.select(*stored.columns))
+        changed = table.buckets_of(stored.union(updated).groupBy(*stored.columns).count().filter("count = 1"))
+        table.replace(changed, table.within(updated, changed))
 
     return schedule.start(samples.select("file", "t"), apply_batch)

@@ -34,6 +34,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of a new, random name that the caller itself has just written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """Write ``df`` to a new folder, lend it out as a table, and remove that folder afterwards.
@@ -46,5 +52,4 @@ def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
         df.write.parquet(folder, compression="zstd")
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_folder(spark, folder)

@@ -40,6 +40,11 @@ class Channel:
             return "double"
         return "int" if self.bits < 32 or (self.kind, self.bits) == ("i", 32) else "bigint"
 
+    @property
+    def stored_dtype(self) -> str:
+        is_wide = any(not -(2**31) <= (number or 0) < 2**31 for number, _ in self.firsts.values())
+        return "bigint" if self.dtype == "int" and is_wide else self.dtype
+
     def value(self, raw) -> tuple:
         """The number and the text of a raw value."""
         if self.kind == "S":

@@ -203,6 +203,11 @@ def landing_files() -> list[tuple]:
         upload("V2_short.mf4", speeds(7)),
         upload("/in/1/V3_Data1_F001.mf4", b""),
         upload("/in/1/V3_Data1_F002.mf4", b"UnFinMF " + whole[8:]),
+        upload("/in/0/007_Data1_001.mf4", b"UnFinMF " + whole[8:], day=3),
+        upload("/in/4/V1_Data1_F003.mf4", b"UnFinMF " + whole[8:], day=20),
+        upload("/in/4/V1_short.mf4", b"UnFinMF " + whole[8:]),
+        upload("/in/1/V7_Data1_F001.mf4", speeds(2, 4, 6)),
+        upload("/in/2/V7_Data1_F001.mf4", speeds(2, 9), day=14),
         upload("/in/1/V3_Data1_F003.mf4", whole[:70]),
         upload("/in/1/V3_Data1_F004.MF4", whole),
         upload("/in/1/notes.log", b"made up"),

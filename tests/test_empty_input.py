@@ -1,12 +1,20 @@
-"""No input means no work and no error."""
+"""No input means no work and no error, and still the promised columns and types."""
+
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from signalyard.reports import REPORTS
 from tests.support.compare import assert_rows
 
+LISTING = Path(__file__).parent / "support" / "report_columns.txt"
+COLUMNS = dict(line.split(": ") for line in LISTING.read_text().splitlines())
+
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_of_empty_tables(result, name):
     successes = [(batch, False, None, 0, 0) for batch in ("all", "clean")]
     assert_rows(result, successes if name == "stage_strict" else [])
+    found = (f"{field.name} {from_arrow_type(field.type).simpleString()}" for field in result.schema)
+    assert ", ".join(found) == COLUMNS[name]

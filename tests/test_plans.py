@@ -8,11 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalyard import workspace
-from signalyard.operators import bounded
+from signalyard.jobs import staging
+from signalyard.operators import bounded, series
 from signalyard.operators.series import SLICE_SETTING, by_offset
 from signalyard.reports import REPORTS
+from signalyard.sources.staged import StagedFolder
+from signalyard.sources.tables import read_table
 from signalyard.statements import statements
-from tests.support.compare import assert_matches_statement
+from tests.support.compare import assert_matches_statement, assert_rows
+from tests.support.naive_landing import current
 
 
 def plan_of(df) -> str:
@@ -89,12 +93,65 @@ def test_results_do_not_depend_on_the_length_of_a_slice(spark, odd_dir, name):
         assert_matches_statement(REPORTS[name](spark, odd_dir), statements()[name], odd_dir)
 
 
+@pytest.mark.parametrize("name", ["dense_frame", "harsh_braking_events", "signal_dropouts", "signal_statistics"])
+def test_results_do_not_depend_on_how_crowded_slices_are_cut(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(series, "MAX_SLICE_ROWS", 25)
+    assert_matches_statement(REPORTS[name](spark, odd_dir), statements()[name], odd_dir)
+
+
+def exchanges_with_content(plan) -> list[str]:
+    """The shuffles and broadcasts of a physical plan that carry the bytes of files."""
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    children = plan.children()
+    below = [found for index in range(children.size()) for found in exchanges_with_content(children.apply(index))]
+    return below + [plan.nodeName()] * ("Exchange" in plan.nodeName() and "content#" in plan.output().toString())
+
+
+def test_the_bytes_of_files_are_never_shuffled_however_many_there_are(spark, odd_dir, tmp_path, monkeypatch):
+    files, decoded = read_table(spark, odd_dir, "landing_files"), []
+    map_in_arrow = type(files).mapInArrow
+
+    def note_input(df, *arguments):
+        decoded.extend([df] * ("content" in df.columns))
+        return map_in_arrow(df, *arguments)
+
+    monkeypatch.setattr(bounded, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(type(files), "mapInArrow", note_input)
+    staging.stage(files.filter("path like '/in/1/%'"), f"{tmp_path}/staged")
+    staging.stage(files, f"{tmp_path}/staged", incremental=True)
+    staging.export(files, f"{tmp_path}/exported")
+    staging.stage_dataset(files, f"{tmp_path}/dataset", ["Speed"])
+
+    plans = [df._jdf.queryExecution().executedPlan() for df in [files.repartition("path"), *decoded]]
+    assert list(map(exchanges_with_content, plans)) == [["Exchange"], *[[]] * 8]
+    cells = StagedFolder(spark, f"{tmp_path}/staged").cells().select(
+        "output_name", "t", "channel", "value_number", "value_text"
+    )
+    assert_rows(cells, [(file.output_name, *cell) for file in current(odd_dir) for cell in file.cells])
+
+
+def test_branches_of_a_shared_table_reuse_its_shuffle(spark):
+    rows = bounded.shared(spark.range(100).selectExpr("id % 7 key", "id a", "-id b").repartition("key"))
+    assert executed_plan(rows.filter("a > 5").select("a").union(rows.select("b"))).count("ReusedExchange") == 1
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, odd_dir):
+    session = spark.newSession()
+    read_table(session, odd_dir, "samples")
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_rows_are_counted_only_up_to_the_bound(spark):
     assert [bounded.has_more_rows(spark.range(rows), 3) for rows in (0, 3, 4)] == [False, False, True]
     late_failure = F.when(F.col("id") < 10, True).otherwise(F.raise_error(F.lit("read too far")))
     assert bounded.has_more_rows(spark.range(1000, numPartitions=100).filter(late_failure), 3)
 
 
+def test_long_labels_count_against_the_broadcast_bound(spark):
+    labels = spark.createDataFrame([("",), ("x" * 5 * bounded.ROW_BYTES,)], "label string")
+    assert bounded.weighed_by_text(labels, "label").count() == 7
+
+
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
     rows = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("payload"))

@@ -1,22 +1,32 @@
 """What the writing jobs leave on disk, inspected without the library's readers."""
 
+import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from signalyard import part_files
 from signalyard.archive import Archive
-from signalyard.jobs import archive_load, staging
+from signalyard.jobs import archive_load, quarantine, retention, staging, verification
 from signalyard.jobs.archive_export import publish_archive
 from signalyard.jobs.triage import BadRecordingError, accepted, triage
 from signalyard.jobs.vehicle_tables import merge_delivery
+from signalyard.operators.inventory import preview
 from signalyard.schemas import ARCHIVE_TABLES, TABLES
 from signalyard.sinks import outputs
-from signalyard.sources import decode
-from signalyard.sources.staged import StagedFolder, read_staged
+from signalyard.sinks.buckets import BucketedTable
+from signalyard.sources import decode, staged
+from signalyard.sources.decoders import ArrayField, Decoded, array_group
+from signalyard.sources.mdf import Channel, Conversion, DamagedFile
+from signalyard.sources.staged import StagedFolder, UnfinishedOutput, read_staged
 from signalyard.sources.tables import read_table
+from signalyard.sources.watch_list import Watched, WatchList
+from signalyard.streaming.landing import watch_list_alerts
 from tests.support.compare import assert_rows, query, rows_of
 from tests.support.mdf_writer import START_NS, Signal, recording
 from tests.support.odd_data import DAY_NS, busy_recording, speeds, upload
@@ -110,19 +120,113 @@ def test_an_unsigned_value_of_64_bits_is_an_error_and_never_wraps(landed, out):
     files = landed(upload("/V_D_1.mf4", recording(([0], [Signal("Big", [2**63], bits=64), Signal("Fine", [1])]))))
     with pytest.raises(PythonException, match="V_D_1.mf4: channel Big"):
         decode.decode_samples(files).collect()
-    assert "channel Big" in staging.stage(files, out).filter("status = 'damaged'").first().cause
+    for job in (staging.stage, staging.export, merge_delivery):
+        with pytest.raises(BadRecordingError, match="V_D_1.mf4: channel Big"):
+            job(files, out)
     assert not Path(out).exists()
     assert staging.stage(files, out, ["Fine"]).first().status == "staged"
 
 
-def test_a_value_that_overflows_when_scaled_does_not_stop_the_run(landed, out):
-    def scaled(value, **options):
-        return recording(([0], [Signal("Big", [value], "i", 64, scale=(4, 0), **options)]))
-
-    contents = [scaled(2**61), scaled(-(2**61)), scaled(2**61, labels=[(2**61, "SNA")])]
-    report = staging.stage(landed(*[upload(f"/V_D_{n}.mf4", content) for n, content in enumerate(contents)]), out)
-    assert [row.status for row in sorted(report.collect())] == ["damaged", "staged", "staged"]
-    assert table_of(out, "V_D_1")["Big"].to_pylist() == [-(2**63)]
+def test_only_an_integer_cell_beyond_64_bits_overflows(landed, out):
+    def big(*values, kind="i", scale=(4, 0), **options):
+        return recording(([0] * len(values), [Signal("Big", values, kind, 64, scale=scale, **options)]))
+
+    cells = {
+        big(-(2**61)): -(2**63),
+        big(2**61, labels=[(2**61, "SNA")]): None,
+        big(1, 2**61): 4,
+        big(2**64 - 1, kind="u", scale=(0.001, 0), labels=[(-1, "negative")]): 2**64 * 0.001,
+        big(2**64 - 1, kind="u", scale=(1, -(2**63))): 2**63 - 1,
+    }
+    uploads = [upload(f"/V_D_{number}.mf4", content) for number, content in enumerate(cells)]
+    uploads += [upload("/new/V_D_9.mf4", big(2**61), day=2), upload("/old/V_D_9.mf4", big(1))]
+    report = staging.stage(landed(*uploads), out, skip_overflow=True)
+    assert [row.status for row in sorted(report.collect())] == ["staged"] * len(cells) + ["overflow", "superseded"]
+    assert [table_of(out, f"V_D_{number}")["Big"][0].as_py() for number in range(len(cells))] == list(cells.values())
+    assert not parts_of(out, "V_D_9")
+
+
+def test_a_not_available_code_does_not_cost_the_newer_upload(spark, landed, out):
+    signals = [Signal("Speed", [8], scale=(0.5, 0)), Signal("Fuel", [2**64 - 1], bits=64, scale=(0.001, 0))]
+    files = landed(upload("/old/V_D_1.mf4", speeds(2)), upload("/new/V_D_1.mf4", recording(([0], signals)), day=2))
+    for job in (staging.stage, staging.export, staging.stage_dataset, merge_delivery):
+        job(files, f"{out}/{job.__name__}", ["Speed", "Fuel"])
+        assert_rows(table_of(f"{out}/{job.__name__}", "V_D_1").select(["Speed", "Fuel"]), [(4.0, 2**64 * 0.001)])
+    alerts = watch_list_alerts(files, WatchList((Watched(1, "Fuel", True),)))
+    assert_rows(alerts.select("path", "reason"), [("/old/V_D_1.mf4", "missing")])
+
+
+def test_a_supplied_decoder_recovers_what_was_set_aside(spark, landed, out):
+    def read_digits(content):
+        """A made-up format: one speed per digit and second."""
+        if not bytes(content).isdigit():
+            raise DamagedFile("not digits")
+        raw = np.frombuffer(content, np.uint8) - ord("0")
+        channels = [Channel("Speed", 0, ArrayField(raw), Conversion(7, 0.5, 0.0, [(9, "SNA")]))]
+        return Decoded(0, None, [array_group(np.arange(len(raw)), channels)])
+
+    errors = f"{out} errors"
+    files = landed(upload("/V_D_1.mf4", b"294"), upload("/V_D_2.mf4", b"junk"), upload("/V_D_3.mf4", speeds(1)))
+    quarantine.quarantine(staging.stage(files, out), errors)
+    before = versions(out)
+    quarantine.retry_unreadable(files, out, errors, read_digits)
+    assert_rows(table_of(out, "V_D_1").select(["Speed", "Speed__text"]), [(1.0, None), (None, "SNA"), (2.0, None)])
+    assert before.items() < versions(out).items()
+    assert_rows(quarantine.set_aside(spark, errors).select("path", "status"), [("/V_D_2.mf4", "bad_signature")])
+
+
+def test_a_half_replaced_output_is_never_read_as_whole(spark, landed, out, small_parts):
+    staging.stage(landed(upload("/1/V_D_1.mf4", speeds(*[1] * 40))), out)
+    older_part = parts_of(out, "V_D_1")[1].read_bytes()
+    staging.stage(landed(upload("/2/V_D_1.mf4", speeds(*[2] * 40), day=2)), out)
+    parts_of(out, "V_D_1")[1].write_bytes(older_part)
+    for read in (StagedFolder.cells, StagedFolder.merged):
+        with pytest.raises(UnfinishedOutput, match="V_D_1"):
+            read(StagedFolder(spark, out))
+
+
+def test_a_preview_reads_only_the_outputs_that_it_shows(spark, landed, out):
+    staging.stage(landed(*[upload(f"/V_D_{number}.mf4", speeds(2, 4)) for number in range(3)]), out)
+    folder = StagedFolder(spark, out)
+    wide = folder.merged()
+    parts_of(out, "V_D_2")[0].write_bytes(b"made-up damage")
+    assert_rows(preview(wide, folder.whole_parts, 3).select("FILEINDEX", "Speed"), [("0", 1.0), ("0", 2.0), ("1", 1.0)])
+
+
+def test_columns_with_equal_field_ids_are_told_apart_by_name(spark, landed, out, monkeypatch):
+    for module in (part_files, staged):
+        monkeypatch.setattr(module, "field_id", lambda *column: 7)
+    staging.stage(landed(upload("/V_D_1.mf4", recording(([0], [Signal("A", [1]), Signal("B", [2])])))), out)
+    assert_rows(StagedFolder(spark, out).merged().select("A", "B"), [(1, 2)])
+
+
+def test_text_is_split_off_only_where_a_channel_has_numbers_too(spark, landed, out):
+    texts = [Signal(name, [b"x"], "S", 8) for name in ("Marker", "Mixed")]
+    contents = [recording(([0], texts)), recording(([0], [Signal("Mixed", [5])]))]
+    wide = staging.stage_dataset(
+        landed(*[upload(f"/V_D_{n}.mf4", one) for n, one in enumerate(contents)]), out, ["Marker", "Mixed"]
+    )
+    assert wide.dtypes[6:] == [("Marker", "string"), ("Mixed", "int"), ("Mixed__text", "string")]
+    assert_rows(wide.select(wide.columns[6:]), [("x", None, "x"), (None, 5, None)])
+
+    plain = spark.createDataFrame([(0.0, 1.5, 2)], "t double, Mixed double, Other long")
+    plain.coalesce(1).write.parquet(f"{out} plain")
+    expected = [("Marker", "left_only", 2, 0, "string", None), ("Mixed", "retyped", 2, 1, "int", "double")]
+    assert_rows(
+        verification.diff_datasets(spark, out, f"{out} plain"),
+        [*expected, ("Other", "right_only", 0, 1, None, "bigint")],
+    )
+
+
+def test_reconciling_compares_exact_values_whatever_their_type(landed, out):
+    def delivery(*signals):
+        return landed(upload("/V_D_1.mf4", recording(([0], signals))))
+
+    staging.stage(delivery(Signal("A", [3]), Signal("B", [2**53 + 1], bits=64), Signal("C", [b"7"], "S", 8)), out)
+    retyped = delivery(Signal("A", [6], scale=(0.5, 0)), Signal("B", [2**53], "f", 64), Signal("C", [7]))
+    assert_rows(
+        verification.reconcile(retyped, out), [("V_D_1.parquet", "differs", "/V_D_1.mf4", "/V_D_1.mf4", 1, 2, 0, 0)]
+    )
 
 
 def test_a_null_tag_is_never_written(landed, out):
@@ -240,6 +344,35 @@ def test_loading_a_new_path_rewrites_nothing(landed, out):
     assert before < set(Path(out).rglob("part-*"))
 
 
+def test_loading_one_file_again_leaves_most_of_its_folder_alone(landed, out):
+    archive_load.load_files(landed(*[upload(f"/a/{number}.mf4", speeds(1)) for number in range(12)]), out)
+    before = set(Path(out).glob("samples.*/*/part-*"))
+    archive_load.load_files(landed(upload("/a/0.mf4", speeds(2))), out)
+    assert len(before - set(Path(out).glob("samples.*/*/part-*"))) == 1 < len(before)
+
+
+def test_an_expiry_that_is_stopped_in_the_middle_of_a_write_can_be_repeated(spark, landed, out, monkeypatch):
+    # The first recording starts after the cut-off, and only its samples show that it ended before.
+    monkeypatch.setattr(archive_load, "BUCKETS_PER_FOLDER", 1)
+    early = recording(([-9e5], [Signal("Speed", [1])]))
+    archive_load.load_files(landed(upload("/a/old.mf4", early), upload("/a/new.mf4", speeds(1))), f"{out}/live")
+    arguments, write = (spark, f"{out}/live", f"{out}/cold", datetime(2025, 1, 1, tzinfo=UTC)), BucketedTable.write
+
+    def lose_the_headers(table, rows, mode="overwrite"):
+        if table.path.endswith("live/recordings.parquet"):
+            shutil.rmtree(next(Path(table.path).glob("bucket=*")))
+            raise RuntimeError("made-up crash")
+        write(table, rows, mode)
+
+    with monkeypatch.context() as crashing, pytest.raises(RuntimeError, match="made-up"):
+        crashing.setattr(BucketedTable, "write", lose_the_headers)
+        retention.expire(*arguments)
+    retention.expire(*arguments)
+    for tier, file in (("live", "/a/new.mf4"), ("cold", "/a/old.mf4")):
+        for table in ("recordings", "channels", "samples"):
+            assert_rows(read_table(spark, f"{out}/{tier}", table).select("file"), [(file,)])
+
+
 def test_published_values_equal_the_archived_ones(spark, odd_dir, out):
     publish_archive(Archive(spark, odd_dir), out, ["Speed", "Ticks"])
     sql = """

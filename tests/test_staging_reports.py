@@ -8,8 +8,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from signalyard.plans import staging
 from signalyard.schemas import ARCHIVE_TABLES
 from signalyard.sources.watch_list import read_watch_list
-from tests.support.compare import assert_rows, rows_of, run_sql
-from tests.support.naive_landing import SECOND_DELIVERY, TYPES, current, good, latest, sound, uploads
+from tests.support.compare import assert_rows, query, rows_of, run_sql
+from tests.support.naive_landing import SECOND_DELIVERY, TYPES, Upload, current, good, latest, sound, uploads
 
 
 def by_vehicle(files):
@@ -147,3 +147,82 @@ def test_load_archive(result, data_dir):
 def test_stream_stage_recordings(result, data_dir):
     expected = [(file.output_name, file.path, *file.tags, *file.sizes) for file in current(data_dir) if file.timeline]
     assert_rows(result, expected)
+
+
+def test_query_merged_table(result, data_dir):
+    def cell(file, t, name, dtype):
+        channel = file.channels.get(staging.RENAMED_CHANNELS.get(name, name.removesuffix("__text")))
+        number, text = channel.firsts.get(t, (None, None)) if channel else (None, None)
+        if name.endswith("__text") or (number is None and channel and channel.kind == "S" and dtype == "string"):
+            return text
+        if number is None or dtype == "double":
+            return number
+        raw = next(raw for at, raw, _ in channel.samples if at == t)
+        exact = raw * int(channel.a) + int(channel.b) if channel.converted else raw
+        return exact if dtype == "bigint" else str(exact)
+
+    # One odd recording logs this channel as text, which no column of numbers can hold.
+    columns = {name: dtype for name, dtype in staging.MERGED_COLUMNS.items() if name != "OilTemp"}
+    expected = [
+        (file.output_name, *file.tags, t, *(cell(file, t, *column) for column in columns.items()))
+        for file in current(data_dir)
+        for t in file.timeline
+    ]
+    assert_rows(result.drop_columns("OilTemp"), expected)
+
+
+def test_diff_written_datasets(result, data_dir):
+    exported = latest((file for file in sound(data_dir) if file.modified < SECOND_DELIVERY), "export_name")
+    staged = latest(file for file in good(data_dir) if file.modified >= SECOND_DELIVERY)
+    types, expected = defaultdict(lambda: ([], [])), []
+    for side, files in enumerate([exported, staged]):
+        for channel in (channel for file in files for channel in file.columns):
+            types[channel.name][side].append(channel.stored_dtype)
+    for name, sides in types.items():
+        left, right = (max(side, key=TYPES.index, default=None) for side in sides)
+        status = "same" if left == right else "retyped" if left and right else "left_only" if left else "right_only"
+        expected.append((name, status, *map(len, sides), left, right))
+    assert_rows(result, expected)
+
+
+def test_reconcile_staged(result, data_dir):
+    def by_name(files):
+        return {f.output_name: (f.path, {cell[:2]: cell[2:] for cell in f.cells}) for f in latest(files) if f.cells}
+
+    staged = by_name(file for file in good(data_dir) if file.modified < SECOND_DELIVERY)
+    landed = by_name(file for file in good(data_dir) if file.modified >= staging.CLEARED_BEFORE.timestamp() * 1e6)
+    expected = []
+    for name in staged | landed:
+        (old_path, old), (new_path, new) = (side.get(name, (None, {})) for side in (staged, landed))
+        n_equal, n_paired = len(old.items() & new.items()), len(old.keys() & new.keys())
+        status = "match" if old == new else "differs" if old and new else "orphaned" if old else "unstaged"
+        counts = n_equal, n_paired - n_equal, len(new) - n_paired, len(old) - n_paired
+        expected.append((name, status, old_path, new_path, *counts))
+    assert_rows(result, expected)
+
+
+def test_reprocess_quarantine(result, data_dir):
+    unfinished = [file for file in uploads(data_dir) if file.content.startswith(b"UnFinMF ")]
+    signed = [Upload(file.path, file.modified, 1, b"MDF     " + file.content[8:]) for file in unfinished]
+    readable = {file.path: file for file in signed if not file.defect}
+    winners, expected = latest([*good(data_dir), *readable.values()]), []
+    for file in (readable.get(file.path, file) for file in uploads(data_dir) if file.defect):
+        reasons = {"unreadable": file.defect, "bad_name": len(file.fields) < 3, "superseded": file not in winners}
+        outcome = next((reason for reason, applies in reasons.items() if applies), "recovered")
+        expected.append(
+            (file.path, file.output_name, outcome, *(file.sizes if outcome == "recovered" else (None, None)))
+        )
+    assert_rows(result, expected)
+
+
+def test_expire_archive(result, data_dir):
+    counts = [Counter(run_sql(f"SELECT file FROM {table}", data_dir)["file"].to_pylist()) for table in ARCHIVE_TABLES]
+    sql = """
+        SELECT file, epoch_us(start_time) + round(coalesce(max(t), 0) * 1e6)::BIGINT
+        FROM recordings LEFT JOIN samples USING (file) GROUP BY file, start_time
+    """
+    ends, cut_off = dict(query(sql, data_dir)), staging.RETENTION_DATES[-1].timestamp() * 1e6
+    tiers = {file: "cold" if ends.get(file, cut_off) < cut_off else "live" for file in set().union(*counts)}
+    assert_rows(
+        result, [(file, tier, ends.get(file), *[count[file] for count in counts]) for file, tier in tiers.items()]
+    )

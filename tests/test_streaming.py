@@ -1,17 +1,19 @@
 """Streaming jobs with deliveries in a chosen order, and with a crash after every batch's writes."""
 
+import shutil
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalyard.archive import Archive
 from signalyard.jobs.archive_load import copy_archive
-from signalyard.jobs.staging import ERROR_TABLE
+from signalyard.jobs.quarantine import ERROR_TABLE
 from signalyard.schemas import TABLES
+from signalyard.sinks.buckets import BucketedTable
 from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.watch_list import Watched, WatchList
 from signalyard.statements import statements
@@ -20,7 +22,7 @@ from signalyard.streaming.runner import Schedule, replay
 from tests.support.compare import assert_matches_statement, assert_rows
 from tests.support.odd_data import speeds, upload, write_tables
 
-FIRST, SECOND = "/a/V1_Data1_F001.mf4", "/a/V1_Data1_F002.mf4"
+FIRST, SECOND, OTHER = "/a/V1_Data1_F001.mf4", "/a/V1_Data1_F002.mf4", "/a/V2_Data1_F001.mf4"
 MINUTE = 60 * 10**6
 
 
@@ -51,8 +53,9 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    recordings = [(file, datetime.fromtimestamp(start, UTC), None) for file, start in [(FIRST, 0), (SECOND, 60)]]
-    channels = [(file, "Speed", 0, 0, "u", 16, None, None, None) for file in (FIRST, SECOND)]
+    starts = {FIRST: 0, SECOND: 60, OTHER: 0}
+    recordings = [(file, datetime.fromtimestamp(start, UTC), None) for file, start in starts.items()]
+    channels = [(file, "Speed", 0, 0, "u", 16, None, None, None) for file in starts]
     return Archive(spark, write_tables(tmp_path, recordings=recordings, channels=channels))
 
 
@@ -122,14 +125,55 @@ def test_a_session_that_grows_into_the_next_bucket_leaves_the_previous_one(spark
     assert_rows(table.read(), [("V1", -(10**6), 10**6, FIRST, FIRST)])
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd_dir, tmp_path):
+def kept_table(name: str, archive: Archive, path: str) -> tuple:
+    """One of the tables that are kept from samples, and its job."""
+    if name == "sessions":
+        table = sessions.sessions_table(archive.spark, path)
+        return table, partial(sessions.maintain_sessions, recordings=archive.recordings, table=table)
+    make, maintain = {
+        "minutes": (minutes.minutes_table, minutes.maintain_minutes),
+        "latest": (partial(latest_values.latest_values_table, buckets=1), latest_values.maintain_latest_values),
+    }[name]
+    table = make(archive.spark, path)
+    return table, partial(maintain, archive=archive, channels=["Speed"], table=table)
+
+
+@pytest.mark.parametrize("name", ["minutes", "sessions"])
+def test_late_samples_of_one_vehicle_leave_other_buckets_untouched(tmp_path, deliver, archive, name):
+    table, job = kept_table(name, archive, str(tmp_path / "table"))
+    deliver(job, "samples", sample(OTHER, 0, 0, 1), sample(FIRST, 0, 10**7, 1))
+    before = set(tmp_path.glob("table/bucket=*/part-*"))
+    deliver(job, "samples", sample(FIRST, 1, 0, 1), sample(FIRST, 2, -(10**9), 1))
+    assert before < set(tmp_path.glob("table/bucket=*/part-*")) and table.read().count() == 4
+
+
+@pytest.mark.parametrize("name, n_rows", [("latest", 2), ("sessions", 3)])
+def test_a_bucket_that_is_lost_in_the_middle_of_a_write_comes_back(
+    spark, tmp_path, deliver, archive, monkeypatch, name, n_rows
+):
+    table, job = kept_table(name, archive, str(tmp_path / "table"))
+    deliver(job, "samples", sample(FIRST, 0, 0, 1), sample(OTHER, 0, 0, 1))
+
+    def lose_buckets(table, rows):
+        monkeypatch.undo()
+        for bucket in table.buckets_of(rows):
+            shutil.rmtree(Path(table.path, f"bucket={bucket}"))
+        raise RuntimeError("made-up crash")
+
+    monkeypatch.setattr(BucketedTable, "write", lose_buckets)
+    deliver(job, "samples", sample(FIRST, 1, 500, 2))
+    assert table.read().count() == n_rows
+
+
+def test_a_table_is_replayed_alike_from_one_file_and_from_many(spark, odd_dir, tmp_path):
     copy_archive(spark, odd_dir, str(tmp_path))
     heights = []
 
     def count_batches(stream, schedule):
         return schedule.start(stream, lambda batch, _: heights.append(batch.count()))
 
-    replay(spark, str(tmp_path), "samples", count_batches)
-    assert sorted(heights) == sorted(pq.read_metadata(file).num_rows for file in tmp_path.glob("samples.*/*/part-*"))
+    for data_dir in (odd_dir, str(tmp_path)):
+        replay(spark, data_dir, "samples", count_batches)
+    assert heights[:3] == heights[3:] and all(heights)
     result = backfills.stream_logging_sessions(spark, str(tmp_path))
     assert_matches_statement(result, statements()["stream_logging_sessions"], odd_dir)
