@@ -26,7 +26,9 @@ def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:
 
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    return [
+        tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    ]
 
 
 def statement_result(name: str, data_dir: str) -> pa.Table:

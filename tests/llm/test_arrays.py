@@ -32,7 +32,8 @@ def test_shards_are_ranges_of_hashes():
 @given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("aB \n\té"), min_size=1))
 def test_words_are_split_at_ascii_white_space_only(texts):
     found = arrays.split_words(pa.array(texts, pa.string()))
-    assert arrays.as_lists(found.distinct.take(found.indices), found.counts).to_pylist() == [words(t, True) for t in texts]
+    lists = arrays.as_lists(found.distinct.take(found.indices), found.counts)
+    assert lists.to_pylist() == [words(text, lower=True) for text in texts]
 
 
 def test_blocks_are_bounded_and_keep_every_text_whole(monkeypatch):

@@ -13,7 +13,9 @@ VECTORS = "vec_id long, vector array<long>"
 
 
 def best(vectors: dict[int, list[int]], query_id: int, k: int) -> list[tuple]:
-    scores = [(-sum(a * b for a, b in zip(vectors[query_id], vector)), n) for n, vector in vectors.items() if n != query_id]
+    scores = [
+        (-sum(a * b for a, b in zip(vectors[query_id], vector)), n) for n, vector in vectors.items() if n != query_id
+    ]
     return [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
 
 
@@ -32,7 +34,9 @@ def test_ties_and_ragged_vectors_across_many_tiles(spark, monkeypatch):
     vectors = {n: rng.choices([-2, -1, 0, 0, 1], k=rng.choice([0, 3, 4, 4])) for n in range(-20, 180)}
     vectors |= {500: [2**31, 1], 501: [2**31, 2], 502: [2**31, 3]}
     odd = [(None, [9]), (600, None), (601, [9, None]), (3, vectors[3]), (500, [2**31, 5])]
-    table = spark.createDataFrame([(*row, "x", 0) for row in [*vectors.items(), *odd]], f"{VECTORS}, score string, batch int")
+    table = spark.createDataFrame(
+        [(*row, "x", 0) for row in [*vectors.items(), *odd]], f"{VECTORS}, score string, batch int"
+    )
     expected = [hit for query_id in vectors if query_id % 3 == 0 for hit in best(vectors, query_id, 7)]
     assert_rows(top_k(table, table.filter("vec_id % 3 = 0"), 7, block_size=3), expected)
 

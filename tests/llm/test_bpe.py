@@ -66,7 +66,8 @@ def test_nulls_among_ids_and_malformed_text(spark, ranks):
     ids = spark.createDataFrame([(None,), ([64, None, 65],)], "ids array<int>")
     assert_rows(ids.select(bpe_decode(spark, "ids", ranks), packed_ids("ids", 2)), [(b"", b""), (b"ab", b"@\0A\0")])
     broken = F.lit(b"a\xffb").cast("string")  # corrupted on purpose
-    assert spark.range(1).select(bpe_decode(spark, bpe_encode(spark, broken, ranks), ranks)).first()[0] == "a\ufffdb".encode()
+    mended = bpe_decode(spark, bpe_encode(spark, broken, ranks), ranks)
+    assert spark.range(1).select(mended).first()[0] == "a\ufffdb".encode()
 
 
 def test_bpe_round_trip(spark, corpus_dir, merging):

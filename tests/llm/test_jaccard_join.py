@@ -68,7 +68,9 @@ def test_components_and_links_equal_a_comparison_of_all_pairs(spark, monkeypatch
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     counted, count_overlaps = [], JaccardJoin._links
-    monkeypatch.setattr(JaccardJoin, "_links", lambda join, pairs: counted.append(pairs.count()) or count_overlaps(join, pairs))
+    monkeypatch.setattr(
+        JaccardJoin, "_links", lambda join, pairs: counted.append(pairs.count()) or count_overlaps(join, pairs)
+    )
     base = prose(random.Random(1), 100)
     docs = spark.createDataFrame([(number, f"{base} own{number}") for number in range(2000)], DOCS)
     assert_rows(JaccardJoin(docs).components().select("component_id").distinct(), [(0,)])
@@ -77,7 +79,17 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
 
 def test_one_row_of_each_group_stays_whatever_the_rows_hold(spark):
     long = prose(random.Random(2), 150_000)
-    rows = [(1, long), (2, long + " more"), (3, "a b"), (3, "a b"), (4, "A B"), (None, "no id"), (5, None), (6, None), (7, "")]
+    rows = [
+        (1, long),
+        (2, long + " more"),
+        (3, "a b"),
+        (3, "a b"),
+        (4, "A B"),
+        (None, "no id"),
+        (5, None),
+        (6, None),
+        (7, ""),
+    ]
     docs = spark.createDataFrame([(*row, 1, "r", "n") for row in rows], f"{DOCS}, size int, row string, `a.b` string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

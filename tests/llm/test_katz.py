@@ -71,7 +71,8 @@ def some_texts(seed: int, count: int) -> list[str | None]:
 def test_the_plain_model_is_exactly_normalised():
     model = PlainKatz(some_texts(1, 100), 3)
     for history in [(START, START), ("w1", "w1"), ("always", "the"), ("never", "w2"), ("never", "seen")]:
-        assert sum(model.probability(history, word) for word in [*model.after[()], UNKNOWN]) == pytest.approx(1, abs=1e-12)
+        total = sum(model.probability(history, word) for word in [*model.after[()], UNKNOWN])
+        assert total == pytest.approx(1, abs=1e-12)
 
 
 def test_discounts_free_the_share_of_the_singletons():
@@ -87,7 +88,9 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, max_head):
     scored = [*training[:60], *some_texts(2, 100), prose(random.Random(3), 30_000, 3000)]
     plain = PlainKatz(training, order)
     model = train_katz(spark.createDataFrame([(None, text) for text in training], DOCS), order, max_head=max_head)
-    docs = spark.createDataFrame([(*row, 0.5, "s") for row in enumerate(scored, -3)], f"{DOCS}, score double, shard string")
+    docs = spark.createDataFrame(
+        [(*row, 0.5, "s") for row in enumerate(scored, -3)], f"{DOCS}, score double, shard string"
+    )
     if order == 3:  # as if the corpus were far larger than the model's
         monkeypatch.setattr(katz, "SHARD_ROWS", 1000)
     assert_rows(model.scores(docs), [(doc_id, plain.score(text)) for doc_id, text in enumerate(scored, -3)])
@@ -111,7 +114,10 @@ def test_a_model_of_nothing_finds_every_text_certain(spark):
 
 
 def test_katz_scores(spark, corpus_dir):
-    docs = [(n, zlib.crc32(str(n).encode()) % 7 == 2, text) for n, text in stored_rows(corpus_dir, "documents", "doc_id", "text")]
+    docs = [
+        (n, zlib.crc32(str(n).encode()) % 7 == 2, text)
+        for n, text in stored_rows(corpus_dir, "documents", "doc_id", "text")
+    ]
     plain = PlainKatz([text for _, held_out, text in docs if not held_out], 3)
     expected = [(doc_id, held_out, *plain.baseline(text), plain.score(text)) for doc_id, held_out, text in docs]
     assert_rows(queries.katz_scores(spark, corpus_dir).drop("perplexity"), expected)

@@ -76,7 +76,9 @@ def test_long_documents_and_passages_that_many_share(spark, monkeypatch):
     texts = {0: "\n".join(pool[::-1]), 1: "\n".join(pool)}
     for doc_id in range(2, 1500):
         start = rng.randrange(len(pool))
-        texts[doc_id] = "\n".join([A, B, prose(rng, 15), *pool[start : start + rng.randrange(30)], *rng.choices(pool[:9], k=3)])
+        texts[doc_id] = "\n".join(
+            [A, B, prose(rng, 15), *pool[start : start + rng.randrange(30)], *rng.choices(pool[:9], k=3)]
+        )
     assert_only_copies_went(texts, dedup_lines(spark.createDataFrame(list(texts.items()), DOCS)).collect())
 
 

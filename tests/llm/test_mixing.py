@@ -19,7 +19,9 @@ def plain_targets(sizes: dict, weights: dict, ratio: float, limit: int) -> dict:
     full = {}
     while open_ones := [source for source in sizes if source not in full]:
         share = (ratio * sum(sizes.values()) - sum(full.values())) / sum(weights[source] for source in open_ones)
-        over = {source: limit * sizes[source] for source in open_ones if share * weights[source] > limit * sizes[source]}
+        over = {
+            source: limit * sizes[source] for source in open_ones if share * weights[source] > limit * sizes[source]
+        }
         if not over:
             return full | {source: share * weights[source] for source in open_ones}
         full |= over
@@ -49,7 +51,9 @@ def test_targets_are_met_with_odd_rows_under_any_partitioning(spark):
     docs += [(2000 + number, text, "a") for number, text in enumerate(ODD_TEXTS)]
     docs += [(None, "no id", "B"), (3000, None, "silent"), (3001, "w " * 20_000, "hot")]
     table = spark.createDataFrame([(*doc, "k", "s") for doc in docs], f"{SOURCED}, key string, SIZE string")
-    first, second = (plan_mix(side, cyclic_weights(side, [5, 2, 1]), 1.5).collect() for side in (table, table.repartition(3)))
+    first, second = (
+        plan_mix(side, cyclic_weights(side, [5, 2, 1]), 1.5).collect() for side in (table, table.repartition(3))
+    )
     assert_near_targets(first, docs)
     assert Counter(first) == Counter(second)
 

@@ -23,7 +23,9 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     # "grobnak" is a made-up insult.
     texts = {n: f"{prose(rng, 80)}{' grobnak' * (n % 10 == 0)}\n{prose(rng, 80)}" for n in range(400)}
     passage, own = texts[1].split("\n")[1], prose(rng, 50)
-    texts |= {401: texts[2], 402: f"{own}\n{passage}", 403: texts[3].replace("\n", " ") + " more", 404: prose(rng, 50_000)}
+    texts |= {
+        401: texts[2], 402: f"{own}\n{passage}", 403: texts[3].replace("\n", " ") + " more", 405: prose(rng, 50_000)
+    }
     texts |= {501 + n: text for n, text in enumerate(ODD_TEXTS)}
     rows = [(n, text, [None, "a", "b"][n % 3]) for n, text in texts.items()]
     labels = [(n, int(n % 10 == 0)) for n in range(250)] + [(None, 1), (251, None)]

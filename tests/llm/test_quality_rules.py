@@ -24,7 +24,9 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_statistics_equal_plain_counts(spark):
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "x\n \n \nx\nx \n#*$%&|<>!", "ab c d e f a bc d e f", prose(rng, 200_000, 50)]
+    texts = [
+        *ODD_TEXTS, "a " * 5, "a " * 6, "x\n \n \nx\nx \n#*$%&|<>!", "ab c d e f a bc d e f", prose(rng, 200_000, 50)
+    ]
     texts += [prose(rng, rng.randrange(80), 5).replace("w4", "\n") for _ in range(200)]
     texts += [" ".join([*"abcde", *map(str, range(length)), *"abcde"]) for length in (39, 40)]
     docs = spark.createDataFrame([(None, text, "x") for text in texts], f"{DOCS}, n_words string")
@@ -54,8 +56,12 @@ def test_nothing_is_learned_from_one_class_or_from_ties():
 
 def test_the_first_fitting_rule_is_named(spark):
     rules = [Rule((Condition("symbols_per_word", True, 0.5),)), Rule((Condition("n_words", False, 12),))]
-    texts = [" ".join(f"{mark}{number}" for number in range(length)) for mark, length in [("#", 12), ("", 12), ("", 13)]]
-    judged = spark.createDataFrame(list(enumerate(texts)), DOCS).select("doc_id", quality_verdict("text", rules).alias("v"))
+    texts = [
+        " ".join(f"{mark}{number}" for number in range(length)) for mark, length in [("#", 12), ("", 12), ("", 13)]
+    ]
+    judged = spark.createDataFrame(list(enumerate(texts)), DOCS).select(
+        "doc_id", quality_verdict("text", rules).alias("v")
+    )
     expected = [(0, "symbols_per_word > 0.5", False), (1, "n_words <= 12", False), (2, None, True)]
     assert_rows(judged.select("doc_id", "v.rule", "v.kept"), expected)
 
@@ -78,6 +84,8 @@ def test_quality_verdicts(spark, corpus_dir):
     judged = queries.quality_verdicts(spark, corpus_dir)
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
-    expected = [(doc_id, *plain_counts(text)) for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text")]
+    expected = [
+        (doc_id, *plain_counts(text)) for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text")
+    ]
     assert_rows(judged.select("doc_id", *COUNTS), expected)
     assert_rows(judged.select("base_failed", "kept").distinct(), [(True, False), (False, False), (False, True)])

@@ -26,7 +26,9 @@ def test_unconfirmed_toxic_texts_are_found_and_odd_rows_are_clean(spark):
     rng = random.Random(1)
     rows = [(n, f"{prose(rng, 60)} {rng.choice(INSULTS) if n % 8 == 0 else ''}", n % 8 == 0) for n in range(1600)]
     copied = f"{prose(rng, 80)} harmless grobnak"
-    rows += [(2000 + n, f"{copied} {n}", True) for n in range(60)] + [(3000 + n, t, False) for n, t in enumerate(ODD_TEXTS)]
+    rows += [(2000 + n, f"{copied} {n}", True) for n in range(60)] + [
+        (3000 + n, t, False) for n, t in enumerate(ODD_TEXTS)
+    ]
     long = prose(rng, 200_000)
     rows += [rows[0], (None, "harmless", False), (4000, long, False), (4001, f"{long} grobnakery", True)]
     docs = spark.createDataFrame(rows, f"{DOCS}, label boolean")
@@ -45,9 +47,13 @@ def test_without_examples_every_text_scores_the_prior(spark):
 
 def test_toxicity_scores(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    rows, labels = queries.toxicity_scores(spark, data_dir).collect(), dict(stored_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows, labels = queries.toxicity_scores(spark, data_dir).collect(), dict(
+        stored_rows(data_dir, "labels", "doc_id", "toxic")
+    )
     assert sorted((row.doc_id,) for row in rows) == sorted(stored_rows(data_dir, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    predicted, toxic = np.array([(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]).T
+    predicted, toxic = (
+        np.array([(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]).T
+    )
     assert toxic[predicted == 1].mean() > 0.9 and predicted[toxic == 1].mean() > 0.8

@@ -55,7 +55,9 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark):
         if is_new and sum(covered) >= 10 and sum(covered) / len(covered) >= 0.95:
             expected.append((tokens, sum(covered) / sum(labels), sum(covered) / len(covered)))
 
-    labelled = spark.createDataFrame([*rows, *rows[:50], (None, True), ("://x/news", None)], "url string, blocked boolean")
+    labelled = spark.createDataFrame(
+        [*rows, *rows[:50], (None, True), ("://x/news", None)], "url string, blocked boolean"
+    )
     assert_rows(mine_rules(labelled), [(tuple(f"path:{name}" for name in tokens), *rest) for tokens, *rest in expected])
     assert {tokens for tokens, *_ in expected} == {("pills",), ("bets", "free")}
     assert mine_rules(labelled.limit(0)) == []
@@ -63,7 +65,9 @@ def test_mined_rules_equal_a_search_of_all_combinations(spark):
 
 def test_many_tokens_that_always_come_together_do_not_explode(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rows = [(f"://h/{path}/{number}", True) for number in range(50)] + [(f"://h/{number}", False) for number in range(50)]
+    rows = (
+        [(f"://h/{path}/{number}", True) for number in range(50)] + [(f"://h/{number}", False) for number in range(50)]
+    )
     rules = mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
     assert len(rules) == 10 and all(rule.tokens[0].startswith("path:") for rule in rules)
 
