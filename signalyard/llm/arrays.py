@@ -89,12 +89,17 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 
 class Groups:
-    """The positions of equal keys, gathered. Groups are in the order of their keys."""
+    """The positions of equal keys, gathered. Groups are in the order of their keys, or of their value in ``by``."""
 
-    def __init__(self, keys: np.ndarray):
+    def __init__(self, keys: np.ndarray, by: np.ndarray | None = None):
         self.order = np.argsort(keys)
         self.starts = np.flatnonzero(changes(keys[self.order]))
         self.sizes = np.diff(self.starts, append=len(keys))
+        if by is not None:
+            ranking = np.argsort(by[self.order[self.starts]])
+            self.sizes = self.sizes[ranking]
+            self.order = self.order[ranges(self.starts[ranking], self.sizes)]
+            self.starts = offsets_of(self.sizes)[:-1]
         self.examples = self.order[self.starts]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -109,14 +114,14 @@ class Groups:
 
 
 class Lookup:
-    """A hash table from distinct 64-bit keys to values, probed with whole arrays."""
+    """A hash table from distinct 64-bit keys to values, or rows of values, probed with whole arrays."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float = 0):
         self.keys = pd.Index(keys.view(np.uint64))
-        self.values = np.append(values, values.dtype.type(default))
+        self.values = np.concatenate([values, np.full((1, *values.shape[1:]), default, values.dtype)])
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[self.keys.get_indexer(keys.view(np.uint64))]
+        return self.values.take(self.keys.get_indexer(keys.view(np.uint64)), axis=0)
 
 
 def mixed(columns: Sequence[np.ndarray], n_rows: int | None = None, seeds: np.ndarray | int = _SEED) -> np.ndarray:

@@ -68,7 +68,7 @@ def _settled(ids: np.ndarray, logs: np.ndarray, shards: int) -> pa.Table:
 def _ask(head: Head, ids: np.ndarray, grams: Grams) -> tuple[np.ndarray, pa.Table]:
     """The logarithms of the probabilities that the head knows, else 0, and parcels that ask for the others."""
     contexts, keys = keys_of(grams)
-    known = head.probabilities[keys]
+    known = head.probabilities(head.fractions[keys])
     rest = np.flatnonzero(known == 0)
     questions = deal(head.layout.home(contexts, keys)[rest], [column[rest] for column in [ids, *grams]])
     return np.log10(known, out=np.zeros(len(known)), where=known > 0), _marked(questions, False)
@@ -81,7 +81,7 @@ def _step(head: Broadcast, lower: Broadcast | None, id_shards: int) -> Callable[
         shard = Shard(head.value, stored)
         ids, *grams = unpack(traffic.filter(pc.invert(traffic["settled"])), 1 + head.value.order)
         contexts, keys = keys_of(grams)
-        factors = shard.probabilities(keys)
+        factors = head.value.probabilities(shard.fractions(keys))
         unseen = np.flatnonzero(factors == 0)
         factors[unseen] = shard.backoffs(contexts[unseen])
         logs, onward = np.log10(factors), []

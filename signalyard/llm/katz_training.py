@@ -3,7 +3,7 @@
 For each order, Spark runs these steps:
 
 1. Blocks of text count their n-grams, and send them to where the table of the order below holds their suffix.
-2. There the counts are added up, get the suffix's probability, and go on to the shard of their context.
+2. There the counts are added up, get the suffix's count and denominator, and go on to the shard of their context.
 3. The counts of counts over all shards give the Good-Turing discounts.
 4. Each context gets the weight that hands out exactly the discounted mass, and the shards are stored
    as a bucketed table, which later look-ups read without shuffling it.
@@ -49,7 +49,7 @@ _SPLIT_PER_SHARD = 16
 _HEAD_PER_SHARD = 256
 
 _TALLY = "struct<context: long, count: long, n: long, lower_mass: double>"
-_FREQUENT = "struct<key: long, last_word: long, count: long, probability: double>"
+_FREQUENT = "struct<key: long, last_word: long, count: long, total: long>"
 
 
 class _Frequent(NamedTuple):
@@ -58,21 +58,23 @@ class _Frequent(NamedTuple):
     keys: np.ndarray
     last_words: np.ndarray
     counts: np.ndarray
-    probabilities: np.ndarray
+    totals: np.ndarray
+
+    @property
+    def fractions(self) -> np.ndarray:
+        return np.column_stack([self.counts, self.totals])
 
 
 def _merged(grams: Grams, counts: np.ndarray | None) -> tuple[Grams, np.ndarray, np.ndarray]:
-    """The distinct n-grams with their counts and keys. Those with one word before the last lie together."""
+    """The distinct n-grams with their counts and keys, sorted by the last word of the context to compress well."""
     keys = mixed(grams)
-    groups = Groups(keys)
+    groups = Groups(keys, by=grams[-2] if len(grams) > 1 else None)
     totals = groups.sizes if counts is None else groups.sums(counts)
-    order = np.argsort(grams[-2:][0].astype(np.uint16)[groups.examples], kind="stable")
-    rows = groups.examples[order]
-    return [column[rows] for column in grams], totals[order], keys[rows]
+    return [column[groups.examples] for column in grams], totals, keys[groups.examples]
 
 
 def _counts(texts: DataFrame, order: int, codebook: Broadcast, layout: Broadcast, lower: Level | None) -> DataFrame:
-    """Parcels of (words, count, probability of the suffix), sharded by ``layout``. Unigrams have no suffix."""
+    """Parcels of (words, count, fraction of the suffix), sharded by ``layout``. Unigrams have no suffix."""
     lower_head = lower and lower.head
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,13 +83,13 @@ def _counts(texts: DataFrame, order: int, codebook: Broadcast, layout: Broadcast
             if lower_head:
                 yield from deal(lower_head.value.route(grams[1:], keys), [*grams, counts]).to_batches()
             else:
-                yield from deal(layout.value.home(*keys_of(grams)), [*grams, counts, np.zeros(len(keys))]).to_batches()
+                yield from deal(layout.value.home(*keys_of(grams)), [*grams, counts]).to_batches()
 
     def with_suffix(parcels: pa.Table, stored: pa.Table) -> pa.Table:
         *grams, counts = unpack(parcels, order + 1)
         grams, counts, keys = _merged(grams, counts)
-        suffix_probabilities = Shard(lower_head.value, stored).probabilities(mixed(grams[1:]))
-        return deal(layout.value.home(mixed(grams[:-1]), keys), [*grams, counts, suffix_probabilities])
+        fractions = Shard(lower_head.value, stored).fractions(mixed(grams[1:]))
+        return deal(layout.value.home(mixed(grams[:-1]), keys), [*grams, counts, *fractions.T])
 
     counted = texts.mapInArrow(count, PARCELS)
     return lower.beside(counted).applyInArrow(with_suffix, PARCELS) if lower else counted
@@ -98,20 +100,23 @@ def _with_list(row: pa.Table, name: str, items: pa.Table) -> pa.Table:
     return row.append_column(name, as_lists(structs, np.array([len(structs)])))
 
 
-def _by_context(parcels: DataFrame, order: int, layout: Broadcast) -> DataFrame:
+def _by_context(parcels: DataFrame, order: int, layout: Broadcast, lower_head: Broadcast | None) -> DataFrame:
     """A row for each shard: its n-grams by context, each context's lower mass, and tallies by count.
 
     The tallies name the split contexts, since other shards hold more of them; all others are context 0.
     """
 
     def gather(key: tuple, parcels: pa.Table) -> pa.Table:
-        *grams, counts, lower = unpack(parcels, order + 2)
-        if order == 1:  # longer n-grams were added up beside their suffix
-            grams, counts, _ = _merged(grams, counts)
+        if lower_head:
+            *grams, counts, suffix_counts, totals = (column.view(np.int64) for column in unpack(parcels, order + 3))
+            lower = lower_head.value.probabilities(np.column_stack([suffix_counts, totals]))
+        else:  # single words were not yet added up beside a suffix
+            words, counts = unpack(parcels, 2)
+            grams, counts, _ = _merged([words], counts.view(np.int64))
             lower = np.zeros(len(counts))
-        counts, lower = counts.view(np.int64), lower.view(float)
         contexts = mixed(grams[:-1], len(counts))
-        groups = Groups(contexts)
+        # Contexts that end in the same word have like weights, and compress best side by side.
+        groups = Groups(contexts, by=grams[-2] if lower_head else None)
         row = pack(key[0].as_py(), [column[groups.order] for column in [*grams, counts]])
         row = row.append_column("lower_masses", pa.array([groups.sums(lower).tobytes()]))
 
@@ -150,7 +155,7 @@ def _weighed(counted: DataFrame, order: int, discounts: np.ndarray, split: Broad
 
         top = np.flatnonzero(counts >= frequent_from)
         keys = mixed([column[top] for column in grams]).view(np.int64)
-        frequent = {"key": keys, "last_word": grams[-1][top], "count": counts[top], "probability": (kept / totals)[top]}
+        frequent = {"key": keys, "last_word": grams[-1][top], "count": counts[top], "total": totals[top]}
         return _with_list(widened(row, [totals, backoffs]), "frequent", pa.table(frequent))
 
     def weigh_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,19 +185,19 @@ def _least_count(n_with_count: dict[int, int], max_grams: int) -> int:
     return 1
 
 
-def _level(counts: DataFrame, order: int, layout: Broadcast, n_frequent: int, path: str) -> tuple[DataFrame, Head, _Frequent]:
+def _level(shards: DataFrame, order: int, layout: Broadcast, n_frequent: int, path: str) -> tuple[DataFrame, Head, _Frequent]:
     """Discount, weigh and store the n-grams of one order."""
-    with scratch_table(_by_context(counts, order, layout), "ngram-counts") as counted:
+    with scratch_table(shards, "ngram-counts") as counted:
         tallies = counted.select(F.inline("tallies"))
         n_with_count = dict(tallies.groupBy("count").agg(F.sum("n")).collect())  # at most sqrt(2 * tokens) rows
         discounts = good_turing_discounts(n_with_count)
         split = _split_weights(tallies, discounts)
         least = _least_count(n_with_count, n_frequent)
-        weighed = _weighed(counted, order, discounts, broadcast(counts.sparkSession, split), least)
+        weighed = _weighed(counted, order, discounts, broadcast(shards.sparkSession, split), least)
         table = _stored(weighed, layout.value.shards, path)
     listed = table.select(F.inline("frequent")).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     frequent = _Frequent(*(column.to_numpy() for column in listed))
-    head = Head(order, layout.value, discounts, Lookup(frequent.keys, frequent.probabilities), split[1])
+    head = Head(order, layout.value, discounts, Lookup(frequent.keys, frequent.fractions), split[1])
     return table.drop("frequent"), head, frequent
 
 
@@ -218,14 +223,15 @@ def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_h
         start_context = mixed([np.array([START])] * (n - 1), 1).view(np.int64)
         split_contexts = np.append(split_contexts, start_context)
         layout = broadcast(spark, Layout(shards, Lookup(split_contexts, np.ones(len(split_contexts), bool))))
-        counts = _counts(texts, n, codebook, layout, levels[-1] if levels else None)
+        lower = levels[-1] if levels else None
+        counts = _by_context(_counts(texts, n, codebook, layout, lower), n, layout, lower and lower.head)
         n_frequent = max_head if n == 1 else min(max_head, _HEAD_PER_SHARD * shards)
         table, head, frequent = _level(counts, n, layout, n_frequent, f"{folder}/order-{n}")
         keys = frequent.keys
         if n == 1:  # from here on the frequent words go by their short codes, under which only the head has them
             codebook = broadcast(spark, Codebook.of(frequent.last_words, frequent.counts))
             keys = mixed([codebook.value.shortened(frequent.last_words)]).view(np.int64)
-            head = replace(head, probabilities=Lookup(keys, frequent.probabilities))
+            head = replace(head, fractions=Lookup(keys, frequent.fractions))
         levels.append(Level(table, broadcast(spark, head)))
         split_contexts = keys[: _SPLIT_PER_SHARD * shards]
     return KatzModel(codebook, levels, shards)

@@ -93,19 +93,26 @@ class Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class Head:
-    """The broadcast part of one order's table: the n-grams and contexts that would draw too many look-ups."""
+    """The broadcast part of one order's table: the n-grams and contexts that would draw too many look-ups.
+
+    The *fraction* of an n-gram is its count and its context's denominator, or two zeros if it was never seen.
+    """
 
     order: int
     layout: Layout
     discounts: np.ndarray
-    probabilities: Lookup
+    fractions: Lookup
     split_backoffs: Lookup
 
+    def probabilities(self, fractions: np.ndarray) -> np.ndarray:
+        """The discounted probability that each fraction stands for."""
+        return discounted(fractions[:, 0], self.discounts) / np.maximum(fractions[:, 1], 1)
+
     def route(self, grams: Grams, anywhere: np.ndarray) -> np.ndarray:
         """A shard that can answer for each n-gram. For those in the head, the hash ``anywhere`` picks one."""
         contexts, keys = keys_of(grams)
         spread = shard_of(anywhere, self.layout.shards)
-        return np.where(self.probabilities[keys] > 0, spread, self.layout.home(contexts, keys))
+        return np.where(self.fractions[keys][:, 0] > 0, spread, self.layout.home(contexts, keys))
 
 
 def discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
@@ -118,20 +125,18 @@ class Shard:
 
     def __init__(self, head: Head, stored: pa.Table):
         *grams, counts, totals, backoffs = unpack(stored, head.order + 3)
-        contexts, keys = keys_of(grams)
-        firsts = np.flatnonzero(changes(contexts))
-        self._head = head
-        self._probabilities = Lookup(keys, discounted(counts, head.discounts) / totals)
-        self._backoffs = Lookup(contexts[firsts], backoffs[firsts].view(float), default=1)
-
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """The discounted probability of each n-gram, or 0 if it was never seen."""
-        found = self._probabilities[keys]
-        missing = np.flatnonzero(found == 0)
-        found[missing] = self._head.probabilities[keys[missing]]
+        self._contexts, keys = keys_of(grams)
+        self._head, self._backoffs = head, backoffs.view(float)
+        self._fractions = Lookup(keys, np.column_stack([counts, totals]).view(np.int64))
+
+    def fractions(self, keys: np.ndarray) -> np.ndarray:
+        """The fraction of each n-gram that is at home here or in the head."""
+        found = self._fractions[keys]
+        missing = np.flatnonzero(found[:, 0] == 0)
+        found[missing] = self._head.fractions[keys[missing]]
         return found
 
     def backoffs(self, contexts: np.ndarray) -> np.ndarray:
         """The backoff weight of each context, or 1 if it was never seen."""
-        split = self._head.split_backoffs[contexts]
-        return np.where(split > 0, split, self._backoffs[contexts])
+        firsts, split = np.flatnonzero(changes(self._contexts)), self._head.split_backoffs[contexts]
+        return np.where(split > 0, split, Lookup(self._contexts[firsts], self._backoffs[firsts], default=1)[contexts])
