@@ -23,6 +23,17 @@ from signalyard.llm.text_statistics import quality_features, text_statistics
 Features = dict[str, np.ndarray] | dict[str, Column]
 
 
+class BaseTest(NamedTuple):
+    """Fixed limits that come before all learned rules."""
+
+    min_words: int = 10
+    max_repeat_percent: int = 20
+
+    def fails(self, counts: Column) -> Column:
+        too_repetitive = 100 * counts.n_repeat_words > self.max_repeat_percent * counts.n_words
+        return (counts.n_words < self.min_words) | too_repetitive
+
+
 class Condition(NamedTuple):
     """A feature above, or not above, a threshold."""
 
@@ -104,10 +115,13 @@ def cover(features: dict[str, np.ndarray], bad: np.ndarray, min_covered: int = 3
         remaining &= ~covered
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> list[Rule]:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, base: BaseTest = BaseTest()
+) -> list[Rule]:
     """Learn rules that reject the ``docs`` (doc_id, text) whose ``labels`` (doc_id, quality) are 0.
 
     The statistics of at most ``max_examples`` labelled documents, chosen by hash, are collected.
+    Those that fail the ``base`` test are covered already, and would only make rules look better than they are.
     Rows with a null id or label teach nothing, and an id that is repeated teaches once.
     Without examples of both kinds there are no rules.
     """
@@ -115,7 +129,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     sample = labelled_sample(docs, labels.select("doc_id", F.col("quality").alias("label")), max_examples)
     measured = sample.select("doc_id", "label", text_statistics("text").alias("statistics"))
     examples = measured.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
-    rows = sorted(examples.select(F.xxhash64("doc_id"), F.col("label") == 0, *features.values()).collect())
+    undecided = examples.filter(~base.fails(F.col("statistics")))
+    rows = sorted(undecided.select(F.xxhash64("doc_id"), F.col("label") == 0, *features.values()).collect())
     bad, *values = np.array([row[1:] for row in rows], float).reshape(-1, 1 + len(features)).T
     return cover(dict(zip(features, values)), bad.astype(bool))
 
@@ -128,17 +143,16 @@ def first_fitting_rule(rules: list[Rule], features: dict[str, Column]) -> Column
     return decision
 
 
-def quality_verdict(text: Column | str, rules: list[Rule], min_words: int = 10, max_repeat_percent: int = 20) -> Column:
+def quality_verdict(text: Column | str, rules: list[Rule], base: BaseTest = BaseTest()) -> Column:
     """The struct of ``text_statistics`` with ``base_failed``, ``rule`` (the first that fits) and ``kept``.
 
-    A text fails the base test if it has fewer than ``min_words`` words, as null and empty texts do, or
-    if more than ``max_repeat_percent`` of them are repeated. It is kept if it passes and no rule fits.
+    A text fails the base test if it has too few words, as null and empty texts do, or if too many of
+    them are repeated. It is kept if it passes and no rule fits.
     Each row is judged by its whole text alone, so repeated rows agree and other columns do not matter.
     """
 
     def judge(counts: Column) -> Column:
-        too_repetitive = 100 * counts.n_repeat_words > max_repeat_percent * counts.n_words
-        base_failed = (counts.n_words < min_words) | too_repetitive
+        base_failed = base.fails(counts)
         rule = first_fitting_rule(rules, quality_features(counts))
         kept = ~base_failed & rule.isNull()
         return counts.withField("base_failed", base_failed).withField("rule", rule).withField("kept", kept)
