@@ -17,7 +17,6 @@ These filters decide which pairs are counted, and none of them can lose a link:
 from __future__ import annotations
 
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,48 +36,43 @@ _PIVOT_GROWTH = 128
 # How many members of a bucket one task compares with its pivots.
 _TILE_MEMBERS = 256
 
-
-class _Cutter(NamedTuple):
-    """Turns the shared n-grams of whole sets into their prefixes, signatures and segments."""
-
-    threshold: Fraction
-    fragments: int
-
-    SCHEMA = "digest long, size long, private long, signature array<long>, prefix array<long>, segments array<array<long>>"
-
-    def cut(self, parcels: pa.Table) -> pa.Table:
-        digests, sizes, grams, frequencies = unpack(parcels, 4)
-        sets = Groups(mixed([digests, sizes]))
-        size = sizes[sets.examples].view(np.int64)
-        # A link needs an overlap of at least threshold * size, so the last shared n-grams can be left out.
-        prefix_lengths = sets.sizes + 1 + (-size * self.threshold.numerator) // self.threshold.denominator
-        alive = prefix_lengths > 0
-        n_sets, n_shared, rows = int(alive.sum()), sets.sizes[alive], sets.order[np.repeat(alive, sets.sizes)]
-
-        offsets, owners = offsets_of(n_shared), np.repeat(np.arange(n_sets), n_shared)
-        rarest_first = np.empty_like(rows)
-        for start, end in zip(offsets, offsets[1:]):
-            rows[start:end] = own = rows[start:end][np.argsort(grams[rows[start:end]])]
-            rarest_first[start:end] = own[np.argsort(frequencies[own], kind="stable")]
-        prefixes = grams[rarest_first[ranges(offsets[:-1], prefix_lengths[alive])]]
-
-        def tally(places: np.ndarray, n_places: int) -> np.ndarray:
-            return np.bincount(owners * n_places + places.astype(np.int64), minlength=n_sets * n_places)
-
-        grams = grams[rows]
-        parities = np.zeros((n_sets, _SIGNATURE_WORDS), np.uint64)
-        np.bitwise_xor.at(parities, (owners, (grams >> 6) % _SIGNATURE_WORDS), 1 << (grams & 63))
-        segments = as_lists(grams.view(np.int64), tally(shard_of(grams, self.fragments), self.fragments))
-        return pa.table(
-            {
-                "digest": digests[sets.examples[alive]].view(np.int64),
-                "size": size[alive],
-                "private": size[alive] - n_shared,
-                "signature": as_lists(parities.ravel().view(np.int64), np.full(n_sets, _SIGNATURE_WORDS)),
-                "prefix": as_lists(prefixes.view(np.int64), prefix_lengths[alive]),
-                "segments": as_lists(segments, np.full(n_sets, self.fragments)),
-            }
-        )
+_SETS = "digest long, size long, private long, signature array<long>, prefix array<long>, segments array<array<long>>"
+
+
+def _cut(parcels: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
+    """Turn the shared n-grams of whole sets into prefixes, signatures and segments, for the sets that can link."""
+    digests, sizes, grams, frequencies = unpack(parcels, 4)
+    sets = Groups(mixed([digests, sizes]))
+    size = sizes[sets.examples].view(np.int64)
+    # A link needs an overlap of at least threshold * size, so the last shared n-grams can be left out.
+    prefix_lengths = sets.sizes + 1 + (-size * threshold.numerator) // threshold.denominator
+    alive = prefix_lengths > 0
+    n_sets, n_shared, rows = int(alive.sum()), sets.sizes[alive], sets.order[np.repeat(alive, sets.sizes)]
+
+    offsets, owners = offsets_of(n_shared), np.repeat(np.arange(n_sets), n_shared)
+    rarest_first = np.empty_like(rows)
+    for start, end in zip(offsets, offsets[1:]):
+        rows[start:end] = own = rows[start:end][np.argsort(grams[rows[start:end]])]
+        rarest_first[start:end] = own[np.argsort(frequencies[own], kind="stable")]
+    prefixes = grams[rarest_first[ranges(offsets[:-1], prefix_lengths[alive])]]
+
+    def tally(places: np.ndarray, n_places: int) -> np.ndarray:
+        return np.bincount(owners * n_places + places.astype(np.int64), minlength=n_sets * n_places)
+
+    grams = grams[rows]
+    parities = np.zeros((n_sets, _SIGNATURE_WORDS), np.uint64)
+    np.bitwise_xor.at(parities, (owners, (grams >> 6) % _SIGNATURE_WORDS), 1 << (grams & 63))
+    segments = as_lists(grams.view(np.int64), tally(shard_of(grams, fragments), fragments))
+    return pa.table(
+        {
+            "digest": digests[sets.examples[alive]].view(np.int64),
+            "size": size[alive],
+            "private": size[alive] - n_shared,
+            "signature": as_lists(parities.ravel().view(np.int64), np.full(n_sets, _SIGNATURE_WORDS)),
+            "prefix": as_lists(prefixes.view(np.int64), prefix_lengths[alive]),
+            "segments": as_lists(segments, np.full(n_sets, fragments)),
+        }
+    )
 
 
 class JaccardJoin:
@@ -93,11 +87,11 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, fragments: int = 8):
         if width < 1 or fragments < 1 or not 0.001 <= threshold <= 1:
             raise ValueError("width and fragments must be positive, and threshold from 0.001 to 1.")
-        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self._threshold = exact = Fraction(threshold).limit_denominator(1_000_000)
         census = ShingleCensus(docs, width)
         shards = shard_count(docs.sparkSession, census.n_postings)
-        cutter = _Cutter(self._threshold, fragments)
-        sets = by_shard(census.shared_postings(shards), shards).applyInArrow(lambda rows: cutter.cut(rows), cutter.SCHEMA)
+        postings = by_shard(census.shared_postings(shards), shards)
+        sets = postings.applyInArrow(lambda parcels: _cut(parcels, exact, fragments), _SETS)
         # Sets with few private n-grams lie in the middle of their groups, and get the smallest numbers.
         centrality = F.shiftleft(F.ceil(127 * F.col("private") / F.col("size")), 56)
         self._sets = materialize(sets.withColumn("node", centrality + F.monotonically_increasing_id()))

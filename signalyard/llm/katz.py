@@ -132,7 +132,8 @@ class KatzModel:
 
         traffic = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, _TRAFFIC)
         for level, lower in zip(self.levels[::-1], [*self.levels[-2::-1], None]):
-            traffic = level.beside(traffic, lanes).applyInArrow(_step(level.head, lower and lower.head, id_shards), _TRAFFIC)
+            step = _step(level.head, lower and lower.head, id_shards)
+            traffic = level.beside(traffic, lanes).applyInArrow(step, _TRAFFIC)
         return traffic.groupBy("shard").applyInArrow(_totals, "doc_id long, score double")
 
     def _token_counts(self) -> DataFrame:

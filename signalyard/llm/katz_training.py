@@ -185,7 +185,9 @@ def _least_count(n_with_count: dict[int, int], max_grams: int) -> int:
     return 1
 
 
-def _level(shards: DataFrame, order: int, layout: Broadcast, n_frequent: int, path: str) -> tuple[DataFrame, Head, _Frequent]:
+def _level(
+    shards: DataFrame, order: int, layout: Broadcast, n_frequent: int, path: str
+) -> tuple[DataFrame, Head, _Frequent]:
     """Discount, weigh and store the n-grams of one order."""
     with scratch_table(shards, "ngram-counts") as counted:
         tallies = counted.select(F.inline("tallies"))

@@ -52,7 +52,9 @@ def _pairs(sections: DataFrame) -> DataFrame:
     holders = held.groupBy("hash").agg(F.min("place").alias("source"), F.count("*").alias("frequency"))
     met = held.join(shuffled(holders.filter("frequency > 1")), "hash")
     later = met.filter("place.doc_id != source.doc_id or place.version != source.version")
-    return later.groupBy("place", "source").agg(F.min("frequency").alias("frequency"), F.collect_list("hash").alias("leads"))
+    return later.groupBy("place", "source").agg(
+        F.min("frequency").alias("frequency"), F.collect_list("hash").alias("leads")
+    )
 
 
 def _copied_blocks(section: dict, min_chars: int) -> Iterator[tuple]:

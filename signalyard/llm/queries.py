@@ -57,7 +57,7 @@ def vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from the ``docs`` that ``labels`` confirms as toxic and from all ``docs``. Other labels give only the prior."""
+    """Learn from all ``docs`` and those that ``labels`` confirms as toxic. Other labels give only the prior."""
     return train_toxicity(docs, labels.filter("toxic = 1"), class_prior(labels))
 
 
@@ -125,7 +125,7 @@ def block_max_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @with_defaults
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page. The pages that the list decides are the labels from which rules for the rest are mined."""
+    """Allow or block each page. Rules for those that the list leaves open are mined from those that it decides."""
     pages = read(spark, data_dir, "pages").select("page_id", "url")
     labelled = pages.withColumn("blocked", listed_verdict("url", URL_LIST).verdict == BLOCK)
     judged = judge_urls(pages, URL_LIST, mine_rules(labelled))

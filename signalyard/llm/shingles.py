@@ -43,6 +43,10 @@ class ShingleSets(NamedTuple):
     digests: np.ndarray
     grams: np.ndarray
 
+    def smallest(self) -> np.ndarray:
+        """The first member of each set as a signed number; 0 for an empty set."""
+        return np.append(self.grams.view(np.int64), 0)[np.where(self.sizes > 0, offsets_of(self.sizes)[:-1], -1)]
+
     def distinct(self) -> ShingleSets:
         """These sets without their copies."""
         stays = np.zeros(len(self.sizes), bool)

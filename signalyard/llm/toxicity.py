@@ -97,20 +97,20 @@ def _training_texts(docs: DataFrame, toxic: DataFrame, max_toxic: int, max_unlab
 
     @F.arrow_udf("long")
     def smallest_shingle(texts: pa.Array) -> pa.Array:
-        sets = [shingle_sets(block, 5) for block in text_blocks(texts)]
-        firsts = [np.append(grams.view(np.int64), 0)[np.cumsum(sizes) - sizes] * (sizes > 0) for sizes, _, grams in sets]
-        return pa.array(np.concatenate(firsts))
+        return pa.array(np.concatenate([shingle_sets(block, 5).smallest() for block in text_blocks(texts)]))
 
     def sample(ids: DataFrame, confirmed: bool, size: int) -> DataFrame:
         rows = labelled_sample(docs, ids.select("doc_id", F.lit(confirmed).alias("label")), size)
         return rows.select(F.col("label").alias("confirmed"), _prepared("text").alias("text"))
 
     both = sample(toxic, True, max_toxic).union(sample(docs, False, max_unlabelled))
-    once = both.withColumn("group", smallest_shingle("text")).groupBy("confirmed", "group").agg(F.min("text").alias("text"))
-    return materialize(once.drop("group"))
+    alike = both.withColumn("group", smallest_shingle("text")).groupBy("confirmed", "group")
+    return materialize(alike.agg(F.min("text").alias("text")).drop("group"))
 
 
-def _telling_stems(texts: DataFrame, prior: float, sizes: dict[bool, int], min_evidence: float, limit: int) -> np.ndarray:
+def _telling_stems(
+    texts: DataFrame, prior: float, sizes: dict[bool, int], min_evidence: float, limit: int
+) -> np.ndarray:
     """The stems whose holders are mostly toxic, by how unlikely their count among the confirmed texts is by chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

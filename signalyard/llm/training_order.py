@@ -72,7 +72,9 @@ class ShardLayout:
 
     def slots(self, first_shard: int, end_shard: int) -> range:
         """The slots of the shards from ``first_shard`` up to ``end_shard``."""
-        return range(first_shard * self.sequences_per_shard, min(end_shard * self.sequences_per_shard, self.n_sequences))
+        return range(
+            first_shard * self.sequences_per_shard, min(end_shard * self.sequences_per_shard, self.n_sequences)
+        )
 
 
 def _shard_name(shard: int) -> str:
