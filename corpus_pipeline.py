@@ -54,7 +54,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @with_defaults
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources, null included, have their target weights. Copies keep their id."""
+    """Leave out or repeat rows until the sources, null included, have their target weights. Copies keep their id."""
     return mix_sources(docs.select(COLUMNS), cyclic_weights(docs, SOURCE_WEIGHTS), **MIX)
 
 
