@@ -123,6 +123,10 @@ class Lookup:
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values.take(self.keys.get_indexer(keys.view(np.uint64)), axis=0)
 
+    def items(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and their values."""
+        return self.keys.to_numpy(), self.values[:-1]
+
 
 def mixed(columns: Sequence[np.ndarray], n_rows: int | None = None, seeds: np.ndarray | int = _SEED) -> np.ndarray:
     """A 64-bit hash of each row of 64-bit columns; ``seeds`` may be the hashes of columns before them.

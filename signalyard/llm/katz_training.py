@@ -13,7 +13,6 @@ No n-gram is pruned. Only parts of bounded size are collected: counts of counts,
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from signalyard.llm.arrays import Groups, Lookup, as_lists, blocks, broadcast, changes, mixed
 from signalyard.llm.columns import text_bytes
 from signalyard.llm.katz import BYTES_PER_TOKEN, KatzModel, Level
+from signalyard.llm.katz_storage import save_heads, write_table
 from signalyard.llm.ngram_tables import (
     MAX_DISCOUNTED,
     START,
@@ -166,16 +166,6 @@ def _weighed(counted: DataFrame, order: int, discounts: np.ndarray, split: Broad
     return counted.drop("tallies").mapInArrow(weigh_all, f"{PARCELS}, frequent array<{_FREQUENT}>")
 
 
-def _stored(shards: DataFrame, n_shards: int, path: str) -> DataFrame:
-    """Write a table bucketed by shard and read it back. Its name is needed only for that; its files stay."""
-    spark, name = shards.sparkSession, f"ngrams_{uuid.uuid4().hex}"
-    buckets = min(n_shards, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    shards.write.bucketBy(buckets, "shard").saveAsTable(name, "parquet", path=path)
-    table = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return table
-
-
 def _least_count(n_with_count: dict[int, int], max_grams: int) -> int:
     """The smallest count that no more than ``max_grams`` n-grams reach."""
     for count in sorted(n_with_count, reverse=True):
@@ -186,7 +176,7 @@ def _least_count(n_with_count: dict[int, int], max_grams: int) -> int:
 
 
 def _level(
-    shards: DataFrame, order: int, layout: Broadcast, n_frequent: int, path: str
+    shards: DataFrame, order: int, layout: Broadcast, n_frequent: int, folder: str
 ) -> tuple[DataFrame, Head, _Frequent]:
     """Discount, weigh and store the n-grams of one order."""
     with scratch_table(shards, "ngram-counts") as counted:
@@ -196,7 +186,7 @@ def _level(
         split = _split_weights(tallies, discounts)
         least = _least_count(n_with_count, n_frequent)
         weighed = _weighed(counted, order, discounts, broadcast(shards.sparkSession, split), least)
-        table = _stored(weighed, layout.value.shards, path)
+        table = write_table(weighed, layout.value.shards, folder, order)
     listed = table.select(F.inline("frequent")).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     frequent = _Frequent(*(column.to_numpy() for column in listed))
     head = Head(order, layout.value, discounts, Lookup(frequent.keys, frequent.fractions), split[1])
@@ -210,13 +200,13 @@ def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_h
     text. Repeated rows count each time, and other columns are ignored. What discounting frees among
     the single words is the probability of an unknown word, so an empty table makes every text certain.
 
-    The tables go into ``folder``, by default a new one in the shared folder. At most ``max_head``
-    entries of each are broadcast; no result depends on that number.
+    The tables go into the new ``folder``, which ``load_katz`` can open again, or else into the shared one.
+    At most ``max_head`` entries of each are broadcast; no result depends on that number.
     """
     if order < 1:
         raise ValueError("order must be positive.")
     spark, texts = docs.sparkSession, docs.select("text")
-    folder = qualified(spark, folder or new_folder(spark, "katz"))
+    place = qualified(spark, folder or new_folder(spark, "katz"))
     shards = shard_count(spark, text_bytes(texts) // BYTES_PER_TOKEN)
     split_contexts = np.empty(0, np.int64)
     codebook = broadcast(spark, Codebook.of(split_contexts, split_contexts))
@@ -224,11 +214,11 @@ def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_h
     for n in range(1, order + 1):
         start_context = mixed([np.array([START])] * (n - 1), 1).view(np.int64)
         split_contexts = np.append(split_contexts, start_context)
-        layout = broadcast(spark, Layout(shards, Lookup(split_contexts, np.ones(len(split_contexts), bool))))
+        layout = broadcast(spark, Layout.splitting(split_contexts, shards))
         lower = levels[-1] if levels else None
         counts = _by_context(_counts(texts, n, codebook, layout, lower), n, layout, lower and lower.head)
         n_frequent = max_head if n == 1 else min(max_head, _HEAD_PER_SHARD * shards)
-        table, head, frequent = _level(counts, n, layout, n_frequent, f"{folder}/order-{n}")
+        table, head, frequent = _level(counts, n, layout, n_frequent, place)
         keys = frequent.keys
         if n == 1:  # from here on the frequent words go by their short codes, under which only the head has them
             codebook = broadcast(spark, Codebook.of(frequent.last_words, frequent.counts))
@@ -236,4 +226,7 @@ def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_h
             head = replace(head, fractions=Lookup(keys, frequent.fractions))
         levels.append(Level(table, broadcast(spark, head)))
         split_contexts = keys[: _SPLIT_PER_SHARD * shards]
-    return KatzModel(codebook, levels, shards)
+    model = KatzModel(codebook, levels, shards)
+    if folder:
+        save_heads(spark, model, place)
+    return model

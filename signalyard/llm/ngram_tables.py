@@ -87,6 +87,10 @@ class Layout(NamedTuple):
     shards: int
     is_split: Lookup
 
+    @classmethod
+    def splitting(cls, contexts: np.ndarray, shards: int) -> Layout:
+        return cls(shards, Lookup(contexts, np.ones(len(contexts), bool)))
+
     def home(self, contexts: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return shard_of(np.where(self.is_split[contexts], keys, contexts), self.shards)
 

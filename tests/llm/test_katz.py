@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from signalyard.llm import katz, queries
+from signalyard.llm.katz_storage import load_katz
 from signalyard.llm.katz_training import train_katz
 from signalyard.llm.ngram_tables import good_turing_discounts
 from tests.llm.support import DOCS, ODD_TEXTS, prose, stored_rows, words
@@ -97,9 +98,10 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, max_head):
     assert_rows(model.add_one_scores(docs), [(doc_id, *plain.baseline(text)) for doc_id, text in enumerate(scored, -3)])
 
 
-def test_rows_of_one_id_add_up_and_tables_are_not_shuffled(spark):
+def test_a_reopened_model_adds_up_rows_of_one_id_without_shuffling_its_tables(spark, tmp_path):
     plain = PlainKatz(["a b", "b a a"], 2)
-    model = train_katz(spark.createDataFrame([(1, "a b"), (1, "b a a")], DOCS), order=2, max_head=1)
+    train_katz(spark.createDataFrame([(1, "a b"), (1, "b a a")], DOCS), 2, f"{tmp_path}/it's here", max_head=1)
+    model = load_katz(spark, f"{tmp_path}/it's here")
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "b"), (None, "c")], DOCS)
     scores = model.scores(docs)
     assert scores._jdf.queryExecution().executedPlan().toString().count("Bucketed: true") == 2
