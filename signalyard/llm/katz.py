@@ -6,6 +6,9 @@
 The model is far too large to broadcast, so the tokens travel to it. Each step of the recursion is
 one shuffle: a token goes to the shard of the table that would hold its n-gram, and if it is not there,
 picks up the backoff weight and goes on, one word shorter, to the table of the next lower order.
+
+A shard may draw too many tokens, because the corpus is larger than the model's or repeats what the
+model never saw. It is then copied into several *lanes*, each of which serves some of the documents.
 """
 
 from __future__ import annotations
@@ -19,18 +22,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.arrays import Groups, as_lists, blocks, changes, list_sums
-from signalyard.llm.columns import text_bytes
-from signalyard.llm.ngram_tables import Grams, Head, Shard, keys_of
+from signalyard.llm.arrays import Groups, as_lists, blocks, broadcast, changes, list_sums, mixed, offsets_of
+from signalyard.llm.ngram_tables import Grams, Shard, keys_of
 from signalyard.llm.parcels import PARCELS, SHARD_ROWS, deal, shard_of, unpack
 from signalyard.operators.bounded import shuffled
 from signalyard.workspace import materialize
 
-# A cautious guess, used only to size shards.
-BYTES_PER_TOKEN = 6
+# The share of the documents from which the load of each shard is forecast. No score depends on it.
+FORECAST_SHARE = 0.02
 
 # Stands for a null id inside arrays.
 _NO_ID = -(2**63)
@@ -44,13 +46,34 @@ class Level(NamedTuple):
     table: DataFrame
     head: Broadcast
 
-    def beside(self, parcels: DataFrame, lanes: int = 1) -> PandasCogroupedOps:
-        """Group ``parcels`` with their shard of the table. Several lanes share a shard's parcels, each with a copy."""
-        if lanes == 1:
-            return parcels.groupBy("shard").cogroup(self.table.groupBy("shard"))
-        dealt = parcels.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(lanes)))
-        copies = self.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        return dealt.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+
+class _Lanes(NamedTuple):
+    """The lanes of one order's table: those of shard ``s`` are numbered from ``firsts[s]`` up to ``firsts[s + 1]``."""
+
+    head: Broadcast
+    firsts: Broadcast
+
+    def copies(self, table: DataFrame) -> DataFrame:
+        """The table with a row for each lane. Where lanes and shards are the same, it need not move."""
+        firsts = self.firsts.value
+        if firsts[-1] == len(firsts) - 1:
+            return table
+        lanes = pa.table(
+            {"shard": np.repeat(np.arange(len(firsts) - 1), np.diff(firsts)), "lane": np.arange(firsts[-1])}
+        )
+        copied = table.join(table.sparkSession.createDataFrame(lanes).hint("merge"), "shard")
+        return copied.withColumn("shard", F.col("lane").cast("int")).drop("lane")
+
+    def ask(self, ids: np.ndarray, grams: Grams) -> tuple[np.ndarray, pa.Table]:
+        """The logarithms of the probabilities that the head knows, else 0, and parcels that ask for the others."""
+        head, firsts = self.head.value, self.firsts.value
+        contexts, keys = keys_of(grams)
+        known = head.probabilities(head.fractions[keys])
+        rest = np.flatnonzero(known == 0)
+        lanes, columns = head.layout.home(contexts, keys)[rest], [column[rest] for column in [ids, *grams]]
+        if firsts[-1] > head.layout.shards:
+            lanes = firsts[lanes] + mixed(columns[:1]).view(np.int64) % np.diff(firsts)[lanes]
+        return np.log10(known, out=np.zeros(len(known)), where=known > 0), _marked(deal(lanes, columns), False)
 
 
 def _marked(parcels: pa.Table, settled: bool) -> pa.Table:
@@ -62,19 +85,10 @@ def _settled(ids: np.ndarray, logs: np.ndarray, shards: int) -> pa.Table:
     runs = np.flatnonzero(changes(ids))
     ids, groups = ids[runs], Groups(ids[runs])
     ids, sums = ids[groups.examples], groups.sums(np.add.reduceat(logs, runs))
-    return _marked(deal(shard_of(keys_of([ids])[1], shards), [ids, sums]), True)
-
-
-def _ask(head: Head, ids: np.ndarray, grams: Grams) -> tuple[np.ndarray, pa.Table]:
-    """The logarithms of the probabilities that the head knows, else 0, and parcels that ask for the others."""
-    contexts, keys = keys_of(grams)
-    known = head.probabilities(head.fractions[keys])
-    rest = np.flatnonzero(known == 0)
-    questions = deal(head.layout.home(contexts, keys)[rest], [column[rest] for column in [ids, *grams]])
-    return np.log10(known, out=np.zeros(len(known)), where=known > 0), _marked(questions, False)
+    return _marked(deal(shard_of(mixed([ids]), shards), [ids, sums]), True)
 
 
-def _step(head: Broadcast, lower: Broadcast | None, id_shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _step(head: Broadcast, lower: _Lanes | None, id_shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """One step of the recursion, in one shard. Below single words lies only the unknown word, which is certain."""
 
     def answer(traffic: pa.Table, stored: pa.Table) -> pa.Table:
@@ -86,7 +100,7 @@ def _step(head: Broadcast, lower: Broadcast | None, id_shards: int) -> Callable[
         factors[unseen] = shard.backoffs(contexts[unseen])
         logs, onward = np.log10(factors), []
         if lower:
-            lower_logs, questions = _ask(lower.value, ids[unseen], [column[unseen] for column in grams[1:]])
+            lower_logs, questions = lower.ask(ids[unseen], [column[unseen] for column in grams[1:]])
             logs[unseen] += lower_logs
             onward.append(questions)
         earlier_ids, earlier_logs = unpack(traffic.filter(traffic["settled"]), 2)
@@ -116,24 +130,41 @@ class KatzModel:
     levels: list[Level]
     shards: int
 
+    def _lanes(self, docs: DataFrame) -> list[_Lanes]:
+        """For each order, so many lanes that none is likely to get more than twice the rows of a shard."""
+        codebook, heads, shards = self.codebook, [level.head for level in self.levels], self.shards
+
+        def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                grams = codebook.value.ngrams(block["text"], len(heads))[1]
+                for head in (head.value for head in heads):
+                    contexts, keys = keys_of(grams[-head.order :])
+                    asked = head.layout.home(contexts, keys)[head.fractions[keys][:, 0] == 0]
+                    homes, counts = np.unique(asked.astype(np.int64), return_counts=True)
+                    yield pa.record_batch({"place": (head.order - 1) * shards + homes, "n": counts})
+
+        loads = docs.select("text").sample(FORECAST_SHARE, seed=0).mapInArrow(forecast, "place long, n long")
+        places, needed = loads.groupBy("place").agg(F.ceil(F.sum("n") / FORECAST_SHARE / (2 * SHARD_ROWS))).toArrow()
+        counts = np.ones((len(heads), shards), np.int64)
+        counts.flat[places.to_numpy()] = needed.to_numpy()
+        return [_Lanes(head, broadcast(docs.sparkSession, offsets_of(own))) for head, own in zip(heads, counts)]
+
     def scores(self, docs: DataFrame) -> DataFrame:
         """doc_id and score, the log10 of the text's probability, which is always finite."""
-        codebook, top, order = self.codebook, self.levels[-1].head, len(self.levels)
-        # A corpus much larger than the model's is shared among lanes, so that a task's work stays bounded.
-        lanes = max(1, round(text_bytes(docs) / BYTES_PER_TOKEN / SHARD_ROWS / self.shards))
-        id_shards = self.shards * lanes
+        lanes = self._lanes(docs)
+        codebook, top, order, id_shards = self.codebook, lanes[-1], len(lanes), int(lanes[-1].firsts.value[-1])
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 n_tokens, grams = codebook.value.ngrams(block["text"], order)
                 ids = np.repeat(block["doc_id"].fill_null(_NO_ID).to_numpy(), n_tokens)
-                logs, questions = _ask(top.value, ids, grams)
+                logs, questions = top.ask(ids, grams)
                 yield from pa.concat_tables([_settled(ids, logs, id_shards), questions]).to_batches()
 
         traffic = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, _TRAFFIC)
-        for level, lower in zip(self.levels[::-1], [*self.levels[-2::-1], None]):
-            step = _step(level.head, lower and lower.head, id_shards)
-            traffic = level.beside(traffic, lanes).applyInArrow(step, _TRAFFIC)
+        for level, own, lower in reversed(list(zip(self.levels, lanes, [None, *lanes]))):
+            beside = traffic.groupBy("shard").cogroup(own.copies(level.table).groupBy("shard"))
+            traffic = beside.applyInArrow(_step(level.head, lower, id_shards), _TRAFFIC)
         return traffic.groupBy("shard").applyInArrow(_totals, "doc_id long, score double")
 
     def _token_counts(self) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.arrays import Groups, Lookup, as_lists, blocks, broadcast, changes, mixed
 from signalyard.llm.columns import text_bytes
-from signalyard.llm.katz import BYTES_PER_TOKEN, KatzModel, Level
+from signalyard.llm.katz import KatzModel, Level
 from signalyard.llm.katz_storage import save_heads, write_table
 from signalyard.llm.ngram_tables import (
     MAX_DISCOUNTED,
@@ -44,6 +44,8 @@ from signalyard.llm.parcels import PARCELS, by_shard, deal, pack, shard_count, u
 from signalyard.storage import qualified
 from signalyard.workspace import new_folder, scratch_table
 
+# A cautious guess, used only to size shards.
+_BYTES_PER_TOKEN = 6
 # So many of the most frequent contexts for each shard are split, which keeps the others below a 16th of one.
 _SPLIT_PER_SHARD = 16
 _HEAD_PER_SHARD = 256
@@ -92,7 +94,9 @@ def _counts(texts: DataFrame, order: int, codebook: Broadcast, layout: Broadcast
         return deal(layout.value.home(mixed(grams[:-1]), keys), [*grams, counts, *fractions.T])
 
     counted = texts.mapInArrow(count, PARCELS)
-    return lower.beside(counted).applyInArrow(with_suffix, PARCELS) if lower else counted
+    if not lower:
+        return counted
+    return counted.groupBy("shard").cogroup(lower.table.groupBy("shard")).applyInArrow(with_suffix, PARCELS)
 
 
 def _with_list(row: pa.Table, name: str, items: pa.Table) -> pa.Table:
@@ -207,7 +211,7 @@ def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_h
         raise ValueError("order must be positive.")
     spark, texts = docs.sparkSession, docs.select("text")
     place = qualified(spark, folder or new_folder(spark, "katz"))
-    shards = shard_count(spark, text_bytes(texts) // BYTES_PER_TOKEN)
+    shards = shard_count(spark, text_bytes(texts) // _BYTES_PER_TOKEN)
     split_contexts = np.empty(0, np.int64)
     codebook = broadcast(spark, Codebook.of(split_contexts, split_contexts))
     levels: list[Level] = []

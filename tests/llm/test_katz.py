@@ -94,6 +94,8 @@ def test_scores_equal_the_plain_recursion(spark, monkeypatch, order, max_head):
     )
     if order == 3:  # as if the corpus were far larger than the model's
         monkeypatch.setattr(katz, "SHARD_ROWS", 1000)
+        monkeypatch.setattr(katz, "FORECAST_SHARE", 1.0)
+        assert all(lanes.firsts.value[-1] > model.shards for lanes in model._lanes(docs))
     assert_rows(model.scores(docs), [(doc_id, plain.score(text)) for doc_id, text in enumerate(scored, -3)])
     assert_rows(model.add_one_scores(docs), [(doc_id, *plain.baseline(text)) for doc_id, text in enumerate(scored, -3)])
 
