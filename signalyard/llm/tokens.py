@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,13 @@ class TiktokenEncoder(WordEncoder):
     def _token_lengths(self) -> np.ndarray:
         return np.diff(bytes_of(tokens_by_id(self.ranks))[1])
 
-    def _encode_alone(self, word: bytes) -> bytes:
-        return self._encoding.encode_to_numpy(word.decode(errors="replace")).tobytes()
+    @cached_property
+    def _unsplit_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def _encode_by_pieces(self, word: bytes) -> bytes:
+        pieces = regex.findall(SPLIT_PATTERN, word.decode(errors="replace"))
+        return b"".join(map(self._unsplit_encoding.encode_to_numpy, pieces))
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         data, offsets = bytes_of(pa.array(words, pa.binary()))
@@ -103,8 +109,8 @@ class TiktokenEncoder(WordEncoder):
         stretches = np.split(data, offsets[~_word_starts(data)[offsets]])
         try:
             ids = np.concatenate([self._encoding.encode_to_numpy(stretch.tobytes().decode()) for stretch in stretches])
-        except UnicodeDecodeError:
-            return list(map(self._encode_alone, words))
+        except ValueError:  # malformed UTF-8, or more white space in a row than the library's splitter can take
+            return list(map(self._encode_by_pieces, words))
         id_offsets = np.searchsorted(offsets_of(self._token_lengths[ids]), offsets)
         return as_binary(ids, 4 * id_offsets).to_numpy(zero_copy_only=False).tolist()
 

@@ -49,6 +49,12 @@ def test_one_very_long_piece_takes_linear_time(ranks, merging):
         assert ids == merging.encode_ordinary(piece)
 
 
+@pytest.mark.parametrize("encoder", [BacktrackingEncoder, TiktokenEncoder])
+def test_a_million_spaces_in_a_row(ranks, encoder):
+    ids = encoder(ranks).encode(pa.array([" " * 1_100_000 + " x", "a b"])).to_pylist()
+    assert ids == [[ranks[b" "]] * 1_100_000 + [ranks[b" x"]], [ranks[b"a"], ranks[b" b"]]]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="256"):
         BacktrackingEncoder({b"a": 0})
