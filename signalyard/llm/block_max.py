@@ -40,6 +40,12 @@ def quantized(vector: Column | str, scale: int) -> Column:
     return let(F.transform(vector, lambda x: x.cast("double") * scale), convert)
 
 
+def _exact_type(vectors: np.ndarray, at_least: float = 0) -> tuple[float, type]:
+    """The greatest square of ``vectors``, which bounds their products, and the fastest type that holds it exactly."""
+    square = np.square(vectors, dtype=float).sum(axis=-1).max(initial=at_least)
+    return square, np.float32 if square < 2**24 else np.float64 if square < 2**52 else np.int64
+
+
 class BlockIndex:
     """The block maxima and forward indexes of one segment."""
 
@@ -47,7 +53,8 @@ class BlockIndex:
         # The last block is filled up by repeating its last document, which leaves its maxima as they are.
         slots = np.arange(-(-len(ids) // block_size) * block_size).reshape(-1, block_size)
         members = np.argsort(ids)[np.minimum(slots, len(ids) - 1)]
-        self._ids, self._is_real, self._forward = ids[members], slots < len(ids), vectors[members]
+        self._square, exact = _exact_type(vectors)
+        self._ids, self._is_real, self._forward = ids[members], slots < len(ids), vectors.astype(exact)[members]
         # A negative query weight meets the negated term, whose maximum is the negated minimum.
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)]).astype(float)
         self._largest = np.abs(self._maxima).max(initial=0)
@@ -60,13 +67,14 @@ class BlockIndex:
 
     def search(self, query: np.ndarray, k: int, skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents but ``skip``, best first, ties to the smaller id."""
-        bounds = self._bounds(query)
+        bounds, exact = self._bounds(query), _exact_type(query[None], self._square)[1]
         waiting, step = np.argsort(-bounds), k
         ids = scores = np.empty(0, np.int64)
         to_beat = np.iinfo(np.int64).min
         while len(waiting):
             due, waiting = waiting[:step], waiting[step:]
-            found = np.einsum("bdt,t->bd", self._forward[due], query)
+            documents = self._forward[due].astype(exact, copy=False).reshape(-1, len(query))
+            found = (documents @ query.astype(exact)).astype(np.int64).reshape(len(due), -1)
             contends = self._is_real[due] & (found >= to_beat) & (self._ids[due] != skip)
             ids, scores = np.append(ids, self._ids[due][contends]), np.append(scores, found[contends])
             best = np.lexsort((ids, -scores))[:k]
