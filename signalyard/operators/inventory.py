@@ -11,8 +11,8 @@ from signalyard.functions.names import quoted
 from signalyard.operators.bounded import collect_bounded, shuffled
 from signalyard.schemas import OUTPUT_KEY, TAGS
 
-# A column that no more outputs than this have is counted in just those.
-RARE_OUTPUTS = 10
+# Columns that so few outputs have are counted in just those, a range at a time.
+RARE_RANGES = [(1, 3), (4, 50)]
 
 
 def outputs_of(parts: DataFrame) -> DataFrame:
@@ -61,32 +61,32 @@ def as_definitions(columns: DataFrame) -> DataFrame:
     )
 
 
-def _filled(wide: DataFrame, names: list[str]) -> dict[str, int]:
-    counts = wide.selectExpr("count(*)", *(f"count({quoted(name)})" for name in names)).first()
-    return dict(zip([OUTPUT_KEY, *names], counts))
+def _filled(wide: DataFrame, names: list[str]) -> tuple[int, dict[str, int]]:
+    """The number of rows, and of values in each named column."""
+    n_rows, *counts = wide.selectExpr("count(*)", *(f"count({quoted(name)})" for name in names)).first()
+    return n_rows, dict(zip(names, counts))
 
 
 def profile_columns(wide: DataFrame, layout: list[dict], parts: DataFrame) -> DataFrame:
     """Per channel of a merged table: its type there, its recordings, and its filled and null rows.
 
-    Most columns of a fleet come from a few very wide recordings, so the table is read in two passes:
+    Most columns of a fleet come from a few very wide recordings, so the table is read in a few passes:
     the usual columns in all outputs, and the rare ones only in the outputs that have any of them.
     """
     names = {entry["channel"]: entry["stored_name"] for entry in layout if not entry["is_label"]}
     held = stored_columns(parts).filter(~F.col("is_label")).select("channel", OUTPUT_KEY, "folder").distinct()
     per_channel = held.groupBy("channel").count()
     n_recordings = dict(collect_bounded(per_channel, len(names), "the list of channels"))
-    rare = {names[channel] for channel, count in n_recordings.items() if count <= RARE_OUTPUTS}
-    holders = held.join(shuffled(per_channel.filter(F.col("count") <= RARE_OUTPUTS)), "channel").select(OUTPUT_KEY)
-    outputs = [name for (name,) in collect_bounded(holders.distinct(), RARE_OUTPUTS * len(rare), "the list of outputs")]
-
-    filled = _filled(wide.filter(F.col(OUTPUT_KEY).isin(outputs)), sorted(rare))
-    filled |= _filled(wide, [name for name in names.values() if name not in rare])
+    filled = {}
+    for least, most in RARE_RANGES:
+        if rare := [names[channel] for channel, count in n_recordings.items() if least <= count <= most]:
+            holders = held.join(shuffled(per_channel.filter(F.col("count").between(least, most))), "channel")
+            outputs = collect_bounded(holders.select(OUTPUT_KEY).distinct(), most * len(rare), "the list of outputs")
+            filled |= _filled(wide.filter(F.col(OUTPUT_KEY).isin([name for (name,) in outputs])), rare)[1]
+    n_rows, usual = _filled(wide, [name for name in names.values() if name not in filled])
+    filled |= usual
     types = dict(wide.dtypes)
-    rows = [
-        (one, types[name], n_recordings[one], filled[name], filled[OUTPUT_KEY] - filled[name])
-        for one, name in names.items()
-    ]
+    rows = [(one, types[name], n_recordings[one], filled[name], n_rows - filled[name]) for one, name in names.items()]
     schema = "channel string, merged_type string, n_recordings bigint, n_filled bigint, n_null bigint"
     return wide.sparkSession.createDataFrame(rows, schema)
 

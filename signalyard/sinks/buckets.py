@@ -68,9 +68,9 @@ class BucketedTable:
         """The buckets that have a folder."""
         return {int(name.removeprefix(f"{BUCKET}=")) for name in self._root.folders("")}
 
-    def within(self, rows: DataFrame, buckets: Collection[int]) -> DataFrame:
-        """Those of ``rows`` that fall into ``buckets``."""
-        return rows.join(self._listed(buckets).hint("broadcast"), self.bucket == F.col(BUCKET), "left_semi")
+    def within(self, rows: DataFrame, buckets: Collection[int], how: str = "left_semi") -> DataFrame:
+        """Those of ``rows`` that fall into ``buckets``, or with ``left_anti`` the others."""
+        return rows.join(self._listed(buckets).hint("broadcast"), self.bucket == F.col(BUCKET), how)
 
     def _listed(self, buckets: Collection[int]) -> DataFrame:
         return self.spark.createDataFrame(pa.table({BUCKET: pa.array(buckets, pa.int64())}))
@@ -127,13 +127,16 @@ class BucketedTable:
         self.replace(buckets, kept.unionByName(rows))
 
     def reload(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Drop all stored rows with one of the materialized ``keys``, and then add ``rows``.
+        """Drop all stored rows with one of the materialized ``keys``, and add ``rows``.
 
         This suits loads that are mostly new: a bucket that holds none of the keys is only appended to.
         """
         outdated = lookup(keys)
         near = self.recovered().read(self.buckets_of(keys))
         affected = self.buckets_of(near.join(outdated, keys.columns, "left_semi"))
-        self.replace(affected, self.read(affected).join(outdated, keys.columns, "left_anti"))
-        if rows is not None:
-            self.write(rows, mode="append")
+        kept = self.read(affected).join(outdated, keys.columns, "left_anti")
+        if rows is None:
+            self.replace(affected, kept)
+        else:
+            self.replace(affected, kept.union(self.within(rows, affected).select(*kept.columns)))
+            self.write(self.within(rows, affected, "left_anti"), mode="append")
