@@ -24,7 +24,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     texts = {n: f"{prose(rng, 80)}{' grobnak' * (n % 10 == 0)}\n{prose(rng, 80)}" for n in range(400)}
     passage, own = texts[1].split("\n")[1], prose(rng, 50)
     texts |= {
-        401: texts[2], 402: f"{own}\n{passage}", 403: texts[3].replace("\n", " ") + " more", 405: prose(rng, 50_000)
+        401: texts[2], 402: f"{own}\n{passage}", 403: texts[3].replace("\n", " ") + " more", 405: prose(rng, 10_000)
     }
     texts |= {501 + n: text for n, text in enumerate(ODD_TEXTS)}
     rows = [(n, text, [None, "a", "b"][n % 3]) for n, text in texts.items()]
@@ -42,7 +42,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert [(row["text"], row["n_chars"]) for row in stages[1].to_pylist() if row["doc_id"] == 402] == [(own, len(own))]
 
     before, after = (sum(len((text or "").split()) for text in stage["text"].to_pylist()) for stage in stages[2:])
-    assert after == pytest.approx(1.5 * before, abs=25_000)
+    assert after == pytest.approx(1.5 * before, abs=5000)
     ids = {n: merging.encode_ordinary(text or "") for n, text in (texts | {402: own}).items()}
     assert_rows(encoded.select("doc_id", "token_ids", "n_tokens"), [(n, ids[n], len(ids[n])) for n in mixed.elements()])
 
