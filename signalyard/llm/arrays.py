@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 # How much text a task works on at once: about a million words.
 BLOCK_BYTES = 6 << 20
 
+# So many hashes stay in the processor's cache while they are mixed.
+_CACHED_ROWS = 16_384
+_LONG_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 # The constants of SplitMix64.
 _SEED, _MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -88,15 +93,26 @@ def changes(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of ``keys`` by their high bits. With positions in the low bits, a plain sort does, which is faster."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    return (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+
+
 class Groups:
-    """The positions of equal keys, gathered. Groups are in the order of their keys, or of their value in ``by``."""
+    """The positions of equal 64-bit keys, gathered. Groups of equal value in ``by`` lie side by side."""
 
     def __init__(self, keys: np.ndarray, by: np.ndarray | None = None):
-        self.order = np.argsort(keys)
-        self.starts = np.flatnonzero(changes(keys[self.order]))
+        keys = keys.view(np.uint64)
+        self.order = _rough_order(keys)
+        ordered = keys[self.order]
+        if (ordered[1:] < ordered[:-1]).any():
+            self.order = self.order[np.argsort(ordered, kind="stable")]
+            ordered = keys[self.order]
+        self.starts = np.flatnonzero(changes(ordered))
         self.sizes = np.diff(self.starts, append=len(keys))
         if by is not None:
-            ranking = np.argsort(by[self.order[self.starts]])
+            ranking = _rough_order(by.view(np.uint64)[self.order[self.starts]] << 32)
             self.sizes = self.sizes[ranking]
             self.order = self.order[ranges(self.starts[ranking], self.sizes)]
             self.starts = offsets_of(self.sizes)[:-1]
@@ -134,37 +150,34 @@ def mixed(columns: Sequence[np.ndarray], n_rows: int | None = None, seeds: np.nd
     ``n_rows`` is needed only if there may be no column.
     """
     hashes = np.full(len(columns[0]) if n_rows is None else n_rows, seeds, np.uint64)
-    shifted = np.empty_like(hashes)
-    for column in columns:
-        hashes ^= column.view(np.uint64)
-        for factor in _MULTIPLIERS:
-            hashes *= np.uint64(factor)
-            hashes ^= np.right_shift(hashes, 32, out=shifted)
+    for start in range(0, len(hashes), _CACHED_ROWS):
+        some = hashes[start : start + _CACHED_ROWS]
+        for column in columns:
+            some ^= column[start : start + _CACHED_ROWS].view(np.uint64)
+            for factor in _MULTIPLIERS:
+                some *= np.uint64(factor)
+                some ^= some >> 32
     return hashes
 
 
-def hashes_of(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each text or byte string."""
-    items = values.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(values))
-
-
-class Words(NamedTuple):
-    """The words of some texts: how many each text has, and their indices into the distinct words."""
-
-    counts: np.ndarray
-    indices: np.ndarray
-    distinct: pa.Array
-
-
-def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z and split at ASCII white space. Null has no words."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = parts.flatten().dictionary_encode()
-    indices = words.indices.to_numpy()
-    is_word = indices != pc.index(words.dictionary, "").as_py()
-    counts = list_sums(is_word.astype(np.int64), parts.value_lengths().to_numpy())
-    return Words(counts, indices[is_word], words.dictionary)
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and a 64-bit hash of each with A to Z lower-cased. Null has no words."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string()).fill_null("")), "", " " * 8)
+    data, offsets = bytes_of(spaced)
+    edges = np.flatnonzero(np.diff((data != 32) & ((data < 9) | (data > 13)), prepend=False))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def extended(hashes: np.ndarray, at: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return mixed([eight_bytes_at[at] & _FIRST_BYTES.take(n_left, mode="clip")], seeds=hashes)
+
+    # Words are hashed all together, eight bytes at a time. Only the few long ones are taken one by one.
+    hashes, rest = extended(lengths.view(np.uint64) * np.uint64(_SEED), starts, lengths), np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        hashes[rest] = extended(hashes[rest], starts[rest] + done, lengths[rest] - done)
+        rest = rest[lengths[rest] > done + 8]
+    hashes[rest] = [xxhash.xxh3_64_intdigest(data[at : at + length]) for at, length in zip(starts[rest], lengths[rest])]
+    return np.diff(np.searchsorted(starts, offsets)), hashes
 
 
 def padded(values: np.ndarray, lengths: np.ndarray, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:

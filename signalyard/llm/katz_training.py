@@ -197,7 +197,7 @@ def _level(
     return table.drop("frequent"), head, frequent
 
 
-def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_head: int = 500_000) -> KatzModel:
+def train_katz(docs: DataFrame, order: int = 3, folder: str | None = None, max_head: int = 900_000) -> KatzModel:
     """Learn an ``order``-gram model from the whole ``text`` of every row of ``docs``.
 
     The tokens of a text are its words, with A to Z lower-cased, and then one end; null is an empty

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from signalyard.llm.arrays import Lookup, changes, hashes_of, mixed, padded, ranges, split_words
+from signalyard.llm.arrays import Lookup, changes, mixed, padded, ranges, word_hashes
 from signalyard.llm.parcels import shard_of, unpack
 
 Grams = list[np.ndarray]
@@ -43,12 +43,11 @@ class Codebook(NamedTuple):
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, Grams]:
         """Each text's number of tokens, its end included, and the n-gram that ends in each token."""
-        words = split_words(texts)
-        codes = self.shortened(hashes_of(words.distinct) | np.uint64(1 << 63))
-        flat, starts = padded(codes[words.indices], words.counts, order - 1, 1)
-        flat[starts + order - 1 + words.counts] = END
-        firsts = ranges(starts, words.counts + 1)
-        return words.counts + 1, [flat[at:][firsts] for at in range(order)]
+        n_words, hashes = word_hashes(texts)
+        flat, starts = padded(self.shortened(hashes | np.uint64(1 << 63)), n_words, order - 1, 1)
+        flat[starts + order - 1 + n_words] = END
+        firsts = ranges(starts, n_words + 1)
+        return n_words + 1, [flat[at:][firsts] for at in range(order)]
 
 
 def keys_of(grams: Grams) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ compressed. Operators group parcels by shard, and choose so many shards that eac
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -44,40 +45,45 @@ def _parts(values: np.ndarray) -> Iterator[np.ndarray]:
     starts_run = changes(values)
     values = values if starts_run.all() else values.compress(starts_run)
     is_wide = values >= 1 << 8 * _NARROW_BYTES
-    yield np.packbits(starts_run)
-    yield np.packbits(is_wide)
-    yield values[is_wide]
-    yield from values.astype("<u4")[~is_wide].view(np.uint8).reshape(-1, 4).T[:_NARROW_BYTES]
+    wide = values[is_wide]
+    narrow = values.astype("<u4")[~is_wide] if len(wide) else values.astype("<u4")
+    width = (int(narrow.max(initial=0)).bit_length() + 7) // 8
+    yield np.concatenate([np.packbits(starts_run), np.packbits(is_wide), np.uint8([width])])
+    yield wide
+    yield from narrow.view(np.uint8).reshape(-1, 4).T[:width].copy()
 
 
-def _read_column(stream: pa.BufferReader, out: np.ndarray) -> None:
+def _read_column(stream: io.BytesIO, out: np.ndarray) -> None:
     def take(n_bytes: int) -> np.ndarray:
-        return np.frombuffer(stream.read_buffer(n_bytes), np.uint8)
+        return np.frombuffer(stream.read(n_bytes), np.uint8)
 
     def bits(count: int) -> np.ndarray:
         return np.unpackbits(take(-(-count // 8)), count=count).view(bool)
 
     starts_run = bits(len(out))
     is_wide = bits(np.count_nonzero(starts_run))
-    n_wide = np.count_nonzero(is_wide)
-    values = np.empty(len(is_wide), np.uint64)
-    values[is_wide] = take(8 * n_wide).view(np.uint64)
-    narrow = np.zeros((len(values) - n_wide, 4), np.uint8)
-    for byte in range(_NARROW_BYTES):
-        narrow[:, byte] = take(len(narrow))
-    values[~is_wide] = narrow.view("<u4")[:, 0]
-    out[:] = values if len(values) == len(out) else values[np.cumsum(starts_run) - 1]
+    width, wide = take(1)[0], take(8 * np.count_nonzero(is_wide)).view(np.uint64)
+    planes = np.zeros((len(is_wide) - len(wide), 4), np.uint8)
+    for byte in range(width):
+        planes[:, byte] = take(len(planes))
+    values = narrow = planes.view("<u4").ravel()
+    if len(wide):
+        values = np.empty(len(is_wide), np.uint64)
+        values[is_wide], values[~is_wide] = wide, narrow
+    out[:] = values if len(values) == len(out) else values.take(np.cumsum(starts_run) - 1)
 
 
 def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     """Pack the rows of 64-bit columns into a parcel for each shard that ``shards`` names, keeping their order."""
     order = np.argsort(shards, kind="stable")
+    # With its values side by side, a row is fetched from memory once and not once for each column.
+    table = np.column_stack([column.view(np.uint64) for column in columns])
     compressor, parcels = zstandard.ZstdCompressor(level=1), []
     for rows in np.split(order, np.flatnonzero(changes(shards[order])))[1:]:
         stream, pieces = compressor.compressobj(), []
-        for column in columns:
-            for part in _parts(column[rows].view(np.uint64)):
-                pieces += [stream.compress(part.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        for column in table.take(rows, axis=0).T.copy():
+            for part in _parts(column):
+                pieces += [stream.compress(part), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         parcel = b"".join([*pieces, stream.flush()])
         parcels.append({"shard": int(shards[rows[0]]), "n_rows": len(rows), "parcel": parcel})
     return pa.Table.from_pylist(parcels, _SCHEMA)
@@ -100,7 +106,7 @@ def unpack(parcels: pa.Table, n_columns: int) -> list[np.ndarray]:
     columns = [np.empty(sum(sizes), np.uint64) for _ in range(n_columns)]
     decompressor, start = zstandard.ZstdDecompressor(), 0
     for size, parcel in zip(sizes, parcels["parcel"]):
-        stream = pa.BufferReader(decompressor.decompressobj(read_across_frames=True).decompress(parcel.as_buffer()))
+        stream = io.BytesIO(decompressor.decompressobj(read_across_frames=True).decompress(parcel.as_buffer()))
         for column in columns:
             _read_column(stream, column[start : start + size])
         start += size

@@ -19,13 +19,12 @@ from signalyard.llm.arrays import (
     blocks,
     broadcast,
     changes,
-    hashes_of,
     list_sums,
     mixed,
     offsets_of,
     padded,
     ranges,
-    split_words,
+    word_hashes,
 )
 from signalyard.llm.parcels import PARCELS, by_shard, deal, shard_of, unpack
 from signalyard.workspace import materialize
@@ -56,9 +55,9 @@ class ShingleSets(NamedTuple):
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """The distinct runs of ``width`` words of each text. Fewer words form one run, and no words none."""
-    words = split_words(texts)
-    flat, starts = padded(hashes_of(words.distinct)[words.indices], words.counts, 0, width - 1)
-    n_runs = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
+    n_words, hashes = word_hashes(texts)
+    flat, starts = padded(hashes, n_words, 0, width - 1)
+    n_runs = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
     n_windows = max(len(flat) - width + 1, 0)
     grams = mixed([flat[at : at + n_windows] for at in range(width)])[ranges(starts, n_runs)]
 

@@ -8,7 +8,8 @@ from signalyard.llm.parcels import deal, pack, shard_of, unpack, widened
 from signalyard.llm.running import ranked
 from tests.llm.support import ODD_TEXTS, words
 
-NUMBERS = st.sampled_from([0, 1, 255, 2**24 - 1, 2**24, 2**64 - 1]) | st.integers(0, 2**64 - 1)
+PIECES = [*"aAb \n\t\0é", "x" * 7, "x" * 8, "x" * 30]
+NUMBERS = st.sampled_from([0, 1, 255, 256, 2**16, 2**24 - 1, 2**24, 2**64 - 1]) | st.integers(0, 2**64 - 1)
 
 
 @settings(deadline=None)
@@ -29,11 +30,20 @@ def test_shards_are_ranges_of_hashes():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("aB \n\té"), min_size=1))
-def test_words_are_split_at_ascii_white_space_only(texts):
-    found = arrays.split_words(pa.array(texts, pa.string()))
-    lists = arrays.as_lists(found.distinct.take(found.indices), found.counts)
-    assert lists.to_pylist() == [words(text, lower=True) for text in texts]
+@given(st.lists(st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(PIECES)).map("".join), min_size=1))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    counts, hashes = arrays.word_hashes(pa.array(texts, pa.string()))
+    found = [word for text in texts for word in words(text, lower=True)]
+    assert counts.tolist() == [len(words(text)) for text in texts]
+    assert len(set(found)) == len(set(hashes)) == len(set(zip(found, hashes, strict=True)))
+
+
+@given(st.lists(NUMBERS))
+def test_groups_gather_equal_keys_that_differ_only_in_low_bits(keys):
+    keys = np.array(keys, np.uint64)
+    for groups in (arrays.Groups(keys), arrays.Groups(keys, by=keys % 2)):
+        assert sorted(zip(keys[groups.examples], groups.sizes)) == list(zip(*np.unique(keys, return_counts=True)))
+        assert groups.spread(keys[groups.examples]).tolist() == keys.tolist()
 
 
 def test_blocks_are_bounded_and_keep_every_text_whole(monkeypatch):
