@@ -9,13 +9,24 @@ still found when thousands of documents share it.
 
 Only hashes take part until the last step. Long documents are aligned section by section, which bounds
 the cost of a pair and what is sent for it.
+
+Alignment finds every copied line that is a block by itself, but short lines may each have first occurred
+elsewhere, or lie on both sides of a section's end. So a document is also matched with the earliest holder
+of each of its *runs*: the stretches of lines that are long enough for one block and cannot be split into two.
+Every block is made of such runs, and their number grows linearly with the lines. Where the blocks that were
+found overlap, they are cut so that as much text as possible goes.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +38,32 @@ from signalyard.workspace import materialize
 SECTION_LINES = 512
 
 _BLOCKS = "array<struct<line: int, n_lines: int, source_id: long, source_line: int>>"
+_BLOCK = pa.struct({"line": pa.int32(), "n_lines": pa.int32(), "source_id": pa.int64(), "source_line": pa.int32()})
+_DOCUMENT = ["doc_id", "version"]
 
 
-def _sections(docs: DataFrame) -> DataFrame:
-    """A row for each section: its place (doc_id, hash of the text, first line), its lines' hashes and lengths."""
-
-    def cut(lines: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(lines) - 1, F.lit(SECTION_LINES))
-        return F.transform(starts, lambda start: F.slice(lines, start + 1, SECTION_LINES))
-
+def _hashed(docs: DataFrame) -> DataFrame:
+    """A row for each document: doc_id, version (the hash of the text), and its lines' hashes and lengths."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
-    named = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("version", F.xxhash64("text"))
-    sections = named.select("doc_id", "version", F.posexplode(let(trimmed, cut)).alias("number", "lines"))
-    return sections.select(
-        F.struct("doc_id", "version", (F.col("number") * SECTION_LINES).alias("line")).alias("place"),
+    named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    return named.withColumns({"version": F.xxhash64("text"), "lines": trimmed}).select(
+        *_DOCUMENT,
         F.transform("lines", lambda line: F.when(line == "", BLANK).otherwise(F.xxhash64(line))).alias("hashes"),
         F.transform("lines", lambda line: F.length(line)).alias("lengths"),
     )
 
 
+def _sections(hashed: DataFrame) -> DataFrame:
+    """A row for each section: its place (doc_id, hash of the text, first line), its lines' hashes and lengths."""
+
+    def section(start: Column) -> Column:
+        columns = (F.slice(name, start + 1, SECTION_LINES).alias(name) for name in ("hashes", "lengths"))
+        return F.struct(F.struct(*_DOCUMENT, start.alias("line")).alias("place"), *columns)
+
+    starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(SECTION_LINES))
+    return hashed.select(F.inline(F.transform(starts, section)))
+
+
 def _pairs(sections: DataFrame) -> DataFrame:
     """Each section with the earlier ones where its lines first occur: those ``leads``, and their rarest's frequency."""
     held = sections.select("place", F.explode(F.array_remove(F.array_distinct("hashes"), BLANK)).alias("hash"))
@@ -71,23 +89,119 @@ def _copied_blocks(section: dict, min_chars: int) -> Iterator[tuple]:
                     yield first_line + start, length, source["doc_id"], source["line"] + source_start
 
 
-def copied_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
-    """doc_id, version (the hash of the text) and ``blocks``, for each document that has copied blocks."""
+def _aligned_blocks(sections: DataFrame, min_chars: int) -> DataFrame:
+    """doc_id, version and a ``block`` that patience diff has aligned with an earlier document."""
 
     @F.arrow_udf(_BLOCKS)
     def align(sections: pa.Array) -> pa.Array:
-        fields = {"line": pa.int32(), "n_lines": pa.int32(), "source_id": pa.int64(), "source_line": pa.int32()}
-        found = [list(_copied_blocks(section.as_py(), min_chars)) for section in sections]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        return pa.array([list(_copied_blocks(section.as_py(), min_chars)) for section in sections], pa.list_(_BLOCK))
 
-    sections = materialize(_sections(docs).distinct())
     sources = sections.select(F.col("place").alias("source"), "hashes")
     partner = F.struct("frequency", "source", "leads", "hashes")
     paired = _pairs(sections).join(shuffled(sources), "source")
     gathered = paired.groupBy("place").agg(F.sort_array(F.collect_list(partner)).alias("partners"))
-    aligned = gathered.join(sections.hint("merge"), "place").select("place", align(F.struct("*")).alias("blocks"))
-    per_document = aligned.groupBy("place.doc_id", "place.version")
-    return materialize(per_document.agg(F.sort_array(F.flatten(F.collect_list("blocks"))).alias("blocks")))
+    # Exploding a named column would make Spark filter on it first, and so align twice, in two Python workers at once.
+    block = F.explode(align(F.struct("*"))).alias("block")
+    return gathered.join(sections.hint("merge"), "place").select("place.doc_id", "place.version", block)
+
+
+def _run_ends(chars: list[int], start: int, min_chars: int) -> range:
+    """The borders at which the runs from border ``start`` end, given the number of characters before each border."""
+    first = bisect_left(chars, chars[start] + max(min_chars, 1), start)
+    return range(first, bisect_left(chars, chars[first] + max(min_chars, 1), first) if first < len(chars) else first)
+
+
+def _runs(hashes: np.ndarray, lengths: list[int], min_chars: int) -> list[tuple]:
+    """The distinct runs of a document: hash, length, the numbers of blank lines above and below, and first lines.
+
+    A run starts and ends with a line that is not blank. Alignment finds single lines without blank neighbours.
+    """
+    filled = [-1, *(at for at, length in enumerate(lengths) if length), len(lengths)]
+    chars, places = [0, *accumulate(filter(None, lengths))], defaultdict(list)
+    for start, line in enumerate(filled[1:-1]):
+        for end in _run_ends(chars, start, min_chars):
+            shape = filled[end] + 1 - line, line - filled[start] - 1, filled[end + 1] - filled[end] - 1
+            if sum(shape) > 1:
+                places[xxhash.xxh3_64_intdigest(hashes[line : filled[end] + 1]) - 2**63, *shape].append(line)
+    return [(*run, lines) for run, lines in places.items()]
+
+
+def _copied_runs(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """doc_id, version and a ``block`` for each run that an earlier document holds, with the blank lines around both."""
+
+    @F.arrow_udf("array<struct<hash: long, n_lines: int, above: int, below: int, lines: array<int>>>")
+    def runs(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        shape = dict.fromkeys(["n_lines", "above", "below"], pa.int32())
+        found = [_runs(own.values.to_numpy(), sizes.as_py(), min_chars) for own, sizes in zip(hashes, lengths)]
+        return pa.array(found, pa.list_(pa.struct({"hash": pa.int64(), **shape, "lines": pa.list_(pa.int32())})))
+
+    with_short_lines = hashed.filter(F.array_min("lengths") < max(min_chars, 1))
+    held = with_short_lines.select(*_DOCUMENT, F.inline(runs("hashes", "lengths")))
+    place = F.struct(*_DOCUMENT, F.col("lines")[0].alias("line"), "above", "below")
+    firsts = held.groupBy("hash", "above", "below").agg(F.min(place).alias("source"), F.count("*").alias("frequency"))
+    holders = firsts.groupBy("hash").agg(F.collect_list("source").alias("sources"), F.sum("frequency").alias("n"))
+    met = held.join(shuffled(holders.filter("n > 1")), "hash").withColumn("source", F.explode("sources"))
+    later = met.filter("(doc_id, version) > (source.doc_id, source.version)").withColumn("line", F.explode("lines"))
+    above, below = F.least("above", "source.above"), F.least("below", "source.below")
+    block = F.struct(
+        (F.col("line") - above).alias("line"),
+        (above + F.col("n_lines") + below).alias("n_lines"),
+        F.col("source.doc_id").alias("source_id"),
+        (F.col("source.line") - above).alias("source_line"),
+    )
+    return later.select(*_DOCUMENT, block.alias("block"))
+
+
+def _disjoint(found: list[tuple], lengths: list[int], min_chars: int) -> list[tuple]:
+    """Cut sorted, overlapping blocks into disjoint ones that cover the most characters, and then the most lines."""
+    spans = [*found, *((at, 1) for at, length in enumerate(lengths) if length)]
+    borders = sorted({at for line, n_lines, *_ in spans for at in (line, line + n_lines)})
+    before, numbers = [0, *accumulate(lengths)], {border: number for number, border in enumerate(borders)}
+    chars = [before[border] for border in borders]
+
+    # For each border, the block that reaches furthest from there: its end, its source and the shift of its lines.
+    furthest = [(0, 0, 0)] * len(borders)
+    for line, n_lines, source_id, source_line in found:
+        if numbers[line + n_lines] > furthest[numbers[line]][0]:
+            furthest[numbers[line]] = numbers[line + n_lines], source_id, source_line - line
+    furthest = list(accumulate(furthest, lambda old, new: new if new[0] > old[0] else old))
+
+    # From each border on: the fewest characters and lines that stay, and the number of blocks that this takes.
+    costs, ends = [(0, 0, 0)] * len(borders), {}
+    for start in reversed(range(len(borders) - 1)):
+        n_chars, n_lines, n_blocks = costs[start + 1]
+        n_chars, n_lines = n_chars + chars[start + 1] - chars[start], n_lines + borders[start + 1] - borders[start]
+        costs[start] = n_chars, n_lines, n_blocks
+        if (reach := furthest[start][0]) > start and chars[reach] - chars[start] >= min_chars:
+            for end in (reach, *_run_ends(chars, start, min_chars)):
+                if end <= reach and (cost := (*costs[end][:2], costs[end][2] + 1)) < costs[start]:
+                    costs[start], ends[start] = cost, end
+
+    blocks, start, last = [], 0, None
+    while start < len(borders):
+        if start in ends:
+            _, source_id, shift = furthest[start]
+            line = blocks.pop()[0] if last == (start, source_id, shift) else borders[start]
+            blocks.append((line, borders[ends[start]] - line, source_id, line + shift))
+            last = ends[start], source_id, shift
+        start = ends.get(start, start + 1)
+    return blocks
+
+
+def copied_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
+    """doc_id, version (the hash of the text) and ``blocks``, for each document that has copied blocks."""
+
+    @F.arrow_udf(_BLOCKS)
+    def disjoint(found: pa.Array, lengths: pa.Array) -> pa.Array:
+        listed = ([tuple(block.values()) for block in blocks.as_py()] for blocks in found)
+        chosen = [_disjoint(blocks, sizes.as_py(), min_chars) for blocks, sizes in zip(listed, lengths)]
+        return pa.array(chosen, pa.list_(_BLOCK))
+
+    hashed = materialize(_hashed(docs).distinct())
+    found = _aligned_blocks(_sections(hashed), min_chars).union(_copied_runs(hashed, min_chars))
+    gathered = found.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list("block")).alias("found"))
+    measured = gathered.join(hashed.hint("merge"), _DOCUMENT)
+    return materialize(measured.select(*_DOCUMENT, disjoint("found", "lengths").alias("blocks")))
 
 
 def _without(text: Column, blocks: Column) -> Column:
@@ -107,11 +221,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = 32) -> DataFrame:
     Lines are compared without the ASCII white space at their ends, and a block must have ``min_chars``
     other characters: a short line that is equal by chance stays, unless it lies in a longer block.
     A new column ``removed`` lists each block's first line (from 0), length and source. Lines that a
-    document only repeats itself stay.
+    document only repeats itself stay. Removed blocks never overlap, and cover as many characters as
+    such blocks can: of two overlapping copies, an end stays only if it is too short for a block of its own.
 
-    Every row is returned, with all its columns; one called ``removed`` is replaced. A full copy ends up
-    empty. Rows with a null id or text are left as they are. Repeated rows are one document and get the
-    same result; of different texts with one id, the one with the smaller hash counts as earlier.
+    Every row is returned, with all its columns; one called ``removed`` is replaced. A full copy of at least
+    ``min_chars`` ends up empty. Rows with a null id or text are left as they are. Repeated rows are one document
+    and get the same result; of different texts with one id, the one with the smaller hash counts as earlier.
     """
     text, blocks = F.col("row.text"), F.coalesce("fact.blocks", F.array().cast(_BLOCKS))
     found = shuffled(copied_blocks(docs, min_chars))

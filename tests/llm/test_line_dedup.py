@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -82,6 +83,36 @@ def test_long_documents_and_passages_that_many_share(spark, monkeypatch):
     assert_only_copies_went(texts, dedup_lines(spark.createDataFrame(list(texts.items()), DOCS)).collect())
 
 
+def test_a_block_of_short_lines_goes_though_each_line_first_occurred_alone(spark):
+    a, b = "a" * 20, "b" * 20
+    texts = [a, b, *[f"{a}\n{b}"] * 4]
+    cleaned = dedup_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate([*texts[:3], "", "", ""])))
+
+
+@pytest.mark.parametrize("section_lines", [3, 512])
+def test_short_lines_equal_a_search_of_all_earlier_documents(spark, monkeypatch, section_lines):
+    monkeypatch.setattr(line_dedup, "SECTION_LINES", section_lines)
+    rng = random.Random(7)
+    pool = ["", "", "ok", A, B, *(letter * size for letter, size in zip("abcde", range(6, 30, 4)))]
+    texts = [*pool, *("\n".join(rng.choices(pool, k=rng.randint(1, 14))) for _ in range(400))]
+    texts = dict(enumerate([*texts, *rng.sample(texts, 100)]))
+    result = dedup_lines(spark.createDataFrame(list(texts.items()), DOCS)).sort("doc_id").collect()
+    assert_only_copies_went(texts, result)
+
+    earlier = set()
+    for row in result:
+        lines, least = tuple(trimmed(texts[row.doc_id])), [(0, 0)]
+        for end in range(1, len(lines) + 1):
+            after_a_copy = [least[start] for start in range(end) if lines[start:end] in earlier]
+            least.append(min([(least[-1][0] + len(lines[end - 1]), least[-1][1] + 1), *after_a_copy]))
+        n_kept = len(lines) - sum(block.n_lines for block in row.removed)
+        assert (len(row.text.replace("\n", "")), n_kept) == least[-1]
+        assert lines not in earlier or row.text == ""
+        stretches = (lines[start:end] for end in range(len(lines) + 1) for start in range(end))
+        earlier.update(stretch for stretch in stretches if len("".join(stretch)) >= 32)
+
+
 def test_deduplicated_lines(spark, corpus_dir):
     result = queries.deduplicated_lines(spark, corpus_dir).collect()
     assert_only_copies_went(dict(stored_rows(corpus_dir, "documents", "doc_id", "text")), result)
