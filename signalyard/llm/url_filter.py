@@ -4,13 +4,17 @@ Spark's FP-growth finds the combinations of tokens that are frequent among block
 counted over all labelled URLs, and becomes a rule if it has enough support and confidence and says
 more than its own parts do. Rules are matched through an inverted index from token to rules, so a URL
 meets only the rules that share a token with it, and nothing is shuffled.
+
+FP-growth lists every subset of a frequent basket, so baskets are shortened in ways that lose no rule:
+a token that is a rule by itself is taken out, and one token stands for all that occur in the same URLs.
+If long baskets remain, the combinations are counted level by level instead, which gives the same rules.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +31,8 @@ from signalyard.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_CANDIDATES = 1_000_000
+# The longest basket that FP-growth is used for. This chooses the method and never changes the rules.
+FP_GROWTH_TOKENS = 10
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
@@ -115,14 +121,64 @@ def _contained(spark: SparkSession, tokens: Column | str, token_sets: Sequence[S
     return contained(tokens)
 
 
-def _baskets(examples: DataFrame, min_count: float, basket_size: int) -> DataFrame:
-    """For each blocked example, those of its frequent tokens that point most surely to a block."""
-    held = examples.select("example", "blocked", F.explode("tokens").alias("token"))
-    counts = held.groupBy("token").agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
-    doubt = 1 - F.col("n_blocked") / F.col("n")
-    frequent = materialize(counts.filter(F.col("n_blocked") >= min_count).select("token", doubt.alias("doubt")))
-    surest = F.slice(F.sort_array(F.collect_list(F.struct("doubt", "token"))), 1, basket_size).token
-    return held.filter("blocked").join(lookup(frequent), "token").groupBy("example").agg(surest.alias("items"))
+def _is_sure(min_confidence: float) -> Column:
+    return F.col("n_blocked") / F.col("n") >= min_confidence
+
+
+def _frequent_tokens(held: DataFrame, min_count: float) -> DataFrame:
+    """Each group of frequent tokens that occur in the same examples: its first ``token``, all ``alike``, and counts."""
+    counts = held.groupBy("token").agg(
+        F.count_if("blocked").alias("n_blocked"),
+        F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("example")).alias("holders"),
+    )
+    groups = counts.filter(F.col("n_blocked") >= min_count).groupBy("n_blocked", "n", "holders")
+    return groups.agg(F.min("token").alias("token"), F.collect_list("token").alias("alike")).drop("holders")
+
+
+def _sets_by_fp_growth(baskets: DataFrame, min_count: float, max_tokens: int) -> list[tuple]:
+    """The frequent sets of two or more tokens, each with the numbers of blocked and of all examples that hold it."""
+    blocked = baskets.filter("blocked")
+    if (n_baskets := blocked.count()) < min_count:
+        return []
+    itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(blocked).freqItemsets
+    short = itemsets.filter(F.size("items").between(2, max_tokens)).select(F.sort_array("items"))
+    candidates = [tuple(row[0]) for row in collect_bounded(short, MAX_CANDIDATES, "The list of frequent token sets")]
+
+    hits = baskets.select("blocked", F.explode(_contained(baskets.sparkSession, "items", candidates)).alias("set"))
+    counts = hits.groupBy("set").agg(F.count_if("blocked"), F.count("*")).collect()
+    return [(candidates[number], n_blocked, n) for number, n_blocked, n in counts]
+
+
+def _sets_by_level(
+    baskets: DataFrame, unsure: DataFrame, min_count: float, min_confidence: float, max_tokens: int
+) -> list[tuple]:
+    """The sets of two or more ``unsure`` tokens that are rules, with their numbers of blocked and of all examples.
+
+    A set is followed up only if it is frequent, no rule yet, and covers fewer examples than each of its parts.
+    Otherwise no larger set is a rule that says more than its own parts do.
+    """
+    weighed = baskets.groupBy("items").agg(F.count_if("blocked").alias("n_blocked"), F.count("*").alias("n"))
+    spread = materialize(weighed.repartition(baskets.sparkSession.sparkContext.defaultParallelism))
+    held = spread.select("*", F.posexplode("items").alias("at", "token")).withColumn("tokens", F.array("token"))
+    unsure, found = unsure.select(F.array("token").alias("tokens"), "n"), []
+    for size in range(2, max_tokens + 1):
+        following = F.posexplode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("step", "token")
+        longer = {"at": F.col("at") + F.col("step") + 1, "tokens": F.array_append("tokens", F.col("token"))}
+        held = held.drop("token", "step").select("*", following).withColumns(longer)
+        counts = held.groupBy("tokens").agg(F.sum("n_blocked").alias("n_blocked"), F.sum("n").alias("n"))
+
+        parts = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+        frequent = counts.filter(F.col("n_blocked") >= min_count).withColumn("part", parts)
+        narrower = frequent.join(lookup(unsure.toDF("part", "n_part")), "part").filter("n < n_part")
+        level = materialize(narrower.groupBy(counts.columns).count().filter(F.col("count") == size).drop("count"))
+
+        found += collect_bounded(level.filter(_is_sure(min_confidence)), MAX_CANDIDATES, "The list of rules")
+        unsure = level.filter(~_is_sure(min_confidence)).select("tokens", "n")
+        if size == max_tokens or unsure.isEmpty():
+            break
+        held = held.join(lookup(unsure.select("tokens")), "tokens", "left_semi")
+    return found
 
 
 def _without_redundant(rules: list[MinedRule]) -> list[MinedRule]:
@@ -142,15 +198,13 @@ def mine_rules(
     min_confidence: float = 0.95,
     min_examples: int = 10,
     max_tokens: int = 3,
-    basket_size: int = 10,
 ) -> list[MinedRule]:
     """Block rules of up to ``max_tokens`` tokens from all rows of ``labelled`` (url, blocked).
 
     A rule covers at least ``min_support`` of the blocked examples and at least ``min_examples`` of them,
-    and at least ``min_confidence`` of all examples that it covers are blocked. FP-growth lists every
-    subset of a frequent basket, so a URL *proposes* rules only from its ``basket_size`` most telling
-    tokens; support and confidence are exact counts over all tokens. Rows with a null are ignored, and
-    a URL counts once with each label. Without blocked examples there are no rules.
+    and at least ``min_confidence`` of all examples that it covers are blocked. Every such combination of
+    a URL's tokens is found, however many it has, unless a part of it is a rule already. Rows with a null
+    are ignored, and a URL counts once with each label. Without blocked examples there are no rules.
     """
     distinct = labelled.select("url", F.col("blocked").cast("boolean")).dropna().distinct()
     numbered = distinct.select(F.monotonically_increasing_id(), "blocked", url_tokens("url"))
@@ -158,20 +212,25 @@ def mine_rules(
     n_blocked = examples.filter("blocked").count()
     min_count = max(min_support * n_blocked, min_examples, 1)
 
-    baskets = materialize(_baskets(examples, min_count, basket_size))
-    n_baskets = baskets.count()
-    if not n_baskets:
-        return []
-    itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets
-    short = itemsets.filter(F.size("items") <= max_tokens).select(F.sort_array("items"))
-    candidates = [tuple(row[0]) for row in collect_bounded(short, MAX_CANDIDATES, "The list of frequent token sets")]
-
-    hits = examples.select("blocked", F.explode(_contained(labelled.sparkSession, "tokens", candidates)).alias("set"))
-    counts = hits.groupBy("set").agg(F.count_if("blocked"), F.count("*")).collect()
+    held = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    frequent = materialize(_frequent_tokens(held, min_count))
+    groups = collect_bounded(frequent, MAX_CANDIDATES, "The list of frequent tokens")
+    counts = [((group.token,), group.n_blocked, group.n) for group in groups]
+
+    unsure = frequent.filter(~_is_sure(min_confidence))
+    per_example = held.join(lookup(unsure.select("token")), "token").groupBy("example", "blocked")
+    baskets = materialize(per_example.agg(F.sort_array(F.collect_list("token")).alias("items")))
+    if baskets.filter(F.col("blocked") & (F.size("items") > FP_GROWTH_TOKENS)).isEmpty():
+        counts += _sets_by_fp_growth(baskets, min_count, max_tokens)
+    else:
+        counts += _sets_by_level(baskets, unsure, min_count, min_confidence, max_tokens)
+
+    alike = {group.token: group.alike for group in groups}
     rules = [
-        MinedRule(candidates[number], blocked / n_blocked, blocked / covered)
-        for number, blocked, covered in counts
+        MinedRule(tuple(sorted(tokens)), blocked / n_blocked, blocked / covered)
+        for firsts, blocked, covered in counts
         if blocked >= min_count and blocked / covered >= min_confidence
+        for tokens in product(*(alike[first] for first in firsts))
     ]
     return _without_redundant(rules)
 

@@ -3,6 +3,7 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
 from signalyard.llm import queries
 from signalyard.llm.url_filter import InvertedIndex, MinedRule, judge_urls, mine_rules
@@ -69,7 +70,30 @@ def test_many_tokens_that_always_come_together_do_not_explode(spark):
         [(f"://h/{path}/{number}", True) for number in range(50)] + [(f"://h/{number}", False) for number in range(50)]
     )
     rules = mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
-    assert len(rules) == 10 and all(rule.tokens[0].startswith("path:") for rule in rules)
+    assert len(rules) == 64 and all(rule.tokens[0].startswith("path:") for rule in rules)
+
+
+@pytest.mark.parametrize("letters", ["abcdef", "abcdefghijklmnop"])
+def test_rules_of_long_urls_equal_a_search_of_all_combinations(spark, letters):
+    rng, template = random.Random(3), {f"t{letter}" for letter in "abcdefghijkl"}
+    baskets = [{letter for letter in letters if rng.random() < 0.6} for _ in range(500)]
+    baskets = [basket | template if "a" in basket else basket for basket in baskets]
+    baskets += [basket | {"z"} for basket in baskets[:30]]
+    labels = ["z" in basket or set("ab") <= basket or set("def") <= basket for basket in baskets]
+    rows = [(f"://{number}/{'-'.join(basket)}", label) for number, (basket, label) in enumerate(zip(baskets, labels))]
+
+    expected = []
+    for tokens in (tokens for size in (1, 2, 3) for tokens in combinations(sorted(set().union(*baskets)), size)):
+        covered = [label for basket, label in zip(baskets, labels) if basket.issuperset(tokens)]
+        is_new = not any(set(tokens) > set(known) for known, *_ in expected)
+        if is_new and sum(covered) >= 10 and sum(covered) / len(covered) >= 0.95:
+            expected.append((tokens, sum(covered) / sum(labels), sum(covered) / len(covered)))
+    assert {tokens for tokens, *_ in expected} >= {("z",), ("a", "b"), ("b", "tl"), ("d", "e", "f")}
+
+    labelled = spark.createDataFrame(rows, "url string, blocked boolean")
+    rules = mine_rules(labelled)
+    assert_rows(rules, [(tuple(f"path:{name}" for name in tokens), *rest) for tokens, *rest in expected])
+    assert judge_urls(labelled, [], rules).filter("blocked and verdict = 'allow'").isEmpty()
 
 
 def test_url_verdicts(spark, corpus_dir):
