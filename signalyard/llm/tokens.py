@@ -4,26 +4,29 @@ from __future__ import annotations
 
 import base64
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm.arrays import as_binary, as_lists, broadcast, bytes_of, offsets_of, text_blocks
+from signalyard.llm.arrays import as_binary, as_lists, broadcast, bytes_of, mixed, offsets_of, text_blocks
 
 # The split pattern that belongs to the rank files. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The first bytes of those UTF-8 sequences that may be white space.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-# How many encoded words a worker remembers, and how long they may be.
-_MEMO_WORDS = 700_000
+# How many encoded words a worker remembers, in how many bytes and slots, and how long a word may be.
+_MEMO_WORDS = 1_500_000
+_MEMO_BYTES = 40 << 20
+_MEMO_SLOTS = 1 << 22
 _MEMO_WORD_BYTES = 48
 
 
@@ -40,13 +43,54 @@ def tokens_by_id(ranks: dict[bytes, int]) -> pa.BinaryArray:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks each space that no white space follows. The split pattern always starts a match there."""
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    """Marks each space or line feed that no white space follows. The split pattern always starts a match there."""
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     marks = np.zeros(len(data) + 1, bool)
     marks[spaces] = ~np.isin(data[spaces + 1], list(_WHITE_SPACE_LEADS))
     return marks
 
 
+def _memo_slots(words: pa.BinaryArray) -> np.ndarray:
+    """A slot for each word, from its length and its first and last eight bytes."""
+    data, offsets = bytes_of(words)
+    lengths = np.diff(offsets)
+    eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    taken = np.minimum(lengths, 8)
+    surplus_bits = (64 - 8 * taken).view(np.uint64)
+    ends = [eight_bytes_at[at] << surplus_bits for at in (offsets[:-1], offsets[1:] - taken)]
+    return (mixed([lengths, *ends]) % _MEMO_SLOTS).view(np.int64)
+
+
+class _Memo:
+    """Words and their ids in flat arrays, so that no word is a Python object. A slot keeps its first word."""
+
+    def __init__(self):
+        self._entries = np.zeros(_MEMO_SLOTS, np.int32)  # a free slot points to the empty word
+        self._words = self._ids = pa.array([b""], pa.binary())
+
+    def recall(self, words: pa.BinaryArray, encode: Callable[[list[bytes]], list[bytes]]) -> pa.BinaryArray:
+        """The packed ids of distinct words. ``encode`` gets those that are not remembered."""
+        slots = _memo_slots(words)
+        entries = self._entries[slots]
+        is_new = pc.not_equal(self._words.take(entries), words)
+        new_words = words.filter(is_new)
+        new_ids = pa.array(encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+        self._remember(slots[is_new.to_numpy(zero_copy_only=False)], new_words, new_ids)
+        return ids
+
+    def _remember(self, slots: np.ndarray, words: pa.BinaryArray, ids: pa.BinaryArray) -> None:
+        if len(self._words) > _MEMO_WORDS or self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            n_kept = len(self._words) // 2 + 1  # frequent words came early, so the latest make room
+            self._entries[self._entries >= n_kept] = 0
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+        fitting = np.flatnonzero((self._entries[slots] == 0) & (pc.binary_length(words).to_numpy() <= _MEMO_WORD_BYTES))
+        first = len(self._words)
+        self._words = pa.concat_arrays([self._words, words.take(fitting)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(fitting)])
+        self._entries[slots[fitting]] = np.arange(first, len(self._words))
+
+
 class WordEncoder(ABC):
     """Encodes texts word by word and remembers the words. Subclasses encode those that are new."""
 
@@ -54,24 +98,15 @@ class WordEncoder(ABC):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
         self.ranks = ranks
-        self._memo: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _memo(self) -> _Memo:
+        return _Memo()
 
     @abstractmethod
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The token ids of each word, as packed 32-bit integers."""
 
-    def _recall(self, words: np.ndarray) -> pa.BinaryArray:
-        if len(self._memo) > _MEMO_WORDS:  # frequent words came early, so the latest make room
-            self._memo = dict(islice(self._memo.items(), _MEMO_WORDS // 2))
-        encoded = list(map(self._memo.get, words))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        new_words = words[new].tolist()
-        for index, word, ids in zip(new, new_words, self.encode_words(new_words)):
-            encoded[index] = ids
-            if len(word) <= _MEMO_WORD_BYTES:
-                self._memo[word] = ids
-        return pa.array(encoded, pa.binary())
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, offsets = bytes_of(texts)
@@ -79,7 +114,7 @@ class WordEncoder(ABC):
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._memo.recall(words.dictionary, self.encode_words)
         ids, word_offsets = bytes_of(encoded.take(words.indices))
         return as_lists(ids.view(np.int32), np.diff(word_offsets[np.searchsorted(cuts, offsets)]) // 4)
 

@@ -32,6 +32,22 @@ def test_ids_equal_those_of_merging_while_the_memo_overflows(monkeypatch, encode
     assert coder.encode(pa.array([None, ""])).to_pylist() == [[], []]
 
 
+def test_known_words_are_not_encoded_again_where_lines_meet(ranks, merging, monkeypatch):
+    coder, new = TiktokenEncoder(ranks), []
+    encode_words = coder.encode_words
+    monkeypatch.setattr(coder, "encode_words", lambda words: new.extend(words) or encode_words(words))
+    text = "".join(f" last{end}\nfirst{start}" for end in range(20) for start in range(20))
+    for _ in range(2):
+        assert coder.encode(pa.array([text])).to_pylist() == [merging.encode_ordinary(text)]
+    assert len(new) == 40
+
+
+def test_words_that_share_a_slot_of_the_memo_stay_apart(ranks, merging):
+    coder, text = TiktokenEncoder(ranks), "".join(f" the-same{number:03d}the-same" for number in range(50))
+    for _ in range(2):
+        assert coder.encode(pa.array([text])).to_pylist() == [merging.encode_ordinary(text)]
+
+
 def test_the_longest_match_gives_way_to_an_earlier_merge():
     coder = Backtracker(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259})
     assert coder.encode("abc") == [97, 256]
