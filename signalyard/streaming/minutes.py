@@ -50,11 +50,12 @@ def maintain_minutes(
     dated = usable.withColumns({"minute_start": minute_start, "reading": F.col("value_number")})
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        arrived = materialize(_first_samples(batch))
-        # A retried batch is logged twice, which is no different from any other repeated row.
-        log.write(arrived, mode="append")
-        touched = materialize(arrived.select(*KEY).distinct())
-        readings = _first_samples(log.read(log.buckets_of(touched)).join(lookup(touched), KEY, "left_semi"))
+        # Samples are logged as they come. A retried batch is logged twice, like any other repeated row.
+        log.write(batch, mode="append")
+        touched = materialize(batch.select(*KEY).distinct())
+        # The join, the choice of first samples and the statistics all share this one shuffle.
+        seen = log.read(log.buckets_of(touched)).repartition(*KEY)
+        readings = _first_samples(seen.join(lookup(touched), KEY, "left_semi"))
         minutes = readings.groupBy(*KEY).agg(
             F.count("*").alias("n_readings"),
             F.min("reading").alias("min_value"),

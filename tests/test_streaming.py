@@ -108,6 +108,21 @@ def test_an_overruled_extreme_leaves_its_minute(spark, tmp_path, deliver, archiv
     assert_rows(table.read(), [("V1", "Speed", 0, 2, 10.0, 20.0, 15.0), ("V1", "Speed", MINUTE, 1, 7.0, 7.0, 7.0)])
 
 
+def test_only_minutes_are_checkpointed_and_never_samples(spark, tmp_path, deliver, archive, monkeypatch):
+    materialize, kept = minutes.materialize, []
+
+    def note_checkpoint(df):
+        kept.append(materialize(df))
+        return kept[-1]
+
+    monkeypatch.setattr(minutes, "materialize", note_checkpoint)
+    table = minutes.minutes_table(spark, str(tmp_path / "minutes"))
+    job = partial(minutes.maintain_minutes, archive=archive, channels=["Speed"], table=table)
+    deliver(job, "samples", *[sample(FIRST, seq, seq % 5, seq) for seq in range(10)])
+    assert_rows(table.read(), [("V1", "Speed", 0, 5, 0.0, 4.0, 2.0)])
+    assert {df.count() for df in kept} == {1}
+
+
 def test_a_late_sample_merges_two_sessions(spark, tmp_path, deliver, archive):
     table = sessions.sessions_table(spark, str(tmp_path / "sessions"))
     job = partial(sessions.maintain_sessions, recordings=archive.recordings, table=table)
