@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from signalyard.archive import Archive
 from signalyard.functions.names import base_name
 from signalyard.operators import coverage, drift, integrity, intervals, layouts, renames
+from signalyard.session import with_sized_tasks
 from signalyard.sources.tables import read_table
 
 
+@with_sized_tasks
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the declared, supported and actually logged channels of every recording."""
     archive = Archive(spark, data_dir)
     return coverage.channel_counts(archive.recordings, archive.channels, archive.samples)
 
 
+@with_sized_tasks
 def watch_list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and count the watch-list channels that each recording has and lacks."""
     archive = Archive(spark, data_dir)
     return coverage.coverage_summary(archive.recordings, archive.channels, archive.watch_list.names)
 
 
+@with_sized_tasks
 def fleet_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each watch-list channel is declared and usable, by vehicle and month, and overall."""
     archive = Archive(spark, data_dir)
@@ -30,11 +34,13 @@ def fleet_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_rollup(archive.recordings, archive.channels, archive.usable(wanted), wanted)
 
 
+@with_sized_tasks
 def channel_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested pair of recordings, list the channels that one has and its baseline lacks."""
     return drift.channel_diff(read_table(spark, data_dir, "recording_pairs"), Archive(spark, data_dir).channels)
 
 
+@with_sized_tasks
 def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace when channels are added, removed or redefined between a logger's consecutive recordings."""
     archive = Archive(spark, data_dir)
@@ -49,6 +55,7 @@ def channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_sized_tasks
 def match_renamed_channels(spark: SparkSession, data_dir: str, min_score: float = 0.7) -> DataFrame:
     """Propose the new name of each watch-list channel that vanished after a logger update.
 
@@ -60,27 +67,32 @@ def match_renamed_channels(spark: SparkSession, data_dir: str, min_score: float
     return renames.propose_renames(archive.recordings, archive.channels, archive.usable(), watched, min_score)
 
 
+@with_sized_tasks
 def layout_families(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
     """Group recordings into families of nearly equal channel sets, which can share a schema."""
     return layouts.layout_families(Archive(spark, data_dir).channels, percent)
 
 
+@with_sized_tasks
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes of a channel that carry different labels in different recordings."""
     return drift.label_conflicts(Archive(spark, data_dir).value_labels)
 
 
+@with_sized_tasks
 def catalog_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that headers, channels, labels and samples agree; a consistent archive gives no rows."""
     archive = Archive(spark, data_dir)
     return integrity.catalog_problems(archive.recordings, archive.channels, archive.value_labels, archive.samples)
 
 
+@with_sized_tasks
 def ring_buffer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find recordings that never arrived, from jumps in each logger's file index."""
     return integrity.index_gaps(Archive(spark, data_dir).recordings)
 
 
+@with_sized_tasks
 def overlapping_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the recordings of one vehicle that cover the same time and would be counted twice."""
     archive = Archive(spark, data_dir)

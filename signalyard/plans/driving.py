@@ -21,6 +21,7 @@ from signalyard.operators.rainflow import count_cycles
 from signalyard.operators.resample import vehicle_series
 from signalyard.operators.series import by_offset, by_wall_clock, find_runs, with_duration
 from signalyard.operators.spectrum import mean_spectrum
+from signalyard.session import with_sized_tasks
 from signalyard.workspace import materialize
 
 # In seconds: how long a reading describes another channel's instants, and how long it can last itself.
@@ -28,6 +29,7 @@ MAX_AGE = 2
 MAX_DURATION = 5
 
 
+@with_sized_tasks
 def stitch_trips(spark: SparkSession, data_dir: str, max_pause: int = 120) -> DataFrame:
     """Chain each vehicle's recordings into trips that no pause over ``max_pause`` seconds interrupts."""
     archive = Archive(spark, data_dir)
@@ -44,6 +46,7 @@ def stitch_trips(spark: SparkSession, data_dir: str, max_pause: int = 120) -> Da
     )
 
 
+@with_sized_tasks
 def vehicle_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute logged time, moving time, distance and top speed per vehicle and UTC day.
 
@@ -64,6 +67,7 @@ def vehicle_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@with_sized_tasks
 def state_episodes(
     spark: SparkSession,
     data_dir: str,
@@ -88,12 +92,14 @@ def state_episodes(
     )
 
 
+@with_sized_tasks
 def harsh_braking_events(spark: SparkSession, data_dir: str, threshold: float = -3, max_gap: float = 1) -> DataFrame:
     """Detect sustained hard deceleration, with the speed before it and the brake pedal during it."""
     wide = Archive(spark, data_dir).aligned_readings(["AccelX", "Speed", "Brake"])
     return events.braking_events(hold_recent(wide, ["Speed"], MAX_AGE), threshold, max_gap)
 
 
+@with_sized_tasks
 def engine_load_map(spark: SparkSession, data_dir: str, rpm_step: int = 100, torque_step: int = 200) -> DataFrame:
     """Build each vehicle's load map: the time spent in every cell of engine speed and torque."""
     wide = Archive(spark, data_dir).aligned_readings(["Rpm", "Torque"])
@@ -111,6 +117,7 @@ def engine_load_map(spark: SparkSession, data_dir: str, rpm_step: int = 100, tor
     return cells.withColumn("dwell_share", F.try_divide("dwell_seconds", total))
 
 
+@with_sized_tasks
 def torque_rainflow(spark: SparkSession, data_dir: str, range_step: int = 100) -> DataFrame:
     """Count each vehicle's torque load cycles by range, for durability estimates."""
     return (
@@ -120,11 +127,13 @@ def torque_rainflow(spark: SparkSession, data_dir: str, range_step: int = 100) -
     )
 
 
+@with_sized_tasks
 def acceleration_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the spectrum of longitudinal acceleration per vehicle, to reveal driveline oscillation."""
     return mean_spectrum(Archive(spark, data_dir).usable(["AccelX"]), rate_hz=4, size=64, max_age=1)
 
 
+@with_sized_tasks
 def road_grade_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map road grade and driven speed on a geographic grid, from the whole fleet's positions."""
     located = ["Latitude", "Longitude", "Grade"]
@@ -138,6 +147,7 @@ def road_grade_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select(*places.CELL, F.col("n").alias("n_points"), "n_vehicles", "median_grade", "mean_speed")
 
 
+@with_sized_tasks
 def stop_sites(spark: SparkSession, data_dir: str, max_speed: float = 1) -> DataFrame:
     """Discover yards and other places where vehicles stand, by joining neighbouring map cells."""
     wide = Archive(spark, data_dir).aligned_readings(["Latitude", "Longitude", "Speed"])

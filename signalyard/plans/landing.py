@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.names import header_tag
 from signalyard.operators import uploads
+from signalyard.session import with_sized_tasks
 from signalyard.sources import decode
 from signalyard.sources.tables import read_table
 from signalyard.sources.watch_list import read_watch_list
@@ -20,42 +21,50 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.sound_files(_inspected(spark, data_dir))
 
 
+@with_sized_tasks
 def list_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the recordings that are waiting, broken ones included, and count them per folder."""
     return uploads.folder_listing(read_table(spark, data_dir, "landing_files"))
 
 
+@with_sized_tasks
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find recordings that were uploaded twice, and different ones that would share an output."""
     return uploads.duplicate_uploads(read_table(spark, data_dir, "landing_files"))
 
 
+@with_sized_tasks
 def undecodable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the uploads that cannot be decoded and say why, so that they can be requested again."""
     return decode.parse_errors(_inspected(spark, data_dir))
 
 
+@with_sized_tasks
 def decode_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every sound recording into raw, unconverted samples; repeated instants stay."""
     return decode.decode_samples(read_table(spark, data_dir, "landing_files"))
 
 
+@with_sized_tasks
 def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog the start time, comment, car name and size of every sound recording."""
     car = header_tag(F.col("header_comment")).alias("car")
     return _catalog(spark, data_dir).select("path", "start_time", "header_comment", car, "n_groups", "n_records")
 
 
+@with_sized_tasks
 def read_channel_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog every channel of the sound recordings with its raw type and conversion rule."""
     return decode.catalog_channels(_catalog(spark, data_dir))
 
 
+@with_sized_tasks
 def read_value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the code-to-text tables of the sound recordings."""
     return decode.catalog_labels(_catalog(spark, data_dir))
 
 
+@with_sized_tasks
 def audit_landed_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each sound recording against the watch-list and against its vehicle's first recording."""
     watch_list = read_watch_list(spark, data_dir)

@@ -12,6 +12,7 @@ from signalyard.operators.clustering import with_clusters
 from signalyard.operators.fill import hold_recent
 from signalyard.operators.linear_models import least_squares, squared_mahalanobis
 from signalyard.operators.metadata import with_wall_clock
+from signalyard.session import with_sized_tasks
 from signalyard.workspace import materialize
 
 OTHER_TEMPERATURES = ["Coolant", "GearboxTemp", "AxleTemp1"]
@@ -19,6 +20,7 @@ TEMPERATURES = ["OilTemp", *OTHER_TEMPERATURES]
 TRAINING_END = datetime(2024, 11, 1, tzinfo=UTC)
 
 
+@with_sized_tasks
 def operating_modes(spark: SparkSession, data_dir: str, modes: int = 6, max_age: float = 2) -> DataFrame:
     """Learn typical modes from speed, engine speed and torque, and assign every moment to one.
 
@@ -30,6 +32,7 @@ def operating_modes(spark: SparkSession, data_dir: str, modes: int = 6, max_age:
     return with_clusters(materialize(points), features, modes, "mode_id")
 
 
+@with_sized_tasks
 def estimate_oil_temperature(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
     """Learn a stand-in for the oil temperature from the other temperatures.
 
@@ -47,6 +50,7 @@ def estimate_oil_temperature(spark: SparkSession, data_dir: str, training_end: d
     return rows.select("file", "t", "data_split", F.col("OilTemp").alias("actual"), predicted.alias("predicted"))
 
 
+@with_sized_tasks
 def thermal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each recording by how far its temperatures depart from how they normally move together."""
     points = materialize(Archive(spark, data_dir).aligned_readings(TEMPERATURES).dropna())

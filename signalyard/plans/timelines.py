@@ -15,6 +15,7 @@ from signalyard.operators.conversion import channel_texts, select_channels
 from signalyard.operators.intervals import summarize_around
 from signalyard.operators.metadata import with_recording_metadata, with_wall_clock
 from signalyard.operators.thinning import thin_readings
+from signalyard.session import with_sized_tasks
 
 ANCHORED_CHANNELS = ("Speed", "Cruise", "AccelX", "Rpm", "OilTemp")
 
@@ -44,6 +45,7 @@ def align_to_anchor(spark: SparkSession, data_dir: str, channels: Sequence[str]
     return align.align_to_channel(Archive(spark, data_dir).values(channels), numbers_of(channels), channels[0])
 
 
+@with_sized_tasks
 def align_to_first_channel(
     spark: SparkSession, data_dir: str, channels: Sequence[str] = ANCHORED_CHANNELS
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def align_to_first_channel(
     return align.align_to_channel(needed, [WideColumn("anchor", anchor, anchor), *numbers_of(channels)], anchor)
 
 
+@with_sized_tasks
 def fill_forward(
     spark: SparkSession, data_dir: str, states: Sequence[str] = ("Cruise", "Gear"), texts: Sequence[str] = ("Marker",)
 ) -> DataFrame:
@@ -64,6 +67,7 @@ def fill_forward(
     return fill.fill_forward(wide, channels, archive.samples)
 
 
+@with_sized_tasks
 def interpolate_linear(
     spark: SparkSession, data_dir: str, channels: Sequence[str] = ("Speed", "Altitude", "GearboxTemp")
 ) -> DataFrame:
@@ -73,6 +77,7 @@ def interpolate_linear(
     return fill.interpolate_linear(wide, channels, archive.samples)
 
 
+@with_sized_tasks
 def dense_frame(
     spark: SparkSession,
     data_dir: str,
@@ -90,11 +95,13 @@ def resample_raster(spark: SparkSession, data_dir: str, max_age: float = 10) ->
     return resample.to_raster(archive.usable(archive.watch_list.allowed), max_age)
 
 
+@with_sized_tasks
 def downsample_envelope(spark: SparkSession, data_dir: str, seconds: int = 10) -> DataFrame:
     """Reduce every numeric channel to short summaries that keep its peaks, for plots and searches."""
     return resample.envelope(Archive(spark, data_dir).readings(), seconds)
 
 
+@with_sized_tasks
 def compress_signals(
     spark: SparkSession,
     data_dir: str,
@@ -105,12 +112,14 @@ def compress_signals(
     return thin_readings(Archive(spark, data_dir).readings(channels), error_share)
 
 
+@with_sized_tasks
 def vehicle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each vehicle's recordings into one wall-clock series per allow-listed channel."""
     archive = Archive(spark, data_dir)
     return resample.merge_recordings(archive.dated_usable(archive.watch_list.allowed))
 
 
+@with_sized_tasks
 def marker_context(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
     """Summarise the vehicle's speed around every marker event, across recording boundaries."""
     archive = Archive(spark, data_dir)

@@ -10,8 +10,10 @@ from signalyard.functions import names
 from signalyard.functions.times import absolute_time
 from signalyard.operators import columns, conversion, coverage, dedupe
 from signalyard.operators.metadata import with_lineage
+from signalyard.session import with_sized_tasks
 
 
+@with_sized_tasks
 def type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the output type of each allow-listed channel in each recording, and whether it is converted."""
     archive = Archive(spark, data_dir)
@@ -20,6 +22,7 @@ def type_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("file", "channel", "dtype", "has_conversion", sort_pos.alias("sort_pos"))
 
 
+@with_sized_tasks
 def dropped_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the declared channels that get no column in a wide table, and why."""
     archive = Archive(spark, data_dir)
@@ -31,12 +34,14 @@ def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_samples(Archive(spark, data_dir).samples)
 
 
+@with_sized_tasks
 def physical_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the first samples of all supported channels by each recording's own rules and labels."""
     values = Archive(spark, data_dir).values()
     return dedupe.first_per_instant(values, ["dtype", "value_int", "value_float", "value_text"])
 
 
+@with_sized_tasks
 def split_text_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the text channels, and pick out the texts that are really numbers."""
     archive = Archive(spark, data_dir)
@@ -55,6 +60,7 @@ def valid_values_absolute_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(*dedupe.INSTANT, abs_time, "vehicle_id", "source_file", "value_number", "value_text")
 
 
+@with_sized_tasks
 def recording_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each recording's tags, names and readable key from its path and header."""
     file, start_time, comment = map(F.col, ["file", "start_time", "header_comment"])
@@ -75,6 +81,7 @@ def recording_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.recording_columns(archive.samples, archive.channels, archive.value_labels)
 
 
+@with_sized_tasks
 def fleet_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one wide schema for the whole fleet, widening the types that differ between recordings."""
     archive = Archive(spark, data_dir)

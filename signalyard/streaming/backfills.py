@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.archive import Archive
 from signalyard.operators.inventory import complete_outputs
 from signalyard.schemas import OUTPUT_KEY, TAGS
+from signalyard.session import with_sized_tasks
 from signalyard.sources.staged import StagedFolder, read_if_written
 from signalyard.sources.watch_list import read_watch_list
 from signalyard.streaming import landing, latest_values, minutes, registry, sessions
@@ -16,6 +17,7 @@ from signalyard.streaming.runner import replay
 from signalyard.workspace import new_folder
 
 
+@with_sized_tasks
 def stream_stage_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage recordings as they land, through restarts, bad files and repeated uploads."""
     folder = new_folder(spark, "stream-staged")
@@ -25,6 +27,7 @@ def stream_stage_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.filter("n_rows > 0").select(OUTPUT_KEY, "path", *TAGS, "n_rows", "n_values")
 
 
+@with_sized_tasks
 def stream_watch_list_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a landed recording has no usable value for a watch-list channel."""
     alerts = new_folder(spark, "alerts")
@@ -33,6 +36,7 @@ def stream_watch_list_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_if_written(spark, alerts, landing.ALERT_TABLE)
 
 
+@with_sized_tasks
 def stream_channel_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a registry of the channels each vehicle has logged, when, and in what type."""
     table = registry.registry_table(spark, new_folder(spark, "registry"))
@@ -49,6 +53,7 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("t", "seq")
 
 
+@with_sized_tasks
 def stream_minute_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-minute statistics of the allow-listed channels while samples come late and repeated."""
     archive, table = Archive(spark, data_dir), minutes.minutes_table(spark, new_folder(spark, "minutes"))
@@ -57,6 +62,7 @@ def stream_minute_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@with_sized_tasks
 def stream_logging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the periods in which each vehicle was logging, merging them when late samples close a gap."""
     table = sessions.sessions_table(spark, new_folder(spark, "sessions"))
