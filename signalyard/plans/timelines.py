@@ -40,6 +40,7 @@ def align_channels(
     return with_recording_metadata(wide, archive.recordings)
 
 
+@with_sized_tasks
 def align_to_anchor(spark: SparkSession, data_dir: str, channels: Sequence[str] = ANCHORED_CHANNELS) -> DataFrame:
     """Put channels on the clock of the first one named; samples at other instants are dropped."""
     return align.align_to_channel(Archive(spark, data_dir).values(channels), numbers_of(channels), channels[0])
