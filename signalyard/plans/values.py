@@ -48,6 +48,7 @@ def split_text_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.split_text(conversion.channel_texts(archive.samples, archive.channels))
 
 
+@with_sized_tasks
 def valid_values_absolute_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the valid values of allow-listed channels with wall-clock time, vehicle and source file.
 
