@@ -1,19 +1,21 @@
 """One sample per channel and instant: the first in record order.
 
-These are aggregations rather than windows, so repeated rows collapse before they are shuffled, and
-the instant in the key spreads even the longest recording over all tasks.
+Time is part of every shuffle's key, which spreads even the longest recording over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES = ["file", "channel"]
 INSTANT = [*SERIES, "t"]
 
+# Samples of a channel travel together in stretches of this length, since neighbours compress well.
+STRETCH_SECONDS = 16
+
 
 def first_per_instant(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the sample with the lowest ``seq`` at each instant of each channel."""
@@ -23,11 +25,17 @@ def first_per_instant(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
 def dedupe_samples(samples: DataFrame) -> DataFrame:
     """The first sample at each instant, unchanged, with ``n_dropped``: the others it displaced.
 
-    Copies of one row count as one sample.
+    Copies of one row count as one sample. Nearly all instants have a single sample, so aggregating
+    before the shuffle would save nothing: the rows are shuffled once and sorted once.
     """
     payload = [name for name in samples.columns if name not in INSTANT]
+    stretch = F.xxhash64(*SERIES, F.floor(F.col("t") / STRETCH_SECONDS))
+    placed = samples.withColumns({"t": F.col("t") + 0.0, "_stretch": stretch})
+    backwards = Window.partitionBy("_stretch", "t", *SERIES).orderBy(F.desc("seq"))
+    n_later, is_first = F.dense_rank().over(backwards) - 1, F.lead("seq").over(backwards).isNull()
     return (
-        samples.distinct()
-        .groupBy(*INSTANT)
-        .agg(*[F.min_by(name, "seq").alias(name) for name in payload], (F.count("*") - 1).alias("n_dropped"))
+        placed.repartition("_stretch")
+        .withColumns({"_n_later": n_later.cast("long"), "_is_first": is_first})
+        .filter("_is_first")
+        .select(*INSTANT, *payload, F.col("_n_later").alias("n_dropped"))
     )

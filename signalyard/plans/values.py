@@ -29,6 +29,7 @@ def dropped_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.dropped_channels(archive.channels, archive.samples)
 
 
+@with_sized_tasks
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first sample of each channel and instant, and count the samples it displaced."""
     return dedupe.dedupe_samples(Archive(spark, data_dir).samples)
