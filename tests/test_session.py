@@ -29,6 +29,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
         "align_to_anchor",
         "valid_values_absolute_time",
         "dedupe_samples",
+        "stuck_signals",
     ],
 )
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
