@@ -31,6 +31,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
         "dedupe_samples",
         "stuck_signals",
         "publish_archive",
+        "expire_archive",
     ],
 )
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
