@@ -35,6 +35,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
         "compare_staged_columns",
         "stage_calendar_partitions",
         "signal_dropouts",
+        "stage_strict",
     ],
 )
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
