@@ -20,6 +20,7 @@ from signalyard.session import with_sized_tasks
 ANCHORED_CHANNELS = ("Speed", "Cruise", "AccelX", "Rpm", "OilTemp")
 
 
+@with_sized_tasks
 def master_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each recording's timeline: the numbered union of the clocks of all its channels."""
     return clocks.master_timeline(clocks.channel_clocks(Archive(spark, data_dir).samples))

@@ -37,6 +37,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
         "signal_dropouts",
         "stage_strict",
         "signal_statistics",
+        "master_timeline",
     ],
 )
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
