@@ -26,6 +26,7 @@ def master_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.master_timeline(clocks.channel_clocks(Archive(spark, data_dir).samples))
 
 
+@with_sized_tasks
 def align_channels(
     spark: SparkSession,
     data_dir: str,

@@ -38,6 +38,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
         "stage_strict",
         "signal_statistics",
         "master_timeline",
+        "align_channels",
     ],
 )
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
