@@ -45,6 +45,7 @@ def stream_channel_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@with_sized_tasks
 def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last known value of every watch-list channel of every vehicle up to date."""
     archive, table = Archive(spark, data_dir), latest_values.latest_values_table(spark, new_folder(spark, "latest"))
