@@ -92,6 +92,7 @@ def dense_frame(
     return fill.to_dense_frame(archive.values(channels), numbers, texts, select_channels(archive.samples, channels))
 
 
+@with_sized_tasks
 def resample_raster(spark: SparkSession, data_dir: str, max_age: float = 10) -> DataFrame:
     """Resample the allow-listed channels onto whole seconds, leaving out longer pauses."""
     archive = Archive(spark, data_dir)
