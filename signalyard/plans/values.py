@@ -77,6 +77,7 @@ def recording_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).recordings.withColumns(identity).select(file, *identity)
 
 
+@with_sized_tasks
 def recording_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out each recording's wide schema: column order, types, text halves and name clashes."""
     archive = Archive(spark, data_dir)

@@ -41,6 +41,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
         "align_channels",
         "stream_latest_values",
         "resample_raster",
+        "recording_columns",
     ],
 )
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
