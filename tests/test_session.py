@@ -22,28 +22,7 @@ def test_partitions_grow_with_the_samples_and_chosen_sizes_stay(spark, tmp_path)
     assert own.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1m"
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "state_episodes",
-        "align_to_anchor",
-        "valid_values_absolute_time",
-        "dedupe_samples",
-        "stuck_signals",
-        "publish_archive",
-        "expire_archive",
-        "compare_staged_columns",
-        "stage_calendar_partitions",
-        "signal_dropouts",
-        "stage_strict",
-        "signal_statistics",
-        "master_timeline",
-        "align_channels",
-        "stream_latest_values",
-        "resample_raster",
-        "recording_columns",
-    ],
-)
+@pytest.mark.parametrize("name", sorted(REPORTS))
 def test_a_report_sizes_its_tasks_before_it_reads(monkeypatch, name):
     def stop(spark, data_dir):
         raise Sized(data_dir)
