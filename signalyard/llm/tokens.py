@@ -42,11 +42,15 @@ def tokens_by_id(ranks: dict[bytes, int]) -> pa.BinaryArray:
     return pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pa.binary())
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that no white space follows. The split pattern always starts a match there."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks each space or line feed that is followed, in its own text, by something other than white space.
+
+    The split pattern always starts a match there.
+    """
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     marks = np.zeros(len(data) + 1, bool)
     marks[spaces] = ~np.isin(data[spaces + 1], list(_WHITE_SPACE_LEADS))
+    marks[offsets - 1] = False
     return marks
 
 
@@ -110,7 +114,7 @@ class WordEncoder(ABC):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, offsets = bytes_of(texts)
-        is_cut = _word_starts(data)
+        is_cut = _word_starts(data, offsets)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
@@ -141,7 +145,7 @@ class TiktokenEncoder(WordEncoder):
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         data, offsets = bytes_of(pa.array(words, pa.binary()))
         # The first word of a text might blend with the word before it, so it starts a call of its own.
-        stretches = np.split(data, offsets[~_word_starts(data)[offsets]])
+        stretches = np.split(data, offsets[~_word_starts(data, offsets)[offsets]])
         try:
             ids = np.concatenate([self._encoding.encode_to_numpy(stretch.tobytes().decode()) for stretch in stretches])
         except ValueError:  # malformed UTF-8, or more white space in a row than the library's splitter can take
