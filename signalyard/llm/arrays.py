@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 # How much text a task works on at once: about a million words.
 BLOCK_BYTES = 6 << 20
+# Work on each text alone gains nothing from so much, and takes many times a block's size in memory.
+TEXT_BLOCK_BYTES = 1 << 20
 
 # So many hashes stay in the processor's cache while they are mixed.
 _CACHED_ROWS = 16_384
@@ -26,9 +28,10 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SEED, _MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches with a column ``text`` into blocks of about ``BLOCK_BYTES``. No text is cut."""
-    pending, room = [], BLOCK_BYTES
+def blocks(batches: Iterable[pa.RecordBatch], n_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Regroup batches with a column ``text`` into blocks of about ``n_bytes`` or ``BLOCK_BYTES``. No text is cut."""
+    n_bytes = n_bytes or BLOCK_BYTES
+    pending, room = [], n_bytes
     for batch in batches:
         while batch.num_rows:
             ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 8)
@@ -37,14 +40,19 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch, room = batch[n_rows:], room - int(ends[n_rows - 1])
             if room <= 0:
                 yield pa.concat_batches(pending)
-                pending, room = [], BLOCK_BYTES
+                pending, room = [], n_bytes
     if pending:
         yield pa.concat_batches(pending)
 
 
 def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in blocks of about ``BLOCK_BYTES``."""
-    return (block["text"] for block in blocks([pa.record_batch({"text": texts})]))
+    """The texts in blocks of about ``TEXT_BLOCK_BYTES``. After the last, freed memory goes back to the system.
+
+    Spark reuses its Python workers, and each would otherwise hold on to its peak through all later jobs.
+    """
+    yield from (block["text"] for block in blocks([pa.record_batch({"text": texts})], TEXT_BLOCK_BYTES))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -35,7 +35,8 @@ class Backtracker:
         self._shorter: list[int | None] = [None] * self._size
         self._halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
-        self._compatible: dict[int, bool] = {}
+        # A slot has the number of the latest pair that fell into it, negated if that pair is not compatible.
+        self._compatible = array("q", [0]) * _MEMO_PAIRS
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
 
         reachable = self._find_merges()
@@ -77,8 +78,6 @@ class Backtracker:
         if piece in self._ranks:
             return [self._ranks[piece]]
         length, shorter, compatible, size = self._length, self._shorter, self._compatible, self._size
-        if len(compatible) > _MEMO_PAIRS:
-            compatible.clear()
 
         # Matches come by their ends, so the longest of each start stays. Dead ends are removed from here.
         longest = {last + 1 - length[token]: token for last, token in self._automaton.iter(piece)}
@@ -94,10 +93,11 @@ class Backtracker:
             end = position + length[token]
             fits = end in longest
             if fits and tokens:
-                pair = tokens[-1] * size + token
-                fits = compatible.get(pair)
-                if fits is None:
-                    fits = compatible[pair] = self._stay_apart(tokens[-1], token)
+                pair = tokens[-1] * size + token + 1
+                known = compatible[pair % _MEMO_PAIRS]
+                if known != pair and known != -pair:
+                    known = compatible[pair % _MEMO_PAIRS] = pair if self._stay_apart(tokens[-1], token) else -pair
+                fits = known > 0
             if fits:
                 tokens.append(token)
                 position, token = end, longest[end]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -65,12 +66,38 @@ def _memo_slots(words: pa.BinaryArray) -> np.ndarray:
     return (mixed([lengths, *ends]) % _MEMO_SLOTS).view(np.int64)
 
 
+class _Strings:
+    """Byte strings back to back, the first one empty. They grow in place, where an Arrow array would be copied."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self)
+
+    def take(self, positions: np.ndarray) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(positions)
+
+    def extend(self, strings: pa.BinaryArray) -> None:
+        data, offsets = bytes_of(strings)
+        self._offsets.extend((offsets[1:] + len(self._data)).tolist())
+        self._data += data.data
+
+    def truncate(self, n_kept: int) -> None:
+        del self._data[self._offsets[n_kept] :], self._offsets[n_kept + 1 :]
+
+
 class _Memo:
     """Words and their ids in flat arrays, so that no word is a Python object. A slot keeps its first word."""
 
     def __init__(self):
         self._entries = np.zeros(_MEMO_SLOTS, np.int32)  # a free slot points to the empty word
-        self._words = self._ids = pa.array([b""], pa.binary())
+        self._words, self._ids = _Strings(), _Strings()
 
     def recall(self, words: pa.BinaryArray, encode: Callable[[list[bytes]], list[bytes]]) -> pa.BinaryArray:
         """The packed ids of distinct words. ``encode`` gets those that are not remembered."""
@@ -87,11 +114,12 @@ class _Memo:
         if len(self._words) > _MEMO_WORDS or self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             n_kept = len(self._words) // 2 + 1  # frequent words came early, so the latest make room
             self._entries[self._entries >= n_kept] = 0
-            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+            self._words.truncate(n_kept)
+            self._ids.truncate(n_kept)
         fitting = np.flatnonzero((self._entries[slots] == 0) & (pc.binary_length(words).to_numpy() <= _MEMO_WORD_BYTES))
         first = len(self._words)
-        self._words = pa.concat_arrays([self._words, words.take(fitting)])
-        self._ids = pa.concat_arrays([self._ids, ids.take(fitting)])
+        self._words.extend(words.take(fitting))
+        self._ids.extend(ids.take(fitting))
         self._entries[slots[fitting]] = np.arange(first, len(self._words))
 
 

@@ -1,3 +1,5 @@
+from unittest.mock import Mock, call
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -54,6 +56,16 @@ def test_blocks_are_bounded_and_keep_every_text_whole(monkeypatch):
     assert sum(found, []) == texts and max(map(len, found)) == 3
 
 
+def test_texts_come_in_small_blocks_and_then_memory_is_given_back(monkeypatch):
+    pools = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pools.default)
+    monkeypatch.setattr(pa, "system_memory_pool", lambda: pools.system)
+    texts = [None, *["x" * 1024] * 4000]
+    found = [block.to_pylist() for block in arrays.text_blocks(pa.array(texts))]
+    assert sum(found, []) == texts and max(map(len, found)) <= 1024
+    assert pools.mock_calls == [call.default.release_unused(), call.system.release_unused()]
+
+
 def test_ranks_follow_code_points_across_partitions(spark):
     names = ["", "B", "a", *(f"s{number}" for number in range(200)), "é", "\uffff", "😀"]
     values = spark.createDataFrame([(name,) for name in [None, *names, *names]], "name string")

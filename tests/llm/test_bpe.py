@@ -3,13 +3,14 @@ import os
 import random
 import struct
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from signalyard.llm import queries, tokens
+from signalyard.llm import bpe, queries, tokens
 from signalyard.llm.bpe import Backtracker, BacktrackingEncoder, bpe_decode, bpe_encode
 from signalyard.llm.tokens import SPLIT_PATTERN, TiktokenEncoder, packed_ids, read_ranks
 from tests.llm.support import DOCS, ODD_TEXTS, stored_rows
@@ -48,6 +49,32 @@ def test_words_that_share_a_slot_of_the_memo_stay_apart(ranks, merging):
         assert coder.encode(pa.array([text])).to_pylist() == [merging.encode_ordinary(text)]
 
 
+def test_remembering_a_word_does_not_copy_the_memo(ranks):
+    coder = TiktokenEncoder(ranks)
+    coder.encode(pa.array(["".join(f" word{number}" for number in range(50_000))]))
+    before = pa.default_memory_pool().total_bytes_allocated()
+    coder.encode(pa.array([" another"]))
+    assert pa.default_memory_pool().total_bytes_allocated() - before < 200_000
+
+
+def test_memory_does_not_grow_with_the_pairs_of_tokens_seen(ranks):
+    coder, rng = Backtracker(ranks), random.Random(1)
+    tracemalloc.start()
+    try:
+        for _ in range(2000):
+            coder.encode("".join(rng.choices("etaoinshrdlu", k=20)))
+        assert tracemalloc.get_traced_memory()[0] < 100_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_pairs_of_tokens_that_share_a_slot_stay_apart(monkeypatch, ranks, merging):
+    monkeypatch.setattr(bpe, "_MEMO_PAIRS", 7)
+    coder, rng = Backtracker(ranks), random.Random(1)
+    pieces = ["!" * 11, *("".join(rng.choices("etaoinshrdlu", k=20)) for _ in range(300))]
+    assert list(map(coder.encode, pieces)) == list(map(merging.encode_ordinary, pieces))
+
+
 def test_the_longest_match_gives_way_to_an_earlier_merge():
     coder = Backtracker(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259})
     assert coder.encode("abc") == [97, 256]
